@@ -39,7 +39,8 @@ ABBREVIATIONS = {
 
 POSTCODE = r"(?i)(?:\A|[ ,]+)([A-Z]{1,2}[0-9][0-9A-Z]?)(?: ?([0-9][A-Z]{2}))?\z"
 FLAT = r"(?i)(?<![^ ,])(?:flat|apartment|apt\.?|unit) ([0-9]+[a-z]?|[a-z][0-9]*)(?![^ ,])"
-HOUSE_NUMBER = r"\A([0-9]+[A-Za-z]?(?:-[0-9]+[A-Za-z]?)?) (?=\S)"
+_NUMBER_OR_RANGE = "[0-9]+[A-Za-z]?(?:-[0-9]+[A-Za-z]?)?"
+HOUSE_NUMBER = rf"\A({_NUMBER_OR_RANGE}) (?=\S)"
 
 
 def tidied(address: Column) -> Column:
@@ -62,7 +63,7 @@ def flat_in(address: Column) -> Column:
 def names_in(address: Column) -> Column:
     """The comma-separated parts of a tidied address, other than its flat and its postcode."""
     rest = F.regexp_replace(F.regexp_replace(address, POSTCODE, ""), FLAT, "")
-    rejoined = F.regexp_replace(rest, r"(?<![^ ,])([0-9]+[A-Za-z]?) ?, ?", "$1 ")
+    rejoined = F.regexp_replace(rest, f"(?<![^ ,])({_NUMBER_OR_RANGE}) ?, ?", "$1 ")
     return F.array_remove(F.split(F.trim(rejoined), " *, *"), "")
 
 

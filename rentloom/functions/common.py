@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +23,11 @@ def first_that_applies(conditions: Mapping[str, Column]) -> Column:
     return F.coalesce(*(F.when(condition, name) for name, condition in conditions.items()))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once. Inside array functions, Spark would repeat it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def computed_once(**columns: Column) -> Column:
     """Select costly columns so that a later filter on them can't make Spark compute them again.
 

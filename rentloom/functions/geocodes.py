@@ -57,5 +57,5 @@ def alternate_place(document: Column) -> Place:
 
 def _number(document: Column, path: str) -> Column:
     is_whole = F.try_variant_get(document, "$[1]", "string") == _END_MARKER
-    is_number = F.schema_of_variant(F.try_variant_get(document, path, "variant")).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(is_whole & is_number, F.try_variant_get(document, path, "double"))
+    # As JSON text, a quoted number keeps its quotes and so doesn't convert.
+    return F.when(is_whole, F.to_json(F.try_variant_get(document, path, "variant")).try_cast("double"))

@@ -1,8 +1,8 @@
 """Picking elements out of HTML by class name, inside the JVM.
 
-The patterns step over whole tags, comments and scripts, so markup quoted in any of them is never taken for
-an element. They use possessive quantifiers, which keeps Java's matcher from backtracking or recursing on
-long pages. Attribute values are expected in double quotes, as browsers write them.
+A page is cut once into *tokens*: tags and the texts between them. A comment, script or style sheet is a
+single token, so markup quoted in one, or in an attribute, is never taken for an element. Attribute values
+are expected in double quotes, as browsers write them.
 """
 
 from __future__ import annotations
@@ -13,106 +13,106 @@ from html.entities import name2codepoint
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_TAG_NAME = r"<[A-Za-z][^\s/>]*+"
-_MARKUP = (
-    r"<(?s:!--.*?(?:-->|\z)"
-    r"|(?i:script[\s>].*?(?:</script\s*+>|\z))"
-    r"|(?i:style[\s>].*?(?:</style\s*+>|\z))"
-    r'|/?[A-Za-z](?:[^>"]++|"[^"]*+")*+>)'
+from rentloom.functions.common import let
+
+# The loops over groups are possessive, which keeps Java's matcher from recursing on long input.
+_TOKEN = (
+    r"(?s)[^<]+"
+    r"|<(?:!--.*?(?:-->|\z)"
+    r"|(?i:(script|style)[\s>].*?(?:</\1\s*>|\z))"
+    r'|[/A-Za-z][^>"]*(?:"[^"]*"[^>"]*)*+>)?'
 )
-_ENTITY = r"&(?:#[0-9]++|#[xX][0-9A-Fa-f]++|[A-Za-z][A-Za-z0-9]*+);"
+_ENTITY = r"&(?:#[0-9]+|#[xX][0-9A-Fa-f]+|[A-Za-z][A-Za-z0-9]*);"
 _NAMED_CODE_POINTS = ",".join(f"{name}:{code}" for name, code in {**name2codepoint, "apos": ord("'")}.items())
 
 
-def from_each(html: Column, class_name: str) -> Column:
-    """The source from each element of a class up to the next one, in document order."""
-    start = _start_of(class_name)
-    return _matches(html, rf"\G{_up_to(start)}({_MARKUP}{_up_to(start)})")
-
+def tokenize(html: Column) -> Column:
+    """The tags and texts of a page, in order."""
+    return F.regexp_extract_all(html, F.lit(_TOKEN), 0)
 
-def from_first(html: Column, class_name: str) -> Column:
-    """The source from the first element of a class onward; null if there is none."""
-    return F.get(_matches(html, rf"\A{_up_to(_start_of(class_name))}((?s:.++))"), 0)
 
+def positions_of(tokens: Column, class_name: str) -> Column:
+    """The positions, from 1, of the start tags that have this class, perhaps among others."""
+    pattern = rf'{_up_to_attribute("class")}\s*=\s*"(?:[^"]*\s)?{re.escape(class_name)}[\s"]'
+    found = F.transform(tokens, lambda tag, n: F.when(tag.contains(class_name) & tag.rlike(pattern), n + 1))
+    return F.array_compact(found)
 
-def leading_element(source: Column) -> Column:
-    """Cut ``source``, which begins with a start tag, after the end tag that closes it, if any does."""
-    name = F.regexp_extract(source, r"\A<([\w-]+)", 1)
-    # Each piece ends with a start or end tag of that name, so counting pieces follows the nesting.
-    before, after = rf"\G({_up_to('(?i:</?NAME)[^A-Za-z0-9_-]')}(?:{_MARKUP}|\z))".split("NAME")
-    pieces = F.regexp_extract_all(source, F.concat(F.lit(before), name, F.lit(after)), 1)
 
-    def take(taken: Column, piece: Column) -> Column:
-        step = F.when(F.substring_index(piece, "<", -1).rlike(r"\A/[\w-]+\s*>\z"), -1).otherwise(1)
-        longer = F.struct((taken["depth"] + step).alias("depth"), F.concat(taken["text"], piece).alias("text"))
-        return F.when((taken["depth"] > 0) | (taken["text"] == ""), longer).otherwise(taken)
+def elements(tokens: Column, class_name: str) -> Column:
+    """The tokens of each element of a class. One that is never closed ends where the next begins."""
 
-    nothing = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
-    return F.aggregate(pieces, nothing, take, lambda taken: taken["text"])
+    def cut(page: Column, starts: Column) -> Column:
+        def up_to_next(start: Column, n: Column) -> Column:
+            return F.slice(page, start, F.coalesce(F.get(starts, n + 1) - start, F.size(page)))
 
+        return F.transform(F.transform(starts, up_to_next), _up_to_end_tag)
 
-def first_attribute(html: Column, class_name: str, attribute: str) -> Column:
-    """An attribute, still encoded, of the first element of a class; null if either is missing."""
-    value = r'(?:\s*+=\s*+"([^"]*+)")?'
-    return F.get(_matches(html, rf"\A{_up_to(_start_of(class_name))}{_TAG_NAME}{_through(attribute)}{value}"), 0)
+    return let(tokens, lambda page: let(positions_of(page, class_name), lambda starts: cut(page, starts)))
 
 
-def has_disabled_button(html: Column, title: str) -> Column:
-    """Whether a button with this title carries the attribute ``disabled``."""
-    titled = rf'{_through("title")}\s*+=\s*+"{re.escape(title)}"'
-    button = rf"<(?i:button)(?=\s)(?={titled}){_through('disabled')}"
-    return F.coalesce(html.rlike(rf"\A{_up_to(button)}<"), F.lit(False))
+def first_attribute(tokens: Column, class_name: str, attribute: str) -> Column:
+    """An attribute of the first element of a class; null if the element or its attribute is missing."""
+    tag = F.try_element_at(tokens, F.get(positions_of(tokens, class_name), 0))
+    values = F.regexp_extract_all(tag, F.lit(rf'{_up_to_attribute(attribute)}(?:\s*=\s*"([^"]*)")?'), 1)
+    return F.get(F.transform(values, decode_entities), 0)
 
 
-def without_tags(html: Column) -> Column:
-    """The text between the tags, still encoded."""
-    return F.regexp_replace(html, _MARKUP, "")
+def first_text(tokens: Column, class_name: str) -> Column:
+    """The text of the first element of a class as a browser shows it: no tags, single spaces, trimmed."""
+    element = F.get(elements(tokens, class_name), 0)
+    texts = F.filter(element, lambda token: ~token.startswith("<") | (token == "<"))
+    return F.trim(F.regexp_replace(F.array_join(F.transform(texts, decode_entities), ""), r"[ \t\n\f\r]+", " "))
 
 
-def collapse_spaces(text: Column) -> Column:
-    """Make each run of ASCII white space one space and trim the ends, as a browser shows text."""
-    return F.trim(F.regexp_replace(text, r"[ \t\n\f\r]+", " "))
+def has_disabled_button(tokens: Column, title: str) -> Column:
+    """Whether a button with this title carries the attribute ``disabled``."""
+    titled = rf'{_up_to_attribute("title")}\s*=\s*"{re.escape(title)}"'
+    pattern = rf"\A(?=<(?i:button)\s)(?={titled}){_up_to_attribute('disabled')}"
+    return F.coalesce(F.exists(tokens, lambda tag: tag.contains(title) & tag.rlike(pattern)), F.lit(False))
 
 
 def decode_entities(text: Column) -> Column:
     """Decode named, decimal and hexadecimal character entities once; unknown names stay as they are."""
-    pieces = _matches(text, f"({_ENTITY}|[^&]++|&)")
-    return F.when(text.contains("&"), F.array_join(F.transform(pieces, _decode), "")).otherwise(text)
+    pieces = F.regexp_extract_all(text, F.lit(f"{_ENTITY}|[^&]+|&"), 0)
+    return F.when(text.contains("&"), F.array_join(F.transform(pieces, _decoded), "")).otherwise(text)
+
+
+def _up_to_attribute(attribute: str) -> str:
+    """A pattern for a start tag as far as the name of this attribute, stepping over whole other ones."""
+    name = rf"(?i:{attribute})(?=[\s=/>])"
+    other = r'[^\s=>]++(?:\s*=\s*(?:"[^"]*"|[^\s>]*))?'
+    return rf"\A<[A-Za-z][^\s/>]*+(?:\s*+(?!{name}){other})*+\s*{name}"
+
+
+def _up_to_end_tag(tokens: Column) -> Column:
+    """Cut ``tokens`` after the end tag that closes their first, by counting tags of the same name."""
+
+    def length(name: Column) -> Column:
+        def is_tag(token: Column, opener: str) -> Column:
+            start = F.lower(F.substring(token, len(opener) + 1, F.length(name) + 1))
+            return token.startswith(opener) & start.startswith(name) & start.rlike(r"[\s/>]\z")
+
+        def take(taken: Column, token: Column) -> Column:
+            step = F.when(is_tag(token, "</"), -1).when(is_tag(token, "<"), 1).otherwise(0)
+            more = F.struct((taken["depth"] + step).alias("depth"), (taken["length"] + 1).alias("length"))
+            return F.when((taken["depth"] > 0) | (taken["length"] == 0), more).otherwise(taken)
 
+        return F.aggregate(tokens, F.struct(F.lit(0).alias("depth"), F.lit(0).alias("length")), take)["length"]
 
-def _decode(piece: Column) -> Column:
+    return F.slice(tokens, 1, let(F.lower(F.regexp_extract(tokens[0], r"\A<([^\s/>]+)", 1)), length))
+
+
+def _decoded(piece: Column) -> Column:
     digits = F.regexp_extract(piece, r"\A&#[xX]?0*([0-9A-Fa-f]{1,7});\z", 1)
     code = (
         F.when(piece.rlike(r"\A&#[xX]"), F.coalesce(F.conv(digits, 16, 10).try_cast("int"), F.lit(0)))
         .when(piece.startswith("&#"), F.coalesce(digits.try_cast("int"), F.lit(0)))
-        .otherwise(F.str_to_map(F.lit(_NAMED_CODE_POINTS))[F.btrim(piece, F.lit("&;"))].cast("int"))
+        .when(piece.startswith("&"), F.str_to_map(F.lit(_NAMED_CODE_POINTS))[F.btrim(piece, F.lit("&;"))].cast("int"))
     )
-    character = F.transform(F.array(code), _character)[0]
-    return F.coalesce(F.when(piece.startswith("&"), character), piece)
+    return F.coalesce(let(code, _character), piece)
 
 
 def _character(code: Column) -> Column:
     is_character = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
     encoded = F.unhex(F.lpad(F.hex(code), 8, "0"))
     return F.when(is_character, F.decode(encoded, "UTF-32")).when(~is_character, "\N{REPLACEMENT CHARACTER}")
-
-
-def _matches(text: Column, pattern: str) -> Column:
-    return F.regexp_extract_all(text, F.lit(pattern), 1)
-
-
-def _through(attribute: str) -> str:
-    """Inside a start tag: any other attributes, then the name of this one."""
-    name = rf"(?i:{attribute})(?=[\s=/>])"
-    other = r'[^\s=>]++(?:\s*+=\s*+(?:"[^"]*+"|[^\s>]*+))?+'
-    return rf"(?:\s*+(?!{name}){other})*+\s*+{name}"
-
-
-def _start_of(class_name: str) -> str:
-    """The beginning of a start tag that has this class, perhaps among others."""
-    return rf'{_TAG_NAME}{_through("class")}\s*+=\s*+"(?:[^"]*\s)?{re.escape(class_name)}[\s"]'
-
-
-def _up_to(pattern: str) -> str:
-    """All text and markup before the first tag that matches ``pattern``, or to the end."""
-    return rf"(?:[^<]++|(?!{pattern})(?:{_MARKUP}|<))*+"

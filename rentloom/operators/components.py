@@ -1,7 +1,18 @@
-"""Connected components of a graph that is too large for one machine."""
+"""Connected components of a graph that is too large for one machine.
+
+This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020)
+with a combiner. In each pass every task joins up the edges it happens to hold and moves their nodes to the
+member with the least hash; a node seen by several tasks takes the least of their offers. That merges a fixed
+share of the nodes whatever the graph's shape, and far more where related edges lie together. The passes thus
+grow with the logarithm of the largest component, not with its diameter, and each has a smaller graph.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,29 +21,22 @@ from rentloom.session import checkpoint, scratch_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each ``node`` of the undirected edges ``(a, b)`` with a ``component``, one of its members.
-
-    This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). In each pass every node moves to the member of its neighbourhood with the least
-    hash, which merges a fixed share of the nodes whatever the graph's shape. The passes thus grow with the
-    logarithm of the largest component, not with its diameter, and each works on a smaller graph. Nodes
-    without an edge to another node get no row.
-    """
-    edges = _simplified(edges)
+    """Label each ``node`` of the undirected edges ``(a, b)`` with a ``component``, one of its members."""
+    edges = scratch_table(edges.select(F.col("a").cast("bigint"), F.col("b").cast("bigint")))
     moves = []
     while not edges.isEmpty():
-        move = scratch_table(_least_neighbours(edges, seed=len(moves)))
+        move = scratch_table(_contraction(edges, seed=len(moves)))
         moves.append(move)
         for end, other in (("a", "b"), ("b", "a")):
             moved = lookup_join(edges, move.withColumnRenamed("node", end), [end], [other], "inner")
             edges = moved.select(F.col("component").alias(end), other)
-        edges = _simplified(edges)
+        ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        edges = scratch_table(ordered.where(F.col("a") != F.col("b")).distinct())
 
     labels = moves.pop() if moves else edges.toDF("node", "component")
     for move in reversed(moves):
-        later = labels.toDF("component", "final")
-        labels = lookup_join(move, later, ["component"], ["node"])
-        labels = scratch_table(labels.select("node", F.coalesce("final", "component").alias("component")))
+        labels = lookup_join(move, labels.toDF("component", "final"), ["component"], ["node"])
+        labels = checkpoint(labels.select("node", F.coalesce("final", "component").alias("component")))
     return labels
 
 
@@ -47,18 +51,26 @@ def with_components(nodes: DataFrame, node: str, edges: DataFrame, **totals: Col
     return lookup_join(members, checkpoint(summaries), ["component"], [node], "inner").select(*nodes.columns, *totals)
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
-    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return scratch_table(ordered.where(F.col("a") != F.col("b")).distinct())
+def _contraction(edges: DataFrame, seed: int) -> DataFrame:
+    """The ``component`` to which each ``node`` moves in one pass."""
 
+    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
+        if not columns:
+            return
+        ends, hashes = np.split(np.hstack(columns), 2)
+        _, first, numbers = np.unique(hashes, return_index=True, return_inverse=True)
+        nodes, (a, b) = ends.ravel()[first], numbers.reshape(ends.shape)
+        root = np.arange(len(nodes))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root[root] != root).any():
+                root = root[root]
+        yield pa.record_batch({"node": nodes, "offer": nodes[root]})
 
-def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def rank(node: str) -> Column:
+    def hashed(node: str) -> Column:
+        # This hash is one-to-one on 64-bit numbers, so it also identifies the node.
         return F.xxhash64(F.lit(seed), node)
 
-    lesser_end = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
-    return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), lesser_end.alias("neighbour"))
-        .groupBy("node")
-        .agg(F.min_by("neighbour", rank("neighbour")).alias("component"))
-    )
+    offers = edges.select("a", "b", hashed("a"), hashed("b")).mapInArrow(join_up, "node bigint, offer bigint")
+    return offers.groupBy("node").agg(F.min_by("offer", hashed("offer")).alias("component"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,8 +12,14 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 BROADCAST_LIMIT_SETTING = "spark.rentloom.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
-# The least share of rows that Spark's frequent-items summary can look for.
-_LEAST_HOT_SHARE = 1e-4
+# A key is hot if its rows would fill this part of an average shuffle partition.
+_HOT_LOAD = 0.25
+
+# Salts fall on partitions at random, so it takes many of them per partition for an even spread.
+_SALTS_PER_PARTITION = 128
+
+# The share of rows from which the frequencies of keys are estimated.
+_PROBE_SHARE = 0.02
 
 
 def lookup_join(
@@ -33,23 +40,18 @@ def lookup_join(
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """A shuffle join that deals the rows of each hot key out over all partitions.
+    """A shuffle join that deals the rows of each hot key out over many partitions.
 
-    A key is hot if it would fill half of an average partition. Those keys are found in one pass without a
-    shuffle, and only their lookup rows are repeated. The salt is a hash, so a retried task deals alike.
+    A key gets salts in proportion to its estimated share of the rows, and its lookup rows are repeated once
+    per salt. The estimate affects only the balance, never the result. The salt is a hash, so a task that is
+    run again deals alike.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted join can't keep unmatched lookup rows, as {how!r} would.")
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fingerprint = f"xxhash64({', '.join(on)})"
-    share = max(1 / (2 * salts), _LEAST_HOT_SHARE)
-    hot_keys = rows.selectExpr(f"{fingerprint} AS key").stat.freqItems(["key"], share).first()[0]
-    is_hot = F.expr(f"{fingerprint} IN ({', '.join(map(str, hot_keys))})" if hot_keys else "false")
-
-    salt = F.when(is_hot, F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int")).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    repeated = lookup.withColumn("_salt", every_salt).hint("merge")
-    return rows.withColumn("_salt", salt).join(repeated, [*on, "_salt"], how).drop("_salt")
+    salts = _number_of_salts(rows, on)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def size_in_bytes(frame: DataFrame) -> int:
@@ -76,3 +78,18 @@ def as_of_join(rows: DataFrame, day: Column, series: DataFrame, date_column: str
     last_day = series.agg(F.max(date_column)).scalar()
     wanted = rows.withColumn("_day", F.when(day > last_day, last_day).otherwise(day))
     return wanted.join(F.broadcast(daily), "_day", "left").drop("_day")
+
+
+def _number_of_salts(rows: DataFrame, on: Sequence[str]) -> Column:
+    """An expression for the number of salts of a row's key: 1 unless the key is hot. Null is a key too."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fingerprint = f"xxhash64({', '.join(on)})"
+    probe = rows.sample(_PROBE_SHARE, seed=0).selectExpr(f"{fingerprint} AS key")
+    counts = dict(probe.rollup("key").count().orderBy(F.desc("count")).take(1 + math.ceil(partitions / _HOT_LOAD)))
+    per_partition = counts.pop(None, 0) / partitions
+    entries = [
+        f"{key}L, {math.ceil(_SALTS_PER_PARTITION * count / per_partition)}"
+        for key, count in counts.items()
+        if count > max(1, _HOT_LOAD * per_partition)
+    ]
+    return F.expr(f"coalesce(map({', '.join(entries)})[{fingerprint}], 1)") if entries else F.lit(1)

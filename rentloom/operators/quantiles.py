@@ -44,7 +44,7 @@ def median(value: str) -> Column:
 
 def mean(value: str) -> Column:
     """Aggregate over a histogram of whole numbers: the mean of the non-null values."""
-    return _total(value).cast("double") / _non_null(value)
+    return _total(value) / _non_null(value)
 
 
 def truncated_mean(value: str) -> Column:
@@ -82,7 +82,7 @@ def banded_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
 
 
 def _total(value: str) -> Column:
-    return F.sum(F.col(value).cast("decimal(10,0)") * F.col(FREQUENCY))
+    return F.sum(F.col(value) * F.col(FREQUENCY))
 
 
 def _non_null(value: str) -> Column:

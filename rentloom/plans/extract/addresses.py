@@ -13,7 +13,7 @@ from rentloom.operators.joins import lookup_join
 from rentloom.operators.similarity import similar_texts
 from rentloom.plans.extract.geocodes import first_locations, located_responses
 from rentloom.session import checkpoint
-from rentloom.sources.folder import TableFolder
+from rentloom.sources.warehouse import Tables
 from rentloom.tables import GEOCODE_PRIMARY, PROPERTIES, SCRAPED_CARDS
 
 _NAMED_PARTS = ("building", "street", "district")
@@ -67,7 +67,9 @@ def standard_addresses(cards: DataFrame, locations: DataFrame) -> DataFrame:
     return rows.select("address", *_PARTS, standard.alias("standard_address"))
 
 
-def suggested_matches(cards: DataFrame, responses: DataFrame, properties: DataFrame, threshold: float = 0.7) -> DataFrame:
+def suggested_matches(
+    cards: DataFrame, responses: DataFrame, properties: DataFrame, threshold: float = 0.7
+) -> DataFrame:
     """For the addresses that no response locates, a similarly spelled stored address where there is one."""
     unlocated = _distinct_addresses(cards).join(
         located_responses(responses).select("request").distinct(), "request", "left_anti"
@@ -78,13 +80,13 @@ def suggested_matches(cards: DataFrame, responses: DataFrame, properties: DataFr
 
 def standardise_addresses(spark: SparkSession, location: str) -> DataFrame:
     """Every scraped address split into flat, building, house number, street, district and postcode."""
-    landing = TableFolder(spark, location)
+    landing = Tables(spark, location)
     return standard_addresses(landing.read(SCRAPED_CARDS), first_locations(landing))
 
 
 def match_unlocated_addresses(spark: SparkSession, location: str) -> DataFrame:
     """A similarly spelled stored address for each scraped address that the geocoder didn't locate."""
-    tables = TableFolder(spark, location)
+    tables = Tables(spark, location)
     return suggested_matches(tables.read(SCRAPED_CARDS), tables.read(GEOCODE_PRIMARY), tables.read(PROPERTIES))
 
 
@@ -93,10 +95,10 @@ def _distinct_addresses(cards: DataFrame) -> DataFrame:
 
 
 def _usual_spellings(rows: DataFrame) -> DataFrame:
-    """The commonest mixed-case ``spelling`` of each ``lowered`` name, which keeps the likes of McAdam."""
+    """The commonest careful ``spelling`` of each ``lowered`` name, which keeps the likes of McAdam."""
     names = rows.select(F.explode(F.array(*_NAMED_PARTS)).alias("name")).withColumn("lowered", F.lower("name"))
-    is_mixed_case = (F.col("name") != F.col("lowered")) & (F.col("name") != F.upper("name"))
-    return _most_common(names.where(is_mixed_case), "lowered", F.col("name"), "spelling")
+    is_lowered_or_shouted = F.col("name").rlike(r"\A\p{Ll}|\p{Lu}{2}")
+    return _most_common(names.where(~is_lowered_or_shouted), "lowered", F.col("name"), "spelling")
 
 
 def _most_common(rows: DataFrame, key: str, value: Column, name: str) -> DataFrame:

@@ -25,44 +25,34 @@ def cards_on_pages(pages: DataFrame) -> DataFrame:
     """
     page = [name for name in pages.columns if name != "html"]
     card = F.col("card")
-    return (
-        pages.select(*page, F.posexplode(html.from_each(F.col("html"), CARD_CLASS)).alias("pos", "card"))
-        .withColumn("card", html.leading_element(card))
-        .withColumns(
-            {
-                "id_text": html.first_attribute(card, ANCHOR_CLASS, "id"),
-                "price_text": html.from_first(card, PRICE_CLASS),
-                "address": html.first_attribute(card, ADDRESS_CLASS, "title"),
-            }
-        )
-        .withColumn("price_text", html.without_tags(html.leading_element(F.col("price_text"))))
-        .select(
-            *page,
-            (F.col("pos") + 1).alias("pos"),
-            html.decode_entities(F.col("id_text")).alias("id_text"),
-            html.collapse_spaces(html.decode_entities(F.col("price_text"))).alias("price_text"),
-            html.decode_entities(F.col("address")).alias("address"),
-        )
+    cards = F.posexplode(html.elements(html.tokenize(F.col("html")), CARD_CLASS))
+    return pages.select(*page, cards.alias("index", "card")).select(
+        *page,
+        (F.col("index") + 1).alias("pos"),
+        html.first_attribute(card, ANCHOR_CLASS, "id").alias("id_text"),
+        html.first_text(card, PRICE_CLASS).alias("price_text"),
+        html.first_attribute(card, ADDRESS_CLASS, "title").alias("address"),
     )
 
 
 def distinct_page_cards(pages: DataFrame) -> DataFrame:
-    """The cards of each distinct page. Copies are dropped after extraction, so no HTML is shuffled."""
+    """The cards of each distinct page. Copies are dropped after extraction, when rows are small."""
     return cards_on_pages(pages).select("page_id", "pos", "run_date", "id_text", "price_text", "address").distinct()
 
 
 def crawl_summary(pages: DataFrame) -> DataFrame:
     """Per search and run: the pages and cards that were fetched, and whether none is missing."""
-    fetches = pages.select(
+    tokens = F.col("tokens")
+    fetches = pages.withColumn("tokens", html.tokenize(F.col("html"))).select(
         "search_id",
         "run_date",
         "page_no",
         "page_id",
-        F.coalesce(F.array_size(html.from_each(F.col("html"), CARD_CLASS)), F.lit(0)).alias("cards"),
-        html.has_disabled_button(F.col("html"), NEXT_PAGE_TITLE).alias("is_last"),
-    ).distinct()
+        F.coalesce(F.array_size(html.positions_of(tokens, CARD_CLASS)), F.lit(0)).alias("cards"),
+        html.has_disabled_button(tokens, NEXT_PAGE_TITLE).alias("is_last"),
+    )
     latest_fetches = fetches.groupBy("search_id", "run_date", "page_no").agg(
-        F.count("*").alias("fetches"),
+        F.countDistinct("page_id").alias("fetches"),
         F.max_by("cards", "page_id").alias("cards"),
         F.max_by("is_last", "page_id").alias("is_last"),
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rentloom.functions.geo import postal_area
 from rentloom.operators.joins import lookup_join
 from rentloom.sources.folder import TableSource
-from rentloom.sources.warehouse import open_tables
+from rentloom.sources.warehouse import Tables
 from rentloom.tables import AREA_CODES, PRICES, PROPERTIES
 
 # The area code and district under which the whole market is reported.
@@ -39,7 +39,7 @@ class History:
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> History:
         """The history at ``location``: a store, or a plain folder of its tables."""
-        return cls.of(open_tables(spark, location))
+        return cls.of(Tables(spark, location))
 
     def where(self, condition: Column) -> History:
         """The same history with only those price rows that meet ``condition``."""

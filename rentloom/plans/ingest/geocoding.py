@@ -39,7 +39,8 @@ def geocode_pending(
     if quota.calls_per_run is not None:
         pending = pending.orderBy("attempts", F.desc("cards"), "request").limit(quota.calls_per_run)
     last_id = responses.agg(F.max("response_id")).first()[0] or 0
-    numbered = checkpoint(pending.select("request")).withColumn("response_id", last_id + 1 + F.monotonically_increasing_id())
+    response_id = last_id + 1 + F.monotonically_increasing_id()
+    numbered = checkpoint(pending.select("request")).withColumn("response_id", response_id)
 
     table = geocoder.responses
     answers = call_service(numbered, fetch, quota.calls_per_second, quota.workers)

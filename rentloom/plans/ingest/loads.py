@@ -59,6 +59,12 @@ class Load:
         return self.rows_before + self.rows_loaded
 
 
+def log_load(records: Warehouse, table: Table, before: int, loaded: int, last_date: date | None = None) -> None:
+    """Within the caller's transaction, add an entry to the load log."""
+    entry = records.version + 1, F.current_timestamp(), table.name, before, loaded, before + loaded, last_date
+    records.append(LOAD_LOG, LOAD_LOG.literal(records.spark, [entry]))
+
+
 def write_load(store: Warehouse, screened: Screened) -> Load:
     """Within the caller's transaction, add the absent rows, set the rejects aside and log the counts."""
     table, before = screened.table, store.read(screened.table)
@@ -71,8 +77,7 @@ def write_load(store: Warehouse, screened: Screened) -> Load:
     )
     rows_loaded, last_added = added.agg(F.count("*"), last_date).first()
     load = Load(table, rows_before, rows_loaded, max(filter(None, (last_before, last_added)), default=None), added)
-    entry = store.version + 1, F.current_timestamp(), table.name, rows_before, rows_loaded, load.rows_after, load.last_date
-    store.append(LOAD_LOG, LOAD_LOG.literal(store.spark, [entry]))
+    log_load(store, table, rows_before, rows_loaded, load.last_date)
     return load
 
 

@@ -19,7 +19,7 @@ def with_medians(history: History) -> DataFrame:
     """Every price row with the day's exact median of its listed area and of the whole market."""
     histogram = also_under_all(rent_histogram(history))
     medians = checkpoint(histogram.groupBy(*_GROUP).agg(quantiles.median("price").alias("area_median")))
-    market = medians.where(F.col("area_code") == ALL_AREAS).select("price_date", F.col("area_median").alias("all_median"))
+    market = medians.where(F.col("area_code") == ALL_AREAS).selectExpr("price_date", "area_median AS all_median")
     rows = lookup_join(history.sightings.select(*_ROW), market, ["price_date"], ["prop_id"])
     return lookup_join(rows, medians, _GROUP, ["prop_id"]).select(*_ROW, "area_median", "all_median")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rentloom.operators.joins import as_of_join
 from rentloom.plans.history import History
 from rentloom.plans.mart.views import rent_facts
-from rentloom.sources.warehouse import open_tables
+from rentloom.sources.warehouse import Tables
 from rentloom.tables import CLOSES, RATES
 
 
@@ -42,12 +42,12 @@ def correlations(facts: DataFrame, rates: DataFrame, closes: DataFrame, lags: Se
 
 def rents_with_indicators(spark: SparkSession, location: str) -> DataFrame:
     """The median rent of each date and area, with the interest rate and close in force that day."""
-    store = open_tables(spark, location)
+    store = Tables(spark, location)
     medians = rent_facts(History.of(store)).select("price_date", "area_code", "median_price")
     return with_indicators(medians, F.col("price_date"), store.read(RATES), store.read(CLOSES))
 
 
 def rent_indicator_correlation(spark: SparkSession, location: str) -> DataFrame:
     """How each area's median rent moves with both indicators, now and 4 and 13 weeks earlier."""
-    store = open_tables(spark, location)
+    store = Tables(spark, location)
     return correlations(rent_facts(History.of(store)), store.read(RATES), store.read(CLOSES))

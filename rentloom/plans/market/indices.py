@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rentloom.plans.history import History, first_and_last_rents
 from rentloom.session import checkpoint
-from rentloom.sources.warehouse import open_tables
+from rentloom.sources.warehouse import Tables
 from rentloom.tables import PRICES
 
 
@@ -97,7 +97,7 @@ def _solve_months(equations: Sequence[Row]) -> list[float | None]:
 
 def like_for_like_index(spark: SparkSession, location: str) -> DataFrame:
     """An index of asking rents, chained from the listings that are present on consecutive runs."""
-    return chained_index(open_tables(spark, location).read(PRICES))
+    return chained_index(Tables(spark, location).read(PRICES))
 
 
 def repeat_rent_index(spark: SparkSession, location: str) -> DataFrame:

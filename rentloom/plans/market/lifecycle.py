@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rentloom.operators.intervals import number_episodes
 from rentloom.plans.history import History, last_run
-from rentloom.sources.warehouse import open_tables
+from rentloom.sources.warehouse import Tables
 from rentloom.tables import PRICES
 
 
@@ -115,12 +115,12 @@ def survival_curves(history: History) -> DataFrame:
 
 def price_changes(spark: SparkSession, location: str) -> DataFrame:
     """Every rise and cut of a listing's asking rent."""
-    return rent_changes(open_tables(spark, location).read(PRICES))
+    return rent_changes(Tables(spark, location).read(PRICES))
 
 
 def listing_spells(spark: SparkSession, location: str) -> DataFrame:
     """The price history condensed to spells on the market, with their length and opening and closing rent."""
-    return spells(open_tables(spark, location).read(PRICES))
+    return spells(Tables(spark, location).read(PRICES))
 
 
 def listing_turnover(spark: SparkSession, location: str) -> DataFrame:

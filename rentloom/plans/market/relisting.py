@@ -21,7 +21,8 @@ _EVENT = ["address", "is_opening", "day", "rent"]
 
 def chains(history: History, max_gap_days: int = 28, tolerance_percent: int = 10) -> DataFrame:
     """Each listing with the least id, the size and the first date of its chain of relistings."""
-    listings = checkpoint(first_and_last_rents(history.prices).join(history.properties.select("prop_id", "address"), "prop_id"))
+    addresses = history.properties.select("prop_id", "address")
+    listings = checkpoint(first_and_last_rents(history.prices).join(addresses, "prop_id"))
     return with_components(
         listings.select("prop_id", "first_date"),
         "prop_id",

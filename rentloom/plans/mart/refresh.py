@@ -18,7 +18,7 @@ from rentloom.plans.ingest.store import writable_copy
 from rentloom.plans.mart import views
 from rentloom.session import checkpoint, concurrently, scratch_folder
 from rentloom.sources.folder import TableFolder
-from rentloom.sources.warehouse import Warehouse, open_tables
+from rentloom.sources.warehouse import Tables, Warehouse
 from rentloom.tables import (
     AREA_DIM,
     CURRENT_PROPERTIES,
@@ -57,8 +57,8 @@ def rebuild(history: History, mart: Warehouse, store_version: int = 0) -> None:
 
 def refresh(spark: SparkSession, store_location: str, mart_location: str) -> Warehouse:
     """Rebuild the mart from the whole store, creating it if need be, and return it."""
-    store, mart = open_tables(spark, store_location), Warehouse(spark, mart_location)
-    rebuild(History.of(store), mart, store.version if isinstance(store, Warehouse) else 0)
+    store, mart = Tables(spark, store_location), Warehouse(spark, mart_location)
+    rebuild(History.of(store), mart, store.warehouse.version)
     return mart
 
 
@@ -97,7 +97,9 @@ def describe_mart(mart: Warehouse) -> DataFrame:
     """The ``row_count`` and ``last_date`` of each table that a refresh replaces."""
     descriptions = (
         mart.read(table).agg(
-            F.lit(table.name).alias("table_name"), F.count("*").alias("row_count"), F.max("price_date").alias("last_date")
+            F.lit(table.name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.max("price_date").alias("last_date"),
         )
         for table in _REFRESHED
     )

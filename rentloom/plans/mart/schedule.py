@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import logging
-import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -81,7 +81,7 @@ def _attempt_twice(name: str, task: Callable[[], dict[str, int]], delay: timedel
         return TaskReport(name, "succeeded", 1, task())
     except Exception:
         logger.exception("Task %s failed and is tried again in %s", name, delay)
-    time.sleep(delay.total_seconds())
+    sleep(delay.total_seconds())
     try:
         return TaskReport(name, "succeeded", 2, task())
     except Exception as error:

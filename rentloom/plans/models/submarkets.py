@@ -23,7 +23,8 @@ def submarkets(listings: DataFrame, count: int = 8, seed: int = 0) -> DataFrame:
     points = _standardised(checkpoint(listings.select("prop_id", "price", "latitude", "longitude")))
     if points.isEmpty():
         return points.select("prop_id", "price", F.lit(0).alias("submarket"))
-    model = KMeans(k=count, seed=seed, maxIter=100, tol=1e-3).fit(points.select(array_to_vector("point").alias("features")))
+    vectors = points.select(array_to_vector(F.col("point")).alias("features"))
+    model = KMeans(k=count, seed=seed, maxIter=100, tol=1e-3).fit(vectors)
     centres = _without_idle_centres(points, [centre.tolist() for centre in model.clusterCenters()], count)
     return points.select("prop_id", "price", _nearest(centres)["number"].alias("submarket"))
 

@@ -36,7 +36,8 @@ def far_from_area(history: History, limit_m: int = 3000) -> DataFrame:
     """The properties of listed areas that lie more than ``limit_m`` from their area's median point."""
     placed = history.properties_with_areas.where(F.col("area_code").isNotNull() & on_earth(*map(F.col, _AXES)))
     coordinates = placed.select("area_code", *(whole_units(F.col(axis)).alias(axis) for axis in _AXES))
-    medians = banded_median(coordinates.unpivot("area_code", list(_AXES), "axis", "units"), ["area_code", "axis"], "units")
+    per_axis = coordinates.unpivot("area_code", list(_AXES), "axis", "units")
+    medians = banded_median(per_axis, ["area_code", "axis"], "units")
     centres = medians.groupBy("area_code").agg(
         *(
             F.max(F.when(F.col("axis") == axis, F.col("median") / COORDINATE_SCALE)).alias(f"centre_{axis}")

@@ -12,8 +12,8 @@ from rentloom.plans.extract.finance import rate_lines
 from rentloom.plans.extract.geocodes import location_lookup
 from rentloom.plans.ingest.screening import CardBatch, storable_properties
 from rentloom.session import checkpoint, scratch_folder
-from rentloom.sources.folder import TableFolder, TableSource
-from rentloom.sources.warehouse import Warehouse
+from rentloom.sources.folder import TableSource
+from rentloom.sources.warehouse import Tables, Warehouse
 from rentloom.tables import CLOSE_BARS, CLOSES, PRICES, PROPERTIES, RATE_DOWNLOADS, RATES, SCRAPED_CARDS, Table
 
 # A key's parts are null where its table has no such part.
@@ -91,11 +91,11 @@ def orphan_prices(cards: DataFrame, locations: DataFrame, stored_properties: Dat
 
 def check_primary_keys(spark: SparkSession, location: str) -> DataFrame:
     """Per store table, how many landed rows repeat a key or hit one that is already stored."""
-    tables = TableFolder(spark, location)
+    tables = Tables(spark, location)
     return audit_keys(tables, tables, Warehouse(spark, scratch_folder(spark, "findings")))
 
 
 def check_foreign_keys(spark: SparkSession, location: str) -> DataFrame:
     """The landed rents that would point to no property, per listing."""
-    tables = TableFolder(spark, location)
+    tables = Tables(spark, location)
     return orphan_prices(tables.read(SCRAPED_CARDS), location_lookup(tables), tables.read(PROPERTIES))

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from rentloom.functions.cards import spelling_key
 from rentloom.plans.extract.cards import first_prices, identified, priced
-from rentloom.sources.folder import TableFolder
-from rentloom.sources.warehouse import open_tables
+from rentloom.sources.warehouse import Tables
 from rentloom.tables import PRICES, PROPERTIES, SCRAPED_CARDS
 
 # The scrape runs on Mondays and Fridays; Spark's ``weekday`` counts from 0 on Monday.
@@ -104,21 +103,21 @@ def run_calendar(prices: DataFrame, weekdays: tuple[int, ...] = SCHEDULED_WEEKDA
 
 def reconcile_cards_with_store(spark: SparkSession, location: str) -> DataFrame:
     """Run by run, the rents that were scraped against those the store holds."""
-    tables = TableFolder(spark, location)
+    tables = Tables(spark, location)
     return reconciliation(tables.read(SCRAPED_CARDS), tables.read(PRICES))
 
 
 def stale_addresses(spark: SparkSession, location: str) -> DataFrame:
     """Stored addresses that have since changed on the site, which insert-only loading never corrects."""
-    tables = TableFolder(spark, location)
+    tables = Tables(spark, location)
     return changed_addresses(tables.read(SCRAPED_CARDS), tables.read(PROPERTIES))
 
 
 def featured_listings(spark: SparkSession, location: str) -> DataFrame:
     """Featured listings, which recur across the pages of a search and inflate the raw card counts."""
-    return recurring_listings(TableFolder(spark, location).read(SCRAPED_CARDS))
+    return recurring_listings(Tables(spark, location).read(SCRAPED_CARDS))
 
 
 def missed_runs(spark: SparkSession, location: str) -> DataFrame:
     """The store against the Monday and Friday schedule: missed and extra runs, and the size of each run."""
-    return run_calendar(open_tables(spark, location).read(PRICES))
+    return run_calendar(Tables(spark, location).read(PRICES))

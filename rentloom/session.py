@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording the Python call site of every column expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Lets Spark drop a checkpoint once no DataFrame uses it, which matters for long-running streams.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The streams accept rows however late they land, so their state belongs on disk, not on the heap.

@@ -16,6 +16,14 @@ class Files:
         self._system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.root: str = self._system.makeQualified(path).toString()
 
+    def exists(self) -> bool:
+        """Whether the root exists."""
+        return self._system.exists(self._path_type(self.root))
+
+    def size(self) -> int:
+        """The bytes in all files below the root."""
+        return self._system.getContentSummary(self._path_type(self.root)).getLength()
+
     def count(self, pattern: str) -> int:
         """The number of entries that match a glob pattern."""
         return len(self._system.globStatus(self._path(pattern)) or ())

@@ -7,8 +7,11 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rentloom.sources.files import Files
 from rentloom.tables import Table
 
+_BYTES_TO_OCCUPY_A_CORE = 8 * 1024 * 1024
+
 
 class TableSource(Protocol):
     """Anything from which declared tables can be read."""
@@ -28,9 +31,21 @@ class TableFolder:
         """Where ``table`` lies."""
         return f"{self.location.rstrip('/')}/{table.file_name or table.name}.parquet"
 
+    def has(self, table: Table) -> bool:
+        """Whether ``table`` exists."""
+        return Files(self.spark, self.path(table)).exists()
+
     def read(self, table: Table) -> DataFrame:
-        """Read ``table`` with its declared schema."""
-        return self.spark.read.schema(table.schema).parquet(self.path(table))
+        """Read ``table`` with its declared schema.
+
+        A small table of documents would be parsed by a task or two while the other cores idle, so it is dealt
+        out first. A large one is split finely enough as it lies, and isn't shuffled.
+        """
+        rows = self.spark.read.schema(table.schema).parquet(self.path(table))
+        cores = self.spark.sparkContext.defaultParallelism
+        if table.documents and Files(self.spark, self.path(table)).size() < cores * _BYTES_TO_OCCUPY_A_CORE:
+            return rows.repartition(cores)
+        return rows
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """Follow the files of ``table`` as they land."""

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentloom.sources.files import Files
-from rentloom.sources.folder import TableFolder, TableSource
+from rentloom.sources.folder import TableFolder
 from rentloom.tables import Table
 
 WriteListener = Callable[[Table], None]
@@ -197,10 +197,16 @@ class Warehouse:
         return self._scans[table][1]
 
 
-def open_tables(spark: SparkSession, location: str) -> TableSource:
-    """Read from ``location``, whether it is a warehouse or a plain folder of tables."""
-    warehouse = Warehouse(spark, location)
-    return warehouse if warehouse.version else TableFolder(spark, location)
+class Tables:
+    """All tables at a location: those of the warehouse there, if any, and plain files for the others."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.warehouse = Warehouse(spark, location)
+        self._folder = TableFolder(spark, location)
+
+    def read(self, table: Table) -> DataFrame:
+        """The rows of ``table``."""
+        return self.warehouse.read(table) if self.warehouse.has(table) else self._folder.read(table)
 
 
 def _version_file(version: int) -> str:

@@ -11,7 +11,7 @@ from rentloom.plans.history import History, also_under_all, run_dates
 from rentloom.plans.mart.views import facts_from, rent_histogram
 from rentloom.session import checkpoint, concurrently, scratch_folder
 from rentloom.sources.folder import TableFolder
-from rentloom.sources.warehouse import Warehouse, open_tables
+from rentloom.sources.warehouse import Tables, Warehouse
 from rentloom.streaming.runner import maintain
 from rentloom.tables import AREA_CODES, PRICES, PROPERTIES, PROPERTY_FACT, Table
 
@@ -33,7 +33,7 @@ def start_rent_facts(
     """
 
     def apply(batch: DataFrame) -> None:
-        store = open_tables(target.spark, store_location)
+        store = Tables(target.spark, store_location)
         arrived = rent_histogram(History(batch, store.read(PROPERTIES), store.read(AREA_CODES)))
         is_touched = F.col("price_date").isin(run_dates(batch))
         together = target.read(RENT_HISTOGRAM).where(is_touched).unionByName(arrived)
@@ -44,7 +44,7 @@ def start_rent_facts(
             lambda: target.upsert(PROPERTY_FACT, checkpoint(facts_from(also_under_all(histogram))), within=is_touched),
         )
 
-    return maintain("rent_facts", prices, target, apply, interval)
+    return maintain("rent_facts", prices, target, apply, interval, stateful=False)
 
 
 def stream_rent_facts(spark: SparkSession, location: str) -> DataFrame:

@@ -33,7 +33,9 @@ _STREAMED_PRICES = replace(PRICES, columns={**PRICES.columns, "card_id": "bigint
 WAITING_PRICES = Table("waiting_prices", _STREAMED_PRICES.columns, key=PRICES.key)
 
 
-def start_ingest(cards: DataFrame, locations: DataFrame, store: Warehouse, interval: str | None = None) -> StreamingQuery:
+def start_ingest(
+    cards: DataFrame, locations: DataFrame, store: Warehouse, interval: str | None = None
+) -> StreamingQuery:
     """Load a stream of cards into ``store``.
 
     A batch's properties, prices and rejects are published together, so no price shows without its property.
@@ -59,7 +61,7 @@ def start_ingest(cards: DataFrame, locations: DataFrame, store: Warehouse, inter
         )
 
     needed = cards.select("card_id", "run_date", "id_text", "price_text", "address")
-    return maintain("ingest", needed, store, apply, interval)
+    return maintain("ingest", needed, store, apply, interval, stateful=False)
 
 
 def stream_ingest_listings(spark: SparkSession, location: str) -> DataFrame:

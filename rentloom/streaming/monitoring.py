@@ -83,7 +83,7 @@ def start_scrape_sessions(
     fragment per search and window. Fragments then merge with the search's known sessions, which lets a late
     card join two of them. Spark's own session windows could emit only sessions closed by a watermark.
     """
-    distinct_cards = cards.select("card_id", "search_id", "scraped_at", "run_date", "page_no").dropDuplicates(["card_id"])
+    needed = cards.select("card_id", "search_id", "scraped_at", "run_date", "page_no")
 
     def combined(parts: DataFrame, part: Column) -> DataFrame:
         return parts.groupBy("search_id", part).agg(
@@ -106,7 +106,7 @@ def start_scrape_sessions(
         numbered = number_episodes(parts, ["search_id"], "started_at", "ended_at", max_gap, "session")
         target.upsert(SCRAPE_SESSIONS, combined(numbered, F.col("session")), replacing=searches)
 
-    return maintain("scrape_sessions", distinct_cards, target, apply, interval)
+    return maintain("scrape_sessions", needed.dropDuplicates(["card_id"]), target, apply, interval)
 
 
 def stream_scrape_health(spark: SparkSession, location: str) -> DataFrame:

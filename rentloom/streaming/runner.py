@@ -17,18 +17,25 @@ def paced(writer: DataStreamWriter, interval: str | None) -> DataStreamWriter:
 
 
 def maintain(
-    name: str, changes: DataFrame, warehouse: Warehouse, apply: Callable[[DataFrame], None], interval: str | None
+    name: str,
+    changes: DataFrame,
+    warehouse: Warehouse,
+    apply: Callable[[DataFrame], None],
+    interval: str | None,
+    stateful: bool = True,
 ) -> StreamingQuery:
     """Call ``apply`` with the new or changed rows of each micro-batch, in a transaction on ``warehouse``.
 
     The batch's number is published with the tables. If the job stops after publishing but before Spark has
     noted the batch as done, the replay is recognised and changes nothing. Spark's own progress and state
     live in the warehouse too, under ``name``, so the two can't be separated.
+
+    If ``changes`` is ``stateful``, computing a batch is what updates Spark's state, so that is done exactly
+    once, for a replay too. Otherwise ``apply`` reads the landed files directly.
     """
 
     def apply_once(batch: DataFrame, number: int) -> None:
-        # Even a replayed batch has to be computed, as that is what brings Spark's state up to date.
-        rows = checkpoint(batch)
+        rows = checkpoint(batch) if stateful else batch
         if number > warehouse.marks.get(name, -1):
             with warehouse.transaction():
                 apply(rows)

@@ -24,6 +24,7 @@ class Table:
         date_column: The column that dates a row, if there is one.
         partitioned: Whether each value of ``date_column`` gets a folder of its own.
         summary: Whether the table has only a few rows per date, however large its source is.
+        documents: Whether rows hold whole documents, which take far longer to parse than to read.
         file_name: The table's name in a plain folder, where that differs from ``name``.
         file_format: How a warehouse writes the table: ``parquet``, or ``csv`` for other tools to read.
     """
@@ -37,6 +38,7 @@ class Table:
     date_column: str | None = None
     partitioned: bool = False
     summary: bool = False
+    documents: bool = False
     file_name: str | None = None
     file_format: str = "parquet"
 
@@ -91,6 +93,7 @@ RESULT_PAGES = Table(
         "html": "string",
     },
     key=("page_id",),
+    documents=True,
 )
 
 _RESPONSE_COLUMNS = {
@@ -100,13 +103,14 @@ _RESPONSE_COLUMNS = {
     "http_status": "int",
     "body": "string",
 }
-GEOCODE_PRIMARY = Table("geocode_primary", _RESPONSE_COLUMNS, key=("response_id",))
-GEOCODE_ALTERNATE = Table("geocode_alternate", _RESPONSE_COLUMNS, key=("response_id",))
+GEOCODE_PRIMARY = Table("geocode_primary", _RESPONSE_COLUMNS, key=("response_id",), documents=True)
+GEOCODE_ALTERNATE = Table("geocode_alternate", _RESPONSE_COLUMNS, key=("response_id",), documents=True)
 
 RATE_DOWNLOADS = Table(
     "rate_downloads",
     {"download_id": "bigint", "run_date": "date", "http_status": "int", "body": "string"},
     key=("download_id",),
+    documents=True,
 )
 
 CLOSE_BARS = Table(

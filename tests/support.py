@@ -2,16 +2,30 @@
 
 from __future__ import annotations
 
+import io
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Set otherwise unset session settings for the length of the block."""
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)
+
+
 def rows_of(frame: DataFrame | Iterable[Sequence]) -> list[tuple]:
     """The rows as tuples in a fixed order, nulls first."""
     rows = frame.collect() if isinstance(frame, DataFrame) else frame
@@ -41,6 +55,18 @@ def run_sql(sql: str, location: str | Path) -> tuple[list[tuple[str, str]], list
         return types, connection.execute(sql).fetchall()
 
 
+def sql_rows(sql: str, location: str | Path) -> list[tuple]:
+    """The rows of DuckDB SQL over the tables at ``location``."""
+    return run_sql(sql, location)[1]
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan of ``frame`` in Spark's formatted style."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, location: str | Path) -> None:
     """Assert that ``result`` has the columns, types and rows of ``sql``."""
     types, rows = run_sql(sql, location)
