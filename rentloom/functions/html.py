@@ -25,6 +25,9 @@ _TOKEN = (
 _ENTITY = r"&(?:#[0-9]+|#[xX][0-9A-Fa-f]+|[A-Za-z][A-Za-z0-9]*);"
 _NAMED_CODE_POINTS = ",".join(f"{name}:{code}" for name, code in {**name2codepoint, "apos": ord("'")}.items())
 
+# Browsers read the code points 128 to 159 as Windows-1252, in which &#146; is an apostrophe.
+_WINDOWS_1252 = {chr(code): bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(128, 160)}
+
 
 def tokenize(html: Column) -> Column:
     """The tags and texts of a page, in order."""
@@ -114,5 +117,6 @@ def _decoded(piece: Column) -> Column:
 
 def _character(code: Column) -> Column:
     is_character = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
-    encoded = F.unhex(F.lpad(F.hex(code), 8, "0"))
-    return F.when(is_character, F.decode(encoded, "UTF-32")).when(~is_character, "\N{REPLACEMENT CHARACTER}")
+    character = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
+    character = F.translate(character, "".join(_WINDOWS_1252), "".join(_WINDOWS_1252.values()))
+    return F.when(is_character, character).when(~is_character, "\N{REPLACEMENT CHARACTER}")

@@ -8,7 +8,7 @@ that finds none goes on until it has met them all.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rentloom.functions.cards import lower_ascii
 from rentloom.functions.common import computed_once
 from rentloom.operators.joins import lookup_join
-from rentloom.session import checkpoint, scratch_table
+from rentloom.session import checkpoint, concurrently, scratch_table
 
 # With 32 bands of 6 hashes, texts share a bucket with probability 98% at similarity 0.7 and 2% at 0.3.
 BANDS = 32
@@ -38,12 +38,16 @@ def similar_texts(texts: DataFrame, corpus: DataFrame, threshold: float) -> Data
     Both inputs have one column, ``text``. The match is the best one of the first wave that has any at or
     above ``threshold``. The bands suit thresholds from about 0.7; lower ones miss more matches.
     """
-    texts, corpus = _profiles(texts), _profiles(corpus)
-    waiting = scratch_table(_buckets(texts))
-    members = _sliced_members(_buckets(corpus), waiting)
-    most_slices = members.agg(F.max("slices")).first()[0] or 1
-    bucket_sizes = checkpoint(members.select("bucket", "slices").distinct())
-    waiting = lookup_join(waiting, bucket_sizes, ["bucket"], ["id"], "inner")
+    (texts, waiting), (corpus, members) = concurrently(
+        texts.sparkSession, partial(_profiles_and_buckets, texts), partial(_profiles_and_buckets, corpus)
+    )
+    members = checkpoint(lookup_join(members, waiting.select("bucket").distinct(), ["bucket"], ["id"], "left_semi"))
+    sizes = checkpoint(members.groupBy("bucket").agg(F.ceil(F.count("*") / _SLICE_SIZE).alias("slices")))
+    most_slices = sizes.agg(F.max("slices")).first()[0] or 1
+    waiting = checkpoint(lookup_join(waiting, sizes, ["bucket"], ["id"], "inner"))
+    members = checkpoint(lookup_join(members, sizes, ["bucket"], ["id"], "inner")).selectExpr(
+        "bucket", "pmod(xxhash64(bucket, id), slices) AS slice", "id AS match_id", "size AS match_size"
+    )
 
     waves, first, end = [], 0, 1
     while first < most_slices:
@@ -54,51 +58,36 @@ def similar_texts(texts: DataFrame, corpus: DataFrame, threshold: float) -> Data
                 break
         slices = F.sequence(F.lit(first).cast("bigint"), F.least("slices", F.lit(end)) - 1)
         visits = waiting.select("id", "size", "bucket", F.explode(slices).alias("slice"))
-        in_wave = members.where(F.col("slice").between(first, end - 1)).drop("slices")
+        in_wave = members.where(F.col("slice").between(first, end - 1))
         met = lookup_join(visits, in_wave, ["bucket", "slice"], ["id"], "inner")
         waves.append(checkpoint(_best_matches(met, texts, corpus, threshold)))
         first, end = end, end * _WAVE_GROWTH
     return reduce(DataFrame.unionByName, waves).drop("id")
 
 
-def _profiles(texts: DataFrame) -> DataFrame:
-    distinct = texts.where(F.length("text") >= 3).distinct()
-    # Hashing costs far more per row than its bytes suggest, so the partitions are kept from being merged.
-    spread = distinct.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "text")
-    return checkpoint(spread.select(F.xxhash64("text").alias("id"), "text", trigrams(F.col("text")).alias("grams")))
-
-
-def _buckets(profiles: DataFrame) -> DataFrame:
-    """One ``bucket`` per text and band, with the ``size`` of the text's trigram set."""
+def _profiles_and_buckets(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each distinct ``text`` with an ``id``, and the ``bucket`` of each id and band with the text's set ``size``."""
+    profiles = checkpoint(texts.where(F.length("text") >= 3).distinct().select(F.xxhash64("text").alias("id"), "text"))
+    # Partitioned by id beforehand, the many hashes of a text are reduced to its buckets without a shuffle.
     hashes = (
-        profiles.select("id", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
+        profiles.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id")
+        .select("id", computed_once(grams=trigrams(F.col("text"))))
+        .select("id", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
         .withColumn("gram", F.xxhash64("gram"))
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(BANDS))))
         .withColumn("gram", F.xxhash64("gram", "band"))
     )
     minima = (F.min(F.xxhash64("gram", F.lit(row))) for row in range(HASHES_PER_BAND))
-    return hashes.groupBy("id", "size", "band").agg(F.xxhash64(*minima).alias("bucket")).drop("band")
-
-
-def _sliced_members(corpus_buckets: DataFrame, visitors: DataFrame) -> DataFrame:
-    """The corpus texts in visited buckets, each in one ``slice`` of its bucket's ``slices``."""
-    visited = visitors.select("bucket").distinct()
-    members = scratch_table(lookup_join(corpus_buckets, visited, ["bucket"], ["id"], "left_semi"))
-    sizes = checkpoint(members.groupBy("bucket").agg(F.ceil(F.count("*") / _SLICE_SIZE).alias("slices")))
-    return lookup_join(members, sizes, ["bucket"], ["id"], "inner").select(
-        "bucket",
-        "slices",
-        F.pmod(F.xxhash64("bucket", "id"), "slices").alias("slice"),
-        F.col("id").alias("match_id"),
-        F.col("size").alias("match_size"),
-    )
+    buckets = hashes.groupBy("id", "size", "band").agg(F.xxhash64(*minima).alias("bucket")).drop("band")
+    return profiles, checkpoint(buckets)
 
 
 def _best_matches(met: DataFrame, texts: DataFrame, corpus: DataFrame, threshold: float) -> DataFrame:
     sizes_allow = F.least("size", "match_size") / F.greatest("size", "match_size") >= threshold
     pairs = met.where(sizes_allow).select("id", "match_id").distinct()
     pairs = lookup_join(pairs, texts, ["id"], ["match_id"], "inner")
-    pairs = lookup_join(pairs, corpus.toDF("match_id", "match", "match_grams"), ["match_id"], ["id"], "inner")
+    pairs = lookup_join(pairs, corpus.toDF("match_id", "match"), ["match_id"], ["id"], "inner")
+    pairs = pairs.withColumns({"grams": trigrams(F.col("text")), "match_grams": trigrams(F.col("match"))})
     shared = F.size(F.array_intersect("grams", "match_grams"))
     similarity = shared / (F.size("grams") + F.size("match_grams") - shared)
     return (

@@ -7,13 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rentloom.functions.common import call_succeeded
+from rentloom.functions.common import call_succeeded, first_that_applies
 from rentloom.operators.joins import lookup_join
 from rentloom.operators.ranking import keep_first
 from rentloom.plans.extract.cards import first_prices, identified, parsed, priced
 from rentloom.plans.extract.finance import FIRST_LOOKBACK_DAYS, is_rate_file, newest_bars, rate_lines
 from rentloom.plans.extract.geocodes import with_locations
-from rentloom.plans.quality.rules import defective, place_defects, text_defects
+from rentloom.plans.quality.rules import place_defects, text_defects, with_reason
+from rentloom.session import checkpoint
 from rentloom.tables import CLOSES, PRICES, PROPERTIES, RATES, Table
 
 _RAW_CARD = {"run_date": "date", "reason": "string", "id_text": "string", "price_text": "string", "address": "string"}
@@ -49,6 +50,11 @@ class CardBatch:
     identity: tuple[str, ...] = ("card_id",)
     reject_table: Table = REJECTED_CARDS
 
+    @property
+    def order(self) -> tuple[str, ...]:
+        """The columns by which one card comes before another."""
+        return "run_date", *self.identity
+
 
 @dataclass(frozen=True)
 class Screened:
@@ -69,26 +75,36 @@ class Screened:
     within: Column | None = None
 
 
-def storable_properties(batch: CardBatch, locations: DataFrame) -> DataFrame:
-    """Each listing's property row, from its earliest card whose address and location fit the store.
+def judged_addresses(batch: CardBatch, locations: DataFrame) -> DataFrame:
+    """The first card of each listing and address, located, with the ``defect`` that keeps it out of the store.
 
-    The card's ``run_date`` and identity come along. Cards are first reduced to one per listing and address,
-    so only those few are joined to locations.
+    Cards repeat so much that only a small part of them is left to be joined to locations.
     """
-    order = ["run_date", *batch.identity]
-    spellings = keep_first(identified(batch.cards).select("prop_id", "address", *order), ["prop_id", "address"], order)
-    fitting = with_locations(spellings, locations, ["prop_id"])
-    for defect in place_defects().values():
-        fitting = fitting.where(~defect.eqNullSafe(True))
-    coordinates = (F.col(f"stored_{axis}").alias(axis) for axis in ("latitude", "longitude"))
-    return keep_first(fitting.select("prop_id", "address", "postcode", *coordinates, *order), ["prop_id"], order)
+    cards = identified(batch.cards).select("prop_id", "address", *batch.order)
+    located = with_locations(keep_first(cards, ["prop_id", "address"], batch.order), locations, ["prop_id"])
+    return located.select(
+        *cards.columns,
+        "postcode",
+        F.col("stored_latitude").alias("latitude"),
+        F.col("stored_longitude").alias("longitude"),
+        first_that_applies(place_defects()).alias("defect"),
+    )
 
 
 def screen_properties(batch: CardBatch, locations: DataFrame) -> Screened:
-    """Screen cards as properties. Their rent doesn't matter."""
-    located = with_locations(parsed(batch.cards), locations, batch.identity)
-    rejected = _rejected_cards(batch, PROPERTIES, located, {"bad_id": text_defects()["bad_id"]} | place_defects())
-    return Screened(PROPERTIES, storable_properties(batch, locations), batch.reject_table, rejected)
+    """Screen cards as properties: each listing's earliest card whose address and location fit the store.
+
+    The rent doesn't matter. The accepted rows keep their card's ``run_date`` and identity.
+    """
+    judged = checkpoint(judged_addresses(batch, locations))
+    accepted = keep_first(judged.where("defect IS NULL").drop("defect"), PROPERTIES.key, batch.order)
+
+    # Defects are the exception, so they are what is looked up for the full set of cards.
+    bad_addresses = judged.where("defect IS NOT NULL").select("address", "defect").distinct()
+    cards = lookup_join(parsed(batch.cards), bad_addresses, ["address"], batch.identity)
+    missing = {"bad_id": F.col("prop_id").isNull(), "no_address": F.col("address").isNull()}
+    rejected = _rejected_cards(batch, PROPERTIES, cards, F.coalesce(first_that_applies(missing), "defect"))
+    return Screened(PROPERTIES, accepted, batch.reject_table, rejected)
 
 
 def screen_prices(batch: CardBatch, properties: DataFrame, known_from: str | None = None) -> Screened:
@@ -96,24 +112,27 @@ def screen_prices(batch: CardBatch, properties: DataFrame, known_from: str | Non
 
     ``known_from`` may name a date column of ``properties``; where it is set, earlier runs don't count.
     """
-    known = properties.select(
-        "prop_id", F.lit(True).alias("is_known"), (F.col(known_from) if known_from else F.lit(None)).alias("since")
+    is_orphan = F.col("is_known").isNull()
+    if known_from:
+        is_orphan |= (F.col("price_date") < F.col(known_from)).eqNullSafe(True)
+    prices = checkpoint(
+        first_prices(priced(batch.cards), batch.identity)
+        .join(properties.withColumn("is_known", F.lit(True)), "prop_id", "left")
+        .select(*PRICES.columns, is_orphan.alias("is_orphan"))
     )
-
-    def is_unknown(day: str) -> Column:
-        return F.col("is_known").isNull() | (F.col(day) < F.col("since")).eqNullSafe(True)
-
-    accepted = first_prices(priced(batch.cards), batch.identity).join(known, "prop_id").where(~is_unknown("price_date"))
-    matched = lookup_join(parsed(batch.cards), known, ["prop_id"], batch.identity)
-    rejected = _rejected_cards(batch, PRICES, matched, text_defects() | {"unknown_property": is_unknown("run_date")})
-    first_run, last_run = batch.cards.agg(F.min("run_date"), F.max("run_date")).first()
+    first_run, last_run = prices.agg(F.min("price_date"), F.max("price_date")).first()
     on_these_runs = F.col("price_date").between(F.lit(first_run), F.lit(last_run))
-    return Screened(PRICES, accepted, batch.reject_table, rejected, within=on_these_runs)
+
+    orphans = prices.where("is_orphan").select("prop_id", F.col("price_date").alias("run_date"), "is_orphan")
+    cards = lookup_join(parsed(batch.cards), orphans, ["prop_id", "run_date"], batch.identity)
+    reason = first_that_applies(text_defects() | {"unknown_property": F.col("is_orphan")})
+    rejected = _rejected_cards(batch, PRICES, cards, reason)
+    return Screened(PRICES, prices.where("NOT is_orphan"), batch.reject_table, rejected, within=on_these_runs)
 
 
 def unreadable_prices(batch: CardBatch) -> DataFrame:
     """The cards that can never give a price, whatever the store holds, as rows of the reject table."""
-    return _rejected_cards(batch, PRICES, parsed(batch.cards), text_defects())
+    return _rejected_cards(batch, PRICES, parsed(batch.cards), first_that_applies(text_defects()))
 
 
 def screen_rates(downloads: DataFrame, stored_rates: DataFrame) -> Screened:
@@ -129,13 +148,11 @@ def screen_rates(downloads: DataFrame, stored_rates: DataFrame) -> Screened:
     order = ["run_date", "download_id", "line_no"]
     wanted = lines.where(F.col("rate_date").between(start, F.col("run_date"))).select(*RATES.columns, *order)
 
-    bad_lines = defective(
-        lines, {"invalid_line": ~F.col("is_valid"), "future_date": F.col("rate_date") > F.col("run_date")}
-    )
-    bad_files = defective(
-        downloads.withColumns({"line_no": F.lit(0), "text": F.col("body")}),
-        {"failed_download": ~call_succeeded(F.col("http_status")), "no_header": ~is_rate_file()},
-    )
+    line_defects = {"invalid_line": ~F.col("is_valid"), "future_date": F.col("rate_date") > F.col("run_date")}
+    file_defects = {"failed_download": ~call_succeeded(F.col("http_status")), "no_header": ~is_rate_file()}
+    files = downloads.withColumns({"line_no": F.lit(0), "text": F.col("body")})
+    bad_files = with_reason(files, first_that_applies(file_defects))
+    bad_lines = with_reason(lines, first_that_applies(line_defects))
     rejected = REJECTED_RATES.conform(bad_files).union(REJECTED_RATES.conform(bad_lines)).distinct()
     return Screened(RATES, keep_first(wanted, RATES.key, order), REJECTED_RATES, rejected)
 
@@ -144,10 +161,10 @@ def screen_closes(bars: DataFrame) -> Screened:
     """Screen history pulls: each gives its newest close, and the earliest pull of a date wins."""
     newest = newest_bars(bars).drop("bars")
     usable = newest.where(F.col("close_price").isNotNull())
-    rejected = defective(newest, {"no_usable_close": F.col("close_price").isNull()})
+    rejected = newest.where(F.col("close_price").isNull()).withColumn("reason", F.lit("no_usable_close"))
     return Screened(CLOSES, keep_first(usable, CLOSES.key, ["run_date", "bar_id"]), REJECTED_PULLS, rejected)
 
 
-def _rejected_cards(batch: CardBatch, table: Table, cards: DataFrame, defects: dict[str, Column]) -> DataFrame:
-    rejected = defective(cards, defects).withColumn("table_name", F.lit(table.name))
+def _rejected_cards(batch: CardBatch, table: Table, cards: DataFrame, reason: Column) -> DataFrame:
+    rejected = with_reason(cards, reason).withColumn("table_name", F.lit(table.name))
     return batch.reject_table.conform(rejected).distinct()

@@ -47,51 +47,44 @@ def repeat_index(history: History) -> DataFrame:
     months, so they are solved directly and exactly. A month that no address links to the first gets null.
     """
     openings = first_and_last_rents(history.prices).join(history.properties, "prop_id")
-    addresses = (
+    addresses = checkpoint(
         openings.groupBy("address", F.trunc("first_date", "month").alias("month"))
         .agg(F.count("*").alias("n"), F.sum(F.log("first_price")).alias("log_sum"))
         .groupBy("address")
         .agg(
-            F.collect_list(F.struct("month", "n", "log_sum")).alias("months"),
+            F.map_from_entries(F.collect_list(F.struct("month", F.struct("n", "log_sum")))).alias("months"),
             F.sum("n").alias("address_n"),
             (F.sum("log_sum") / F.sum("n")).alias("address_mean"),
         )
         .where(F.size("months") > 1)
     )
+    observed = addresses.select("*", F.explode("months").alias("month_start", "own"))
+    months = sorted(row.month_start for row in observed.select("month_start").distinct().collect())
+    share = F.col("own.n") / F.col("address_n")
+    overlaps = (F.sum(share * F.coalesce(F.col("months")[F.lit(month)]["n"], F.lit(0))) for month in months)
     equations = checkpoint(
-        addresses.withColumn("own", F.explode("months"))
-        .withColumn("other", F.explode("months"))
-        .groupBy(F.col("own.month").alias("month_start"), F.col("other.month").alias("other_month"))
-        .agg(
+        observed.groupBy("month_start").agg(
             F.sum("own.n").alias("observations"),
-            F.sum(F.col("own.n") / F.col("address_n") * F.col("other.n")).alias("overlap"),
+            F.array(*overlaps).alias("overlaps"),
             F.sum(F.col("own.log_sum") - F.col("own.n") * F.col("address_mean")).alias("excess"),
         )
     )
-    index = F.lit(_solve_months(equations.collect())).cast("array<double>")
-    position = F.row_number().over(Window.orderBy("month_start"))
-    return equations.where(F.col("month_start") == F.col("other_month")).select(
-        "month_start", "observations", F.element_at(index, position).alias("rent_index")
-    )
+    index = F.lit(_solve_months(sorted(equations.collect()))).cast("array<double>")
+    position = F.array_position(F.lit(months).cast("array<date>"), F.col("month_start")).cast("int")
+    return equations.select("month_start", "observations", F.element_at(index, position).alias("rent_index"))
 
 
 def _solve_months(equations: Sequence[Row]) -> list[float | None]:
-    """The index of each month in order, with the first month's effect fixed at zero."""
-    number = {month: n for n, month in enumerate(sorted({entry.month_start for entry in equations}))}
-    matrix, excess = np.zeros((len(number), len(number))), np.zeros(len(number))
-    for entry in equations:
-        own, other = number[entry.month_start], number[entry.other_month]
-        matrix[own, other] = -entry.overlap
-        if own == other:
-            matrix[own, own] += entry.observations
-            excess[own] = entry.excess
-
-    is_linked = np.arange(len(number)) == 0
-    while (reached := matrix[is_linked].any(axis=0) & ~is_linked).any():
+    """The index of each month, from one equation per month in order, with the first month's effect at zero."""
+    if not equations:
+        return []
+    _, observations, overlaps, excess = map(np.array, zip(*equations))
+    is_linked = np.arange(len(equations)) == 0
+    while (reached := overlaps[is_linked].any(axis=0) & ~is_linked).any():
         is_linked |= reached
     free = np.flatnonzero(is_linked)[1:]
-    effects = np.zeros(len(number))
-    effects[free] = np.linalg.solve(matrix[np.ix_(free, free)], excess[free])
+    effects = np.zeros(len(equations))
+    effects[free] = np.linalg.solve((np.diag(observations) - overlaps)[np.ix_(free, free)], excess[free])
     return [float(100 * np.exp(effect)) if linked else None for effect, linked in zip(effects, is_linked)]
 
 

@@ -61,7 +61,7 @@ def snapshot(history: History) -> DataFrame:
 
 
 def register_views(history: History) -> None:
-    """Make the mart's queries available to ``spark.sql`` in this session, always over the live store."""
+    """Make the mart's queries available to ``spark.sql`` in this session, as views over ``history``."""
     area_facts(history).createOrReplaceTempView("area_facts")
     market_facts(history).createOrReplaceTempView("market_facts")
     rent_facts(history).createOrReplaceTempView("rent_facts")

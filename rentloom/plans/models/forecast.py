@@ -1,7 +1,8 @@
 """Forecasts of each area's median rent.
 
 Most listings stay from one run to the next, so a median wanders rather than jumps. The forecast is a level
-that is smoothed over the last few runs, plus a damped share of the area's long-run drift.
+that is smoothed over the last few runs, grown by a damped share of the whole market's long-run drift. A
+single area's own drift is mostly noise.
 """
 
 from __future__ import annotations
@@ -12,14 +13,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rentloom.plans.history import History, run_dates
+from rentloom.plans.history import ALL_AREAS, History, run_dates
 from rentloom.plans.mart.views import rent_facts
 from rentloom.session import checkpoint
 
 # Each run weighs this much in the level, relative to the run after it.
-_MEMORY = 0.3
+_MEMORY = 0.15
 
-# The drift is the median change per day between runs this far apart, and this share of it is carried on.
+# The drift is the median growth per day between runs this far apart, and this share of it is carried on.
 _DRIFT_RUNS = 26
 _DAMPING = 0.5
 
@@ -27,22 +28,23 @@ _DAMPING = 0.5
 def forecasts(facts: DataFrame, days: Sequence[date]) -> DataFrame:
     """A ``forecast_median`` on each of ``days`` for every area that has a median in ``facts``."""
     newest_first = Window.partitionBy("area_code").orderBy(F.desc("price_date"))
-    median, day = F.col("median_price").cast("double"), F.unix_date("price_date")
+    median, day, weight = F.col("median_price"), F.unix_date("price_date"), F.col("weight")
+    series = facts.where(median.isNotNull())
+
     earlier_median, earlier_day = (F.lead(column, _DRIFT_RUNS).over(newest_first) for column in (median, day))
-    weight = F.col("weight")
-    fitted = (
-        facts.where(median.isNotNull())
-        .withColumn("weight", F.pow(F.lit(_MEMORY), F.row_number().over(newest_first)))
-        .withColumn("drift", (median - earlier_median) / (day - earlier_day))
+    growth = ((F.try_divide(median, earlier_median) - 1) / (day - earlier_day)).alias("growth")
+    drift = series.where(F.col("area_code") == ALL_AREAS).select(growth).agg(F.median("growth")).scalar()
+
+    levels = (
+        series.withColumn("weight", F.pow(F.lit(_MEMORY), F.row_number().over(newest_first)))
         .groupBy("area_code")
         .agg(
             (F.sum(weight * median) / F.sum(weight)).alias("level"),
             (F.sum(weight * day) / F.sum(weight)).alias("level_day"),
-            F.coalesce(F.median("drift"), F.lit(0.0)).alias("drift"),
         )
     )
-    forecast = F.col("level") + _DAMPING * F.col("drift") * (day - F.col("level_day"))
-    return fitted.withColumn("price_date", F.explode(F.lit(list(days)).cast("array<date>"))).select(
+    forecast = F.col("level") * (1 + _DAMPING * F.coalesce(drift, F.lit(0.0)) * (day - F.col("level_day")))
+    return levels.withColumn("price_date", F.explode(F.lit(list(days)).cast("array<date>"))).select(
         "area_code", "price_date", F.round(forecast, 2).alias("forecast_median")
     )
 

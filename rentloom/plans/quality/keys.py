@@ -1,4 +1,4 @@
-"""What the landed input would do to the store's keys if it were appended unchecked."""
+"""The store's keys: whether they hold, and what the landed input would do to them if appended unchecked."""
 
 from __future__ import annotations
 
@@ -7,14 +7,25 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rentloom.operators.constraints import count_violations
 from rentloom.plans.extract.cards import identified, priced
 from rentloom.plans.extract.finance import rate_lines
 from rentloom.plans.extract.geocodes import location_lookup
-from rentloom.plans.ingest.screening import CardBatch, storable_properties
+from rentloom.plans.ingest.screening import CardBatch, judged_addresses
 from rentloom.session import checkpoint, scratch_folder
 from rentloom.sources.folder import TableSource
 from rentloom.sources.warehouse import Tables, Warehouse
-from rentloom.tables import CLOSE_BARS, CLOSES, PRICES, PROPERTIES, RATE_DOWNLOADS, RATES, SCRAPED_CARDS, Table
+from rentloom.tables import (
+    CLOSE_BARS,
+    CLOSES,
+    PRICES,
+    PROPERTIES,
+    RATE_DOWNLOADS,
+    RATES,
+    SCRAPED_CARDS,
+    STORE_TABLES,
+    Table,
+)
 
 # A key's parts are null where its table has no such part.
 REPEATED_KEYS = Table(
@@ -41,7 +52,8 @@ def landed_keys(landing: TableSource, store: TableSource) -> DataFrame:
 
     def with_store(table: Table) -> DataFrame:
         stored = store.read(table).select(*table.key, F.lit(True).alias("is_stored"))
-        return counted[table].join(stored, list(table.key), "left").select(
+        keys = counted[table].join(stored, list(table.key), "left")
+        return keys.select(
             F.lit(table.name).alias("table_name"),
             (F.col("prop_id") if "prop_id" in table.key else F.lit(None)).alias("prop_id"),
             (F.col(table.date_column) if table.date_column else F.lit(None)).alias("key_date"),
@@ -71,9 +83,7 @@ def audit_keys(landing: TableSource, store: TableSource, findings: Warehouse) ->
 
 def orphan_prices(cards: DataFrame, locations: DataFrame, stored_properties: DataFrame) -> DataFrame:
     """The listings that have a rent on some card but are neither stored nor storable from any card."""
-    known = storable_properties(CardBatch(cards), locations).select("prop_id").union(
-        stored_properties.select("prop_id")
-    )
+    storable = judged_addresses(CardBatch(cards), locations).where("defect IS NULL").select("prop_id").distinct()
     return (
         priced(cards)
         .groupBy("prop_id", "run_date")
@@ -85,7 +95,7 @@ def orphan_prices(cards: DataFrame, locations: DataFrame, stored_properties: Dat
             F.min("run_date").alias("first_date"),
             F.max("run_date").alias("last_date"),
         )
-        .join(known, "prop_id", "left_anti")
+        .join(storable.union(stored_properties.select("prop_id")), "prop_id", "left_anti")
     )
 
 
@@ -99,3 +109,8 @@ def check_foreign_keys(spark: SparkSession, location: str) -> DataFrame:
     """The landed rents that would point to no property, per listing."""
     tables = Tables(spark, location)
     return orphan_prices(tables.read(SCRAPED_CARDS), location_lookup(tables), tables.read(PROPERTIES))
+
+
+def check_store(spark: SparkSession, location: str) -> DataFrame:
+    """How many stored rows break each declared key, required column, length and parent table."""
+    return count_violations(STORE_TABLES, Tables(spark, location).read)

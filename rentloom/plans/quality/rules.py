@@ -57,9 +57,9 @@ def text_defects() -> dict[str, Column]:
     return {"bad_id": F.col("prop_id").isNull(), "bad_price": F.col("price").isNull()}
 
 
-def defective(rows: DataFrame, defects: dict[str, Column]) -> DataFrame:
-    """The rows that have any of ``defects``, with the first as their ``reason``."""
-    return rows.select("*", computed_once(reason=first_that_applies(defects))).where("reason IS NOT NULL")
+def with_reason(rows: DataFrame, reason: Column) -> DataFrame:
+    """The rows that there is a ``reason`` to reject, with that reason."""
+    return rows.select("*", computed_once(reason=reason)).where("reason IS NOT NULL")
 
 
 def rule_violations(cards: DataFrame, locations: DataFrame) -> DataFrame:
@@ -79,7 +79,7 @@ def rule_violations(cards: DataFrame, locations: DataFrame) -> DataFrame:
 
 def quarantine(cards: DataFrame, locations: DataFrame, warehouse: Warehouse) -> None:
     """Add each card with a defect, raw and with its reason, to the quarantine table unless it is there."""
-    bad = defective(with_locations(parsed(cards), locations), text_defects() | place_defects())
+    bad = with_reason(with_locations(parsed(cards), locations), first_that_applies(text_defects() | place_defects()))
     with warehouse.transaction():
         warehouse.append_absent(QUARANTINE, QUARANTINE.conform(bad).distinct())
 

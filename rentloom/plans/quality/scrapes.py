@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentloom.functions.cards import spelling_key
-from rentloom.plans.extract.cards import first_prices, identified, priced
+from rentloom.functions.common import first_that_applies
+from rentloom.plans.extract.cards import first_prices, identified, parsed, priced
 from rentloom.sources.warehouse import Tables
 from rentloom.tables import PRICES, PROPERTIES, SCRAPED_CARDS
 
@@ -101,6 +102,23 @@ def run_calendar(prices: DataFrame, weekdays: tuple[int, ...] = SCHEDULED_WEEKDA
     )
 
 
+def search_volumes(cards: DataFrame, memory_runs: int = 8, tolerance: float = 2.0) -> DataFrame:
+    """The listings that each search found on each run, against its median over its ``memory_runs`` before.
+
+    The ``verdict`` is ``low`` or ``high`` beyond a factor of ``tolerance``, and ``first`` on a first run.
+    """
+    before = Window.partitionBy("search_id").orderBy("run_date").rowsBetween(-memory_runs, -1)
+    listings, usual = F.col("listings"), F.col("usual_listings")
+    verdicts = {"first": usual.isNull(), "low": listings * tolerance < usual, "high": listings > usual * tolerance}
+    return (
+        parsed(cards)
+        .groupBy("search_id", "run_date")
+        .agg(F.countDistinct("prop_id").alias("listings"))
+        .withColumn("usual_listings", F.percentile(listings, 0.5).over(before))
+        .withColumn("verdict", F.coalesce(first_that_applies(verdicts), F.lit("usual")))
+    )
+
+
 def reconcile_cards_with_store(spark: SparkSession, location: str) -> DataFrame:
     """Run by run, the rents that were scraped against those the store holds."""
     tables = Tables(spark, location)
@@ -121,3 +139,8 @@ def featured_listings(spark: SparkSession, location: str) -> DataFrame:
 def missed_runs(spark: SparkSession, location: str) -> DataFrame:
     """The store against the Monday and Friday schedule: missed and extra runs, and the size of each run."""
     return run_calendar(Tables(spark, location).read(PRICES))
+
+
+def search_volume_drift(spark: SparkSession, location: str) -> DataFrame:
+    """Each search's listings per run against its recent runs; a sudden fall suggests a blocked scrape."""
+    return search_volumes(Tables(spark, location).read(SCRAPED_CARDS))

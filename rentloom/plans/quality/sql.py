@@ -130,3 +130,52 @@ b AS (
     FROM a GROUP BY area_code)
 SELECT prop_id, area_code, address, {_DISTANCE} AS distance_m
 FROM a JOIN b USING (area_code) WHERE distance_m > 3000"""
+
+CHECK_STORE = """
+SELECT table_name, rule, subject, violations FROM (
+    SELECT 'properties', unnest(['unique', 'required', 'required', 'required', 'required', 'length', 'length']),
+        unnest(['prop_id', 'prop_id', 'address', 'latitude', 'longitude', 'address', 'postcode']),
+        unnest([count(*) - count(DISTINCT prop_id), count(*) - count(prop_id), count(*) - count(address),
+                count(*) - count(latitude), count(*) - count(longitude),
+                count(*) FILTER (length(address) > 100), count(*) FILTER (length(postcode) > 10)])
+    FROM stored_properties
+    UNION ALL SELECT 'prices', unnest(['unique', 'required', 'required', 'parent']),
+        unnest(['prop_id, price_date', 'prop_id', 'price_date', 'properties']),
+        unnest([count(*) - count(DISTINCT (prop_id, price_date)), count(*) - count(prop_id),
+                count(*) - count(price_date), count(*) - count(address)])
+    FROM stored_prices LEFT JOIN stored_properties USING (prop_id)
+    UNION ALL SELECT 'rates', unnest(['unique', 'required', 'required']), unnest(['rate_date', 'rate_date', 'iumsoia']),
+        unnest([count(*) - count(DISTINCT rate_date), count(*) - count(rate_date), count(*) - count(iumsoia)])
+    FROM stored_rates
+    UNION ALL SELECT 'closes', unnest(['unique', 'required']), 'close_date',
+        unnest([count(*) - count(DISTINCT close_date), count(*) - count(close_date)])
+    FROM stored_closes
+    UNION ALL SELECT 'area_codes', unnest(['unique', 'required', 'required', 'length', 'length']),
+        unnest(['area_code', 'area_code', 'district', 'area_code', 'district']),
+        unnest([count(*) - count(DISTINCT area_code), count(*) - count(area_code), count(*) - count(district),
+                count(*) FILTER (length(area_code) > 4), count(*) FILTER (length(district) > 15)])
+    FROM area_codes
+) findings(table_name, rule, subject, violations)"""
+
+SEARCH_VOLUME_DRIFT = f"""
+WITH {CARDS}
+SELECT *,
+    median(listings::DOUBLE) OVER (
+        PARTITION BY search_id ORDER BY run_date ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING) AS usual_listings,
+    CASE WHEN usual_listings IS NULL THEN 'first' WHEN listings < usual_listings / 2 THEN 'low'
+         WHEN listings > usual_listings * 2 THEN 'high' ELSE 'usual' END AS verdict
+FROM (SELECT search_id, run_date, count(DISTINCT prop_id) AS listings FROM cards GROUP BY ALL)"""
+
+REPAIRABLE_PRICES = rf"""
+WITH {CARDS},
+unpriced AS (
+    SELECT *, upper(regexp_replace(replace(price_text, 'Â£', '£'), '[\s\xa0,]', '', 'g')) AS bare
+    FROM cards WHERE prop_id IS NOT NULL QUALIFY count(price) OVER (PARTITION BY prop_id, run_date) = 0),
+repaired AS (
+    SELECT prop_id, run_date, card_id, price_text,
+        CASE WHEN bare LIKE '%PW' THEN 'weekly' WHEN bare LIKE '%-%' THEN 'range'
+             WHEN bare LIKE '%.%' THEN 'pence' ELSE 'spelling' END AS repair,
+        TRY_CAST(round(list_avg(regexp_extract_all(bare, '[0-9.]+')::DOUBLE[])
+                       * CASE WHEN repair = 'weekly' THEN 52 ELSE 12 END / 12) AS INTEGER) AS price
+    FROM unpriced WHERE regexp_full_match(bare, '£\d{{1,9}}(\.\d\d)?(-£\d{{1,9}}(\.\d\d)?)?(PCM|PW)'))
+SELECT * FROM repaired WHERE price IS NOT NULL QUALIFY card_id = min(card_id) OVER (PARTITION BY prop_id, run_date)"""

@@ -189,12 +189,14 @@ class Warehouse:
         folders = sorted(folders)
         if not folders:
             return table.empty(self.spark)
-        if table not in self._scans or self._scans[table][0] != folders:
+        listed, rows = self._scans.get(table, (None, None))
+        if listed != folders:
             base = f"{self.location}/{table.name}"
             reader = self.spark.read.schema(f"{table.schema}, write string").format(table.file_format)
             reader = reader.options(basePath=base, **_READ_OPTIONS[table.file_format])
-            self._scans[table] = folders, reader.load([f"{base}/{folder}" for folder in folders])
-        return self._scans[table][1]
+            rows = reader.load([f"{base}/{folder}" for folder in folders])
+            self._scans[table] = folders, rows
+        return rows
 
 
 class Tables:

@@ -9,12 +9,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from rentloom.operators.joins import BROADCAST_LIMIT_SETTING
 from rentloom.session import build_session
 from rentloom.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_tables
 from tests.builders import write_tables
-from tests.support import settings
+from tests.support import NO_BROADCASTS, settings
 
 
 @pytest.fixture(scope="session")
@@ -62,5 +61,5 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 @pytest.fixture
 def no_broadcasts(spark: SparkSession) -> Iterator[None]:
     """Makes every join take the path that it takes when its inputs are large."""
-    with settings(spark, {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, NO_BROADCASTS):
         yield

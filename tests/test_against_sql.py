@@ -1,5 +1,7 @@
 """Every query whose result can be stated in SQL, against that SQL as DuckDB runs it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from rentloom.plans.extract import cards, finance, geocodes
@@ -10,14 +12,14 @@ from rentloom.plans.market import distribution, indicators, indices, lifecycle,
 from rentloom.plans.market import sql as market_sql
 from rentloom.plans.mart import dashboard, export, refresh, schedule, views
 from rentloom.plans.mart import sql as mart_sql
-from rentloom.plans.quality import keys, rules, scrapes
+from rentloom.plans.quality import keys, repairs, rules, scrapes
 from rentloom.plans.quality import geocoding as geocoding_audits
 from rentloom.plans.quality import sql as quality_sql
 from rentloom.streaming import facts, listings, monitoring
 from rentloom.streaming import geocoding as geocoding_stream
 from rentloom.streaming import ingest as ingest_stream
 from rentloom.streaming import sql as streaming_sql
-from tests.support import assert_matches_sql
+from tests.support import NO_BROADCASTS, assert_same_rows, run_sql
 
 QUERIES_AND_SQL = [
     (cards.parse_cards, extract_sql.PARSE_CARDS),
@@ -40,12 +42,15 @@ QUERIES_AND_SQL = [
     (recovery.ingest_resume_after_stop, ingest_sql.INGEST_RESUME_AFTER_STOP),
     (keys.check_primary_keys, quality_sql.CHECK_PRIMARY_KEYS),
     (keys.check_foreign_keys, quality_sql.CHECK_FOREIGN_KEYS),
+    (keys.check_store, quality_sql.CHECK_STORE),
+    (repairs.repairable_prices, quality_sql.REPAIRABLE_PRICES),
     (rules.check_column_rules, quality_sql.CHECK_COLUMN_RULES),
     (rules.quarantine_cards, quality_sql.QUARANTINE_CARDS),
     (scrapes.reconcile_cards_with_store, quality_sql.RECONCILE_CARDS_WITH_STORE),
     (scrapes.stale_addresses, quality_sql.STALE_ADDRESSES),
     (scrapes.featured_listings, quality_sql.FEATURED_LISTINGS),
     (scrapes.missed_runs, quality_sql.MISSED_RUNS),
+    (scrapes.search_volume_drift, quality_sql.SEARCH_VOLUME_DRIFT),
     (geocoding_audits.area_coverage, quality_sql.AREA_COVERAGE),
     (geocoding_audits.geocoder_agreement, quality_sql.GEOCODER_AGREEMENT),
     (geocoding_audits.misplaced_properties, quality_sql.MISPLACED_PROPERTIES),
@@ -88,14 +93,33 @@ QUERIES_AND_SQL = [
     (monitoring.stream_scrape_sessions, streaming_sql.SCRAPE_SESSIONS),
 ]
 
-each_query = pytest.mark.parametrize(("query", "sql"), QUERIES_AND_SQL, ids=[q.__name__ for q, _ in QUERIES_AND_SQL])
 
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def started(request, spark):
+    """A location and the selected queries' results on it, which are computed a few at a time to save waiting.
+
+    The awkward rows are run as large input would be, with every join shuffled, and outside UTC.
+    """
+    location, session = request.getfixturevalue(request.param), spark.newSession()
+    if request.param == "awkward":
+        for name, value in {**NO_BROADCASTS, "spark.sql.session.timeZone": "America/New_York"}.items():
+            session.conf.set(name, value)
+
+    def run(query):
+        result = query(session, location)
+        return result.dtypes, result.collect()
 
-@each_query
-def test_on_the_sample(spark, sample, query, sql):
-    assert_matches_sql(query(spark, sample), sql, sample)
+    cases = [test.callspec.params for test in request.session.items if test.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        selected = (case["query"] for case in cases if case["started"] == request.param)
+        yield location, {query: pool.submit(run, query) for query in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_on_awkward_rows_without_broadcasts(spark, awkward, no_broadcasts, query, sql):
-    assert_matches_sql(query(spark, awkward), sql, awkward)
+@pytest.mark.parametrize(("query", "sql"), QUERIES_AND_SQL, ids=[query.__name__ for query, _ in QUERIES_AND_SQL])
+def test_query_equals_its_sql(started, query, sql):
+    location, results = started
+    types, rows = results[query].result()
+    expected_types, expected_rows = run_sql(sql, location)
+    assert types == expected_types
+    assert_same_rows(rows, expected_rows)

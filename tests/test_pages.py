@@ -33,8 +33,8 @@ TRICKY_PAGES = [
     (card_html(price_text="\n <span>&pound;1,</span>000<!-- x -->\r\n<b>pcm</b> "), [ORDINARY]),
     (card_html(price_text="&nbsp;1 < 2 &lt;b&gt;"), [("prop1", "\xa01 < 2 <b>", "1 Elm Road")]),
     (
-        card_html("prop&#49;", address="&amp;lt; &#x1F3E1;&#0233; &quot;A&B&unknown; amp &#99999999999;&#xD800;"),
-        [("prop1", "£1,000 pcm", '&lt; 🏡é "A&B&unknown; amp ��')],
+        card_html("prop&#49;", address="&amp;lt; &#x1F3E1;&#0233;&#146; &quot;A&B&unknown; amp &#99999999999;&#xD800;"),
+        [("prop1", "£1,000 pcm", '&lt; 🏡é’ "A&B&unknown; amp ��')],
     ),
     (card_html(address="x" * 200_000, price_text="<i>" * 3000 + "1" + "</i>" * 3000), [("prop1", "1", "x" * 200_000)]),
 ]
