@@ -113,7 +113,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     if args.incremental:
         merge_changes(Warehouse(spark, args.store), Warehouse(spark, args.mart))
     else:
-        refresh(spark, args.store, args.mart)
+        refresh(spark, args.store, args.mart, args.renew_areas)
     describe_mart(Warehouse(spark, args.mart)).show()
 
 
@@ -199,7 +199,8 @@ def _parser() -> ArgumentParser:
     options.add_argument("--calls-per-second", type=float, default=Quota.calls_per_second)
     options.add_argument("--calls-per-run", type=int)
 
-    options = command("refresh", _refresh, "store", "mart")
+    options = command("refresh", _refresh, "store", "mart").add_mutually_exclusive_group()
+    options.add_argument("--renew-areas", action="store_true", help="also rebuild the static area dimension")
     options.add_argument("--incremental", action="store_true", help="recompute only the dates that changed")
     options = command("run", _run, "landing", "store", "mart")
     options.add_argument("--retry-minutes", type=float, default=schedule.DEFAULT_RETRY_DELAY / timedelta(minutes=1))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 BROADCAST_LIMIT_SETTING = "spark.rentloom.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
@@ -58,7 +58,7 @@ def size_in_bytes(frame: DataFrame) -> int:
     """Measure how much memory the rows of ``frame`` take: a word per field, plus what varies in length."""
     size = F.lit(8 * (len(frame.columns) + 1))
     for field in frame.schema:
-        if isinstance(field.dataType, (StringType, ArrayType, MapType, StructType)):
+        if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType)):
             size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
     return frame.agg(F.sum(size)).first()[0] or 0
 

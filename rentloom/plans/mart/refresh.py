@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,25 +40,23 @@ _STORE_VERSION = "store_version"
 _MEASURES = ("avg_price", "median_price", "num_properties")
 
 
-def rebuild(history: History, mart: Warehouse, store_version: int = 0) -> None:
+def rebuild(history: History, mart: Warehouse, store_version: int = 0, renew_areas: bool = False) -> None:
     """Replace the dates, the facts and the snapshot, check their keys, and publish them together.
 
-    The area dimension is static: it is written when the mart is first built and then left alone.
+    The area dimension is static: it is written when the mart is first built, and again only on request.
     """
-    contents = _REFRESHED if mart.has(AREA_DIM) else {AREA_DIM: views.areas, **_REFRESHED}
+    contents = _REFRESHED if mart.has(AREA_DIM) and not renew_areas else {AREA_DIM: views.areas, **_REFRESHED}
     with mart.transaction():
-        concurrently(
-            mart.spark, *(lambda table=table: mart.replace(table, contents[table](history)) for table in contents)
-        )
+        concurrently(mart.spark, *(partial(mart.replace, table, view(history)) for table, view in contents.items()))
         enforce(count_violations(MART_TABLES, mart.read))
         mart.marks[_STORE_VERSION] = store_version
     logger.info("Published version %d of the mart at %s", mart.version, mart.location)
 
 
-def refresh(spark: SparkSession, store_location: str, mart_location: str) -> Warehouse:
+def refresh(spark: SparkSession, store_location: str, mart_location: str, renew_areas: bool = False) -> Warehouse:
     """Rebuild the mart from the whole store, creating it if need be, and return it."""
     store, mart = Tables(spark, store_location), Warehouse(spark, mart_location)
-    rebuild(History.of(store), mart, store.warehouse.version)
+    rebuild(History.of(store), mart, store.warehouse.version, renew_areas)
     return mart
 
 

@@ -2,7 +2,7 @@
 
 Homes that are cheap for their surroundings are let first. A logistic regression learns that from every
 earlier sighting whose outcome is known. The features are coarse enough for the sightings to be counted per
-combination, so the whole history is read once and the fit iterates over a table of bounded size.
+combination, so the fit iterates over a table of bounded size rather than over the history.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from rentloom.functions.geo import map_cell, postal_area
 from rentloom.operators import quantiles
 from rentloom.operators.joins import lookup_join
 from rentloom.plans.history import History, run_dates
-from rentloom.session import checkpoint, concurrently
+from rentloom.session import checkpoint
 
 # A listing is gone if it isn't seen from this many to this many days later; a short absence doesn't count.
 GONE_FROM_DAYS, GONE_TO_DAYS = 15, 28
@@ -30,10 +30,12 @@ _MAX_PREMIUM = 0.4
 def gone_probabilities(history: History, day: date) -> DataFrame:
     """The ``gone_probability`` of each listing on offer on ``day``, using nothing from after that day."""
     sightings = _described(history.where(F.col("price_date") <= day))
-    has_outcome = F.date_add("price_date", GONE_TO_DAYS) <= F.lit(day)
-    outcomes = checkpoint(sightings.where(has_outcome).groupBy(*_FEATURES, "is_gone").count())
-    probability = F.round(_fitted_probability(outcomes), 6).alias("gone_probability")
-    return sightings.where(F.col("price_date") == day).select("prop_id", probability)
+    has_outcome, is_on_offer = F.date_add("price_date", GONE_TO_DAYS) <= F.lit(day), F.col("price_date") == day
+    # One pass serves training and prediction: only the listings on offer keep their id and so their own row.
+    listing = F.when(is_on_offer, F.col("prop_id")).alias("prop_id")
+    counted = checkpoint(sightings.where(has_outcome | is_on_offer).groupBy(listing, *_FEATURES, "is_gone").count())
+    probability = _fitted_probability(counted.where("prop_id IS NULL"))
+    return counted.where("prop_id IS NOT NULL").select("prop_id", F.round(probability, 6).alias("gone_probability"))
 
 
 def backtest(history: History) -> DataFrame:
@@ -63,12 +65,7 @@ def _described(history: History) -> DataFrame:
     """Each sighting with its features, and with ``is_gone`` as far as the history can tell."""
     places = {"area": postal_area(F.upper(F.trim("postcode"))), "neighbourhood": F.struct(*map_cell(100))}
     rows = history.listings.withColumns({**places, "month": F.trunc("price_date", "month")})
-
-    def usual_rents(place: str) -> DataFrame:
-        histogram = quantiles.histogram(rows.where(F.col("price") > 0), [place, "month"], "price")
-        return checkpoint(histogram.groupBy(place, "month").agg(quantiles.median("price").alias(f"{place}_rent")))
-
-    usual = concurrently(rows.sparkSession, *(lambda place=place: usual_rents(place) for place in places))
+    histogram = checkpoint(quantiles.histogram(rows.where(F.col("price") > 0), [*places, "month"], "price"))
     listing = Window.partitionBy("prop_id").orderBy(F.unix_date("price_date"))
     rows = rows.withColumns(
         {
@@ -77,8 +74,9 @@ def _described(history: History) -> DataFrame:
             "is_gone": F.count("*").over(listing.rangeBetween(GONE_FROM_DAYS, GONE_TO_DAYS)) == 0,
         }
     )
-    for place, rents in zip(places, usual):
-        rows = lookup_join(rows, rents, [place, "month"], ["prop_id"])
+    for place in places:
+        usual = histogram.groupBy(place, "month").agg(quantiles.median("price").alias(f"{place}_rent"))
+        rows = lookup_join(rows, checkpoint(usual), [place, "month"], ["prop_id"])
     return rows.withColumns(
         {
             "area_premium": _premium(F.coalesce("area_rent", "neighbourhood_rent")),

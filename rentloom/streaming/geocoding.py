@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,13 +13,16 @@ from rentloom.plans.extract.geocodes import located_responses
 from rentloom.session import scratch_folder
 from rentloom.sources.folder import TableFolder
 from rentloom.sources.warehouse import Warehouse
+from rentloom.streaming.changelog import ChangeLog
 from rentloom.streaming.runner import maintain
 from rentloom.tables import GEOCODE_PRIMARY, SCRAPED_CARDS, Table
 
-GEOCODE_MATCHES = Table(
-    "geocode_matches",
-    {"request": "string", "first_scraped_at": "timestamp_ntz", "response_id": "bigint", "wait_seconds": "bigint"},
-    key=("request",),
+GEOCODE_MATCHES = ChangeLog(
+    Table(
+        "geocode_matches",
+        {"request": "string", "first_scraped_at": "timestamp_ntz", "response_id": "bigint", "wait_seconds": "bigint"},
+        key=("request",),
+    )
 )
 
 
@@ -43,11 +48,11 @@ def start_geocode_matches(
         .where(F.col("first_scraped_at").isNotNull())
         .withColumn("wait_seconds", F.when(F.col("response_id").isNotNull(), waited.cast("bigint")))
     )
-    return maintain("geocode_matches", matches, target, lambda rows: target.upsert(GEOCODE_MATCHES, rows), interval)
+    return maintain("geocode_matches", matches, target, partial(GEOCODE_MATCHES.upsert, target), interval)
 
 
 def stream_geocode_match(spark: SparkSession, location: str) -> DataFrame:
     """Stream the landed cards and geocoder answers into a table of which addresses are located, and when."""
     landing, target = TableFolder(spark, location), Warehouse(spark, scratch_folder(spark, "stream"))
     start_geocode_matches(landing.stream(SCRAPED_CARDS), landing.stream(GEOCODE_PRIMARY), target).awaitTermination()
-    return target.read(GEOCODE_MATCHES)
+    return GEOCODE_MATCHES.read(target)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,15 +12,18 @@ from rentloom.plans.extract.cards import first_prices, priced
 from rentloom.session import scratch_folder
 from rentloom.sources.folder import TableFolder
 from rentloom.sources.warehouse import Warehouse
+from rentloom.streaming.changelog import ChangeLog
 from rentloom.streaming.runner import maintain
 from rentloom.tables import PRICES, SCRAPED_CARDS, Table
 
-LATEST_LISTINGS = Table(
-    "latest_listings",
-    {"prop_id": "bigint", "first_seen": "date", "last_seen": "date", "price": "int", "address": "string"},
-    key=("prop_id",),
+LATEST_LISTINGS = ChangeLog(
+    Table(
+        "latest_listings",
+        {"prop_id": "bigint", "first_seen": "date", "last_seen": "date", "price": "int", "address": "string"},
+        key=("prop_id",),
+    )
 )
-SEEN_PRICES = Table("seen_prices", PRICES.columns, key=PRICES.key)
+SEEN_PRICES = ChangeLog(Table("seen_prices", PRICES.columns, key=PRICES.key))
 PRICE_DROPS = Table(
     "price_drops",
     {"prop_id": "bigint", "run_date": "date", "previous_date": "date", "old_price": "int", "new_price": "int"},
@@ -39,12 +44,12 @@ def start_latest_listings(cards: DataFrame, target: Warehouse, interval: str | N
         )
         .select("prop_id", "first_seen", "last_seen", "card.*")
     )
-    return maintain("latest_listings", listings, target, lambda rows: target.upsert(LATEST_LISTINGS, rows), interval)
+    return maintain("latest_listings", listings, target, partial(LATEST_LISTINGS.upsert, target), interval)
 
 
 def current_listings(target: Warehouse) -> DataFrame:
     """The latest listings with ``is_current``, derived on reading so that a new run needn't rewrite all rows."""
-    listings = target.read(LATEST_LISTINGS)
+    listings = LATEST_LISTINGS.read(target)
     return listings.withColumn("is_current", F.col("last_seen") == listings.agg(F.max("last_seen")).scalar())
 
 
@@ -70,10 +75,9 @@ def start_price_drops(
     """
 
     def apply(changed: DataFrame) -> None:
-        target.upsert(SEEN_PRICES, changed)
+        SEEN_PRICES.upsert(target, changed)
         listings = changed.select("prop_id").distinct()
-        their_prices = target.read(SEEN_PRICES).join(listings, "prop_id", "left_semi")
-        target.upsert(PRICE_DROPS, drops(their_prices, min_percent), replacing=listings)
+        target.upsert(PRICE_DROPS, drops(SEEN_PRICES.read(target, listings), min_percent), replacing=listings)
 
     return maintain("price_drops", first_prices(priced(cards).where(F.col("price") > 0)), target, apply, interval)
 

@@ -78,12 +78,14 @@ def test_a_stopped_refresh_leaves_the_old_mart_whole(spark, store, tmp_path):
     assert mart.folders(AREA_DIM) == area_folders
 
 
-def test_facts_of_an_area_that_the_mart_lacks_are_not_published(spark, store, tmp_path):
+def test_facts_of_a_new_area_are_published_only_with_a_renewed_dimension(spark, store, tmp_path):
     refresh(spark, store.location, str(tmp_path))
     add(store, AREA_CODES, ("Z9", "Zed"))
     with pytest.raises(ConstraintError, match="area_dim"):
         refresh(spark, store.location, str(tmp_path))
     assert contents(spark, tmp_path)[PROPERTY_FACT] == FACTS
+    renewed = refresh(spark, store.location, str(tmp_path), renew_areas=True)
+    assert (day(0), "Z9", 5000, 5000, 1) in rows_of(renewed.read(PROPERTY_FACT))
 
 
 def test_merging_equals_a_full_refresh_and_spares_other_dates(spark, store, tmp_path):

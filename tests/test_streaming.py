@@ -16,7 +16,8 @@ from rentloom.plans.mart import sql as mart_sql
 from rentloom.sources.folder import TableFolder
 from rentloom.sources.warehouse import Warehouse
 from rentloom.streaming import facts, geocoding, ingest, listings, monitoring, pages, sql
-from rentloom.tables import GEOCODE_PRIMARY, PRICES, PROPERTIES, PROPERTY_FACT, RESULT_PAGES, SCRAPED_CARDS
+from rentloom.streaming.changelog import ChangeLog
+from rentloom.tables import AREA_CODES, GEOCODE_PRIMARY, PRICES, PROPERTIES, PROPERTY_FACT, RESULT_PAGES, SCRAPED_CARDS
 from tests import pages_by_hand
 from tests.builders import card, day, home, land, primary_body, response
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, sql_rows
@@ -68,7 +69,7 @@ def test_geocode_matches(spark, awkward, inbox, warehouse):
         return geocoding.start_geocode_matches(*streams, Warehouse(spark, warehouse.location))
 
     deliver_in_parts(awkward, inbox, [SCRAPED_CARDS, GEOCODE_PRIMARY], restart, warehouse.location)
-    matches = Warehouse(spark, warehouse.location).read(geocoding.GEOCODE_MATCHES)
+    matches = geocoding.GEOCODE_MATCHES.read(Warehouse(spark, warehouse.location))
     assert_matches_sql(matches, sql.GEOCODE_MATCHES, awkward)
 
 
@@ -147,3 +148,17 @@ def test_a_late_card_joins_two_sessions_even_after_a_crash(spark, inbox, warehou
     with pytest.raises(StreamingQueryException):
         drain(Warehouse(spark, warehouse.location, on_written=stop_after_writing(monitoring.SCRAPE_SESSIONS)))
     assert drain(Warehouse(spark, warehouse.location)) == [(first, last, 3)]
+
+
+def test_a_change_log_shows_the_latest_rows_before_and_after_folding(spark, warehouse):
+    log = ChangeLog(AREA_CODES, max_writes=2)
+
+    def after(*rows):
+        with warehouse.transaction():
+            log.upsert(warehouse, AREA_CODES.literal(spark, rows))
+        return len(warehouse.folders(AREA_CODES)), dict(log.read(warehouse).collect())
+
+    assert after(("A", "1"), ("B", "1")) == (1, {"A": "1", "B": "1"})
+    assert after(("A", None)) == (2, {"A": None, "B": "1"})
+    assert after(("C", "3")) == (1, {"A": None, "B": "1", "C": "3"})
+    assert after(("B", "4")) == (2, {"A": None, "B": "4", "C": "3"})
