@@ -1,4 +1,4 @@
-"""Finding a similarly spelled text in a large corpus.
+"""Finding a similarly spelled short text, such as an address, in a large corpus.
 
 Similarity is the Jaccard index of two texts' sets of three-character substrings. MinHash bands put similar
 texts into a common bucket, and only texts that share a bucket are compared. One match per text is enough,
@@ -10,88 +10,93 @@ from __future__ import annotations
 
 from functools import partial, reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentloom.functions.cards import lower_ascii
 from rentloom.functions.common import computed_once
 from rentloom.operators.joins import lookup_join
-from rentloom.session import checkpoint, concurrently, scratch_table
+from rentloom.session import checkpoint, concurrently
 
 # With 32 bands of 6 hashes, texts share a bucket with probability 98% at similarity 0.7 and 2% at 0.3.
 BANDS = 32
 HASHES_PER_BAND = 6
 
 # Members of a bucket are dealt into slices of about this size; each wave takes eight times more slices.
-_SLICE_SIZE = 32
+_SLICE_SIZE = 16
 _WAVE_GROWTH = 8
 
 
-def trigrams(text: Column) -> Column:
-    """The distinct three-character substrings of a text, with ASCII letters lowered."""
-    return F.array_distinct(F.regexp_extract_all(lower_ascii(text), F.lit("(?s)(?=(...))."), 1))
-
-
 def similar_texts(texts: DataFrame, corpus: DataFrame, threshold: float) -> DataFrame:
     """At most one row per distinct text: ``text``, a ``match`` from the corpus and their exact ``similarity``.
 
-    Both inputs have one column, ``text``. The match is the best one of the first wave that has any at or
-    above ``threshold``. The bands suit thresholds from about 0.7; lower ones miss more matches.
+    Both inputs have one column, ``text``, in which the case of ASCII letters is ignored. The match is the best
+    one of the first wave that has any at or above ``threshold``. The bands suit thresholds from about 0.7;
+    lower ones miss more matches.
     """
-    (texts, waiting), (corpus, members) = concurrently(
-        texts.sparkSession, partial(_profiles_and_buckets, texts), partial(_profiles_and_buckets, corpus)
-    )
+    spark = texts.sparkSession
+    texts, corpus = concurrently(spark, partial(_profiles, texts), partial(_profiles, corpus))
+    waiting, members = (side.select("id", "size", F.explode("buckets").alias("bucket")) for side in (texts, corpus))
     members = checkpoint(lookup_join(members, waiting.select("bucket").distinct(), ["bucket"], ["id"], "left_semi"))
+
     sizes = checkpoint(members.groupBy("bucket").agg(F.ceil(F.count("*") / _SLICE_SIZE).alias("slices")))
     most_slices = sizes.agg(F.max("slices")).first()[0] or 1
-    waiting = checkpoint(lookup_join(waiting, sizes, ["bucket"], ["id"], "inner"))
+    waiting = lookup_join(waiting, sizes, ["bucket"], ["id"], "inner")
     members = checkpoint(lookup_join(members, sizes, ["bucket"], ["id"], "inner")).selectExpr(
         "bucket", "pmod(xxhash64(bucket, id), slices) AS slice", "id AS match_id", "size AS match_size"
     )
 
     waves, first, end = [], 0, 1
     while first < most_slices:
-        if waves:
-            waiting = waiting.where(F.col("slices") > first).join(waves[-1], "id", "left_anti")
-            waiting = scratch_table(waiting)
-            if waiting.isEmpty():
-                break
+        waiting = checkpoint(waiting.where(F.col("slices") > first))
         slices = F.sequence(F.lit(first).cast("bigint"), F.least("slices", F.lit(end)) - 1)
         visits = waiting.select("id", "size", "bucket", F.explode(slices).alias("slice"))
         in_wave = members.where(F.col("slice").between(first, end - 1))
         met = lookup_join(visits, in_wave, ["bucket", "slice"], ["id"], "inner")
         waves.append(checkpoint(_best_matches(met, texts, corpus, threshold)))
+        waiting = waiting.join(waves[-1], "id", "left_anti")
         first, end = end, end * _WAVE_GROWTH
     return reduce(DataFrame.unionByName, waves).drop("id")
 
 
-def _profiles_and_buckets(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each distinct ``text`` with an ``id``, and the ``bucket`` of each id and band with the text's set ``size``."""
-    profiles = checkpoint(texts.where(F.length("text") >= 3).distinct().select(F.xxhash64("text").alias("id"), "text"))
-    # Partitioned by id beforehand, the many hashes of a text are reduced to its buckets without a shuffle.
-    hashes = (
-        profiles.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "id")
-        .select("id", computed_once(grams=trigrams(F.col("text"))))
-        .select("id", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
-        .withColumn("gram", F.xxhash64("gram"))
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(BANDS))))
-        .withColumn("gram", F.xxhash64("gram", "band"))
+def _trigrams(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(lower_ascii(text), F.lit("(?s)(?=(...))."), 1))
+
+
+def _profiles(texts: DataFrame) -> DataFrame:
+    """Each distinct ``text`` with an ``id``, the ``size`` of its trigram set and its ``buckets``, one per band."""
+    multipliers = np.random.default_rng(0).integers(2**63, size=(BANDS, HASHES_PER_BAND)) | 1
+
+    @F.arrow_udf("array<bigint>")
+    def buckets(hashed_trigrams: pa.Array) -> pa.Array:
+        hashes, offsets = hashed_trigrams.flatten().to_numpy(), hashed_trigrams.offsets.to_numpy()
+        starts = offsets[:-1] - offsets[0]
+        # Multiplying by an odd number, with overflow, permutes the 64-bit numbers.
+        bands = [sum(np.minimum.reduceat(hashes * factor, starts) for factor in band) for band in multipliers]
+        return pa.ListArray.from_arrays(np.arange(len(starts) + 1) * BANDS, np.column_stack(bands).ravel())
+
+    hashed = F.transform("trigrams", lambda trigram: F.xxhash64(trigram))
+    return checkpoint(
+        texts.where(F.length("text") >= 3)
+        .distinct()
+        .withColumn("trigrams", _trigrams(F.col("text")))
+        .withColumns({"id": F.xxhash64("text"), "size": F.size("trigrams"), "buckets": buckets(hashed)})
+        .drop("trigrams")
     )
-    minima = (F.min(F.xxhash64("gram", F.lit(row))) for row in range(HASHES_PER_BAND))
-    buckets = hashes.groupBy("id", "size", "band").agg(F.xxhash64(*minima).alias("bucket")).drop("band")
-    return profiles, checkpoint(buckets)
 
 
 def _best_matches(met: DataFrame, texts: DataFrame, corpus: DataFrame, threshold: float) -> DataFrame:
     sizes_allow = F.least("size", "match_size") / F.greatest("size", "match_size") >= threshold
-    pairs = met.where(sizes_allow).select("id", "match_id").distinct()
-    pairs = lookup_join(pairs, texts, ["id"], ["match_id"], "inner")
-    pairs = lookup_join(pairs, corpus.toDF("match_id", "match"), ["match_id"], ["id"], "inner")
-    pairs = pairs.withColumns({"grams": trigrams(F.col("text")), "match_grams": trigrams(F.col("match"))})
-    shared = F.size(F.array_intersect("grams", "match_grams"))
-    similarity = shared / (F.size("grams") + F.size("match_grams") - shared)
+    pairs = checkpoint(met.where(sizes_allow).select("id", "match_id", "match_size").distinct())
+    matches = corpus.select(F.col("id").alias("match_id"), F.col("text").alias("match"))
+    pairs = lookup_join(pairs, matches.withColumn("lowered", lower_ascii(F.col("match"))), ["match_id"], ["id"])
+    pairs = lookup_join(pairs, texts.select("id", "text", _trigrams(F.col("text")).alias("own")), ["id"], ["match_id"])
+    shared = F.size(F.filter("own", lambda trigram: F.col("lowered").contains(trigram)))
     return (
-        pairs.select("id", "text", "match", computed_once(similarity=similarity))
+        pairs.select("*", computed_once(shared=shared))
+        .withColumn("similarity", F.col("shared") / (F.size("own") + F.col("match_size") - F.col("shared")))
         .where(F.col("similarity") >= threshold)
         .groupBy("id", "text")
         .agg(F.max(F.struct("similarity", "match")).alias("best"))

@@ -53,22 +53,29 @@ class History:
         """Only prices above zero, as a missing or zero rent says nothing about the market."""
         return self.where(F.col("price") > 0)
 
-    @cached_property
-    def properties_with_areas(self) -> DataFrame:
-        """The properties with ``area_code`` and ``district``, both null unless the postal area is listed."""
-        properties = self.properties.withColumn("area", postal_area(F.col("postcode")))
-        listed = self.area_codes.withColumn("area", F.col("area_code"))
-        return lookup_join(properties, listed, ["area"], ["prop_id"]).drop("area")
-
     @property
     def listings(self) -> DataFrame:
         """Each price row with its property's columns."""
         return self.prices.join(self.properties, "prop_id")
 
-    @property
+    @cached_property
     def sightings(self) -> DataFrame:
-        """Each price row with its property's columns, listed ``area_code`` and ``district``."""
-        return self.prices.join(self.properties_with_areas, "prop_id")
+        """Each price row with its property's columns, and ``area_code`` and ``district`` if its area is listed."""
+        # Areas come last: Spark overestimates a join's size, and would take the prices for the smaller side.
+        return self._with_listed_areas(self.prices.join(self._postal_properties, "prop_id"))
+
+    @cached_property
+    def properties_with_areas(self) -> DataFrame:
+        """The properties with ``area_code`` and ``district``, both null unless the postal area is listed."""
+        return self._with_listed_areas(self._postal_properties)
+
+    @property
+    def _postal_properties(self) -> DataFrame:
+        return self.properties.withColumn("area", postal_area(F.col("postcode")))
+
+    def _with_listed_areas(self, rows: DataFrame) -> DataFrame:
+        listed = self.area_codes.withColumn("area", F.col("area_code"))
+        return lookup_join(rows, listed, ["area"], ["prop_id"]).drop("area")
 
 
 def last_run(prices: DataFrame) -> Column:

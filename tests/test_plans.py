@@ -27,6 +27,11 @@ def test_facts_read_prices_once_and_only_the_columns_they_need(spark, sample, no
     assert "Window" not in operators(facts)
 
 
+def test_prices_are_never_the_broadcast_side(spark, sample):
+    plan = plan_of(views.property_fact(spark, sample))
+    assert "BuildRight" in plan and "BuildLeft" not in plan
+
+
 def test_medians_are_attached_without_sorting_a_day_in_one_task(spark, sample):
     assert "Window" not in operators(distribution.price_with_medians(spark, sample))
 
