@@ -7,7 +7,7 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,7 @@ from rentloom.plans.ingest.relational import ingest_into_database
 from rentloom.plans.ingest.store import describe_store, set_up_store
 from rentloom.plans.mart import schedule
 from rentloom.plans.mart.export import export_star
-from rentloom.plans.mart.refresh import describe_mart, merge_changes, refresh
+from rentloom.plans.mart.refresh import MART_TABLES, describe_mart, merge_changes, refresh
 from rentloom.session import build_session
 from rentloom.sources.database import Database
 from rentloom.sources.folder import TableFolder
@@ -42,6 +42,7 @@ from rentloom.tables import (
     PROPERTY_FACT,
     RESULT_PAGES,
     SCRAPED_CARDS,
+    STORE_TABLES,
     Table,
 )
 
@@ -76,26 +77,26 @@ def _create_store(spark: SparkSession, args: Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Add the landed cards, rates and closes to the store."""
-    ingest(spark, args.landing, args.store, _GEOCODERS[args.geocoder])
+    ingest(spark, args.landing, args.store, _GEOCODERS[args.geocoder], args.since)
 
 
 def _ingest_pages(spark: SparkSession, args: Namespace) -> None:
     """Add the listings on the landed result pages to the store."""
-    ingest_pages(TableFolder(spark, args.landing), Warehouse(spark, args.store))
+    ingest_pages(TableFolder(spark, args.landing, args.since), Warehouse(spark, args.store).require(*STORE_TABLES))
 
 
 def _ingest_database(spark: SparkSession, args: Namespace) -> None:
     """Add the landed cards, rates and closes to a relational database."""
     properties = json.loads(args.connection.read_text())
     database = Database(spark, properties.pop("url"), properties)
-    landing, records = TableFolder(spark, args.landing), Warehouse(spark, args.records)
+    landing, records = TableFolder(spark, args.landing, args.since), Warehouse(spark, args.records)
     ingest_into_database(landing, database, records, _GEOCODERS[args.geocoder]).show()
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Load many landed runs with the outcome they would have had one by one."""
-    landing = TableFolder(spark, args.landing)
-    backfill(Warehouse(spark, args.store), landing.read(SCRAPED_CARDS), location_lookup(landing)).show()
+    landing, store = TableFolder(spark, args.landing), Warehouse(spark, args.store).require(*STORE_TABLES)
+    backfill(store, landing.read(SCRAPED_CARDS), location_lookup(landing)).show()
 
 
 def _geocode(spark: SparkSession, args: Namespace) -> None:
@@ -111,7 +112,7 @@ def _geocode(spark: SparkSession, args: Namespace) -> None:
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Create or rebuild the mart from the store."""
     if args.incremental:
-        merge_changes(Warehouse(spark, args.store), Warehouse(spark, args.mart))
+        merge_changes(Warehouse(spark, args.store).require(*STORE_TABLES), Warehouse(spark, args.mart))
     else:
         refresh(spark, args.store, args.mart, args.renew_areas)
     describe_mart(Warehouse(spark, args.mart)).show()
@@ -119,12 +120,12 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Ingest and then refresh the mart, trying a failed task once more."""
-    schedule.run(spark, args.landing, args.store, args.mart, timedelta(minutes=args.retry_minutes))
+    schedule.run(spark, args.landing, args.store, args.mart, timedelta(minutes=args.retry_minutes), args.since)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Write the dashboard's CSV extract and print its folder."""
-    mart = Warehouse(spark, args.mart)
+    mart = Warehouse(spark, args.mart).require(*MART_TABLES)
     print(export_star(*map(mart.read, (PROPERTY_FACT, DATE_DIM, AREA_DIM)), Warehouse(spark, args.target)))
 
 
@@ -136,7 +137,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         return landing.stream(table, args.files_per_batch)
 
     if args.name == "ingest":
-        query = start_ingest(follow(SCRAPED_CARDS), location_lookup(landing), target, args.interval)
+        store = target.require(*STORE_TABLES)
+        query = start_ingest(follow(SCRAPED_CARDS), location_lookup(landing), store, args.interval)
     elif args.name == "page-cards":
         query = start_page_cards(follow(RESULT_PAGES), TableFolder(spark, args.target), args.interval)
     elif args.name == "rent-facts":
@@ -190,7 +192,11 @@ def _parser() -> ArgumentParser:
     into_database.add_argument("--connection", type=Path, required=True, help="JSON file: url, user, password, ...")
     for options in (into_files, into_database):
         options.add_argument("--geocoder", choices=_GEOCODERS, default="primary", help="whose locations to use")
-    command("ingest-pages", _ingest_pages, "landing", "store")
+    from_pages = command("ingest-pages", _ingest_pages, "landing", "store")
+    whole_run = command("run", _run, "landing", "store", "mart")
+    whole_run.add_argument("--retry-minutes", type=float, default=schedule.DEFAULT_RETRY_DELAY / timedelta(minutes=1))
+    for options in (into_files, into_database, from_pages, whole_run):
+        options.add_argument("--since", type=date.fromisoformat, help="skip landed runs before this date, YYYY-MM-DD")
     command("backfill", _backfill, "landing", "store")
 
     options = command("geocode", _geocode, "landing")
@@ -202,8 +208,6 @@ def _parser() -> ArgumentParser:
     options = command("refresh", _refresh, "store", "mart").add_mutually_exclusive_group()
     options.add_argument("--renew-areas", action="store_true", help="also rebuild the static area dimension")
     options.add_argument("--incremental", action="store_true", help="recompute only the dates that changed")
-    options = command("run", _run, "landing", "store", "mart")
-    options.add_argument("--retry-minutes", type=float, default=schedule.DEFAULT_RETRY_DELAY / timedelta(minutes=1))
     command("export", _export, "mart", "target")
 
     options = command("stream", _stream, "landing", "target", names=_STREAMS)

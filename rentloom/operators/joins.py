@@ -29,7 +29,7 @@ def lookup_join(
 
     The lookup is measured first. It is broadcast if it fits the session's limit; beyond that the hot keys
     are salted by ``spread_by``, columns that differ between the rows of one key. Measuring evaluates the
-    lookup, so a costly one should be checkpointed.
+    lookup once more, and salting the keys of ``rows``, so a side that is costly should be checkpointed.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     if size_in_bytes(lookup) <= limit:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rentloom.plans.extract.geocodes import location_lookup
 from rentloom.plans.ingest.loads import write_load
-from rentloom.plans.ingest.screening import CardBatch, Screened, screen_prices, screen_properties
+from rentloom.plans.ingest.screening import CardBatch, screen_prices, screen_properties
 from rentloom.plans.ingest.store import writable_copy
 from rentloom.session import checkpoint
 from rentloom.sources.folder import TableFolder
@@ -45,7 +46,7 @@ def backfill(store: Warehouse, cards: DataFrame, locations: DataFrame) -> DataFr
     known = new.select("prop_id", F.col("run_date").alias("known_from")).unionByName(stored, allowMissingColumns=True)
 
     with store.transaction():
-        properties = write_load(store, Screened(PROPERTIES, new, screened.reject_table, screened.rejected))
+        properties = write_load(store, replace(screened, accepted=new))
         prices = write_load(store, screen_prices(batch, known, "known_from"))
         counts = (
             batch.cards.groupBy("run_date").agg(F.countDistinct("card_id").alias("cards")),

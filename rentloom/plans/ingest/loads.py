@@ -23,7 +23,17 @@ from rentloom.plans.ingest.store import writable_copy
 from rentloom.session import concurrently
 from rentloom.sources.folder import TableFolder, TableSource
 from rentloom.sources.warehouse import Warehouse, WriteListener
-from rentloom.tables import CLOSE_BARS, CLOSES, PRICES, PROPERTIES, RATE_DOWNLOADS, RATES, SCRAPED_CARDS, Table
+from rentloom.tables import (
+    CLOSE_BARS,
+    CLOSES,
+    PRICES,
+    PROPERTIES,
+    RATE_DOWNLOADS,
+    RATES,
+    SCRAPED_CARDS,
+    STORE_TABLES,
+    Table,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -72,8 +82,8 @@ def write_load(store: Warehouse, screened: Screened) -> Load:
     (rows_before, last_before), added, _ = concurrently(
         store.spark,
         before.agg(F.count("*"), last_date).first,
-        lambda: store.append_absent(table, screened.accepted, screened.within),
-        lambda: store.append_absent(screened.reject_table, screened.rejected),
+        lambda: store.append_absent(table, screened.accepted, screened.accepted_within),
+        lambda: store.append_absent(screened.reject_table, screened.rejected, screened.rejected_within),
     )
     rows_loaded, last_added = added.agg(F.count("*"), last_date).first()
     load = Load(table, rows_before, rows_loaded, max(filter(None, (last_before, last_added)), default=None), added)
@@ -106,17 +116,16 @@ def ingest(
     landing_location: str,
     store_location: str,
     geocoders: Sequence[Geocoder] = (PRIMARY,),
+    since: date | None = None,
     on_written: WriteListener | None = None,
 ) -> list[Load]:
-    """Load everything that has landed into the store: properties, prices, rates and closes.
+    """Load the landed runs, all or those ``since`` a date, into the store: properties, prices, rates and closes.
 
     Each table is committed wholly or not at all. Bad input goes to the store's reject tables and never stops
     the job. After a stop, calling it again with the same arguments finishes the work.
     """
-    store = Warehouse(spark, store_location, on_written=on_written)
-    if not store.has(PROPERTIES):
-        raise FileNotFoundError(f"No store has been set up at {store_location}")
-    landing = TableFolder(spark, landing_location)
+    store = Warehouse(spark, store_location, on_written=on_written).require(*STORE_TABLES)
+    landing = TableFolder(spark, landing_location, since)
     return [commit_load(store, screened) for screened in screen_landing(landing, store, geocoders)]
 
 

@@ -1,4 +1,4 @@
-"""Dividing landed input into rows that the store can take and rejects with a reason. Nothing is written."""
+"""Dividing landed input into rows that the store can take and rejects with a reason. The store isn't changed."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from rentloom.operators.ranking import keep_first
 from rentloom.plans.extract.cards import first_prices, identified, parsed, priced
 from rentloom.plans.extract.finance import FIRST_LOOKBACK_DAYS, is_rate_file, newest_bars, rate_lines
 from rentloom.plans.extract.geocodes import with_locations
-from rentloom.plans.quality.rules import place_defects, text_defects, with_reason
+from rentloom.plans.quality.rules import place_defects, since_first_run, text_defects, with_reason
 from rentloom.session import checkpoint
 from rentloom.tables import CLOSES, PRICES, PROPERTIES, RATES, Table
 
@@ -65,14 +65,16 @@ class Screened:
         accepted: Rows that fit it, one per key. Some may be stored already.
         reject_table: Where the rest belongs.
         rejected: The rest, one row per key of ``reject_table``.
-        within: A condition that all accepted rows meet, to narrow the search for stored keys.
+        rejected_within: A condition that all rejected rows meet, to narrow the search for earlier rejects.
+        accepted_within: The same for the accepted rows and the search for stored keys.
     """
 
     table: Table
     accepted: DataFrame
     reject_table: Table
     rejected: DataFrame
-    within: Column | None = None
+    rejected_within: Column
+    accepted_within: Column | None = None
 
 
 def judged_addresses(batch: CardBatch, locations: DataFrame) -> DataFrame:
@@ -81,8 +83,8 @@ def judged_addresses(batch: CardBatch, locations: DataFrame) -> DataFrame:
     Cards repeat so much that only a small part of them is left to be joined to locations.
     """
     cards = identified(batch.cards).select("prop_id", "address", *batch.order)
-    located = with_locations(keep_first(cards, ["prop_id", "address"], batch.order), locations, ["prop_id"])
-    return located.select(
+    first_cards = checkpoint(keep_first(cards, ["prop_id", "address"], batch.order))
+    return with_locations(first_cards, locations, ["prop_id"]).select(
         *cards.columns,
         "postcode",
         F.col("stored_latitude").alias("latitude"),
@@ -104,7 +106,7 @@ def screen_properties(batch: CardBatch, locations: DataFrame) -> Screened:
     cards = lookup_join(parsed(batch.cards), bad_addresses, ["address"], batch.identity)
     missing = {"bad_id": F.col("prop_id").isNull(), "no_address": F.col("address").isNull()}
     rejected = _rejected_cards(batch, PROPERTIES, cards, F.coalesce(first_that_applies(missing), "defect"))
-    return Screened(PROPERTIES, accepted, batch.reject_table, rejected)
+    return Screened(PROPERTIES, accepted, batch.reject_table, rejected, since_first_run(batch.cards))
 
 
 def screen_prices(batch: CardBatch, properties: DataFrame, known_from: str | None = None) -> Screened:
@@ -127,7 +129,8 @@ def screen_prices(batch: CardBatch, properties: DataFrame, known_from: str | Non
     cards = lookup_join(parsed(batch.cards), orphans, ["prop_id", "run_date"], batch.identity)
     reason = first_that_applies(text_defects() | {"unknown_property": F.col("is_orphan")})
     rejected = _rejected_cards(batch, PRICES, cards, reason)
-    return Screened(PRICES, prices.where("NOT is_orphan"), batch.reject_table, rejected, within=on_these_runs)
+    accepted = prices.where("NOT is_orphan")
+    return Screened(PRICES, accepted, batch.reject_table, rejected, since_first_run(batch.cards), on_these_runs)
 
 
 def unreadable_prices(batch: CardBatch) -> DataFrame:
@@ -154,15 +157,15 @@ def screen_rates(downloads: DataFrame, stored_rates: DataFrame) -> Screened:
     bad_files = with_reason(files, first_that_applies(file_defects))
     bad_lines = with_reason(lines, first_that_applies(line_defects))
     rejected = REJECTED_RATES.conform(bad_files).union(REJECTED_RATES.conform(bad_lines)).distinct()
-    return Screened(RATES, keep_first(wanted, RATES.key, order), REJECTED_RATES, rejected)
+    return Screened(RATES, keep_first(wanted, RATES.key, order), REJECTED_RATES, rejected, since_first_run(downloads))
 
 
 def screen_closes(bars: DataFrame) -> Screened:
     """Screen history pulls: each gives its newest close, and the earliest pull of a date wins."""
     newest = newest_bars(bars).drop("bars")
-    usable = newest.where(F.col("close_price").isNotNull())
+    accepted = keep_first(newest.where(F.col("close_price").isNotNull()), CLOSES.key, ["run_date", "bar_id"])
     rejected = newest.where(F.col("close_price").isNull()).withColumn("reason", F.lit("no_usable_close"))
-    return Screened(CLOSES, keep_first(usable, CLOSES.key, ["run_date", "bar_id"]), REJECTED_PULLS, rejected)
+    return Screened(CLOSES, accepted, REJECTED_PULLS, rejected, since_first_run(bars))
 
 
 def _rejected_cards(batch: CardBatch, table: Table, cards: DataFrame, reason: Column) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,15 +48,17 @@ def run(
     store_location: str,
     mart_location: str,
     retry_delay: timedelta = DEFAULT_RETRY_DELAY,
+    since: date | None = None,
 ) -> list[TaskReport]:
     """Ingest and then, only if that succeeded, refresh the mart; report both or raise ``RunFailed``.
 
     A task that fails is tried once more after ``retry_delay``, which is safe as both are idempotent.
+    With ``since``, earlier landed runs are not read again.
     """
     first_version = Warehouse(spark, store_location).version
 
     def ingest_task() -> dict[str, int]:
-        ingest(spark, landing_location, store_location)
+        ingest(spark, landing_location, store_location, since=since)
         # The log also has what a failed first attempt committed before it stopped.
         log = Warehouse(spark, store_location).read(LOAD_LOG).where(f"version > {first_version}")
         return dict(log.groupBy("table_name").sum("rows_loaded").collect())

@@ -62,6 +62,11 @@ def with_reason(rows: DataFrame, reason: Column) -> DataFrame:
     return rows.select("*", computed_once(reason=reason)).where("reason IS NOT NULL")
 
 
+def since_first_run(landed: DataFrame) -> Column:
+    """Whether a row's ``run_date`` is that of the earliest ``landed`` row or later."""
+    return F.col("run_date") >= landed.agg(F.min("run_date")).scalar()
+
+
 def rule_violations(cards: DataFrame, locations: DataFrame) -> DataFrame:
     """Per run and rule, the distinct cards that were ``checked`` and the ``violations`` among them."""
     rules = column_rules()
@@ -81,7 +86,7 @@ def quarantine(cards: DataFrame, locations: DataFrame, warehouse: Warehouse) ->
     """Add each card with a defect, raw and with its reason, to the quarantine table unless it is there."""
     bad = with_reason(with_locations(parsed(cards), locations), first_that_applies(text_defects() | place_defects()))
     with warehouse.transaction():
-        warehouse.append_absent(QUARANTINE, QUARANTINE.conform(bad).distinct())
+        warehouse.append_absent(QUARANTINE, QUARANTINE.conform(bad).distinct(), since_first_run(cards))
 
 
 def check_column_rules(spark: SparkSession, location: str) -> DataFrame:

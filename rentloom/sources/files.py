@@ -24,14 +24,15 @@ class Files:
         """The bytes in all files below the root."""
         return self._system.getContentSummary(self._path_type(self.root)).getLength()
 
-    def count(self, pattern: str) -> int:
-        """The number of entries that match a glob pattern."""
-        return len(self._system.globStatus(self._path(pattern)) or ())
-
     def names(self, pattern: str) -> list[str]:
         """The last path components of the entries that match a glob pattern."""
         return [entry.getPath().getName() for entry in self._system.globStatus(self._path(pattern)) or ()]
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest of :meth:`names`, without fetching the others."""
+        entries = self._system.globStatus(self._path(pattern))
+        return entries[-1].getPath().getName() if entries else None
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._path(name))

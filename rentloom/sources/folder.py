@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +23,15 @@ class TableSource(Protocol):
 
 @dataclass(frozen=True)
 class TableFolder:
-    """A folder in which each table is a file or a subfolder called ``<name>.parquet``."""
+    """A folder in which each table is a file or a subfolder called ``<name>.parquet``.
+
+    With ``since``, tables that have a ``run_date`` are read only from that run on, which keeps a job's work
+    from growing with a landing area that is never emptied.
+    """
 
     spark: SparkSession
     location: str
+    since: date | None = None
 
     def path(self, table: Table) -> str:
         """Where ``table`` lies."""
@@ -42,6 +48,8 @@ class TableFolder:
         out first. A large one is split finely enough as it lies, and isn't shuffled.
         """
         rows = self.spark.read.schema(table.schema).parquet(self.path(table))
+        if self.since and "run_date" in table.columns:
+            rows = rows.where(rows["run_date"] >= self.since)
         cores = self.spark.sparkContext.defaultParallelism
         if table.documents and Files(self.spark, self.path(table)).size() < cores * _BYTES_TO_OCCUPY_A_CORE:
             return rows.repartition(cores)

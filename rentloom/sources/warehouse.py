@@ -15,6 +15,7 @@ from __future__ import annotations
 import copy
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -66,7 +67,9 @@ class Warehouse:
         self.spark = spark
         self._files = Files(spark, location)
         self.location = self._files.root
-        self.version = self._files.count("_versions/*.json") if version is None else version
+        if version is None:
+            version = int((self._files.last_name("_versions/*.json") or "0").removesuffix(".json"))
+        self.version = version
         self._on_written = on_written
         self._scans: dict[Table, tuple[list[str], DataFrame]] = {}
         self._contents = _Contents()
@@ -82,6 +85,12 @@ class Warehouse:
         """Whether ``table`` has been created, with or without rows."""
         return table.name in self._contents.folders or table.name in self._contents.links
 
+    def require(self, *tables: Table) -> Warehouse:
+        """This warehouse, if it has ``tables``. A mistyped location would otherwise pass for an empty one."""
+        if missing := [table.name for table in tables if not self.has(table)]:
+            raise FileNotFoundError(f"{self.location} has no table {', '.join(missing)}")
+        return self
+
     def folders(self, table: Table) -> list[str]:
         """The folders that hold the rows of ``table``, relative to the table's own folder."""
         return self._contents.folders.get(table.name, [])
@@ -149,8 +158,15 @@ class Warehouse:
             places = held.join(keys, keys.columns, "left_semi").select(*_folder_columns(table)).distinct()
             stale = {"/".join(f"{k}={v}" for k, v in place.asDict().items()) for place in places.collect()}
         survivors = self._scan(table, stale).join(keys, keys.columns, "left_anti")
-        written = self._write(table, table.conform(survivors).union(table.conform(rows)))
-        self._contents.folders[table.name] = [f for f in self.folders(table) if f not in stale] + written
+        self._rewrite(table, stale, table.conform(survivors).union(table.conform(rows)))
+
+    def compact(self, table: Table, max_folders: int) -> None:
+        """Where a table, or a date of it, has more than ``max_folders``, merge all but the oldest into one."""
+        by_date = defaultdict(list)
+        for folder in self.folders(table):
+            by_date[folder.partition("/")[2]].append(folder)
+        if crowded := {folder for group in by_date.values() if len(group) > max_folders for folder in group[1:]}:
+            self._rewrite(table, crowded, self._scan(table, crowded))
 
     def unused_folders(self) -> list[str]:
         """Writes that this version doesn't use, left by earlier versions and stopped jobs.
@@ -167,6 +183,10 @@ class Warehouse:
         }
         return [f"{self.location}/{folder}" for folder in sorted(found - used)]
 
+    def _rewrite(self, table: Table, folders: set[str], rows: DataFrame) -> None:
+        kept = [folder for folder in self.folders(table) if folder not in folders]
+        self._contents.folders[table.name] = kept + self._write(table, rows)
+
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         folder, date = f"write={uuid.uuid4().hex}", table.date_column
         rows = table.conform(rows)

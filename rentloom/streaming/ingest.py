@@ -29,6 +29,9 @@ from rentloom.tables import PRICES, PROPERTIES, SCRAPED_CARDS, Table
 _STREAMED_PROPERTIES = replace(PROPERTIES, columns={**PROPERTIES.columns, "run_date": "date", "card_id": "bigint"})
 _STREAMED_PRICES = replace(PRICES, columns={**PRICES.columns, "card_id": "bigint"})
 
+# Every batch adds a folder to each table; beyond this many they are merged.
+_MAX_FOLDERS = 32
+
 # Rents whose property can't be stored yet. They move to the price table as soon as it can.
 WAITING_PRICES = Table("waiting_prices", _STREAMED_PRICES.columns, key=PRICES.key)
 
@@ -36,7 +39,7 @@ WAITING_PRICES = Table("waiting_prices", _STREAMED_PRICES.columns, key=PRICES.ke
 def start_ingest(
     cards: DataFrame, locations: DataFrame, store: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Load a stream of cards into ``store``.
+    """Load a stream of cards into ``store``, with the ``locations`` known when it starts.
 
     A batch's properties, prices and rejects are published together, so no price shows without its property.
     """
@@ -45,10 +48,11 @@ def start_ingest(
         batch = CardBatch(rows)
         screened = screen_properties(batch, locations)
         offered = store.read(WAITING_PRICES).unionByName(first_prices(priced(rows)))
+        rejected = screened.rejected.union(unreadable_prices(batch))
         _, _, prices = concurrently(
             store.spark,
             lambda: _write_earlier(store, _STREAMED_PROPERTIES, screened.accepted, ["run_date", "card_id"]),
-            lambda: store.append_absent(REJECTED_CARDS, screened.rejected.union(unreadable_prices(batch))),
+            lambda: store.append_absent(REJECTED_CARDS, rejected, screened.rejected_within),
             lambda: checkpoint(keep_first(offered, PRICES.key, ["card_id"])),
         )
         known = store.read(PROPERTIES).select("prop_id")
@@ -59,6 +63,8 @@ def start_ingest(
             lambda: _write_earlier(store, _STREAMED_PRICES, ready, ["card_id"], on_their_dates),
             lambda: store.replace(WAITING_PRICES, prices.join(known, "prop_id", "left_anti")),
         )
+        for table in (_STREAMED_PROPERTIES, _STREAMED_PRICES, REJECTED_CARDS):
+            store.compact(table, _MAX_FOLDERS)
 
     needed = cards.select("card_id", "run_date", "id_text", "price_text", "address")
     return maintain("ingest", needed, store, apply, interval, stateful=False)

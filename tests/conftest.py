@@ -47,6 +47,12 @@ def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The location of tables without rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def tables(tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
     """Writes the given rows by table name, all other tables empty, and returns their location."""

@@ -94,7 +94,7 @@ QUERIES_AND_SQL = [
 ]
 
 
-@pytest.fixture(scope="module", params=["sample", "awkward"])
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def started(request, spark):
     """A location and the selected queries' results on it, which are computed a few at a time to save waiting.
 

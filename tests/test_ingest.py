@@ -102,6 +102,12 @@ def test_ingest_can_stop_at_every_table_and_still_finish(spark, landing):
     assert contents(spark, location) == LOADED
 
 
+def test_earlier_runs_can_be_left_unread(spark, landing):
+    recent = TableFolder(spark, landing.location, since=day(4))
+    assert {row.card_id for row in recent.read(SCRAPED_CARDS).collect()} == {5, 6, 7, 8}
+    assert rows_of(recent.read(PRICES)) == rows_of(landing.read(PRICES))
+
+
 def test_ingest_refuses_a_location_without_a_store(spark, landing, tmp_path):
     with pytest.raises(FileNotFoundError):
         ingest(spark, landing.location, str(tmp_path / "mistyped"))

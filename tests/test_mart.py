@@ -141,8 +141,8 @@ def test_an_export_replaces_the_last_unless_it_loses_facts(spark, warehouse):
 def test_a_failed_task_is_tried_again_after_two_hours(spark, location, store, tmp_path, monkeypatch):
     ingest, waits = schedule.ingest, []
 
-    def ingest_then_fail_once(*arguments):
-        ingest(*arguments)
+    def ingest_then_fail_once(*arguments, **options):
+        ingest(*arguments, **options)
         if not waits:
             raise OSError("storage went away")
 

@@ -67,4 +67,4 @@ def test_the_snapshot_and_a_price_load_prune_the_stored_dates(spark, sample, war
     assert re.search(r"PartitionFilters: .*Subquery", plan_of(History.of(warehouse).latest().prices))
 
     screened = screen_prices(CardBatch(TableFolder(spark, sample).read(SCRAPED_CARDS)), warehouse.read(PROPERTIES))
-    assert re.search(r"PartitionFilters: .*>=.*<=", plan_of(warehouse.read(PRICES).where(screened.within)))
+    assert re.search(r"PartitionFilters: .*>=.*<=", plan_of(warehouse.read(PRICES).where(screened.accepted_within)))

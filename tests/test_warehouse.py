@@ -66,6 +66,24 @@ def test_upsert_can_withdraw_rows(spark, warehouse):
     assert published(warehouse) == [(2, day(1), 21)]
 
 
+def test_compaction_merges_only_crowded_dates(warehouse):
+    append(warehouse, (0, day(0), 10), (0, day(1), 10))
+    for prop_id in (1, 2, 3):
+        append(warehouse, (prop_id, day(1), 10))
+    rows, oldest = published(warehouse), warehouse.folders(PRICES)[:2]
+    with warehouse.transaction():
+        warehouse.compact(PRICES, max_folders=3)
+    assert published(warehouse) == rows
+    assert warehouse.folders(PRICES)[:-1] == oldest
+
+
+def test_the_latest_version_is_found_after_old_ones_are_cleared(warehouse, tmp_path):
+    append(warehouse, (1, day(0), 10))
+    append(warehouse, (2, day(0), 20))
+    next(tmp_path.glob("*/_versions/00000001.json")).unlink()
+    assert published(warehouse) == [(1, day(0), 10), (2, day(0), 20)]
+
+
 def test_linked_files_count_as_rows_and_stay_untouched(spark, tables, warehouse):
     source = Path(TableFolder(spark, tables(prices=[(1, day(0), 10)])).path(PRICES))
     files = {path: path.read_bytes() for path in source.iterdir()}
