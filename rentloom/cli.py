@@ -65,7 +65,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         for name, query in named_queries().items():
             print(f"{name:31}{_summary(query)}")
     else:
-        args.run(spark or build_session(args.master), args)
+        args.run(spark or build_session(args.master, dict(pair.split("=", 1) for pair in args.conf)), args)
 
 
 def _create_store(spark: SparkSession, args: Namespace) -> None:
@@ -89,6 +89,9 @@ def _ingest_database(spark: SparkSession, args: Namespace) -> None:
     """Add the landed cards, rates and closes to a relational database."""
     properties = json.loads(args.connection.read_text())
     database = Database(spark, properties.pop("url"), properties)
+    if args.create_tables:
+        for table in STORE_TABLES:
+            database.create(table)
     landing, records = TableFolder(spark, args.landing, args.since), Warehouse(spark, args.records)
     ingest_into_database(landing, database, records, _GEOCODERS[args.geocoder]).show()
 
@@ -172,6 +175,7 @@ def _summary(function: Callable) -> str:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="rentloom", description=__doc__)
     parser.add_argument("--master", help="Spark master URL; by default, the one that spark-submit sets")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, run: Callable, *locations: str, names: Sequence[str] = ()) -> ArgumentParser:
@@ -190,6 +194,7 @@ def _parser() -> ArgumentParser:
     into_files = command("ingest", _ingest, "landing", "store")
     into_database = command("ingest-database", _ingest_database, "landing", "records")
     into_database.add_argument("--connection", type=Path, required=True, help="JSON file: url, user, password, ...")
+    into_database.add_argument("--create-tables", action="store_true", help="first create the store's tables")
     for options in (into_files, into_database):
         options.add_argument("--geocoder", choices=_GEOCODERS, default="primary", help="whose locations to use")
     from_pages = command("ingest-pages", _ingest_pages, "landing", "store")

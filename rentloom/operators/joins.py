@@ -28,8 +28,8 @@ def lookup_join(
     """Join ``rows``, in which a key may be hot, to ``lookup``, which has few rows per key.
 
     The lookup is measured first. It is broadcast if it fits the session's limit; beyond that the hot keys
-    are salted by ``spread_by``, columns that differ between the rows of one key. Measuring evaluates the
-    lookup once more, and salting the keys of ``rows``, so a side that is costly should be checkpointed.
+    are salted by ``spread_by``, columns that differ between the rows of one key. Either side may be evaluated
+    twice, so one that is costly should be checkpointed.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     if size_in_bytes(lookup) <= limit:
@@ -48,6 +48,8 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted join can't keep unmatched lookup rows, as {how!r} would.")
+    if rows.select(*on).dtypes != lookup.select(*on).dtypes:
+        raise ValueError("Both sides need the same key types, as equal keys must hash alike.")
     salts = _number_of_salts(rows, on)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

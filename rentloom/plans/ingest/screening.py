@@ -77,7 +77,7 @@ class Screened:
     accepted_within: Column | None = None
 
 
-def judged_addresses(batch: CardBatch, locations: DataFrame) -> DataFrame:
+def checked_addresses(batch: CardBatch, locations: DataFrame) -> DataFrame:
     """The first card of each listing and address, located, with the ``defect`` that keeps it out of the store.
 
     Cards repeat so much that only a small part of them is left to be joined to locations.
@@ -98,11 +98,11 @@ def screen_properties(batch: CardBatch, locations: DataFrame) -> Screened:
 
     The rent doesn't matter. The accepted rows keep their card's ``run_date`` and identity.
     """
-    judged = checkpoint(judged_addresses(batch, locations))
-    accepted = keep_first(judged.where("defect IS NULL").drop("defect"), PROPERTIES.key, batch.order)
+    checked = checkpoint(checked_addresses(batch, locations))
+    accepted = keep_first(checked.where("defect IS NULL").drop("defect"), PROPERTIES.key, batch.order)
 
     # Defects are the exception, so they are what is looked up for the full set of cards.
-    bad_addresses = judged.where("defect IS NOT NULL").select("address", "defect").distinct()
+    bad_addresses = checked.where("defect IS NOT NULL").select("address", "defect").distinct()
     cards = lookup_join(parsed(batch.cards), bad_addresses, ["address"], batch.identity)
     missing = {"bad_id": F.col("prop_id").isNull(), "no_address": F.col("address").isNull()}
     rejected = _rejected_cards(batch, PROPERTIES, cards, F.coalesce(first_that_applies(missing), "defect"))

@@ -11,7 +11,7 @@ from rentloom.operators.constraints import count_violations
 from rentloom.plans.extract.cards import identified, priced
 from rentloom.plans.extract.finance import rate_lines
 from rentloom.plans.extract.geocodes import location_lookup
-from rentloom.plans.ingest.screening import CardBatch, judged_addresses
+from rentloom.plans.ingest.screening import CardBatch, checked_addresses
 from rentloom.session import checkpoint, scratch_folder
 from rentloom.sources.folder import TableSource
 from rentloom.sources.warehouse import Tables, Warehouse
@@ -83,7 +83,7 @@ def audit_keys(landing: TableSource, store: TableSource, findings: Warehouse) ->
 
 def orphan_prices(cards: DataFrame, locations: DataFrame, stored_properties: DataFrame) -> DataFrame:
     """The listings that have a rent on some card but are neither stored nor storable from any card."""
-    storable = judged_addresses(CardBatch(cards), locations).where("defect IS NULL").select("prop_id").distinct()
+    storable = checked_addresses(CardBatch(cards), locations).where("defect IS NULL").select("prop_id").distinct()
     return (
         priced(cards)
         .groupBy("prop_id", "run_date")

@@ -47,21 +47,22 @@ def start_ingest(
     def apply(rows: DataFrame) -> None:
         batch = CardBatch(rows)
         screened = screen_properties(batch, locations)
-        offered = store.read(WAITING_PRICES).unionByName(first_prices(priced(rows)))
         rejected = screened.rejected.union(unreadable_prices(batch))
-        _, _, prices = concurrently(
+        concurrently(
             store.spark,
-            lambda: _write_earlier(store, _STREAMED_PROPERTIES, screened.accepted, ["run_date", "card_id"]),
+            lambda: _write_earlier(store, _STREAMED_PROPERTIES, screened.accepted, batch.order),
             lambda: store.append_absent(REJECTED_CARDS, rejected, screened.rejected_within),
-            lambda: checkpoint(keep_first(offered, PRICES.key, ["card_id"])),
         )
-        known = store.read(PROPERTIES).select("prop_id")
-        ready = prices.join(known, "prop_id", "left_semi")
+
+        offered = store.read(WAITING_PRICES).unionByName(first_prices(priced(rows)))
+        known = store.read(PROPERTIES).select("prop_id", F.lit(True).alias("is_known"))
+        prices = checkpoint(keep_first(offered, PRICES.key, ["card_id"]).join(known, "prop_id", "left"))
+        ready = prices.where("is_known")
         on_their_dates = F.col("price_date").isin(run_dates(ready))
         concurrently(
             store.spark,
             lambda: _write_earlier(store, _STREAMED_PRICES, ready, ["card_id"], on_their_dates),
-            lambda: store.replace(WAITING_PRICES, prices.join(known, "prop_id", "left_anti")),
+            lambda: store.replace(WAITING_PRICES, prices.where("is_known IS NULL")),
         )
         for table in (_STREAMED_PROPERTIES, _STREAMED_PRICES, REJECTED_CARDS):
             store.compact(table, _MAX_FOLDERS)
@@ -87,5 +88,5 @@ def _write_earlier(
     held = store.read(table) if within is None else store.read(table).where(within)
     holders = held.select(*table.key, F.struct(*order).alias("holder"))
     is_earlier = F.col("holder.card_id").isNotNull() & (F.struct(*order) < F.col("holder"))
-    winners = holders.join(offers, list(table.key), "right").where(F.col("holder").isNull() | is_earlier)
-    store.upsert(table, checkpoint(table.conform(winners)), within=within)
+    winners = checkpoint(offers.join(holders, list(table.key), "left").where(F.col("holder").isNull() | is_earlier))
+    store.upsert(table, winners, replacing=winners.where(is_earlier).select(*table.key), within=within)

@@ -30,7 +30,8 @@ PAGE_CARDS = Table(
 def start_page_cards(pages: DataFrame, target: TableFolder, interval: str | None = None) -> StreamingQuery:
     """Append the cards of each page to the table ``page_cards`` exactly once, however often the page lands.
 
-    The state holds page ids only, and Spark's file sink makes the appends atomic.
+    Copies are dropped first: the state then holds only page ids, and the few files of a micro-batch are parsed
+    on all cores. Spark's file sink makes the appends atomic.
     """
     cards = PAGE_CARDS.conform(cards_on_pages(pages.dropDuplicates(["page_id"])))
     writer = cards.writeStream.format("parquet").option("checkpointLocation", f"{target.location}/_streams/page_cards")

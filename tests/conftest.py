@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -37,7 +38,7 @@ def sample() -> str:
 
 @pytest.fixture(scope="session")
 def large_sample() -> str:
-    """The location of sample tables with enough rows to judge a weak statistical signal."""
+    """The location of sample tables with enough rows to show a weak statistical signal."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
 
 
@@ -64,6 +65,13 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def database_url(spark: SparkSession, tmp_path: Path) -> str:
+    """An empty database in Derby, which ships with Spark and runs inside its process, without a server."""
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    return f"jdbc:derby:memory:store_{uuid.uuid4().hex};create=true"
+
+
 @pytest.fixture
 def no_broadcasts(spark: SparkSession) -> Iterator[None]:
     """Makes every join take the path that it takes when its inputs are large."""

@@ -1,11 +1,15 @@
 """The command line, from an empty folder to an extract."""
 
+import json
+
 from rentloom.catalog import named_queries
 from rentloom.cli import main
+from rentloom.sources.database import Database
+from rentloom.sources.folder import TableFolder
 from rentloom.sources.warehouse import Warehouse
 from rentloom.streaming.listings import current_listings
-from rentloom.tables import PROPERTY_FACT, SCRAPED_CARDS
-from tests.builders import card, day, land, primary_body, response
+from rentloom.tables import GEOCODE_PRIMARY, PRICES, PROPERTY_FACT, SCRAPED_CARDS
+from tests.builders import card, day, land, primary_body, request_for, response
 from tests.support import rows_of
 
 
@@ -37,6 +41,24 @@ def test_a_stream_catches_up_file_by_file(spark, tables, tmp_path):
     assert rows_of(current_listings(target)) == [(1, day(0), day(4), 900, "1 Elm Road", True)]
 
 
+def test_failed_geocoder_calls_are_landed_in_a_new_table(spark, tmp_path):
+    land(tmp_path, SCRAPED_CARDS, [card(1, "prop1")])
+    url_file = tmp_path / "url.txt"
+    url_file.write_text(f"{tmp_path.as_uri()}/no-such-service/{{request}}\n")
+    main(["geocode", str(tmp_path), "--url-file", str(url_file)], spark)
+    landed = TableFolder(spark, str(tmp_path)).read(GEOCODE_PRIMARY).select("request", "http_status")
+    assert rows_of(landed) == [(request_for("1 Elm Road"), None)]
+
+
+def test_recent_runs_go_into_a_new_database(spark, tables, tmp_path, database_url):
+    landing = tables(scraped_cards=[card(1, "prop1"), card(2, "prop1", run=4)], geocode_primary=[response(1)])
+    connection = tmp_path / "connection.json"
+    connection.write_text(json.dumps({"url": database_url}))
+    options = ["--connection", str(connection), "--create-tables", "--since", "2024-01-02"]
+    main(["ingest-database", landing, str(tmp_path / "records"), *options], spark)
+    assert rows_of(Database(spark, database_url).read(PRICES)) == [(1, day(4), 1000)]
+
+
 def test_every_named_query_is_listed_with_a_description(capsys):
     main(["queries"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

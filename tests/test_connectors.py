@@ -3,7 +3,6 @@
 import io
 import urllib.error
 import urllib.request
-import uuid
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -23,10 +22,8 @@ DATABASE_TABLES = (PROPERTIES, PRICES, RATES, CLOSES)
 
 
 @pytest.fixture
-def database(spark, tmp_path):
-    """The store's tables in Derby, which ships with Spark and runs inside its process."""
-    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    database = Database(spark, f"jdbc:derby:memory:store_{uuid.uuid4().hex};create=true", connections=2)
+def database(spark, database_url):
+    database = Database(spark, database_url, connections=2)
     for table in DATABASE_TABLES:
         database.create(table)
     return database

@@ -47,9 +47,11 @@ def test_salted_join_spreads_hot_and_null_keys(spark, skewed, lookup):
     assert len(sizes) == 8 and max(sizes.values()) < 1.2 * 30_000 / 8
 
 
-def test_salted_join_refuses_to_keep_unmatched_lookup_rows(skewed, lookup):
-    with pytest.raises(ValueError):
+def test_salted_join_refuses_what_it_would_get_wrong(skewed, lookup):
+    with pytest.raises(ValueError, match="unmatched"):
         salted_join(skewed, lookup, ["key"], ["id"], "full")
+    with pytest.raises(ValueError, match="types"):
+        salted_join(skewed, lookup.selectExpr("int(key) AS key"), ["key"], ["id"])
 
 
 def test_lookup_is_broadcast_only_within_the_limit(spark, skewed, lookup):
