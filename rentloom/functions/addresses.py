@@ -37,32 +37,44 @@ ABBREVIATIONS = {
     "terr": "Terrace",
 }
 
-POSTCODE = r"(?i)(?:\A|[ ,]+)([A-Z]{1,2}[0-9][0-9A-Z]?)(?: ?([0-9][A-Z]{2}))?\z"
-FLAT = r"(?i)(?<![^ ,])(?:flat|apartment|apt\.?|unit) ([0-9]+[a-z]?|[a-z][0-9]*)(?![^ ,])"
+_STREET_WORDS = [*STREET_TYPES, *(short for short, word in ABBREVIATIONS.items() if word in STREET_TYPES)]
+_WITH_REMARK = rf"(?i)\A((?>.*? (?:{'|'.join(_STREET_WORDS)})\b).*?) - (.*)"
+_POSTCODE = r"(?i)(?:\A|[ ,]+)([A-Z]{1,2}[0-9][0-9A-Z]?)(?: ?([0-9][A-Z]{2}))?\z"
+_FLAT = r"(?i)(?<![^ ,])(?:flat|apartment|apt\.?|unit) ([0-9]+[a-z]?|[a-z][0-9]*)(?![^ ,])"
 _NUMBER_OR_RANGE = "[0-9]+[A-Za-z]?(?:-[0-9]+[A-Za-z]?)?"
 HOUSE_NUMBER = rf"\A({_NUMBER_OR_RANGE}) (?=\S)"
 
 
 def tidied(address: Column) -> Column:
-    """An address with single spaces, and without symbols, quotes or the sales talk that follows a dash."""
+    """An address with single spaces, and without tags, symbols, double quotes or punctuation at its ends."""
     spaced = F.regexp_replace(address, r'(?U)(?:\s|<[^<>]*+>|["\p{So}\p{Cf}\x{FE0F}])++', " ")
-    return F.btrim(F.substring_index(spaced, " - ", 1), F.lit(" ,."))
+    return F.btrim(spaced, F.lit(" ,."))
+
+
+def remark_in(address: Column) -> Column:
+    """The sales talk that a dash adds to a tidied address once its street has been named; null if none."""
+    return blank_to_null(F.regexp_extract(address, _WITH_REMARK, 2))
+
+
+def without_remark(address: Column) -> Column:
+    """A tidied address without its remark, and with commas in place of any other dashes between its parts."""
+    return F.replace(F.regexp_replace(address, _WITH_REMARK, "$1"), F.lit(" - "), F.lit(", "))
 
 
 def postcode_in(address: Column) -> Column:
     """The whole or outward postcode that ends a tidied address, in capitals; null if there is none."""
-    outward, inward = (F.regexp_extract(address, POSTCODE, half) for half in (1, 2))
+    outward, inward = (F.regexp_extract(address, _POSTCODE, half) for half in (1, 2))
     return blank_to_null(F.upper(F.concat_ws(" ", outward, inward)))
 
 
 def flat_in(address: Column) -> Column:
     """The number or letter of the flat in a tidied address; null if there is none."""
-    return blank_to_null(F.upper(F.regexp_extract(address, FLAT, 1)))
+    return blank_to_null(F.upper(F.regexp_extract(address, _FLAT, 1)))
 
 
 def names_in(address: Column) -> Column:
     """The comma-separated parts of a tidied address, other than its flat and its postcode."""
-    rest = F.regexp_replace(F.regexp_replace(address, POSTCODE, ""), FLAT, "")
+    rest = F.regexp_replace(F.regexp_replace(address, _POSTCODE, ""), _FLAT, "")
     rejoined = F.regexp_replace(rest, f"(?<![^ ,])({_NUMBER_OR_RANGE}) ?, ?", "$1 ")
     return F.array_remove(F.split(F.trim(rejoined), " *, *"), "")
 
@@ -77,9 +89,8 @@ def street_position(names: Column) -> Column:
     def ending_in(words: Iterable[str]) -> str:
         return rf"(?i) (?:{'|'.join(words)})\.?\z"
 
-    short_forms = [short for short, word in ABBREVIATIONS.items() if word in STREET_TYPES]
     return F.coalesce(
-        first_matching(ending_in([*STREET_TYPES, *short_forms])),
+        first_matching(ending_in(_STREET_WORDS)),
         first_matching(HOUSE_NUMBER),
         first_matching(ending_in(AMBIGUOUS_STREET_TYPES)),
         F.lit(1),

@@ -4,29 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentloom.operators.joins import lookup_join
 from rentloom.operators.ranking import top_n
-from rentloom.session import checkpoint
 
 
 def stratified_sample(
-    rows: DataFrame, stratum: Sequence[Column], identity: Sequence[str], size: int, seed: int = 0
+    rows: DataFrame, stratum: Sequence[str], identity: Sequence[str], size: int, seed: int = 0
 ) -> DataFrame:
     """Draw ``size`` rows per stratum without replacement, adding ``stratum_rows`` and each row's ``weight``.
 
-    Each row's lot is a hash of its ``identity``, so the same rows give the same sample however they are
-    partitioned. The least lots win. Only lots low enough to stand a chance are shuffled: about
-    ``3 * size + 100`` of a stratum, which falls short of ``size`` less than once in 10**40 draws.
+    Each row's lot is a hash of its ``identity`` and the least lots win, so the same rows give the same sample
+    however they are partitioned. Null is a value of the ``stratum`` columns like any other.
     """
-    rows = rows.withColumns({"_stratum": F.struct(*stratum), "_lot": F.xxhash64(F.lit(seed), *identity)})
-    sizes = checkpoint(rows.groupBy("_stratum").agg(F.count("*").alias("stratum_rows")))
-    expected_rank = (F.col("_lot") / 2.0**64 + 0.5) * F.col("stratum_rows")
-    contenders = lookup_join(rows, sizes, ["_stratum"], identity, "inner").where(expected_rank <= 3 * size + 100)
+    drawn = top_n(rows, stratum, [F.xxhash64(F.lit(seed), *identity), *identity], size, "_rank")
+    key = F.struct(*stratum).alias("_stratum")
     return (
-        top_n(contenders, ["_stratum"], ["_lot", *identity], size, "_rank")
+        drawn.select(*rows.columns, key)
+        .join(rows.groupBy(*stratum).count().select(key, F.col("count").alias("stratum_rows")), "_stratum")
         .withColumn("weight", F.col("stratum_rows") / F.least("stratum_rows", F.lit(size)))
-        .drop("_stratum", "_lot", "_rank")
+        .drop("_stratum")
     )

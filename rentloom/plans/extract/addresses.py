@@ -17,25 +17,28 @@ from rentloom.sources.warehouse import Tables
 from rentloom.tables import GEOCODE_PRIMARY, PROPERTIES, SCRAPED_CARDS
 
 _NAMED_PARTS = ("building", "street", "district")
-_PARTS = ("flat", "building", "house_number", "street", "district", "postcode")
+_PARTS = ("flat", "building", "house_number", "street", "district", "postcode", "remark")
 
 
 def split_addresses(rows: DataFrame) -> DataFrame:
-    """Add the six parts of each row's ``address``, as written but for case of codes and abbreviations."""
+    """Add the parts of each row's ``address``, with codes in capitals and abbreviations written out."""
     text, names, position = F.col("_text"), F.col("_names"), F.col("_position")
     street = F.try_element_at(names, position)
+    building = parts.blank_to_null(F.array_join(F.slice(names, 1, position - 1), ", "))
     return (
         rows.select("*", computed_once(_text=parts.tidied(F.col("address"))))
+        .withColumns({"remark": parts.remark_in(text), "_text": parts.without_remark(text)})
         .withColumn("_names", parts.names_in(text))
         .withColumn("_position", parts.street_position(names))
         .select(
             *rows.columns,
             parts.flat_in(text).alias("flat"),
-            parts.unabbreviated(F.get(names, position - 2)).alias("building"),
+            parts.unabbreviated(building).alias("building"),
             parts.blank_to_null(F.upper(F.regexp_extract(street, parts.HOUSE_NUMBER, 1))).alias("house_number"),
             parts.unabbreviated(F.regexp_replace(street, parts.HOUSE_NUMBER, "")).alias("street"),
             F.get(names, position).alias("district"),
             parts.postcode_in(text).alias("postcode"),
+            "remark",
         )
     )
 

@@ -11,9 +11,9 @@ from rentloom.plans.history import History
 
 def monthly_sample(history: History, size: int = 100, seed: int = 0) -> DataFrame:
     """``size`` price rows of each month and area, weighted so that totals over them are unbiased."""
-    rows = history.sightings.select("prop_id", "price_date", "area_code", "price")
-    stratum = [F.trunc("price_date", "month"), F.col("area_code")]
-    return stratified_sample(rows, stratum, ["prop_id", "price_date"], size, seed)
+    month = F.trunc("price_date", "month").alias("month")
+    rows = history.sightings.select("prop_id", "price_date", "area_code", "price", month)
+    return stratified_sample(rows, ["month", "area_code"], ["prop_id", "price_date"], size, seed).drop("month")
 
 
 def dashboard_sample(spark: SparkSession, location: str) -> DataFrame:

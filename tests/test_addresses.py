@@ -31,12 +31,14 @@ def assert_good_matches(found, texts, corpus):
         assert similarity == jaccard(sets[text], corpus[match]) >= 0.7
 
 
-def test_unlocated_addresses_against_all_pairs(spark, sample):
+@pytest.mark.parametrize("data", ["sample", "awkward"])
+def test_unlocated_addresses_against_all_pairs(spark, request, data):
+    location = request.getfixturevalue(data)
     unlocated = f"""WITH {CARDS}, {PRIMARY}
         SELECT DISTINCT address FROM cards ANTI JOIN primary_locations USING (request) WHERE address IS NOT NULL"""
-    texts = [row[0] for row in sql_rows(unlocated, sample)]
-    corpus = [row[0] for row in sql_rows("SELECT address FROM stored_properties", sample)]
-    assert_good_matches(rows_of(match_unlocated_addresses(spark, sample)), texts, corpus)
+    texts = [row[0] for row in sql_rows(unlocated, location)]
+    corpus = [row[0] for row in sql_rows("SELECT address FROM stored_properties", location)]
+    assert_good_matches(rows_of(match_unlocated_addresses(spark, location)), texts, corpus)
 
 
 def test_matches_in_a_crowd_of_near_copies_and_among_odd_texts(spark, no_broadcasts):
@@ -61,6 +63,7 @@ SPLIT_ADDRESSES = {
     "🏡 st anne's st, AB1 - bright, airy flat": (None, None, None, "St Anne's Street", "Ashby", "AB1"),
     '"The Forge", Tulip Hill, Crown Hill': (None, "The Forge", None, "Tulip Hill", "Crown Hill", None),
     "Apartment 7 14-16, Kingsmead, Ashby": ("7", None, "14-16", "Kingsmead", "Ashby", None),
+    "Flat 2 - West Wing, Oak Hse - Low Lane": ("2", "West Wing, Oak House", None, "Low Lane", None, None),
     "Mill Yard": (None, None, None, "Mill Yard", None, None),
     "Elm Road": (None, None, None, "Elm Road", "Ashby", "AB1 9ZZ"),
     "Elm Road, AB1": (None, None, None, "Elm Road", "Ashby", "AB1 9ZZ"),
@@ -77,7 +80,8 @@ def test_addresses_are_split_and_spelled_alike(spark, tables):
     )
     rows = rows_of(standardise_addresses(spark, location))
     assert [(row[0], row[1:7]) for row in rows] == sorted(SPLIT_ADDRESSES.items())
-    assert [row[7] for row in rows].count("Flat 3B, Oak Court, 12 McAdam Road, Ashby, AB1 2CD") == 2
+    assert {row[7] for row in rows} == {None, "bright, airy flat"}
+    assert [row[8] for row in rows].count("Flat 3B, Oak Court, 12 McAdam Road, Ashby, AB1 2CD") == 2
 
 
 @pytest.mark.parametrize("part", ["street", "district"])

@@ -110,7 +110,7 @@ def started(request, spark):
         return result.dtypes, result.collect()
 
     cases = [test.callspec.params for test in request.session.items if test.module is request.module]
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         selected = (case["query"] for case in cases if case["started"] == request.param)
         yield location, {query: pool.submit(run, query) for query in selected}
         pool.shutdown(cancel_futures=True)

@@ -134,11 +134,11 @@ def test_nearest_neighbours_equal_brute_force(spark, no_broadcasts, size):
 
 def test_stratified_sample_is_sized_weighted_and_repeatable(spark):
     rows = spark.range(20_007).selectExpr("id", "CASE WHEN id < 7 THEN 'few' WHEN id < 500 THEN 'some' END AS kind")
-    drawn = rows_of(stratified_sample(rows, [F.col("kind")], ["id"], 50))
+    drawn = rows_of(stratified_sample(rows, ["kind"], ["id"], 50))
     sizes = Counter(row[1:] for row in drawn)
     assert sizes == {("few", 7, 1.0): 7, ("some", 493, 9.86): 50, (None, 19_507, 390.14): 50}
-    assert rows_of(stratified_sample(rows.repartition(3), [F.col("kind")], ["id"], 50)) == drawn
-    assert rows_of(stratified_sample(rows, [F.col("kind")], ["id"], 50, seed=1)) != drawn
+    assert rows_of(stratified_sample(rows.repartition(3), ["kind"], ["id"], 50)) == drawn
+    assert rows_of(stratified_sample(rows, ["kind"], ["id"], 50, seed=1)) != drawn
 
 
 def test_every_kind_of_violation_is_counted(spark):

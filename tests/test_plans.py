@@ -7,6 +7,7 @@ from rentloom.plans.history import History
 from rentloom.plans.ingest.screening import CardBatch, screen_prices
 from rentloom.plans.market import distribution, indicators, lifecycle
 from rentloom.plans.mart import dashboard, views
+from rentloom.plans.mart.sample import dashboard_sample
 from rentloom.sources.folder import TableFolder
 from rentloom.tables import PRICES, PROPERTIES, SCRAPED_CARDS
 from tests.builders import day
@@ -36,7 +37,8 @@ def test_medians_are_attached_without_sorting_a_day_in_one_task(spark, sample):
     assert "Window" not in operators(distribution.price_with_medians(spark, sample))
 
 
-def test_the_cheapest_are_thinned_before_the_shuffle(spark, sample):
+def test_the_cheapest_and_the_sampled_rows_are_thinned_before_the_shuffle(spark, sample):
+    assert re.search(r"row_number\(\), 100, Partial", plan_of(dashboard_sample(spark, sample)))
     assert re.search(r"row_number\(\), 10, Partial", plan_of(dashboard.cheapest_by_district(spark, sample)))
 
 
