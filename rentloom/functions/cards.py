@@ -27,6 +27,18 @@ def geocode_request(address: Column) -> Column:
     return F.replace(F.concat(address, F.lit(REGION_SUFFIX)), F.lit(" "), F.lit("%20"))
 
 
+def address_key(address: Column) -> Column:
+    """A text that two addresses share exactly if their requests are equal, but is shorter and far cheaper."""
+    return F.replace(address, F.lit("%20"), F.lit(" "))
+
+
+def request_key(request: Column) -> Column:
+    """The :func:`address_key` of the addresses that have this request; null if no address can have it."""
+    decoded = address_key(request)
+    key = F.left(decoded, F.length(decoded) - len(REGION_SUFFIX))
+    return F.when(geocode_request(key) == request, key)
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower the letters A to Z and leave every other character as it is."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

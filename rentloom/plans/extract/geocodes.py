@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentloom.functions.cards import geocode_request
+from rentloom.functions.cards import address_key, geocode_request, request_key
 from rentloom.functions.common import call_succeeded, computed_once, to_decimal
 from rentloom.functions.geocodes import Place, alternate_place, json_document, primary_place
 from rentloom.operators.joins import lookup_join
@@ -89,8 +89,9 @@ def location_lookup(landing: TableSource, geocoders: Sequence[Geocoder] = (PRIMA
 
 def with_locations(cards: DataFrame, locations: DataFrame, spread_by: Sequence[str] = SCRAPED_CARDS.key) -> DataFrame:
     """Each card with the location of its address, or nulls. A promoted address doesn't skew the join."""
-    requests = cards.withColumn("request", geocode_request(F.col("address")))
-    return lookup_join(requests, locations, ["request"], spread_by).drop("request")
+    cards = cards.withColumn("key", address_key(F.col("address")))
+    locations = locations.withColumn("key", request_key(F.col("request"))).drop("request")
+    return lookup_join(cards, locations, ["key"], spread_by).drop("key")
 
 
 def unanswered_requests(cards: DataFrame, responses: DataFrame, geocoder: Geocoder = PRIMARY) -> DataFrame:
@@ -102,8 +103,9 @@ def unanswered_requests(cards: DataFrame, responses: DataFrame, geocoder: Geocod
     )
     wanted = (
         cards.where(F.col("address").isNotNull())
-        .groupBy(geocode_request(F.col("address")).alias("request"))
+        .groupBy(address_key(F.col("address")).alias("key"))
         .agg(F.countDistinct("card_id").alias("cards"), F.min("run_date").alias("first_run_date"))
+        .select(geocode_request(F.col("key")).alias("request"), "cards", "first_run_date")
     )
     return (
         wanted.join(asked, "request", "left")

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from rentloom.functions.cards import geocode_request, listing_id, monthly_rent
+from rentloom.functions.cards import geocode_request, listing_id, monthly_rent, request_key
 from rentloom.functions.common import to_decimal
 from rentloom.functions.geo import distance_m, grid_cell, postal_area
 from rentloom.plans.extract.finance import parse_rate_downloads
@@ -37,6 +37,12 @@ def test_geocode_request_encodes_only_plain_spaces(spark):
     assert_maps(spark, geocode_request, examples)
 
 
+def test_a_request_leads_back_to_its_address_only_if_one_could_have_made_it(spark):
+    foreign = ["", "A%20B", "A B,%20London,%20UK", "A, London, UK", "A,%20Leeds,%20UK", "A,%20london,%20uk"]
+    examples = {"A%20B%2%20é,%20London,%20UK": "A B%2 é", ",%20London,%20UK": ""}
+    assert_maps(spark, request_key, examples | dict.fromkeys(foreign))
+
+
 def test_postal_area(spark):
     examples = {"SW2 1AA": "SW2", "SW4": "SW4", " SW8 1AA": "", "SW9  2BB": "SW9", "SW11 ": "SW11", "": "", None: None}
     assert_maps(spark, postal_area, examples)
