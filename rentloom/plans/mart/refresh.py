@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from datetime import date
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,22 +19,12 @@ from rentloom.plans.mart import views
 from rentloom.session import checkpoint, concurrently, scratch_folder
 from rentloom.sources.folder import TableFolder
 from rentloom.sources.warehouse import Tables, Warehouse
-from rentloom.tables import (
-    AREA_DIM,
-    CURRENT_PROPERTIES,
-    DATE_DIM,
-    PRICES,
-    PROPERTIES,
-    PROPERTY_FACT,
-    SCRAPED_CARDS,
-)
+from rentloom.tables import AREA_DIM, CURRENT_PROPERTIES, DATE_DIM, PRICES, PROPERTIES, PROPERTY_FACT, SCRAPED_CARDS
 
 logger = logging.getLogger(__name__)
 
 MART_TABLES = (AREA_DIM, DATE_DIM, PROPERTY_FACT, CURRENT_PROPERTIES)
 
-_REFRESHED = {DATE_DIM: views.dates, PROPERTY_FACT: views.rent_facts, CURRENT_PROPERTIES: views.snapshot}
-
 # The mark under which a mart remembers the version of the store that it reflects; 0 if it is unknown.
 _STORE_VERSION = "store_version"
 _MEASURES = ("avg_price", "median_price", "num_properties")
@@ -45,9 +35,15 @@ def rebuild(history: History, mart: Warehouse, store_version: int = 0, renew_are
 
     The area dimension is static: it is written when the mart is first built, and again only on request.
     """
-    contents = _REFRESHED if mart.has(AREA_DIM) and not renew_areas else {AREA_DIM: views.areas, **_REFRESHED}
     with mart.transaction():
-        concurrently(mart.spark, *(partial(mart.replace, table, view(history)) for table, view in contents.items()))
+        if renew_areas or not mart.has(AREA_DIM):
+            mart.replace(AREA_DIM, views.areas(history))
+        mart.replace(DATE_DIM, views.dates(history))
+        concurrently(
+            mart.spark,
+            lambda: mart.replace(PROPERTY_FACT, views.rent_facts(history)),
+            lambda: mart.replace(CURRENT_PROPERTIES, views.snapshot(history)),
+        )
         enforce(count_violations(MART_TABLES, mart.read))
         mart.marks[_STORE_VERSION] = store_version
     logger.info("Published version %d of the mart at %s", mart.version, mart.location)
@@ -99,7 +95,7 @@ def describe_mart(mart: Warehouse) -> DataFrame:
             F.count("*").alias("row_count"),
             F.max("price_date").alias("last_date"),
         )
-        for table in _REFRESHED
+        for table in (DATE_DIM, PROPERTY_FACT, CURRENT_PROPERTIES)
     )
     return reduce(DataFrame.unionByName, descriptions)
 

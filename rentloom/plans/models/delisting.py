@@ -42,8 +42,8 @@ def backtest(history: History) -> DataFrame:
     """Predict for the latest run whose outcome is known, beside what came true. No rows if there is none."""
     runs = run_dates(history.prices)
     day = max((run for run in runs if run <= runs[-1] - timedelta(GONE_TO_DAYS)), default=None)
-    days_later = F.datediff("price_date", F.lit(day))
-    stayed = history.prices.where(days_later.between(GONE_FROM_DAYS, GONE_TO_DAYS)).groupBy("prop_id").count()
+    first, last = (F.date_add(F.lit(day), days) for days in (GONE_FROM_DAYS, GONE_TO_DAYS))
+    stayed = history.prices.where(F.col("price_date").between(first, last)).groupBy("prop_id").count()
     return (
         gone_probabilities(history, day)
         .join(stayed, "prop_id", "left")

@@ -13,6 +13,7 @@ from rentloom.plans.extract.cards import parsed
 from rentloom.session import checkpoint, scratch_folder
 from rentloom.sources.folder import TableFolder
 from rentloom.sources.warehouse import Warehouse
+from rentloom.streaming.copies import without_copies
 from rentloom.streaming.runner import maintain
 from rentloom.tables import SCRAPED_CARDS, Table
 
@@ -55,7 +56,7 @@ def start_scrape_health(
         (F.coalesce("address", F.lit("")) == "").alias("no_address"),
     )
     per_search = (
-        defects.dropDuplicates(["card_id"])
+        without_copies(defects, "card_id")
         .groupBy(F.window("scraped_at", window), "search_id")
         .agg(F.count("*").alias("cards"), *(F.count_if(name).alias(name) for name in _DEFECTS))
         .withColumn("window_start", F.col("window.start"))
@@ -106,7 +107,7 @@ def start_scrape_sessions(
         numbered = number_episodes(parts, ["search_id"], "started_at", "ended_at", max_gap, "session")
         target.upsert(SCRAPE_SESSIONS, combined(numbered, F.col("session")), replacing=searches)
 
-    return maintain("scrape_sessions", needed.dropDuplicates(["card_id"]), target, apply, interval)
+    return maintain("scrape_sessions", without_copies(needed, "card_id"), target, apply, interval)
 
 
 def stream_scrape_health(spark: SparkSession, location: str) -> DataFrame:

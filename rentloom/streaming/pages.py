@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rentloom.plans.extract.pages import cards_on_pages
 from rentloom.session import scratch_folder
 from rentloom.sources.folder import TableFolder
+from rentloom.streaming.copies import without_copies
 from rentloom.streaming.runner import paced
 from rentloom.tables import RESULT_PAGES, Table
 
@@ -33,7 +34,7 @@ def start_page_cards(pages: DataFrame, target: TableFolder, interval: str | None
     Copies are dropped first: the state then holds only page ids, and the few files of a micro-batch are parsed
     on all cores. Spark's file sink makes the appends atomic.
     """
-    cards = PAGE_CARDS.conform(cards_on_pages(pages.dropDuplicates(["page_id"])))
+    cards = PAGE_CARDS.conform(cards_on_pages(without_copies(pages, "page_id")))
     writer = cards.writeStream.format("parquet").option("checkpointLocation", f"{target.location}/_streams/page_cards")
     return paced(writer, interval).start(target.path(PAGE_CARDS))
 

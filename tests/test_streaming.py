@@ -150,6 +150,14 @@ def test_a_late_card_joins_two_sessions_even_after_a_crash(spark, inbox, warehou
     assert drain(Warehouse(spark, warehouse.location)) == [(first, last, 3)]
 
 
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(inbox, warehouse):
+    land(inbox.location, SCRAPED_CARDS, [card(1, "prop1")] * 25_000 + [card(2, "prop2")])
+    query = monitoring.start_scrape_sessions(inbox.stream(SCRAPED_CARDS), warehouse)
+    query.awaitTermination()
+    assert rows_of(warehouse.read(monitoring.SCRAPE_SESSIONS).select("cards")) == [(2,)]
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_a_change_log_shows_the_latest_rows_before_and_after_folding(spark, warehouse):
     log = ChangeLog(AREA_CODES, max_writes=2)
 
