@@ -97,7 +97,8 @@ def _fitted_probability(outcomes: DataFrame) -> Column:
     if len(totals) < 2:
         # With one kind of outcome or none there is nothing to tell apart; use Laplace's rule of succession.
         return F.lit((totals.get(True, 0) + 1) / (sum(totals.values()) + 2))
-    training = outcomes.select(
+    # There are fewer than 100,000 combinations, so an iteration is quickest in one task.
+    training = outcomes.repartition(1).select(
         array_to_vector(F.array(*_FEATURES)).alias("features"), F.col("is_gone").cast("double").alias("label"), "count"
     )
     model = LogisticRegression(weightCol="count", regParam=0.001, tol=1e-8).fit(training)
