@@ -1,8 +1,8 @@
 """Connected components of a graph that is too large for one machine.
 
 This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020)
-with a combiner. In each pass every task joins up the edges it happens to hold and moves their nodes to the
-member with the least hash; a node seen by several tasks takes the least of their offers. That merges a fixed
+with a combiner. In each pass every task joins up its edges, chunk by chunk, and moves their nodes to the
+member with the least hash; a node seen in several chunks takes the least of their offers. That merges a fixed
 share of the nodes whatever the graph's shape, and far more where related edges lie together. The passes thus
 grow with the logarithm of the largest component, not with its diameter, and each has a smaller graph.
 """
@@ -19,13 +19,20 @@ from pyspark.sql import functions as F
 from rentloom.operators.joins import lookup_join
 from rentloom.session import checkpoint, scratch_table
 
+# A task joins up about this many edges at a time, however many it reads.
+EDGES_PER_CHUNK = 500_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each ``node`` of the undirected edges ``(a, b)`` with a ``component``, one of its members."""
+
+def connected_components(edges: DataFrame, in_python: bool = True) -> DataFrame:
+    """Label each ``node`` of the undirected edges ``(a, b)`` with a ``component``, one of its members.
+
+    Without ``in_python`` there is no combiner: a pass uses only built-in operators, and more passes are needed.
+    """
+    contraction = _chunk_contraction if in_python else _two_step_contraction
     edges = scratch_table(edges.select(F.col("a").cast("bigint"), F.col("b").cast("bigint")))
     moves = []
     while not edges.isEmpty():
-        move = scratch_table(_contraction(edges, seed=len(moves)))
+        move = scratch_table(contraction(edges, seed=len(moves)))
         moves.append(move)
         for end, other in (("a", "b"), ("b", "a")):
             moved = lookup_join(edges, move.withColumnRenamed("node", end), [end], [other], "inner")
@@ -51,13 +58,20 @@ def with_components(nodes: DataFrame, node: str, edges: DataFrame, **totals: Col
     return lookup_join(members, checkpoint(summaries), ["component"], [node], "inner").select(*nodes.columns, *totals)
 
 
-def _contraction(edges: DataFrame, seed: int) -> DataFrame:
-    """The ``component`` to which each ``node`` moves in one pass."""
+def _hashed(node: str, seed: int) -> Column:
+    # This hash is one-to-one on 64-bit numbers, so it also identifies the node.
+    return F.xxhash64(F.lit(seed), node)
+
+
+def _least_offers(offers: DataFrame, seed: int) -> DataFrame:
+    return offers.groupBy("node").agg(F.min_by("offer", _hashed("offer", seed)).alias("component"))
 
-    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-        if not columns:
-            return
+
+def _chunk_contraction(edges: DataFrame, seed: int) -> DataFrame:
+    """Move each ``node`` to the least ``component`` that any chunk of edges connects it with."""
+    chunk_size = EDGES_PER_CHUNK
+
+    def join_up(columns: list[np.ndarray]) -> pa.RecordBatch:
         ends, hashes = np.split(np.hstack(columns), 2)
         _, first, numbers = np.unique(hashes, return_index=True, return_inverse=True)
         nodes, (a, b) = ends.ravel()[first], numbers.reshape(ends.shape)
@@ -66,11 +80,26 @@ def _contraction(edges: DataFrame, seed: int) -> DataFrame:
             np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
             while (root[root] != root).any():
                 root = root[root]
-        yield pa.record_batch({"node": nodes, "offer": nodes[root]})
-
-    def hashed(node: str) -> Column:
-        # This hash is one-to-one on 64-bit numbers, so it also identifies the node.
-        return F.xxhash64(F.lit(seed), node)
-
-    offers = edges.select("a", "b", hashed("a"), hashed("b")).mapInArrow(join_up, "node bigint, offer bigint")
-    return offers.groupBy("node").agg(F.min_by("offer", hashed("offer")).alias("component"))
+        return pa.record_batch({"node": nodes, "offer": nodes[root]})
+
+    def by_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, held = [], 0
+        for batch in batches:
+            chunk.append(np.stack([column.to_numpy() for column in batch.columns]))
+            held += batch.num_rows
+            if held >= chunk_size:
+                yield join_up(chunk)
+                chunk, held = [], 0
+        if chunk:
+            yield join_up(chunk)
+
+    hashed = edges.select("a", "b", _hashed("a", seed), _hashed("b", seed))
+    return _least_offers(hashed.mapInArrow(by_chunks, "node bigint, offer bigint"), seed)
+
+
+def _two_step_contraction(edges: DataFrame, seed: int) -> DataFrame:
+    """Move each ``node`` to the least ``component`` within two steps, which collapses a star in one pass."""
+    arcs = edges.selectExpr("inline(array(struct(a AS node, b AS offer), struct(b AS node, a AS offer)))")
+    nearest = scratch_table(_least_offers(arcs.union(arcs.select("node", "node")), seed)).toDF("offer", "further")
+    onward = lookup_join(arcs, nearest, ["offer"], ["node"], "inner")
+    return _least_offers(onward.select("node", F.col("further").alias("offer")), seed)
