@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -32,6 +33,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; ``settings`` override them."""
@@ -70,11 +73,16 @@ def scratch_table(frame: DataFrame) -> DataFrame:
     """Write ``frame`` to the shared folder as Parquet and read it back.
 
     Unlike a checkpoint, the result has its true size rather than an inherited estimate, so it suits
-    loops, in which estimates compound from one pass to the next.
+    loops, in which estimates compound from one pass to the next. Nothing needs the shuffles behind it any more,
+    so Spark is asked to free their disk space at once rather than at some later garbage collection.
     """
     spark = frame.sparkSession
     folder = scratch_folder(spark, "table")
-    frame.write.parquet(folder)
+    with ExitStack() as afterwards:
+        if spark.conf.get(_FREE_SHUFFLES, None) is None:
+            spark.conf.set(_FREE_SHUFFLES, "true")
+            afterwards.callback(spark.conf.unset, _FREE_SHUFFLES)
+        frame.write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
