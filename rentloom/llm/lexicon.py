@@ -39,7 +39,7 @@ _REPORTING, _ADDRESSING, _ABUSIVE, _HARMLESS = range(4)
 class Lexicon:
     """Abusive ``terms``, which may be misspelled, and ``stems``, which may have any ending.
 
-    ``harmless`` words lie close to a term but are words of their own, and never count as its misspelling.
+    ``harmless`` words lie close to a term, or begin with a stem, but are words of their own and never count.
     """
 
     def __init__(self, terms: Iterable[str], stems: Iterable[str] = (), harmless: Iterable[str] = ()):

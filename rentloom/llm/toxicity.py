@@ -69,10 +69,7 @@ def fit_toxicity(
     sample = scratch_table(one_per_id)
 
     terms, stems = _toxic_vocabulary(sample, max_terms)
-    misspelt = F.filter(_scan(spark, Lexicon(terms, stems))["hits"], lambda hit: hit["edits"] > 0)["word"]
-    in_clean = sample.where("toxic = 0").select(F.explode(F.array_distinct(misspelt)).alias("word"))
-    harmless = in_clean.groupBy("word").count().where("count > 1").orderBy(F.desc("count"), "word").take(max_terms)
-    lexicon = Lexicon(terms, stems, (row.word for row in harmless))
+    lexicon = Lexicon(terms, stems, _harmless_words(sample, Lexicon(terms, stems), max_terms))
 
     scanned = sample.select("toxic", _scan(spark, lexicon).alias("scan"))
     rows = np.array(sorted(scanned.select("toxic", *_features(F.col("scan"))).collect()), float)
@@ -156,7 +153,17 @@ def _toxic_vocabulary(sample: DataFrame, max_terms: int) -> tuple[list[str], lis
     attested = (F.col("documents") >= _LEAST_DOCUMENTS) & (~is_stem | (F.col("forms") >= _LEAST_FORMS_OF_A_STEM))
     best = tally.where(telling & attested).orderBy(evidence.desc(), "first", "stem_length").take(max_terms)
     stems = {os.path.commonprefix([row["first"], row["last"]]) for row in best if row.stem_length}
-    return [row["first"] for row in best if not row.stem_length], sorted(stems)
+    shortest = [stem for stem in stems if not stem.startswith(tuple(stems - {stem}))]
+    return [row["first"] for row in best if not row.stem_length], shortest
+
+
+def _harmless_words(sample: DataFrame, lexicon: Lexicon, most: int) -> list[str]:
+    """The words that ``lexicon`` hits although they recur in clean documents, and more than in toxic ones."""
+    hits = F.explode(F.array_distinct(_scan(sample.sparkSession, lexicon)["hits"]["word"])).alias("word")
+    uses = sample.select("toxic", hits).groupBy("word")
+    tally = uses.agg(F.sum(1 - F.col("toxic")).alias("in_clean"), F.sum("toxic").alias("in_toxic"))
+    mostly_clean = tally.where("in_clean > greatest(in_toxic, 1)").orderBy(F.desc("in_clean"), "word")
+    return [row.word for row in mostly_clean.take(most)]
 
 
 def _copy_weights(sample: DataFrame) -> list[tuple[int, int, float]]:
