@@ -129,7 +129,8 @@ def _parts(scanned: DataFrame) -> DataFrame:
     has_parts = F.exists(F.slice("all", 1, len(KINDS)), F.isnotnull)
     by_kind = scanned.where(has_parts).repartition("row").select("row", F.posexplode("all").alias("number", "matches"))
     matches = by_kind.select("row", "number", F.posexplode("matches").alias("ordinal", "length"))
-    end = F.sum(F.col("length.gap") + F.col("length.match")).over(Window.partitionBy("row", "number").orderBy("ordinal"))
+    so_far = Window.partitionBy("row", "number").orderBy("ordinal")
+    end = F.sum(F.col("length.gap") + F.col("length.match")).over(so_far)
     placed = matches.withColumn("end", end).where(F.col("length.value") >= of_kind("shortest"))
     described = placed.select(
         "row",

@@ -76,7 +76,7 @@ def overlap_candidates(sets: DataFrame, share: float) -> DataFrame:
     )
     seekers = lookup_join(postings, scratch_table(lists), ["holders"], ["node"], "inner").where("group != foremost")
     fitting = F.filter("sizes", lambda size: size.between(smallest, F.col("largest")))
-    sought = postings.select("holders", F.col("size").alias("sought"), F.struct("node", "group", "largest").alias("other"))
+    sought = postings.selectExpr("holders", "size AS sought", "struct(node, group, largest) AS other")
     met = seekers.withColumn("sought", F.explode(fitting)).join(sought, ["holders", "sought"])
     return met.where("group != other.group AND size <= other.largest").select(
         F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")

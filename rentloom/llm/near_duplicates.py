@@ -112,8 +112,8 @@ def bag_minhash(owners: np.ndarray, elements: np.ndarray, weights: np.ndarray, b
         places = owners * size + ((for_place & 0xFFFFFFFF) * size >> 32)
         np.minimum.at(signatures.ravel(), places.ravel(), counted.ravel())
         running = np.flatnonzero(points[-1] < signatures.max(axis=1)[owners])
-        owners, seeds, rates, reached, times = (values[running] for values in (owners, seeds, rates, reached, points[-1]))
-        drawn += count
+        owners, seeds, rates, reached = (values[running] for values in (owners, seeds, rates, reached))
+        times, drawn = points[-1][running], drawn + count
     return signatures
 
 

@@ -49,7 +49,7 @@ def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, location: str) -> DataFrame:
     """Each document's class of near copies: five-word shingles, weighted Jaccard similarity of 0.8 or more."""
-    return find_near_duplicates(read_table(spark, location, "documents"))
+    return find_near_duplicates(read_table(spark, location, "documents")).select("doc_id", "class_id")
 
 
 def packed_pieces(spark: SparkSession, location: str) -> DataFrame:

@@ -64,7 +64,8 @@ def top_k(
     best_first, branches = [F.desc("score"), "vec_id"], shards
     while branches > merge_fan_in:
         branches = math.ceil(branches / merge_fan_in)
-        hits = top_n(hits.withColumn("branch", F.col("branch") % branches), ["query_id", "branch"], best_first, k, "rank")
+        merged = hits.withColumn("branch", F.col("branch") % branches)
+        hits = top_n(merged, ["query_id", "branch"], best_first, k, "rank")
     return top_n(hits, ["query_id"], best_first, k, "rank").select("query_id", "rank", "vec_id", "score")
 
 

@@ -50,7 +50,8 @@ def test_items_of_every_length_in_odd_and_repetitive_texts(spark, shard_bytes):
 
     items = [(size, babble(size)) for size in (6, 7, 9, 12, 13, 14, 40)] + [(100, " ".join(item))] * 2
     items += [(2, " ".join(item[5:25])), (None, "no id"), (3, None), (4, "?!"), (5, "É🏡"), (5, "x"), (8, "b " * 50)]
-    texts = [*ODD_TEXTS, "No, ID", "b " * 500, " ".join(item[:7]), " ".join(item[7:19]), *(babble(60) for _ in range(80))]
+    texts = [*ODD_TEXTS, "No, ID", "b " * 500, " ".join(item[:7]), " ".join(item[7:19])]
+    texts += [babble(60) for _ in range(80)]
     texts += [" ".join(prose(rng, count) + item[:13]) for count in (247, 248, 170_000)] + ["-".join(item).upper()]
     rows = [*enumerate(texts), (None, "X"), (3, "x")]
     expected = list(by_trying_all(rows, items))

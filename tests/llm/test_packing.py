@@ -81,8 +81,8 @@ def test_odd_rows_survive_the_round_trip(spark, ids_of, no_broadcasts):
 
 
 def test_only_lengths_other_than_powers_of_two_are_padded(spark):
-    one = (1).to_bytes(4, "little")
-    pieces = table(spark, [(0, 0, 2, one * 2), (1, 0, 3, one * 3)], "sequence_id int, offset int, length int, ids binary")
+    one, schema = (1).to_bytes(4, "little"), "sequence_id int, offset int, length int, ids binary"
+    pieces = table(spark, [(0, 0, 2, one * 2), (1, 0, 3, one * 3)], schema)
     padded = [np.frombuffer(ids, "<u4").tolist() for _, _, ids in rows_of(assemble(pieces, 8, pad_id=7))]
     assert padded == [[1, 1], [1, 1, 1, 7, 7, 7, 7, 7]]
 

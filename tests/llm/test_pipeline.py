@@ -39,7 +39,7 @@ def test_each_stage_removes_its_own_case_and_nothing_else(spark, tmp_path):
         assert kept.dtypes == docs.dtypes
         removed[name] = [key for (key,) in rows_of(docs.select("doc_id").exceptAll(kept.select("doc_id")))]
         docs = kept
-    assert removed == {"toxicity": [*range(70, 80)], "line_dedup": [82], "near_dedup": [84, 86], "decontamination": [85]}
+    assert removed == dict(toxicity=[*range(70, 80)], line_dedup=[82], near_dedup=[84, 86], decontamination=[85])
     assert rows_of(docs.where("doc_id = 81").select("text", "n_chars")) == [(own, len(own))]
     pieces = STAGES[-1][1](spark, docs, location)
     assert rows_of(pieces.where("start = 0").select("doc_id")) == rows_of(docs.select("doc_id"))

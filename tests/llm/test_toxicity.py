@@ -72,8 +72,8 @@ def test_abuse_goes_and_quotation_and_odd_rows_stay(spark):
 
 def test_copies_of_one_toxic_text_do_not_taint_its_other_words(spark):
     rng = random.Random(5)
-    vocabulary, original = prose(rng, 50), prose(rng, 120)
-    toxic = [[*rng.choices(vocabulary, k=40), "grumbo", "and", rng.choice(["zorka", "zorki", "zorku"])] for _ in range(30)]
+    vocabulary, original, forms = prose(rng, 50), prose(rng, 120), ["zorka", "zorki", "zorku"]
+    toxic = [[*rng.choices(vocabulary, k=40), "grumbo", "and", rng.choice(forms)] for _ in range(30)]
     toxic += [["grumbo", *edited(rng, original, 1)] for _ in range(60)]
     clean = [[*rng.choices(vocabulary, k=40), "and", "grumbe"] for _ in range(200)]
     docs = documents(spark, [*enumerate(map(" ".join, toxic + clean)), (None, "grumbo"), (900, None)])
