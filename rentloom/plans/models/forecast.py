@@ -20,7 +20,8 @@ from rentloom.session import checkpoint
 # Each run weighs this much in the level, relative to the run after it.
 _MEMORY = 0.15
 
-# The drift is the median growth per day between runs this far apart, and this share of it is carried on.
+# The drift is the median growth per day between runs this far apart, or as far apart as the history allows.
+# This share of it is carried on.
 _DRIFT_RUNS = 26
 _DAMPING = 0.5
 
@@ -31,9 +32,11 @@ def forecasts(facts: DataFrame, days: Sequence[date]) -> DataFrame:
     median, day, weight = F.col("median_price"), F.unix_date("price_date"), F.col("weight")
     series = facts.where(median.isNotNull())
 
-    earlier_median, earlier_day = (F.lead(column, _DRIFT_RUNS).over(newest_first) for column in (median, day))
+    market = series.where(F.col("area_code") == ALL_AREAS)
+    lag = max(1, min(_DRIFT_RUNS, market.count() - 1))
+    earlier_median, earlier_day = (F.lead(column, lag).over(newest_first) for column in (median, day))
     growth = ((F.try_divide(median, earlier_median) - 1) / (day - earlier_day)).alias("growth")
-    drift = series.where(F.col("area_code") == ALL_AREAS).select(growth).agg(F.median("growth")).scalar()
+    drift = market.select(growth).agg(F.median("growth")).scalar()
 
     levels = (
         series.withColumn("weight", F.pow(F.lit(_MEMORY), F.row_number().over(newest_first)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -12,8 +13,12 @@ from pyspark.sql import functions as F
 from rentloom.plans.history import History
 from rentloom.session import checkpoint
 
+logger = logging.getLogger(__name__)
+
 Centre = Sequence[float]
 
+_MAX_ITERATIONS = 100
+
 
 def submarkets(listings: DataFrame, count: int = 8, seed: int = 0) -> DataFrame:
     """Each listing's ``submarket``, from k-means over standardised latitude, longitude and log rent.
@@ -24,7 +29,9 @@ def submarkets(listings: DataFrame, count: int = 8, seed: int = 0) -> DataFrame:
     if points.isEmpty():
         return points.select("prop_id", "price", F.lit(0).alias("submarket"))
     vectors = points.select(array_to_vector(F.col("point")).alias("features"))
-    model = KMeans(k=count, seed=seed, maxIter=100, tol=1e-3).fit(vectors)
+    model = KMeans(k=count, seed=seed, maxIter=_MAX_ITERATIONS, tol=1e-3).fit(vectors)
+    if model.summary.numIter >= _MAX_ITERATIONS:
+        logger.warning("The submarkets' centres were still moving after %d iterations", _MAX_ITERATIONS)
     centres = _without_idle_centres(points, [centre.tolist() for centre in model.clusterCenters()], count)
     return points.select("prop_id", "price", _nearest(centres)["number"].alias("submarket"))
 

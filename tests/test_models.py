@@ -93,6 +93,12 @@ def test_forecasts_need_just_one_training_value(spark, tables):
     assert rows_of(forecasts) == [("all", day(n), None, 700.0) for n in range(1, 9)]
 
 
+def test_a_short_rising_history_gives_a_rising_forecast(spark, tables):
+    location = tables(properties=[home(1)], prices=[(1, day(n), 1000 + 10 * n) for n in range(18)])
+    guesses = [row[3] for row in rows_of(forecast.forecast_area_rent(spark, location))]
+    assert 1090 < guesses[0] and guesses == sorted(set(guesses))
+
+
 def test_delisting_is_predicted_better_than_chance(spark, large_sample):
     predictions = pd.DataFrame(rows_of(delisting.predict_delisting(spark, large_sample)))
     is_gone, ranks = predictions[2], predictions[3].rank()
