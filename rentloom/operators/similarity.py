@@ -1,18 +1,18 @@
 """Finding a similarly spelled short text, such as an address, in a large corpus.
 
-Similarity is the Jaccard index of two texts' sets of three-character substrings. MinHash bands put similar
-texts into a common bucket, and only texts that share a bucket are compared. One match per text is enough,
-so a text meets the members of a crowded bucket in growing waves and leaves as soon as it has one; a text
-that finds none goes on until it has met them all.
+Similarity is the Jaccard index of two texts' sets of three-character substrings. Equal texts are settled by a join.
+The others meet by prefix filtering (Xiao et al., 2008): with all trigrams in order of rarity, two texts can have no
+more in common than either has left at their second common one. So a text is indexed only by pairs of its rarest
+trigrams, each with the largest partner that it still allows, and the street that all its neighbours share brings no
+candidates. No match is missed. One is enough, so a text first tries a single member of each list, and only if that
+fails the rest.
 """
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentloom.functions.cards import lower_ascii
@@ -20,83 +20,79 @@ from rentloom.functions.common import computed_once
 from rentloom.operators.joins import lookup_join
 from rentloom.session import checkpoint, concurrently
 
-# With 32 bands of 6 hashes, texts share a bucket with probability 98% at similarity 0.7 and 2% at 0.3.
-BANDS = 32
-HASHES_PER_BAND = 6
-
-# Members of a bucket are dealt into slices of about this size; each wave takes eight times more slices.
-_SLICE_SIZE = 16
-_WAVE_GROWTH = 8
+# Keeps a similarity that is exactly at the threshold from being lost to rounding.
+_TOLERANCE = 1e-6
 
 
 def similar_texts(texts: DataFrame, corpus: DataFrame, threshold: float) -> DataFrame:
-    """At most one row per distinct text: ``text``, a ``match`` from the corpus and their exact ``similarity``.
+    """A row for each distinct ``text`` that has a ``match`` in the corpus, with their exact ``similarity``.
 
-    Both inputs have one column, ``text``, in which the case of ASCII letters is ignored. The match is the best
-    one of the first wave that has any at or above ``threshold``. The bands suit thresholds from about 0.7;
-    lower ones miss more matches.
+    Both inputs have one column, ``text``, in which the case of ASCII letters is ignored. The match is at or above
+    ``threshold``, but not necessarily the best.
     """
     spark = texts.sparkSession
     texts, corpus = concurrently(spark, partial(_profiles, texts), partial(_profiles, corpus))
-    waiting, members = (side.select("id", "size", F.explode("buckets").alias("bucket")) for side in (texts, corpus))
-    members = checkpoint(lookup_join(members, waiting.select("bucket").distinct(), ["bucket"], ["id"], "left_semi"))
-
-    sizes = checkpoint(members.groupBy("bucket").agg(F.ceil(F.count("*") / _SLICE_SIZE).alias("slices")))
-    most_slices = sizes.agg(F.max("slices")).first()[0] or 1
-    waiting = lookup_join(waiting, sizes, ["bucket"], ["id"], "inner")
-    members = checkpoint(lookup_join(members, sizes, ["bucket"], ["id"], "inner")).selectExpr(
-        "bucket", "pmod(xxhash64(bucket, id), slices) AS slice", "id AS match_id", "size AS match_size"
-    )
+    spellings = corpus.groupBy("lowered").agg(F.min("text").alias("match"))
+    equal = texts.join(spellings, "lowered").select("text", "match", F.lit(1.0).alias("similarity"))
 
-    waves, first, end = [], 0, 1
-    while first < most_slices:
-        waiting = checkpoint(waiting.where(F.col("slices") > first))
-        slices = F.sequence(F.lit(first).cast("bigint"), F.least("slices", F.lit(end)) - 1)
-        visits = waiting.select("id", "size", "bucket", F.explode(slices).alias("slice"))
-        in_wave = members.where(F.col("slice").between(first, end - 1))
-        met = lookup_join(visits, in_wave, ["bucket", "slice"], ["id"], "inner")
-        waves.append(checkpoint(_best_matches(met, texts, corpus, threshold)))
-        waiting = waiting.join(waves[-1], "id", "left_anti")
-        first, end = end, end * _WAVE_GROWTH
-    return reduce(DataFrame.unionByName, waves).drop("id")
+    rarity = checkpoint(corpus.select(F.explode("trigrams").alias("trigram")).groupBy("trigram").count())
+    has_a_size_to_match = F.col("size") * threshold <= corpus.agg(F.max("size")).scalar() + _TOLERANCE
+    unsettled = texts.where(has_a_size_to_match).join(corpus, "lowered", "left_anti")
+    wanted = checkpoint(_rare_pairs(unsettled, rarity, threshold))
+    offered = _rare_pairs(corpus, rarity, threshold).toDF("key", "match_id", "match_size", "match_largest")
+    offered = checkpoint(lookup_join(offered, wanted.select("key").distinct(), ["key"], ["match_id"], "left_semi"))
 
+    # A list holds the texts of one key and size, and is visited only if its most promising member could fit.
+    lists = offered.groupBy("key", "match_size").agg(F.max(F.struct("match_largest", "match_id")).alias("best"))
+    fits = F.col("match_size").between(F.col("size") * threshold - _TOLERANCE, F.col("largest"))
+    visits = lookup_join(wanted, checkpoint(lists), ["key"], ["id"], "inner")
+    visits = checkpoint(visits.where(fits & (F.col("size") <= F.col("best.match_largest"))))
+    tried = visits.select("id", "best.match_id").distinct()
+    at_once = checkpoint(_best_matches(tried, texts, corpus, threshold))
 
-def _trigrams(text: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(lower_ascii(text), F.lit("(?s)(?=(...))."), 1))
+    met = visits.join(at_once, "id", "left_anti").join(offered, ["key", "match_size"]).where("size <= match_largest")
+    untried = met.select("id", "match_id").distinct().join(tried, ["id", "match_id"], "left_anti")
+    return equal.union(at_once.union(_best_matches(checkpoint(untried), texts, corpus, threshold)).drop("id"))
 
 
 def _profiles(texts: DataFrame) -> DataFrame:
-    """Each distinct ``text`` with an ``id``, the ``size`` of its trigram set and its ``buckets``, one per band."""
-    multipliers = np.random.default_rng(0).integers(2**63, size=(BANDS, HASHES_PER_BAND)) | 1
-
-    @F.arrow_udf("array<bigint>")
-    def buckets(hashed_trigrams: pa.Array) -> pa.Array:
-        hashes, offsets = hashed_trigrams.flatten().to_numpy(), hashed_trigrams.offsets.to_numpy()
-        starts = offsets[:-1] - offsets[0]
-        # Multiplying by an odd number, with overflow, permutes the 64-bit numbers.
-        bands = [sum(np.minimum.reduceat(hashes * factor, starts) for factor in band) for band in multipliers]
-        return pa.ListArray.from_arrays(np.arange(len(starts) + 1) * BANDS, np.column_stack(bands).ravel())
-
-    hashed = F.transform("trigrams", lambda trigram: F.xxhash64(trigram))
+    """Each distinct ``text`` with an ``id``, its ``lowered`` form, its ``trigrams`` and their number, ``size``."""
     return checkpoint(
         texts.where(F.length("text") >= 3)
         .distinct()
-        .withColumn("trigrams", _trigrams(F.col("text")))
-        .withColumns({"id": F.xxhash64("text"), "size": F.size("trigrams"), "buckets": buckets(hashed)})
-        .drop("trigrams")
+        .withColumns({"id": F.xxhash64("text"), "lowered": lower_ascii(F.col("text"))})
+        .withColumn("trigrams", F.array_distinct(F.regexp_extract_all("lowered", F.lit("(?s)(?=(...))."), 1)))
+        .withColumn("size", F.size("trigrams"))
+    )
+
+
+def _rare_pairs(profiles: DataFrame, rarity: DataFrame, threshold: float) -> DataFrame:
+    """A ``key`` for each pair of trigrams that could be the first two which a text shares with a match.
+
+    With the text's ``id`` and ``size`` comes the ``largest`` size of such a match. Trigrams that the corpus lacks
+    are left out, and a mark at the end stands in for the second trigram of texts that share only one.
+    """
+    uses = profiles.select("id", "size", F.explode("trigrams").alias("trigram"))
+    in_order = F.array_append(F.sort_array(F.collect_list(F.struct("count", "trigram")))["trigram"], "")
+    ranked = lookup_join(uses, rarity, ["trigram"], ["id"], "inner").groupBy("id", "size").agg(in_order.alias("ranked"))
+    most_shared = F.size("ranked") - F.col("place")
+    largest = F.floor(most_shared * (1 + threshold) / threshold - F.col("size") + _TOLERANCE)
+    return (
+        ranked.select("*", F.posexplode("ranked").alias("place", "second"))
+        .withColumn("largest", largest)
+        .where(F.col("largest") >= F.col("size") * threshold - _TOLERANCE)
+        .withColumn("first", F.explode(F.slice("ranked", 1, F.col("place"))))
+        .select(F.xxhash64("first", "second").alias("key"), "id", "size", "largest")
     )
 
 
-def _best_matches(met: DataFrame, texts: DataFrame, corpus: DataFrame, threshold: float) -> DataFrame:
-    sizes_allow = F.least("size", "match_size") / F.greatest("size", "match_size") >= threshold
-    pairs = checkpoint(met.where(sizes_allow).select("id", "match_id", "match_size").distinct())
-    matches = corpus.select(F.col("id").alias("match_id"), F.col("text").alias("match"))
-    pairs = lookup_join(pairs, matches.withColumn("lowered", lower_ascii(F.col("match"))), ["match_id"], ["id"])
-    pairs = lookup_join(pairs, texts.select("id", "text", _trigrams(F.col("text")).alias("own")), ["id"], ["match_id"])
-    shared = F.size(F.filter("own", lambda trigram: F.col("lowered").contains(trigram)))
+def _best_matches(pairs: DataFrame, texts: DataFrame, corpus: DataFrame, threshold: float) -> DataFrame:
+    matches = corpus.select("id", "text", "trigrams").toDF("match_id", "match", "match_trigrams")
+    pairs = lookup_join(pairs, matches, ["match_id"], ["id"])
+    pairs = lookup_join(pairs, texts.select("id", "text", "trigrams"), ["id"], ["match_id"])
     return (
-        pairs.select("*", computed_once(shared=shared))
-        .withColumn("similarity", F.col("shared") / (F.size("own") + F.col("match_size") - F.col("shared")))
+        pairs.select("*", computed_once(shared=F.size(F.array_intersect("trigrams", "match_trigrams"))))
+        .withColumn("similarity", F.col("shared") / (F.size("trigrams") + F.size("match_trigrams") - F.col("shared")))
         .where(F.col("similarity") >= threshold)
         .groupBy("id", "text")
         .agg(F.max(F.struct("similarity", "match")).alias("best"))

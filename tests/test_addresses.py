@@ -6,6 +6,7 @@ import string
 
 import pytest
 
+from rentloom.operators import similarity
 from rentloom.operators.similarity import similar_texts
 from rentloom.plans.extract.addresses import match_unlocated_addresses, standardise_addresses
 from rentloom.plans.extract.sql import CARDS, PRIMARY
@@ -26,9 +27,9 @@ def assert_good_matches(found, texts, corpus):
     corpus = {text: trigrams(text) for text in corpus}
     sets = {text: trigrams(text) for text in texts}
     matchable = {text for text in texts if any(jaccard(sets[text], other) >= 0.7 for other in corpus.values())}
-    assert len({row[0] for row in found}) == len(found) >= int(0.9 * len(matchable)) > 0
-    for text, match, similarity in found:
-        assert similarity == jaccard(sets[text], corpus[match]) >= 0.7
+    assert len({row[0] for row in found}) == len(found) == len(matchable) > 0
+    for text, match, index in found:
+        assert index == jaccard(sets[text], corpus[match]) >= 0.7
 
 
 @pytest.mark.parametrize("data", ["sample", "awkward"])
@@ -51,12 +52,31 @@ def test_matches_in_a_crowd_of_near_copies_and_among_odd_texts(spark, no_broadca
     crowd = [f"{word(16)} {estate}" for _ in range(1500)]
     odd = ["", "ab", "abc", "aaaaaa", "É🏡x", "abcde", word(2500)]
     texts = [text[1:] for text in crowd[:100]] + [f"{word(16)} {estate}"] + [*odd[:5], "é🏡x", "ABCDEF", odd[6][:-99]]
+    texts.append("aaa")
     frames = (spark.createDataFrame([*group, None], "string").toDF("text") for group in (texts, crowd + odd))
     found = rows_of(similar_texts(*frames, 0.7))
     assert_good_matches(found, texts, crowd + odd)
     assert {"abc", "aaaaaa", "É🏡x", odd[6][:-99]} <= {row[0] for row in found}
 
 
+def test_near_misses_on_one_street_bring_few_candidates(spark, monkeypatch):
+    rng, compared, best_matches = random.Random(5), [], similarity._best_matches
+
+    def street(count):
+        names = ("".join(rng.choices(string.ascii_lowercase, k=rng.randint(9, 12))) for _ in range(count))
+        return spark.createDataFrame([f"{name} House, Elm Road, Ashby, AB1" for name in names], "string").toDF("text")
+
+    def counting(pairs, *others):
+        compared.append(pairs.count())
+        return best_matches(pairs, *others)
+
+    monkeypatch.setattr(similarity, "_best_matches", counting)
+    for count in (500, 2000):
+        compared.clear()
+        similar_texts(street(count), street(count), 0.7)
+        assert sum(compared) < 3 * count
+
+
 SPLIT_ADDRESSES = {
     "Flat 3b, Oak Court, 12 McAdam Road, Ashby, AB1 2CD": ("3B", "Oak Court", "12", "McAdam Road", "Ashby", "AB1 2CD"),
     " FLAT\xa03B,\nOAK CT, 12  MCADAM RD., ab12cd ": ("3B", "Oak Court", "12", "McAdam Road", "Ashby", "AB1 2CD"),
