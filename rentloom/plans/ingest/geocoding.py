@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,16 +10,34 @@ from pyspark.sql import functions as F
 
 from rentloom.plans.extract.geocodes import PRIMARY, Geocoder, unanswered_requests
 from rentloom.session import checkpoint
-from rentloom.sources.web import Fetch, call_service
+from rentloom.sources.web import TOO_MANY_REQUESTS, Fetch, call_service
 
 
 @dataclass(frozen=True)
 class Quota:
-    """What the service allows: calls per second over all ``workers``, and calls per run if that is limited."""
+    """How to use the service.
+
+    Attributes:
+        calls_per_second: The rate over all ``workers``.
+        calls_per_run: The most calls of one run, if that is limited.
+        workers: How many tasks call at a time.
+        calls_per_chunk: About how many answers are landed together; a stop loses no more than these.
+        back_off_seconds: The pauses after which a request that was turned away is sent again.
+    """
 
     calls_per_second: float = 25.0
     calls_per_run: int | None = None
     workers: int = 8
+    calls_per_chunk: int = 1000
+    back_off_seconds: tuple[float, ...] = (1, 4, 15, 60)
+
+
+class QuotaExhausted(RuntimeError):
+    """The service went on refusing calls. ``unsent`` requests of this run were never tried."""
+
+    def __init__(self, unsent: int):
+        super().__init__(f"The service refuses further calls; {unsent} requests were not sent and stay pending")
+        self.unsent = unsent
 
 
 def geocode_pending(
@@ -34,15 +53,23 @@ def geocode_pending(
     If the quota doesn't cover all requests, those tried least often go first, and among them those on most
     cards; the rest stay pending for the next run. Failed calls are landed too. New responses are numbered
     above all earlier ones, so an address that is already located keeps its place.
+
+    Answers are landed chunk by chunk, so a restart repeats no call whose location has landed. Raises
+    ``QuotaExhausted``, after landing what it has, if backing off doesn't end the service's refusals.
     """
     pending = unanswered_requests(cards, responses, geocoder)
     if quota.calls_per_run is not None:
         pending = pending.orderBy("attempts", F.desc("cards"), "request").limit(quota.calls_per_run)
     last_id = responses.agg(F.max("response_id")).first()[0] or 0
     response_id = last_id + 1 + F.monotonically_increasing_id()
-    numbered = checkpoint(pending.select("request")).withColumn("response_id", response_id)
-
-    table = geocoder.responses
-    answers = call_service(numbered, fetch, quota.calls_per_second, quota.workers)
-    table.conform(answers).write.mode("append").parquet(target_folder)
-    return cards.sparkSession.read.schema(table.schema).parquet(target_folder).where(F.col("response_id") > last_id)
+    numbered = checkpoint(pending.select("request", response_id.alias("response_id")))
+    wanted, table = numbered.count(), geocoder.responses
+    chunks, landed = math.ceil(wanted / quota.calls_per_chunk), table.empty(cards.sparkSession)
+    for chunk in range(chunks):
+        calls = numbered.where(F.pmod(F.xxhash64("request"), F.lit(chunks)) == chunk)
+        answers = call_service(calls, fetch, quota.calls_per_second, quota.workers, quota.back_off_seconds)
+        table.conform(answers).write.mode("append").parquet(target_folder)
+        landed = cards.sparkSession.read.schema(table.schema).parquet(target_folder).where(f"response_id > {last_id}")
+        if not landed.where(F.col("http_status") == TOO_MANY_REQUESTS).isEmpty():
+            raise QuotaExhausted(wanted - landed.count())
+    return landed

@@ -6,7 +6,7 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
 from http.client import HTTPException
 
@@ -36,12 +36,14 @@ def http_fetch(url_template: str, timeout_seconds: float = 20) -> Fetch:
     return fetch
 
 
-def call_service(calls: DataFrame, fetch: Fetch, calls_per_second: float, workers: int) -> DataFrame:
+def call_service(
+    calls: DataFrame, fetch: Fetch, calls_per_second: float, workers: int, back_off_seconds: Sequence[float] = ()
+) -> DataFrame:
     """Send each row's ``request``, adding ``fetched_at``, ``http_status`` and ``body``.
 
-    ``workers`` tasks share the rate evenly. A task that the service turns away for exceeding its quota
-    records that answer and sends nothing more; its other requests get no row and so remain to be made.
-    Every evaluation of the result calls the service, so write it out exactly once.
+    ``workers`` tasks share the rate evenly. A request that is turned away for exceeding the quota is sent again
+    after each of ``back_off_seconds``. If that doesn't help, the task records the refusal and sends nothing more;
+    its other requests get no row. Every evaluation of the result calls the service, so write it out exactly once.
     """
     seconds_per_call = workers / calls_per_second
     added = pa.schema({"fetched_at": pa.timestamp("us"), "http_status": pa.int32(), "body": pa.string()})
@@ -53,9 +55,12 @@ def call_service(calls: DataFrame, fetch: Fetch, calls_per_second: float, worker
             for request in batch["request"].to_pylist():
                 if status == TOO_MANY_REQUESTS:
                     break
-                time.sleep(max(0.0, due - time.monotonic()))
-                due = time.monotonic() + seconds_per_call
-                status, body = fetch(request)
+                for pause in (0.0, *back_off_seconds):
+                    time.sleep(max(pause, due - time.monotonic()))
+                    due = time.monotonic() + seconds_per_call
+                    status, body = fetch(request)
+                    if status != TOO_MANY_REQUESTS:
+                        break
                 answers.append({"fetched_at": datetime.now(), "http_status": status, "body": body})
             columns = batch[: len(answers)].columns + pa.RecordBatch.from_pylist(answers, added).columns
             yield pa.record_batch(columns, names=batch.schema.names + added.names)

@@ -9,7 +9,7 @@ from py4j.protocol import Py4JJavaError
 
 from rentloom.plans.extract.geocodes import pending_geocode_requests
 from rentloom.plans.ingest import sql
-from rentloom.plans.ingest.geocoding import Quota, geocode_pending
+from rentloom.plans.ingest.geocoding import Quota, QuotaExhausted, geocode_pending
 from rentloom.plans.ingest.relational import ingest_into_database
 from rentloom.sources.database import Database
 from rentloom.sources.folder import TableFolder
@@ -54,6 +54,41 @@ def test_calls_are_paced_and_end_when_the_service_says_so(spark):
     assert call_service(calls, lambda _: (429, None), 1000, workers=1).count() == 1
 
 
+def test_a_refused_call_is_sent_again_after_a_pause(spark):
+    calls, statuses = spark.range(2).selectExpr("string(id) AS request"), iter([429, 429, 200, 200])
+    answers = call_service(calls, lambda _: (next(statuses), ""), 1000, workers=1, back_off_seconds=(0.01, 0.02))
+    assert [row.http_status for row in answers.collect()] == [200, 200]
+
+
+def test_geocoding_that_is_stopped_repeats_no_landed_call(spark, tables, tmp_path):
+    landing = TableFolder(spark, tables(scraped_cards=[card(n, "prop1", address=f"{n} Elm Road") for n in range(12)]))
+    journal, body = tmp_path / "calls.txt", primary_body()
+
+    def run(answer):
+        def fetch(request):
+            with journal.open("a") as calls:
+                print(request, file=calls)
+            return answer(len(journal.read_text().split()))
+
+        journal.write_text("")
+        cards, responses = map(landing.read, (SCRAPED_CARDS, GEOCODE_PRIMARY))
+        quota = Quota(1000, workers=1, calls_per_chunk=4, back_off_seconds=())
+        geocode_pending(cards, responses, fetch, landing.path(GEOCODE_PRIMARY), quota)
+
+    def located():
+        return [row.request for row in landing.read(GEOCODE_PRIMARY).where("http_status = 200").collect()]
+
+    with pytest.raises(QuotaExhausted) as refusal:
+        run(lambda calls: (200, body) if calls <= 1 else (429, None))
+    assert (len(located()), refusal.value.unsent) == (1, 10)
+    with pytest.raises(Exception, match="ZeroDivisionError"):
+        run(lambda calls: (200, body) if calls <= 10 else 1 / 0)
+    landed = located()
+    run(lambda _: (200, body))
+    assert len(landed) > 1 and sorted(landed + journal.read_text().split()) == sorted(set(located()))
+    assert len(located()) == 12
+
+
 def test_geocoding_spends_its_quota_on_the_most_useful_requests(spark, tables):
     addresses = ["Known"] * 4 + ["Failed Before"] * 3 + ["Popular"] * 2 + ["Rare", None]
     location = tables(
