@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-_END_MARKER = "end of body"
+from rentloom.functions.common import let
 
 
 class Place(NamedTuple):
@@ -22,13 +22,17 @@ class Place(NamedTuple):
     longitude: Column
 
 
-def json_document(body: Column) -> Column:
-    """Parse a response body for :func:`primary_place` or :func:`alternate_place`.
+def json_document(spark: SparkSession, body: Column) -> Column:
+    """Parse a response body for :func:`primary_place` or :func:`alternate_place`; null if it isn't valid JSON.
 
-    Spark's parser ignores whatever follows the first JSON value. So the body is put in a list before a
-    marker, which is the list's second element only if all of the body is one value.
+    Spark's parser ignores whatever follows the first JSON value. So the body is put in a list before its own
+    hash, which it can't contain and which is the list's second element only if all of the body is one value.
+    JSON may repeat a key, but Spark accepts that only by a setting of the session, which this turns on.
     """
-    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END_MARKER}"]')))
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    marker = F.xxhash64(body).cast("string")
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"'), marker, F.lit('"]')))
+    return let(listed, lambda document: F.when(F.try_variant_get(document, "$[1]", "string") == marker, document))
 
 
 def primary_place(document: Column) -> Place:
@@ -56,6 +60,5 @@ def alternate_place(document: Column) -> Place:
 
 
 def _number(document: Column, path: str) -> Column:
-    is_whole = F.try_variant_get(document, "$[1]", "string") == _END_MARKER
     # As JSON text, a quoted number keeps its quotes and so doesn't convert.
-    return F.when(is_whole, F.to_json(F.try_variant_get(document, path, "variant")).try_cast("double"))
+    return F.to_json(F.try_variant_get(document, path, "variant")).try_cast("double")

@@ -43,7 +43,7 @@ def parsed_responses(responses: DataFrame, geocoder: Geocoder = PRIMARY) -> Data
     place = geocoder.read_place(F.col("document"))
     is_located = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     return (
-        responses.withColumn("document", F.when(succeeded, json_document(F.col("body"))))
+        responses.withColumn("document", F.when(succeeded, json_document(responses.sparkSession, F.col("body"))))
         .select("response_id", "request", "fetched_at", "http_status", computed_once(**place._asdict()))
         .select(
             "response_id",

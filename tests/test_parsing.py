@@ -80,6 +80,9 @@ def test_primary_responses(spark, tables):
         (200, primary_body(longitude=None), nowhere),
         (200, primary_body()[:-1], nowhere),
         (200, primary_body() + " rest", nowhere),
+        (200, primary_body() + ',"end of body"', nowhere),
+        (200, primary_body() + ',"0"] rest', nowhere),
+        (200, f'{{"results": [{{{place}}}, {{"a": 1, "a": 2}}]}}', ("located", None, 1.0, 2.5)),
         (200, primary_body().replace('"', "'"), nowhere),
         (200, None, nowhere),
         (300, primary_body(), ("failed", None, None, None)),
@@ -91,12 +94,13 @@ def test_primary_responses(spark, tables):
 
 def test_alternate_responses(spark, tables):
     bodies = [alternate_body(), alternate_body(postcode=None), alternate_body().replace(", -0.1", ""), "{}"]
+    bodies += [alternate_body() + ',"end of body"', alternate_body()[:-1] + ', "a": 1, "a": 2}']
     location = tables(geocode_alternate=[response(n, body=body) for n, body in enumerate(bodies)])
     assert [row[2:] for row in rows_of(parse_geocode_alternate(spark, location))] == [
         ("located", "A1 1AA", 51.5, -0.1),
         ("located", None, 51.5, -0.1),
-        ("empty", None, None, None),
-        ("empty", None, None, None),
+        *[("empty", None, None, None)] * 3,
+        ("located", "A1 1AA", 51.5, -0.1),
     ]
 
 
