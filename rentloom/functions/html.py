@@ -8,7 +8,7 @@ are expected in double quotes, as browsers write them.
 from __future__ import annotations
 
 import re
-from html.entities import name2codepoint
+from html.entities import html5, name2codepoint
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,7 +23,11 @@ _TOKEN = (
     r'|[/A-Za-z][^>"]*(?:"[^"]*"[^>"]*)*+>)?'
 )
 _ENTITY = r"&(?:#[0-9]+|#[xX][0-9A-Fa-f]+|[A-Za-z][A-Za-z0-9]*);"
-_NAMED_CODE_POINTS = ",".join(f"{name}:{code}" for name, code in {**name2codepoint, "apos": ord("'")}.items())
+
+# Names and their texts, for `str_to_map`. Spark searches a map from its start, so the old, common names come first.
+_NAMED_TEXTS = "\x1e".join(
+    f"&{name}\x1f{html5[name]}" for name in sorted(html5, key=lambda n: n[:-1] not in name2codepoint) if name[-1] == ";"
+)
 
 # Browsers read the code points 128 to 159 as Windows-1252, in which &#146; is an apostrophe.
 _WINDOWS_1252 = {chr(code): bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(128, 160)}
@@ -110,9 +114,9 @@ def _decoded(piece: Column) -> Column:
     code = (
         F.when(piece.rlike(r"\A&#[xX]"), F.coalesce(F.conv(digits, 16, 10).try_cast("int"), F.lit(0)))
         .when(piece.startswith("&#"), F.coalesce(digits.try_cast("int"), F.lit(0)))
-        .when(piece.startswith("&"), F.str_to_map(F.lit(_NAMED_CODE_POINTS))[F.btrim(piece, F.lit("&;"))].cast("int"))
     )
-    return F.coalesce(let(code, _character), piece)
+    named = F.when(piece.startswith("&"), F.str_to_map(F.lit(_NAMED_TEXTS), F.lit("\x1e"), F.lit("\x1f"))[piece])
+    return F.coalesce(let(code, _character), named, piece)
 
 
 def _character(code: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentloom.functions import html
@@ -16,28 +16,30 @@ PRICE_CLASS = "propertyCard-priceValue"
 ADDRESS_CLASS = "propertyCard-address"
 NEXT_PAGE_TITLE = "Next page"
 
+_CARD_COLUMNS = ("page_id", "pos", "run_date", "id_text", "price_text", "address")
 
-def cards_on_pages(pages: DataFrame) -> DataFrame:
-    """One row per card and page row: the page's columns, ``pos``, ``id_text``, ``price_text``, ``address``.
+
+def cards_in(page: Column) -> Column:
+    """The cards of a page's HTML: an array of ``pos``, ``id_text``, ``price_text`` and ``address``.
 
     Each field is looked for inside its own card only, so a card that lacks one gets a null and never its
-    neighbour's value. There is no shuffle, and ``pages`` may be a stream.
+    neighbour's value.
     """
-    page = [name for name in pages.columns if name != "html"]
-    card = F.col("card")
-    cards = F.posexplode(html.elements(html.tokenize(F.col("html")), CARD_CLASS))
-    return pages.select(*page, cards.alias("index", "card")).select(
-        *page,
-        (F.col("index") + 1).alias("pos"),
-        html.first_attribute(card, ANCHOR_CLASS, "id").alias("id_text"),
-        html.first_text(card, PRICE_CLASS).alias("price_text"),
-        html.first_attribute(card, ADDRESS_CLASS, "title").alias("address"),
-    )
+
+    def fields(card: Column, index: Column) -> Column:
+        return F.struct(
+            (index + 1).alias("pos"),
+            html.first_attribute(card, ANCHOR_CLASS, "id").alias("id_text"),
+            html.first_text(card, PRICE_CLASS).alias("price_text"),
+            html.first_attribute(card, ADDRESS_CLASS, "title").alias("address"),
+        )
+
+    return F.transform(html.elements(html.tokenize(page), CARD_CLASS), fields)
 
 
 def distinct_page_cards(pages: DataFrame) -> DataFrame:
     """The cards of each distinct page. Copies are dropped after extraction, when rows are small."""
-    return cards_on_pages(pages).select("page_id", "pos", "run_date", "id_text", "price_text", "address").distinct()
+    return pages.select("page_id", F.inline(cards_in(F.col("html"))), "run_date").select(*_CARD_COLUMNS).distinct()
 
 
 def crawl_summary(pages: DataFrame) -> DataFrame:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rentloom.plans.extract.pages import cards_on_pages
+from rentloom.plans.extract.pages import cards_in
 from rentloom.session import scratch_folder
 from rentloom.sources.folder import TableFolder
 from rentloom.streaming.copies import without_copies
@@ -31,10 +32,11 @@ PAGE_CARDS = Table(
 def start_page_cards(pages: DataFrame, target: TableFolder, interval: str | None = None) -> StreamingQuery:
     """Append the cards of each page to the table ``page_cards`` exactly once, however often the page lands.
 
-    Copies are dropped first: the state then holds only page ids, and the few files of a micro-batch are parsed
-    on all cores. Spark's file sink makes the appends atomic.
+    A page is reduced to its cards where it is read, so no HTML is shuffled, and the state holds only page ids.
+    Spark's file sink makes the appends atomic.
     """
-    cards = PAGE_CARDS.conform(cards_on_pages(without_copies(pages, "page_id")))
+    extracted = pages.withColumn("cards", cards_in(F.col("html"))).drop("html")
+    cards = PAGE_CARDS.conform(without_copies(extracted, "page_id").select("*", F.inline("cards")))
     writer = cards.writeStream.format("parquet").option("checkpointLocation", f"{target.location}/_streams/page_cards")
     return paced(writer, interval).start(target.path(PAGE_CARDS))
 

@@ -31,6 +31,7 @@ TRICKY_PAGES = [
     (card_html("", "", ""), [("", "", "")]),
     (card_html(address=" a > b </div> "), [("prop1", "£1,000 pcm", " a > b </div> ")]),
     (card_html(price_text="\n <span>&pound;1,</span>000<!-- x -->\r\n<b>pcm</b> "), [ORDINARY]),
+    (card_html(address="1&comma; A &AMP; B &fjlig;"), [("prop1", "£1,000 pcm", "1, A & B fj")]),
     (card_html(price_text="&nbsp;1 < 2 &lt;b&gt;"), [("prop1", "\xa01 < 2 <b>", "1 Elm Road")]),
     (
         card_html("prop&#49;", address="&amp;lt; &#x1F3E1;&#0233;&#146; &quot;A&B&unknown; amp &#99999999999;&#xD800;"),
