@@ -9,8 +9,8 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from rentloom.operators import quantiles
-from rentloom.operators.components import with_components
+from rentloom.operators import components, quantiles
+from rentloom.operators.components import connected_components, with_components
 from rentloom.operators.constraints import ConstraintError, count_violations, enforce
 from rentloom.operators.intervals import number_episodes
 from rentloom.operators.joins import BROADCAST_LIMIT_SETTING, as_of_join, lookup_join, salted_join
@@ -115,6 +115,17 @@ def test_components_of_a_long_path_a_star_and_loose_nodes(spark):
     assert_same_rows(found, [(node, min(nodes), len(nodes)) for nodes in components for node in nodes])
 
 
+@pytest.mark.parametrize("in_python", [True, False])
+def test_components_in_small_chunks_and_without_python(spark, monkeypatch, in_python):
+    monkeypatch.setattr(components, "EDGES_PER_CHUNK", 20)
+    edges = [(node, node + 1) for node in range(99)] + [(100, node) for node in range(101, 200)] + [(200, 200)]
+    random.Random(4).shuffle(edges)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
+        labels = connected_components(spark.createDataFrame(edges, ["a", "b"]).coalesce(1), in_python)
+    extents = labels.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*")).drop("component")
+    assert rows_of(extents) == [(0, 99, 100), (100, 199, 100), (200, 200, 1)]
+
+
 @pytest.mark.parametrize("size", [1, 3, 900])
 def test_nearest_neighbours_equal_brute_force(spark, no_broadcasts, size):
     rng = random.Random(size)
