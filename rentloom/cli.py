@@ -17,18 +17,21 @@ from rentloom.plans.extract.geocodes import ALTERNATE, PRIMARY, location_lookup
 from rentloom.plans.ingest.backfill import backfill
 from rentloom.plans.ingest.geocoding import Quota, geocode_pending
 from rentloom.plans.ingest.loads import ingest
-from rentloom.plans.ingest.pages import ingest_pages
+from rentloom.plans.ingest.pages import ingest_from_pages
 from rentloom.plans.ingest.relational import ingest_into_database
+from rentloom.plans.ingest.replay import replay_rents
+from rentloom.plans.ingest.screening import REJECTED_CARDS, REJECTED_PAGE_CARDS
 from rentloom.plans.ingest.store import describe_store, set_up_store
 from rentloom.plans.mart import schedule
-from rentloom.plans.mart.export import export_star
+from rentloom.plans.mart.export import RENT_EXTRACT, export_star
+from rentloom.plans.mart.publish import publish
 from rentloom.plans.mart.refresh import MART_TABLES, describe_mart, merge_changes, refresh
 from rentloom.session import build_session
 from rentloom.sources.database import Database
 from rentloom.sources.folder import TableFolder
 from rentloom.sources.warehouse import Warehouse
 from rentloom.sources.web import http_fetch
-from rentloom.streaming.facts import start_rent_facts
+from rentloom.streaming.facts import follow_store, start_rent_facts
 from rentloom.streaming.geocoding import start_geocode_matches
 from rentloom.streaming.ingest import start_ingest
 from rentloom.streaming.listings import start_latest_listings, start_price_drops
@@ -81,8 +84,8 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 
 def _ingest_pages(spark: SparkSession, args: Namespace) -> None:
-    """Add the listings on the landed result pages to the store."""
-    ingest_pages(TableFolder(spark, args.landing, args.since), Warehouse(spark, args.store).require(*STORE_TABLES))
+    """Add the listings on the landed result pages, and the rates and closes, to the store."""
+    ingest_from_pages(spark, args.landing, args.store, _GEOCODERS[args.geocoder], args.since)
 
 
 def _ingest_database(spark: SparkSession, args: Namespace) -> None:
@@ -99,7 +102,14 @@ def _ingest_database(spark: SparkSession, args: Namespace) -> None:
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Load many landed runs with the outcome they would have had one by one."""
     landing, store = TableFolder(spark, args.landing), Warehouse(spark, args.store).require(*STORE_TABLES)
-    backfill(store, landing.read(SCRAPED_CARDS), location_lookup(landing)).show()
+    backfill(store, landing.read(SCRAPED_CARDS), location_lookup(landing, _GEOCODERS[args.geocoder])).show()
+
+
+def _replay(spark: SparkSession, args: Namespace) -> None:
+    """Load the rejected rents whose listing has been stored since."""
+    store = Warehouse(spark, args.store).require(*STORE_TABLES)
+    for rejects in filter(store.has, (REJECTED_CARDS, REJECTED_PAGE_CARDS)):
+        replay_rents(store, rejects).groupBy("outcome").count().show()
 
 
 def _geocode(spark: SparkSession, args: Namespace) -> None:
@@ -113,23 +123,31 @@ def _geocode(spark: SparkSession, args: Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
-    """Create or rebuild the mart from the store."""
+    """Create or rebuild the mart from the store, and publish it."""
     if args.incremental:
         merge_changes(Warehouse(spark, args.store).require(*STORE_TABLES), Warehouse(spark, args.mart))
     else:
         refresh(spark, args.store, args.mart, args.renew_areas)
-    describe_mart(Warehouse(spark, args.mart)).show()
+    _publish(spark, args)
+
+
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Copy the mart's current tables to the fixed paths that a dashboard reads."""
+    mart = Warehouse(spark, args.mart)
+    publish(mart)
+    describe_mart(mart).show()
 
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Ingest and then refresh the mart, trying a failed task once more."""
-    schedule.run(spark, args.landing, args.store, args.mart, timedelta(minutes=args.retry_minutes), args.since)
+    delay, geocoders = timedelta(minutes=args.retry_minutes), _GEOCODERS[args.geocoder]
+    schedule.run(spark, args.landing, args.store, args.mart, delay, args.since, geocoders, args.from_pages)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
-    """Write the dashboard's CSV extract and print its folder."""
+    """Write the dashboard's CSV extract and print its folder, which never changes."""
     mart = Warehouse(spark, args.mart).require(*MART_TABLES)
-    print(export_star(*map(mart.read, (PROPERTY_FACT, DATE_DIM, AREA_DIM)), Warehouse(spark, args.target)))
+    print(export_star(*map(mart.read, (PROPERTY_FACT, DATE_DIM, AREA_DIM)), args.target).path(RENT_EXTRACT))
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -140,10 +158,12 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         return landing.stream(table, args.files_per_batch)
 
     if args.name == "ingest":
-        store = target.require(*STORE_TABLES)
-        query = start_ingest(follow(SCRAPED_CARDS), location_lookup(landing), store, args.interval)
+        store, locations = target.require(*STORE_TABLES), location_lookup(landing, _GEOCODERS[args.geocoder])
+        query = start_ingest(follow(SCRAPED_CARDS), locations, store, args.interval)
     elif args.name == "page-cards":
         query = start_page_cards(follow(RESULT_PAGES), TableFolder(spark, args.target), args.interval)
+    elif args.name == "rent-facts" and (store := Warehouse(spark, args.landing)).version:
+        query = follow_store(store, target, args.interval)
     elif args.name == "rent-facts":
         query = start_rent_facts(follow(PRICES), args.landing, target, args.interval)
     elif args.name == "geocode-matches":
@@ -195,14 +215,14 @@ def _parser() -> ArgumentParser:
     into_database = command("ingest-database", _ingest_database, "landing", "records")
     into_database.add_argument("--connection", type=Path, required=True, help="JSON file: url, user, password, ...")
     into_database.add_argument("--create-tables", action="store_true", help="first create the store's tables")
-    for options in (into_files, into_database):
-        options.add_argument("--geocoder", choices=_GEOCODERS, default="primary", help="whose locations to use")
     from_pages = command("ingest-pages", _ingest_pages, "landing", "store")
     whole_run = command("run", _run, "landing", "store", "mart")
     whole_run.add_argument("--retry-minutes", type=float, default=schedule.DEFAULT_RETRY_DELAY / timedelta(minutes=1))
+    whole_run.add_argument("--from-pages", action="store_true", help="start from result pages, not from cards")
     for options in (into_files, into_database, from_pages, whole_run):
         options.add_argument("--since", type=date.fromisoformat, help="skip landed runs before this date, YYYY-MM-DD")
-    command("backfill", _backfill, "landing", "store")
+    many_runs = command("backfill", _backfill, "landing", "store")
+    command("replay", _replay, "store")
 
     options = command("geocode", _geocode, "landing")
     options.add_argument("--url-file", type=Path, required=True, help="file with the URL, with {request} in it")
@@ -213,11 +233,14 @@ def _parser() -> ArgumentParser:
     options = command("refresh", _refresh, "store", "mart").add_mutually_exclusive_group()
     options.add_argument("--renew-areas", action="store_true", help="also rebuild the static area dimension")
     options.add_argument("--incremental", action="store_true", help="recompute only the dates that changed")
+    command("publish", _publish, "mart")
     command("export", _export, "mart", "target")
 
-    options = command("stream", _stream, "landing", "target", names=_STREAMS)
-    options.add_argument("--interval", help="such as '1 minute'; without it the stream stops when it has caught up")
-    options.add_argument("--files-per-batch", type=int)
+    stream = command("stream", _stream, "landing", "target", names=_STREAMS)
+    stream.add_argument("--interval", help="such as '1 minute'; without it the stream stops when it has caught up")
+    stream.add_argument("--files-per-batch", type=int)
+    for options in (into_files, into_database, from_pages, whole_run, many_runs, stream):
+        options.add_argument("--geocoder", choices=_GEOCODERS, default="primary", help="whose locations to use")
 
     commands.add_parser("queries", help="List the named queries.")
     options = command("query", _query, "location", names=list(named_queries()))

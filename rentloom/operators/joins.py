@@ -23,22 +23,33 @@ _PROBE_SHARE = 0.02
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+    tally: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which a key may be hot, to ``lookup``, which has few rows per key.
 
     The lookup is measured first. It is broadcast if it fits the session's limit; beyond that the hot keys
     are salted by ``spread_by``, columns that differ between the rows of one key. Either side may be evaluated
-    twice, so one that is costly should be checkpointed.
+    twice, so one that is costly should be checkpointed. A ``tally`` of ``rows``, with the columns ``on`` and a
+    ``count``, spares their second evaluation.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     if size_in_bytes(lookup) <= limit:
         return rows.join(F.broadcast(lookup), list(on), how)
-    return salted_join(rows, lookup, on, spread_by, how)
+    return salted_join(rows, lookup, on, spread_by, how, tally)
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+    tally: DataFrame | None = None,
 ) -> DataFrame:
     """A shuffle join that deals the rows of each hot key out over many partitions.
 
@@ -50,7 +61,9 @@ def salted_join(
         raise ValueError(f"A salted join can't keep unmatched lookup rows, as {how!r} would.")
     if rows.select(*on).dtypes != lookup.select(*on).dtypes:
         raise ValueError("Both sides need the same key types, as equal keys must hash alike.")
-    salts = _number_of_salts(rows, on)
+    if tally is None:
+        tally = rows.sample(_PROBE_SHARE, seed=0).select(*on, F.lit(1).alias("count"))
+    salts = _number_of_salts(tally, on)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
@@ -69,7 +82,7 @@ def as_of_join(rows: DataFrame, day: Column, series: DataFrame, date_column: str
     """Attach the latest row of ``series`` dated on or before ``day``; nulls where there is none.
 
     ``series`` has at most one row per date. It is filled in to one row per calendar day, which makes this
-    an equi-join and bounds the broadcast side by the calendar, however many ``rows`` there are.
+    an equi-join, whose small side Spark broadcasts once it has seen its size.
     """
     day_before_next = F.date_sub(F.lead(date_column).over(Window.orderBy(date_column)), 1)
     daily = (
@@ -79,15 +92,15 @@ def as_of_join(rows: DataFrame, day: Column, series: DataFrame, date_column: str
     )
     last_day = series.agg(F.max(date_column)).scalar()
     wanted = rows.withColumn("_day", F.when(day > last_day, last_day).otherwise(day))
-    return wanted.join(F.broadcast(daily), "_day", "left").drop("_day")
+    return wanted.join(daily, "_day", "left").drop("_day")
 
 
-def _number_of_salts(rows: DataFrame, on: Sequence[str]) -> Column:
+def _number_of_salts(tally: DataFrame, on: Sequence[str]) -> Column:
     """An expression for the number of salts of a row's key: 1 unless the key is hot. Null is a key too."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(tally.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fingerprint = f"xxhash64({', '.join(on)})"
-    probe = rows.sample(_PROBE_SHARE, seed=0).selectExpr(f"{fingerprint} AS key")
-    counts = dict(probe.rollup("key").count().orderBy(F.desc("count")).take(1 + math.ceil(partitions / _HOT_LOAD)))
+    totals = tally.selectExpr(f"{fingerprint} AS key", "count").rollup("key").agg(F.sum("count").alias("count"))
+    counts = dict(totals.orderBy(F.desc("count")).take(1 + math.ceil(partitions / _HOT_LOAD)))
     per_partition = counts.pop(None, 0) / partitions
     entries = [
         f"{key}L, {math.ceil(_SALTS_PER_PARTITION * count / per_partition)}"

@@ -45,9 +45,12 @@ class History:
         """The same history with only those price rows that meet ``condition``."""
         return replace(self, prices=self.prices.where(condition))
 
-    def latest(self) -> History:
-        """Only the most recent run. A listing that was absent that day is no longer on offer."""
-        return self.where(F.col("price_date") == last_run(self.prices))
+    def latest(self, dates: DataFrame | None = None) -> History:
+        """Only the most recent run. A listing that was absent that day is no longer on offer.
+
+        A table of all price ``dates``, where there is one, spares a scan of the prices.
+        """
+        return self.where(F.col("price_date") == last_run(self.prices if dates is None else dates))
 
     def with_real_rents(self) -> History:
         """Only prices above zero, as a missing or zero rent says nothing about the market."""
@@ -88,6 +91,11 @@ def run_dates(prices: DataFrame) -> list[date]:
     return sorted(row.price_date for row in prices.select("price_date").distinct().collect())
 
 
+def on_days_of(rows: DataFrame, column: str) -> Column:
+    """Whether ``column`` holds one of the dates that it has in ``rows``, as a condition that prunes partitions."""
+    return F.col(column).isin(run_dates(rows.select(F.col(column).alias("price_date"))))
+
+
 def also_under_all(rows: DataFrame) -> DataFrame:
     """Each row under its listed ``area_code``, if it has one, and again under ``all``."""
     areas = F.explode(F.array("area_code", F.lit(ALL_AREAS)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import replace
 from functools import reduce
 
@@ -9,14 +10,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentloom.plans.extract.geocodes import location_lookup
-from rentloom.plans.ingest.loads import write_load
-from rentloom.plans.ingest.screening import CardBatch, screen_prices, screen_properties
+from rentloom.plans.history import on_days_of
+from rentloom.plans.ingest.loads import log_load, write_load
+from rentloom.plans.ingest.screening import RAW_CARD, CardBatch, screen_cards
 from rentloom.plans.ingest.store import writable_copy
-from rentloom.session import checkpoint
+from rentloom.session import checkpoint, concurrently
 from rentloom.sources.folder import TableFolder
 from rentloom.sources.warehouse import Warehouse
 from rentloom.tables import PROPERTIES, SCRAPED_CARDS, Table
 
+logger = logging.getLogger(__name__)
+
 BACKFILL_LOG = Table(
     "backfill_log",
     {
@@ -30,6 +34,10 @@ BACKFILL_LOG = Table(
     key=("run_date",),
 )
 
+# The cards with which each run was finished, and those that first landed afterwards.
+BACKFILLED_CARDS = Table("backfilled_cards", {"card_id": "bigint", "run_date": "date"}, key=("card_id",))
+LATE_CARDS = Table("late_cards", {"card_id": "bigint", **RAW_CARD}, key=("card_id",))
+
 
 def backfill(store: Warehouse, cards: DataFrame, locations: DataFrame) -> DataFrame:
     """Load the runs of ``cards`` that no backfill has finished yet, and return their new log entries.
@@ -37,19 +45,25 @@ def backfill(store: Warehouse, cards: DataFrame, locations: DataFrame) -> DataFr
     Loading runs in turn differs from loading them together in one way only: a rent is lost if its property
     can't be stored until a later run. So each new property is dated with the run that would have added it,
     and all runs are then loaded in one pass and one transaction, however many there are.
+
+    A finished run is never loaded again. Cards that land for it later go to ``late_cards``, and the load log
+    counts them; an ordinary ingest takes them in.
     """
-    finished = F.broadcast(store.read(BACKFILL_LOG).select("run_date"))
-    batch = CardBatch(cards.join(finished, "run_date", "left_anti"))
-    stored = store.read(PROPERTIES).select("prop_id")
-    screened = screen_properties(batch, locations)
-    new = checkpoint(screened.accepted.join(stored, "prop_id", "left_anti"))
-    known = new.select("prop_id", F.col("run_date").alias("known_from")).unionByName(stored, allowMissingColumns=True)
+    is_finished = on_days_of(store.read(BACKFILL_LOG), "run_date")
+    batch, stored = CardBatch(cards.where(~is_finished)), store.read(PROPERTIES).select("prop_id")
+    as_properties, as_prices = screen_cards(batch, locations, stored, run_by_run=True)
+    new = checkpoint(as_properties.accepted.join(stored, "prop_id", "left_anti"))
 
     with store.transaction():
-        properties = write_load(store, replace(screened, accepted=new))
-        prices = write_load(store, screen_prices(batch, known, "known_from"))
+        _set_late_cards_aside(store, cards.where(is_finished))
+        properties, seen = concurrently(
+            store.spark,
+            lambda: write_load(store, replace(as_properties, accepted=new)),
+            lambda: store.append(BACKFILLED_CARDS, BACKFILLED_CARDS.conform(batch.cards).distinct()),
+        )
+        prices = write_load(store, as_prices)
         counts = (
-            batch.cards.groupBy("run_date").agg(F.countDistinct("card_id").alias("cards")),
+            seen.groupBy("run_date").agg(F.count("*").alias("cards")),
             new.groupBy("run_date").agg(F.count("*").alias("properties_loaded")),
             prices.added.groupBy(F.col("price_date").alias("run_date")).agg(F.count("*").alias("prices_loaded")),
         )
@@ -66,3 +80,12 @@ def backfill_runs(spark: SparkSession, location: str) -> DataFrame:
     """Backfill all landed runs into a copy of the store, and report what each run loaded."""
     tables = TableFolder(spark, location)
     return backfill(writable_copy(tables), tables.read(SCRAPED_CARDS), location_lookup(tables))
+
+
+def _set_late_cards_aside(store: Warehouse, cards_of_finished_runs: DataFrame) -> None:
+    unseen = cards_of_finished_runs.join(store.read(BACKFILLED_CARDS), "card_id", "left_anti")
+    late = LATE_CARDS.conform(unseen.withColumn("reason", F.lit("run_finished"))).distinct()
+    before, added = store.read(LATE_CARDS).count(), store.append_absent(LATE_CARDS, late).count()
+    if added:
+        log_load(store, LATE_CARDS, before, added)
+        logger.warning("Set aside %d cards that landed after their run was finished", added)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -11,14 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentloom.plans.extract.geocodes import ALTERNATE, PRIMARY, Geocoder, location_lookup, with_locations
-from rentloom.plans.ingest.screening import (
-    CardBatch,
-    Screened,
-    screen_closes,
-    screen_prices,
-    screen_properties,
-    screen_rates,
-)
+from rentloom.plans.ingest.screening import CardBatch, Screened, screen_cards, screen_closes, screen_rates
 from rentloom.plans.ingest.store import writable_copy
 from rentloom.session import concurrently
 from rentloom.sources.folder import TableFolder, TableSource
@@ -99,16 +92,22 @@ def commit_load(store: Warehouse, screened: Screened) -> Load:
     return load
 
 
-def screen_landing(landing: TableSource, store: TableSource, geocoders: Sequence[Geocoder]) -> Iterator[Screened]:
-    """Screen all landed input, table by table in load order.
+def screen_finance(landing: TableSource, store: TableSource) -> tuple[Screened, Screened]:
+    """Screen the landed rates and closes."""
+    return screen_rates(landing.read(RATE_DOWNLOADS), store.read(RATES)), screen_closes(landing.read(CLOSE_BARS))
 
-    Each result must be loaded before the next is asked for, as prices depend on the loaded properties.
-    """
+
+def screen_landing(landing: TableSource, store: TableSource, geocoders: Sequence[Geocoder]) -> list[Screened]:
+    """Screen all landed input. The results must be loaded in this order, as prices depend on properties."""
     batch = CardBatch(landing.read(SCRAPED_CARDS))
-    yield screen_properties(batch, location_lookup(landing, geocoders))
-    yield screen_prices(batch, store.read(PROPERTIES))
-    yield screen_rates(landing.read(RATE_DOWNLOADS), store.read(RATES))
-    yield screen_closes(landing.read(CLOSE_BARS))
+    spark = batch.cards.sparkSession
+
+    def listings() -> tuple[Screened, Screened]:
+        locations, _ = concurrently(spark, lambda: location_lookup(landing, geocoders), lambda: batch.sightings)
+        return screen_cards(batch, locations, store.read(PROPERTIES))
+
+    cards, finance = concurrently(spark, listings, lambda: screen_finance(landing, store))
+    return [*cards, *finance]
 
 
 def ingest(
@@ -131,8 +130,8 @@ def ingest(
 
 def load_listings(store: Warehouse, batch: CardBatch, locations: DataFrame) -> tuple[Load, Load]:
     """Load a batch of cards: first its properties, then the prices that depend on them."""
-    properties = commit_load(store, screen_properties(batch, locations))
-    return properties, commit_load(store, screen_prices(batch, store.read(PROPERTIES)))
+    properties, prices = screen_cards(batch, locations, store.read(PROPERTIES))
+    return commit_load(store, properties), commit_load(store, prices)
 
 
 def ingest_to_store(spark: SparkSession, location: str) -> DataFrame:
@@ -146,7 +145,7 @@ def load_properties(spark: SparkSession, location: str) -> DataFrame:
     """Geocode the landed cards, add the unseen listings to a copy of the property table and return it."""
     tables = TableFolder(spark, location)
     store = writable_copy(tables)
-    commit_load(store, screen_properties(CardBatch(tables.read(SCRAPED_CARDS)), location_lookup(tables)))
+    _load_properties(tables, store, location_lookup(tables))
     return store.read(PROPERTIES)
 
 
@@ -154,7 +153,7 @@ def load_properties_with_fallback(spark: SparkSession, location: str) -> DataFra
     """The properties added when the alternate geocoder fills in for the primary, with the one that did."""
     tables = TableFolder(spark, location)
     locations = location_lookup(tables, [PRIMARY, ALTERNATE])
-    load = commit_load(writable_copy(tables), screen_properties(CardBatch(tables.read(SCRAPED_CARDS)), locations))
+    load = _load_properties(tables, writable_copy(tables), locations)
     return with_locations(load.added, locations.select("request", "geocoder"), PROPERTIES.key)
 
 
@@ -180,3 +179,8 @@ def load_closes(spark: SparkSession, location: str) -> DataFrame:
     store = writable_copy(tables)
     commit_load(store, screen_closes(tables.read(CLOSE_BARS)))
     return store.read(CLOSES)
+
+
+def _load_properties(landing: TableSource, store: Warehouse, locations: DataFrame) -> Load:
+    properties, _ = screen_cards(CardBatch(landing.read(SCRAPED_CARDS)), locations, store.read(PROPERTIES))
+    return commit_load(store, properties)

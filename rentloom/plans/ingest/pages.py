@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentloom.plans.extract.geocodes import location_lookup
+from rentloom.plans.extract.geocodes import PRIMARY, Geocoder, location_lookup
 from rentloom.plans.extract.pages import distinct_page_cards
-from rentloom.plans.ingest.loads import Load, load_listings
+from rentloom.plans.ingest.loads import Load, commit_load, load_listings, screen_finance
 from rentloom.plans.ingest.screening import REJECTED_PAGE_CARDS, CardBatch
 from rentloom.plans.ingest.store import writable_copy
 from rentloom.session import checkpoint, concurrently
 from rentloom.sources.folder import TableFolder, TableSource
 from rentloom.sources.warehouse import Warehouse
-from rentloom.tables import PROPERTIES, RESULT_PAGES, Table
+from rentloom.tables import PROPERTIES, RESULT_PAGES, STORE_TABLES, Table
 
 PAGE_LOG = Table(
     "page_log",
@@ -28,7 +31,9 @@ PAGE_LOG = Table(
 )
 
 
-def ingest_pages(landing: TableSource, store: Warehouse) -> tuple[Load, Load]:
+def ingest_pages(
+    landing: TableSource, store: Warehouse, geocoders: Sequence[Geocoder] = (PRIMARY,)
+) -> tuple[Load, Load]:
     """Extract the cards of all landed pages and load their properties and prices.
 
     A card's page and position take the place of a card id. The HTML is parsed once.
@@ -37,7 +42,7 @@ def ingest_pages(landing: TableSource, store: Warehouse) -> tuple[Load, Load]:
     cards, locations, pages_scanned = concurrently(
         store.spark,
         lambda: checkpoint(distinct_page_cards(pages)),
-        lambda: location_lookup(landing),
+        lambda: location_lookup(landing, geocoders),
         pages.select("page_id").distinct().count,
     )
     properties, prices = load_listings(store, CardBatch(cards, ("page_id", "pos"), REJECTED_PAGE_CARDS), locations)
@@ -47,6 +52,20 @@ def ingest_pages(landing: TableSource, store: Warehouse) -> tuple[Load, Load]:
     return properties, prices
 
 
+def ingest_from_pages(
+    spark: SparkSession,
+    landing_location: str,
+    store_location: str,
+    geocoders: Sequence[Geocoder] = (PRIMARY,),
+    since: date | None = None,
+) -> list[Load]:
+    """The whole ingest job, with result pages in the place of scraped cards: properties, prices, rates and closes."""
+    store = Warehouse(spark, store_location).require(*STORE_TABLES)
+    landing = TableFolder(spark, landing_location, since)
+    listings = ingest_pages(landing, store, geocoders)
+    return [*listings, *(commit_load(store, screened) for screened in screen_finance(landing, store))]
+
+
 def pages_to_store(spark: SparkSession, location: str) -> DataFrame:
     """Load the landed pages into a copy of the store; return the added prices with their properties."""
     tables = TableFolder(spark, location)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,23 +11,32 @@ from pyspark.sql import functions as F
 from rentloom.functions.common import call_succeeded, first_that_applies
 from rentloom.operators.joins import lookup_join
 from rentloom.operators.ranking import keep_first
-from rentloom.plans.extract.cards import first_prices, identified, parsed, priced
+from rentloom.plans.extract.cards import parsed
 from rentloom.plans.extract.finance import FIRST_LOOKBACK_DAYS, is_rate_file, newest_bars, rate_lines
 from rentloom.plans.extract.geocodes import with_locations
 from rentloom.plans.quality.rules import place_defects, since_first_run, text_defects, with_reason
-from rentloom.session import checkpoint
+from rentloom.session import checkpoint, concurrently
 from rentloom.tables import CLOSES, PRICES, PROPERTIES, RATES, Table
 
-_RAW_CARD = {"run_date": "date", "reason": "string", "id_text": "string", "price_text": "string", "address": "string"}
+RAW_CARD = {"run_date": "date", "reason": "string", "id_text": "string", "price_text": "string", "address": "string"}
+
+# The reason for which a rent waits until its listing can be stored.
+UNKNOWN_PROPERTY = "unknown_property"
 
 # A card can be rejected twice: ``table_name`` tells whether as a property or as a price.
 REJECTED_CARDS = Table(
-    "rejected_cards", {"table_name": "string", "card_id": "bigint", **_RAW_CARD}, key=("table_name", "card_id")
+    "rejected_cards",
+    {"table_name": "string", "card_id": "bigint", **RAW_CARD},
+    key=("table_name", "card_id"),
+    date_column="run_date",
+    partitioned=True,
 )
 REJECTED_PAGE_CARDS = Table(
     "rejected_page_cards",
-    {"table_name": "string", "page_id": "bigint", "pos": "int", **_RAW_CARD},
+    {"table_name": "string", "page_id": "bigint", "pos": "int", **RAW_CARD},
     key=("table_name", "page_id", "pos"),
+    date_column="run_date",
+    partitioned=True,
 )
 
 # Line 0 stands for a download that was rejected as a whole; its ``text`` is then the body.
@@ -55,6 +65,26 @@ class CardBatch:
         """The columns by which one card comes before another."""
         return "run_date", *self.identity
 
+    @cached_property
+    def sightings(self) -> DataFrame:
+        """The cards parsed once and reduced to a row per ``prop_id``, ``address`` and ``run_date``, nulls included.
+
+        A row has the ``count`` of its cards, the first one's ``card_id``, and the first ``price`` with the
+        ``priced_card_id`` that states it. An identity of several columns becomes a struct.
+        """
+        card = F.struct(*self.identity) if len(self.identity) > 1 else F.col(self.identity[0])
+        priced_card = F.when(F.col("price").isNotNull(), card)
+        return checkpoint(
+            parsed(self.cards)
+            .groupBy("prop_id", "address", "run_date")
+            .agg(
+                F.count("*").alias("count"),
+                F.min(card).alias("card_id"),
+                F.min(priced_card).alias("priced_card_id"),
+                F.min_by("price", priced_card).alias("price"),
+            )
+        )
+
 
 @dataclass(frozen=True)
 class Screened:
@@ -82,8 +112,8 @@ def checked_addresses(batch: CardBatch, locations: DataFrame) -> DataFrame:
 
     Cards repeat so much that only a small part of them is left to be joined to locations.
     """
-    cards = identified(batch.cards).select("prop_id", "address", *batch.order)
-    first_cards = checkpoint(keep_first(cards, ["prop_id", "address"], batch.order))
+    cards = batch.sightings.where("prop_id IS NOT NULL").select("prop_id", "address", "run_date", "card_id")
+    first_cards = keep_first(cards, ["prop_id", "address"], ["run_date"])
     return with_locations(first_cards, locations, ["prop_id"]).select(
         *cards.columns,
         "postcode",
@@ -93,49 +123,56 @@ def checked_addresses(batch: CardBatch, locations: DataFrame) -> DataFrame:
     )
 
 
-def screen_properties(batch: CardBatch, locations: DataFrame) -> Screened:
-    """Screen cards as properties: each listing's earliest card whose address and location fit the store.
+def screen_cards(
+    batch: CardBatch, locations: DataFrame, stored: DataFrame, run_by_run: bool = False
+) -> tuple[Screened, Screened]:
+    """Screen cards as properties and as prices, reading them twice: for their sightings and for the rejects.
 
-    The rent doesn't matter. The accepted rows keep their card's ``run_date`` and identity.
+    A property is its listing's earliest card whose address and location fit the store, whatever the rent. A price
+    is the first rent of a listing and run, if the listing is among the ``stored`` or the accepted properties; with
+    ``run_by_run``, an accepted one counts only from its own run on. Accepted rows keep their ``card_id``, and
+    properties also their ``run_date``.
     """
-    checked = checkpoint(checked_addresses(batch, locations))
-    accepted = keep_first(checked.where("defect IS NULL").drop("defect"), PROPERTIES.key, batch.order)
+    sightings = batch.sightings
+    checked, (first_run, last_run) = concurrently(
+        sightings.sparkSession,
+        lambda: checkpoint(checked_addresses(batch, locations)),
+        sightings.agg(F.min("run_date"), F.max("run_date")).first,
+    )
+    properties = keep_first(checked.where("defect IS NULL").drop("defect"), PROPERTIES.key, ["run_date", "card_id"])
 
     # Defects are the exception, so they are what is looked up for the full set of cards.
     bad_addresses = checked.where("defect IS NOT NULL").select("address", "defect").distinct()
-    cards = lookup_join(parsed(batch.cards), bad_addresses, ["address"], batch.identity)
-    missing = {"bad_id": F.col("prop_id").isNull(), "no_address": F.col("address").isNull()}
-    rejected = _rejected_cards(batch, PROPERTIES, cards, F.coalesce(first_that_applies(missing), "defect"))
-    return Screened(PROPERTIES, accepted, batch.reject_table, rejected, since_first_run(batch.cards))
-
-
-def screen_prices(batch: CardBatch, properties: DataFrame, known_from: str | None = None) -> Screened:
-    """Screen cards as prices: the first rent of each listing and run, if ``properties`` has the listing.
-
-    ``known_from`` may name a date column of ``properties``; where it is set, earlier runs don't count.
-    """
-    is_orphan = F.col("is_known").isNull()
-    if known_from:
-        is_orphan |= (F.col("price_date") < F.col(known_from)).eqNullSafe(True)
-    prices = checkpoint(
-        first_prices(priced(batch.cards), batch.identity)
-        .join(properties.withColumn("is_known", F.lit(True)), "prop_id", "left")
-        .select(*PRICES.columns, is_orphan.alias("is_orphan"))
+    known_from = F.min(F.when(F.col("defect").isNull(), F.col("run_date"))).alias("known_from")
+    listings = checked.groupBy("prop_id").agg(known_from, F.lit(True).alias("is_new"))
+    unknown = listings if run_by_run else listings.where("known_from IS NULL")
+    unknown = checkpoint(unknown.join(stored.select("prop_id"), "prop_id", "left_anti"))
+    is_orphan = F.col("is_new").isNotNull() & ~(F.col("run_date") >= F.col("known_from")).eqNullSafe(True)
+
+    def first_rents() -> DataFrame:
+        priced = sightings.dropna(subset=["prop_id", "price"])
+        rents = lookup_join(priced, unknown, ["prop_id"], ["card_id"]).where(~is_orphan)
+        rents = rents.selectExpr("prop_id", "run_date AS price_date", "price", "priced_card_id AS card_id")
+        return keep_first(rents, PRICES.key, ["card_id"])
+
+    def rejects() -> DataFrame:
+        cards = lookup_join(parsed(batch.cards), bad_addresses, ["address"], batch.identity, tally=sightings)
+        cards = lookup_join(cards, unknown, ["prop_id"], batch.identity, tally=sightings)
+        missing = {"bad_id": F.col("prop_id").isNull(), "no_address": F.col("address").isNull()}
+        reasons = F.create_map(
+            *(F.lit(PROPERTIES.name), F.coalesce(first_that_applies(missing), "defect")),
+            *(F.lit(PRICES.name), first_that_applies(text_defects() | {UNKNOWN_PROPERTY: is_orphan})),
+        )
+        judged = cards.select("*", F.explode(reasons).alias("table_name", "reason"))
+        return checkpoint(batch.reject_table.conform(judged.where("reason IS NOT NULL")).distinct())
+
+    prices, rejected = concurrently(sightings.sparkSession, first_rents, rejects)
+    of_runs, of_prices = (F.col(day).between(F.lit(first_run), F.lit(last_run)) for day in ("run_date", "price_date"))
+    as_property, as_price = (rejected.where(F.col("table_name") == table.name) for table in (PROPERTIES, PRICES))
+    return (
+        Screened(PROPERTIES, properties, batch.reject_table, as_property, of_runs),
+        Screened(PRICES, prices, batch.reject_table, as_price, of_runs, of_prices),
     )
-    first_run, last_run = prices.agg(F.min("price_date"), F.max("price_date")).first()
-    on_these_runs = F.col("price_date").between(F.lit(first_run), F.lit(last_run))
-
-    orphans = prices.where("is_orphan").select("prop_id", F.col("price_date").alias("run_date"), "is_orphan")
-    cards = lookup_join(parsed(batch.cards), orphans, ["prop_id", "run_date"], batch.identity)
-    reason = first_that_applies(text_defects() | {"unknown_property": F.col("is_orphan")})
-    rejected = _rejected_cards(batch, PRICES, cards, reason)
-    accepted = prices.where("NOT is_orphan")
-    return Screened(PRICES, accepted, batch.reject_table, rejected, since_first_run(batch.cards), on_these_runs)
-
-
-def unreadable_prices(batch: CardBatch) -> DataFrame:
-    """The cards that can never give a price, whatever the store holds, as rows of the reject table."""
-    return _rejected_cards(batch, PRICES, parsed(batch.cards), first_that_applies(text_defects()))
 
 
 def screen_rates(downloads: DataFrame, stored_rates: DataFrame) -> Screened:
@@ -143,21 +180,21 @@ def screen_rates(downloads: DataFrame, stored_rates: DataFrame) -> Screened:
 
     Holes before the last stored date stay. An empty store starts a week before the earliest download.
     """
-    start = F.coalesce(
-        stored_rates.agg(F.max("rate_date")).scalar(),
-        F.date_sub(downloads.agg(F.min("run_date")).scalar(), FIRST_LOOKBACK_DAYS),
-    )
-    lines = rate_lines(downloads).withColumnRenamed("line", "text")
+    first_run = downloads.agg(F.min("run_date")).first()[0]
+    start = F.coalesce(stored_rates.agg(F.max("rate_date")).scalar(), F.date_sub(F.lit(first_run), FIRST_LOOKBACK_DAYS))
+    line_defects = {"invalid_line": ~F.col("is_valid"), "future_date": F.col("rate_date") > F.col("run_date")}
+    reason = first_that_applies(line_defects)
+    judged = rate_lines(downloads).withColumns({"reason": reason, "text": F.when(reason.isNotNull(), F.col("line"))})
+    lines = checkpoint(judged.drop("line", "is_valid"))
     order = ["run_date", "download_id", "line_no"]
     wanted = lines.where(F.col("rate_date").between(start, F.col("run_date"))).select(*RATES.columns, *order)
 
-    line_defects = {"invalid_line": ~F.col("is_valid"), "future_date": F.col("rate_date") > F.col("run_date")}
     file_defects = {"failed_download": ~call_succeeded(F.col("http_status")), "no_header": ~is_rate_file()}
     files = downloads.withColumns({"line_no": F.lit(0), "text": F.col("body")})
-    bad_files = with_reason(files, first_that_applies(file_defects))
-    bad_lines = with_reason(lines, first_that_applies(line_defects))
-    rejected = REJECTED_RATES.conform(bad_files).union(REJECTED_RATES.conform(bad_lines)).distinct()
-    return Screened(RATES, keep_first(wanted, RATES.key, order), REJECTED_RATES, rejected, since_first_run(downloads))
+    bad_files = REJECTED_RATES.conform(with_reason(files, first_that_applies(file_defects)))
+    rejected = bad_files.union(REJECTED_RATES.conform(lines.where("reason IS NOT NULL"))).distinct()
+    since = F.col("run_date") >= F.lit(first_run)
+    return Screened(RATES, keep_first(wanted, RATES.key, order), REJECTED_RATES, rejected, since)
 
 
 def screen_closes(bars: DataFrame) -> Screened:
@@ -166,8 +203,3 @@ def screen_closes(bars: DataFrame) -> Screened:
     accepted = keep_first(newest.where(F.col("close_price").isNotNull()), CLOSES.key, ["run_date", "bar_id"])
     rejected = newest.where(F.col("close_price").isNull()).withColumn("reason", F.lit("no_usable_close"))
     return Screened(CLOSES, accepted, REJECTED_PULLS, rejected, since_first_run(bars))
-
-
-def _rejected_cards(batch: CardBatch, table: Table, cards: DataFrame, reason: Column) -> DataFrame:
-    rejected = with_reason(cards, reason).withColumn("table_name", F.lit(table.name))
-    return batch.reject_table.conform(rejected).distinct()

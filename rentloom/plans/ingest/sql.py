@@ -31,7 +31,7 @@ new_prices AS (
     GROUP BY ALL),
 prices AS (SELECT * FROM stored_prices UNION ALL SELECT * FROM new_prices)"""
 
-_LOADED_RATES = f"""
+LOADED_RATES = f"""
 {RATE_LINES},
 new_rates AS (
     SELECT rate_date, iumsoia FROM rate_lines
@@ -41,7 +41,7 @@ new_rates AS (
     QUALIFY row_number() OVER (PARTITION BY rate_date ORDER BY run_date, download_id, line_no) = 1),
 rates AS (SELECT * FROM stored_rates UNION ALL SELECT * FROM new_rates)"""
 
-_LOADED_CLOSES = f"""
+LOADED_CLOSES = f"""
 {NEWEST_BARS},
 new_closes AS (
     SELECT close_date, close_price FROM newest_bars
@@ -66,9 +66,9 @@ LOAD_PROPERTIES = f"WITH {LOADED_PROPERTIES} SELECT * FROM properties"
 
 LOAD_PRICES = f"WITH {LOADED_PRICES} SELECT * FROM prices"
 
-LOAD_RATES = f"WITH {_LOADED_RATES} SELECT * FROM rates"
+LOAD_RATES = f"WITH {LOADED_RATES} SELECT * FROM rates"
 
-LOAD_CLOSES = f"WITH {_LOADED_CLOSES} SELECT * FROM closes"
+LOAD_CLOSES = f"WITH {LOADED_CLOSES} SELECT * FROM closes"
 
 LOAD_PROPERTIES_WITH_FALLBACK = f"""
 WITH {CARDS}, {PRIMARY}, {ALTERNATE},
@@ -79,7 +79,7 @@ locations AS (
 SELECT prop_id, address, postcode, latitude, longitude, geocoder FROM new_properties"""
 
 INGEST_TO_STORE = f"""
-WITH {LOADED_PRICES}, {_LOADED_RATES}, {_LOADED_CLOSES},
+WITH {LOADED_PRICES}, {LOADED_RATES}, {LOADED_CLOSES},
 sizes(table_name, rows_before, rows_after, last_date) AS (
     SELECT 'properties', (SELECT count(*) FROM stored_properties), count(*), NULL::DATE FROM properties
     UNION ALL SELECT 'prices', (SELECT count(*) FROM stored_prices), count(*), max(price_date) FROM prices
@@ -106,3 +106,12 @@ SELECT *,
     (SELECT count(*) FROM stored_properties) + (sum(properties_loaded) OVER so_far)::BIGINT AS properties_after,
     (SELECT count(*) FROM stored_prices) + (sum(prices_loaded) OVER so_far)::BIGINT AS prices_after
 FROM loaded WINDOW so_far AS (ORDER BY run_date)"""
+
+REPLAY_REJECTED_RENTS = f"""
+WITH {LOADED_PROPERTIES}
+SELECT prop_id, c.run_date AS price_date, min(c.card_id) AS card_id, arg_min(c.price, c.card_id) AS price,
+    count(*) AS cards, if(n.run_date IS NULL, 'waiting', 'loaded') AS outcome
+FROM cards c ANTI JOIN stored_properties USING (prop_id) LEFT JOIN new_properties n USING (prop_id)
+WHERE prop_id IS NOT NULL AND c.price IS NOT NULL AND coalesce(c.run_date < n.run_date, true)
+    AND NOT EXISTS (SELECT 1 FROM stored_prices s WHERE s.prop_id = c.prop_id AND s.price_date = c.run_date)
+GROUP BY ALL"""

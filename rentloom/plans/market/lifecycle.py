@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rentloom.operators.intervals import number_episodes
+from rentloom.operators.joins import lookup_join
 from rentloom.plans.history import History, last_run
+from rentloom.session import checkpoint
 from rentloom.sources.warehouse import Tables
 from rentloom.tables import PRICES
 
@@ -55,14 +57,14 @@ def turnover(history: History) -> DataFrame:
     runs = history.prices.select("price_date").distinct().withColumns(
         {"previous_run": F.lag("price_date").over(calendar), "next_run": F.lead("price_date").over(calendar)}
     )
+    sightings = history.sightings.withColumns(
+        {
+            "seen_before": F.lag("price_date").over(_listing_history()),
+            "seen_next": F.lead("price_date").over(_listing_history()),
+        }
+    )
     present = (
-        history.sightings.withColumns(
-            {
-                "seen_before": F.lag("price_date").over(_listing_history()),
-                "seen_next": F.lead("price_date").over(_listing_history()),
-            }
-        )
-        .join(F.broadcast(runs), "price_date")
+        lookup_join(sightings, checkpoint(runs), ["price_date"], ["prop_id"], "inner")
         .groupBy("price_date", "next_run", "area_code")
         .agg(
             F.count_if(F.col("seen_before").isNull()).alias("first_seen"),

@@ -8,33 +8,32 @@ from rentloom.operators.constraints import ConstraintError
 from rentloom.plans.history import History
 from rentloom.plans.mart import views
 from rentloom.session import checkpoint, scratch_folder
-from rentloom.sources.warehouse import Warehouse
+from rentloom.sources.outlet import Outlet
 from rentloom.tables import AREA_DIM, DATE_DIM, PROPERTY_FACT, Table
 
 RENT_EXTRACT = Table(
-    "rent_extract",
-    {**DATE_DIM.columns, **AREA_DIM.columns, **PROPERTY_FACT.columns},
-    key=PROPERTY_FACT.key,
-    file_format="csv",
+    "rent_extract", {**DATE_DIM.columns, **AREA_DIM.columns, **PROPERTY_FACT.columns}, key=PROPERTY_FACT.key
 )
 
 
-def export_star(facts: DataFrame, dates: DataFrame, areas: DataFrame, target: Warehouse) -> str:
-    """Write the facts with their dimensions as CSV, in place of the previous extract; return the folder.
+def export_star(facts: DataFrame, dates: DataFrame, areas: DataFrame, target_location: str) -> Outlet:
+    """Write the facts with their dimensions to ``rent_extract.csv`` at the target, in place of the last extract.
 
     The extract is published only if it reads back with exactly one row per fact.
     """
-    with target.transaction():
-        target.replace(RENT_EXTRACT, facts.join(dates, "price_date").join(areas, "area_code"))
-        written = target.read(RENT_EXTRACT).select(*PROPERTY_FACT.key)
-        expected = facts.select(*PROPERTY_FACT.key)
+
+    def check(draft: Outlet) -> None:
+        written, expected = (rows.select(*PROPERTY_FACT.key) for rows in (draft.read(RENT_EXTRACT), facts))
         if not written.exceptAll(expected).union(expected.exceptAll(written)).isEmpty():
             raise ConstraintError("The date and area dimensions lose or double some facts")
-    return f"{target.location}/{RENT_EXTRACT.name}/{target.folders(RENT_EXTRACT)[0]}"
+
+    target = Outlet(facts.sparkSession, target_location, "csv")
+    target.publish({RENT_EXTRACT: facts.join(dates, "price_date").join(areas, "area_code")}, check)
+    return target
 
 
 def export_dashboard_star(spark: SparkSession, location: str) -> DataFrame:
     """Export the rent facts with month, year and district to CSV, and return the rows as read back."""
-    history, target = History.open(spark, location), Warehouse(spark, scratch_folder(spark, "export"))
-    export_star(checkpoint(views.rent_facts(history)), views.dates(history), views.areas(history), target)
-    return target.read(RENT_EXTRACT)
+    history = History.open(spark, location)
+    star = checkpoint(views.rent_facts(history)), views.dates(history), views.areas(history)
+    return export_star(*star, scratch_folder(spark, "export")).read(RENT_EXTRACT)

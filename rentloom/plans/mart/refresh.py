@@ -16,6 +16,7 @@ from rentloom.plans.ingest.loads import load_listings
 from rentloom.plans.ingest.screening import CardBatch
 from rentloom.plans.ingest.store import writable_copy
 from rentloom.plans.mart import views
+from rentloom.plans.mart.live import register_views
 from rentloom.session import checkpoint, concurrently, scratch_folder
 from rentloom.sources.folder import TableFolder
 from rentloom.sources.warehouse import Tables, Warehouse
@@ -42,7 +43,7 @@ def rebuild(history: History, mart: Warehouse, store_version: int = 0, renew_are
         concurrently(
             mart.spark,
             lambda: mart.replace(PROPERTY_FACT, views.rent_facts(history)),
-            lambda: mart.replace(CURRENT_PROPERTIES, views.snapshot(history)),
+            lambda: mart.replace(CURRENT_PROPERTIES, views.snapshot(history, mart.read(DATE_DIM))),
         )
         enforce(count_violations(MART_TABLES, mart.read))
         mart.marks[_STORE_VERSION] = store_version
@@ -70,11 +71,11 @@ def merge_changes(store: Warehouse, mart: Warehouse) -> DataFrame:
         history = History.of(store)
         changed = history.where(is_touched)
         with mart.transaction():
+            mart.append_absent(DATE_DIM, views.dates(changed))
             concurrently(
                 mart.spark,
                 lambda: mart.upsert(PROPERTY_FACT, checkpoint(views.rent_facts(changed)), within=is_touched),
-                lambda: mart.append_absent(DATE_DIM, views.dates(changed)),
-                lambda: mart.replace(CURRENT_PROPERTIES, views.snapshot(history)),
+                lambda: mart.replace(CURRENT_PROPERTIES, views.snapshot(history, mart.read(DATE_DIM))),
             )
             enforce(count_violations(MART_TABLES, mart.read))
             mart.marks[_STORE_VERSION] = store.version
@@ -87,6 +88,14 @@ def merge_changes(store: Warehouse, mart: Warehouse) -> DataFrame:
     return merged.select(*PROPERTY_FACT.columns, action.alias("action"))
 
 
+def catch_up(store: Warehouse, mart: Warehouse) -> None:
+    """Merge the store's changes into the mart, or build the mart if it has never been filled from the store."""
+    if mart.marks.get(_STORE_VERSION):
+        merge_changes(store, mart)
+    else:
+        rebuild(History.of(store), mart, store.version)
+
+
 def describe_mart(mart: Warehouse) -> DataFrame:
     """The ``row_count`` and ``last_date`` of each table that a refresh replaces."""
     descriptions = (
@@ -105,14 +114,16 @@ def _dates_changed(store: Warehouse, earlier: Warehouse) -> list[date]:
     changed = store.read_changes(PRICES, earlier)
     # Only a stream ever rewrites a property, when a late card shows an earlier address for it.
     moved = earlier.read_changes(PROPERTIES, store).subtract(store.read_changes(PROPERTIES, earlier))
-    return run_dates(changed.unionByName(store.read(PRICES).join(moved, "prop_id", "left_semi")))
+    if not moved.isEmpty():
+        changed = changed.unionByName(store.read(PRICES).join(moved, "prop_id", "left_semi"))
+    return run_dates(changed)
 
 
 def create_mart(spark: SparkSession, location: str) -> DataFrame:
     """Set up a new mart with its views and first load, and show how many facts each area has."""
-    history, mart = History.open(spark, location), Warehouse(spark, scratch_folder(spark, "mart"))
-    views.register_views(history)
-    rebuild(history, mart)
+    store, mart = Tables(spark, location), Warehouse(spark, scratch_folder(spark, "mart"))
+    register_views(store)
+    rebuild(History.of(store), mart)
     facts = mart.read(PROPERTY_FACT).groupBy("area_code").agg(
         F.count("*").alias("fact_rows"), F.sum("num_properties").alias("price_rows")
     )

@@ -3,20 +3,26 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import partial
 from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rentloom.operators.joins import as_of_join
+from rentloom.plans.extract.geocodes import ALTERNATE, PRIMARY, Geocoder
 from rentloom.plans.ingest.loads import LOAD_LOG, ingest
+from rentloom.plans.ingest.pages import PAGE_LOG, ingest_from_pages
 from rentloom.plans.ingest.store import writable_copy
+from rentloom.plans.mart.publish import publish
 from rentloom.plans.mart.refresh import describe_mart, refresh
-from rentloom.session import scratch_folder
+from rentloom.session import concurrently, scratch_folder
 from rentloom.sources.folder import TableFolder
 from rentloom.sources.warehouse import Warehouse
-from rentloom.tables import PROPERTY_FACT
+from rentloom.tables import CLOSES, PROPERTY_FACT, RATES
 
 logger = logging.getLogger(__name__)
 
@@ -25,7 +31,10 @@ DEFAULT_RETRY_DELAY = timedelta(hours=2)
 
 @dataclass(frozen=True)
 class TaskReport:
-    """How a task ended: ``succeeded``, ``failed``, or ``skipped`` because an earlier one failed."""
+    """How a task ended: ``succeeded``, ``failed``, or ``skipped`` because an earlier one failed.
+
+    ``rows_loaded`` is by table; after an ingest from pages it also has the entry ``pages_scanned``.
+    """
 
     task: str
     outcome: str
@@ -49,23 +58,31 @@ def run(
     mart_location: str,
     retry_delay: timedelta = DEFAULT_RETRY_DELAY,
     since: date | None = None,
+    geocoders: Sequence[Geocoder] = (PRIMARY,),
+    from_pages: bool = False,
 ) -> list[TaskReport]:
-    """Ingest and then, only if that succeeded, refresh the mart; report both or raise ``RunFailed``.
+    """Ingest and then, only if that succeeded, refresh and publish the mart; report both or raise ``RunFailed``.
 
     A task that fails is tried once more after ``retry_delay``, which is safe as both are idempotent.
-    With ``since``, earlier landed runs are not read again.
+    With ``since``, earlier landed runs are not read again. With ``from_pages``, the listings come from the raw
+    result pages instead of the scraped cards.
     """
     first_version = Warehouse(spark, store_location).version
 
     def ingest_task() -> dict[str, int]:
-        ingest(spark, landing_location, store_location, since=since)
+        (ingest_from_pages if from_pages else ingest)(spark, landing_location, store_location, geocoders, since)
         # The log also has what a failed first attempt committed before it stopped.
-        log = Warehouse(spark, store_location).read(LOAD_LOG).where(f"version > {first_version}")
-        return dict(log.groupBy("table_name").sum("rows_loaded").collect())
+        store = Warehouse(spark, store_location)
+        log = store.read(LOAD_LOG).where(f"version > {first_version}")
+        counts = dict(log.groupBy("table_name").sum("rows_loaded").collect())
+        if from_pages:
+            counts["pages_scanned"] = store.read(PAGE_LOG).agg(F.max_by("pages_scanned", "version")).first()[0]
+        return counts
 
     def refresh_task() -> dict[str, int]:
-        tables = describe_mart(refresh(spark, store_location, mart_location)).collect()
-        return {table.table_name: table.row_count for table in tables}
+        mart = refresh(spark, store_location, mart_location)
+        publish(mart)
+        return {table.table_name: table.row_count for table in describe_mart(mart).collect()}
 
     reports, error = [], None
     for name, task in (("ingest", ingest_task), ("refresh", refresh_task)):
@@ -95,3 +112,20 @@ def scheduled_run(spark: SparkSession, location: str) -> DataFrame:
     store, mart_location = writable_copy(TableFolder(spark, location)), scratch_folder(spark, "mart")
     run(spark, location, store.location, mart_location, retry_delay=timedelta(0))
     return Warehouse(spark, mart_location).read(PROPERTY_FACT)
+
+
+def pages_to_mart(spark: SparkSession, location: str) -> DataFrame:
+    """Rehearse the whole run from raw pages with each geocoder; return the facts with that day's rate and close."""
+
+    def rehearse(geocoder: Geocoder) -> DataFrame:
+        store_location = writable_copy(TableFolder(spark, location)).location
+        mart_location = scratch_folder(spark, "mart")
+        run(spark, location, store_location, mart_location, timedelta(0), geocoders=[geocoder], from_pages=True)
+        store, facts = Warehouse(spark, store_location), Warehouse(spark, mart_location).read(PROPERTY_FACT)
+        for series in (RATES, CLOSES):
+            dated = series.date_column
+            facts = as_of_join(facts, F.col("price_date"), store.read(series).dropna(), dated).drop(dated)
+        return facts.select(F.lit(geocoder.name).alias("geocoder"), "*")
+
+    primary, alternate = concurrently(spark, partial(rehearse, PRIMARY), partial(rehearse, ALTERNATE))
+    return primary.union(alternate)

@@ -56,6 +56,29 @@ SELECT n.*,
 FROM loaded_facts n LEFT JOIN facts o USING (price_date, area_code)
 WHERE n.price_date IN (SELECT price_date FROM new_prices)"""
 
+_TOTALS_OVER = """
+SELECT '{stage}' AS stage, view_name, count(price_date) AS row_count, max(price_date) AS last_date,
+    sum(listings)::BIGINT AS listings, sum(price)::BIGINT AS price_sum
+FROM (SELECT unnest(['area_fact', 'all_fact', 'property_fact', 'date_dim', 'current_properties']) AS view_name)
+LEFT JOIN (
+    SELECT unnest(['property_fact', if(area_code = 'all', 'all_fact', 'area_fact')]) AS view_name, price_date,
+        num_properties AS listings, median_price AS price FROM {name}facts
+    UNION ALL SELECT DISTINCT 'date_dim', price_date, NULL, NULL FROM {prices}
+    UNION ALL SELECT 'current_properties', price_date, NULL, price FROM {name}sightings
+    WHERE price_date = (SELECT max(price_date) FROM {prices})) USING (view_name)
+GROUP BY view_name"""
+
+LIVE_MART_VIEWS = f"""
+WITH {LOADED_PRICES}, {_LOADED_FACTS}, {HISTORY}
+{_TOTALS_OVER.format(stage="before", name="", prices="stored_prices")}
+UNION ALL {_TOTALS_OVER.format(stage="after", name="loaded_", prices="prices")}"""
+
+PUBLISH_MART_TABLES = f"""
+SELECT if(stage = 'before', 'created', 'refreshed') AS stage, view_name AS table_name,
+    'published/' || view_name || '.parquet' AS published_as, row_count, last_date, price_sum
+FROM (FROM ({LIVE_MART_VIEWS}) WHERE view_name NOT IN ('area_fact', 'all_fact')
+      UNION ALL SELECT unnest(['before', 'after']), 'area_dim', count(*) + 1, NULL, NULL, NULL FROM area_codes)"""
+
 EXPORT_DASHBOARD_STAR = f"""
 WITH {HISTORY}
 SELECT price_date, monthname(price_date) AS month_name, year(price_date)::INTEGER AS year_number, area_code,

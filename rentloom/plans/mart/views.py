@@ -55,18 +55,9 @@ def areas(history: History) -> DataFrame:
     return codes.unionByName(AREA_DIM.literal(codes.sparkSession, [(ALL_AREAS, ALL_DISTRICTS)]))
 
 
-def snapshot(history: History) -> DataFrame:
+def snapshot(history: History, price_dates: DataFrame | None = None) -> DataFrame:
     """The listings of the latest run. ``area_code`` is null outside the listed areas."""
-    return history.latest().sightings.select(*CURRENT_PROPERTIES.columns)
-
-
-def register_views(history: History) -> None:
-    """Make the mart's queries available to ``spark.sql`` in this session, as views over ``history``."""
-    area_facts(history).createOrReplaceTempView("area_facts")
-    market_facts(history).createOrReplaceTempView("market_facts")
-    rent_facts(history).createOrReplaceTempView("rent_facts")
-    dates(history).createOrReplaceTempView("price_dates")
-    snapshot(history).createOrReplaceTempView("current_listings")
+    return history.latest(price_dates).sightings.select(*CURRENT_PROPERTIES.columns)
 
 
 def property_fact(spark: SparkSession, location: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rentloom.functions.cards import spelling_key
 from rentloom.functions.common import first_that_applies
 from rentloom.plans.extract.cards import first_prices, identified, parsed, priced
+from rentloom.plans.history import run_dates
 from rentloom.sources.warehouse import Tables
 from rentloom.tables import PRICES, PROPERTIES, SCRAPED_CARDS
 
@@ -19,8 +20,7 @@ def reconciliation(cards: DataFrame, prices: DataFrame) -> DataFrame:
     """Per landed run, the listings whose scraped and stored rents agree, differ or exist on one side only."""
     runs = cards.select(F.col("run_date").alias("price_date")).distinct()
     landed = first_prices(priced(cards)).select(*PRICES.key, F.col("price").alias("landed_price"))
-    # One row per day is safe to broadcast, and prunes the price table to the landed dates.
-    stored = prices.join(F.broadcast(runs), "price_date", "left_semi").withColumn("is_stored", F.lit(True))
+    stored = prices.where(F.col("price_date").isin(run_dates(runs))).withColumn("is_stored", F.lit(True))
     is_landed, is_stored = F.col("landed_price").isNotNull(), F.col("is_stored").isNotNull()
     is_same = F.col("landed_price").eqNullSafe(F.col("price"))
     counts = (

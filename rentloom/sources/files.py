@@ -20,9 +20,9 @@ class Files:
         """Whether the root exists."""
         return self._system.exists(self._path_type(self.root))
 
-    def size(self) -> int:
-        """The bytes in all files below the root."""
-        return self._system.getContentSummary(self._path_type(self.root)).getLength()
+    def size(self, name: str) -> int:
+        """The bytes in all files of a folder."""
+        return self._system.getContentSummary(self._path(name)).getLength()
 
     def names(self, pattern: str) -> list[str]:
         """The last path components of the entries that match a glob pattern."""
@@ -52,5 +52,12 @@ class Files:
         if self._system.exists(target) or not self._system.rename(draft, target):
             raise FileExistsError(f"{self.root}/{name}")
 
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or folder; raise ``OSError`` if the new name is taken."""
+        target = self._path(new_name)
+        self._system.mkdirs(target.getParent())
+        if self._system.exists(target) or not self._system.rename(self._path(name), target):
+            raise OSError(f"Can't move {name} to {new_name} in {self.root}")
+
     def _path(self, name: str):
         return self._path_type(f"{self.root}/{name}")

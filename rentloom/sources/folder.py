@@ -11,8 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from rentloom.sources.files import Files
 from rentloom.tables import Table
 
-_BYTES_TO_OCCUPY_A_CORE = 8 * 1024 * 1024
-
 
 class TableSource(Protocol):
     """Anything from which declared tables can be read."""
@@ -42,21 +40,14 @@ class TableFolder:
         return Files(self.spark, self.path(table)).exists()
 
     def read(self, table: Table) -> DataFrame:
-        """Read ``table`` with its declared schema.
-
-        A small table of documents would be parsed by a task or two while the other cores idle, so it is dealt
-        out first. A large one is split finely enough as it lies, and isn't shuffled.
-        """
+        """Read ``table`` with its declared schema."""
         rows = self.spark.read.schema(table.schema).parquet(self.path(table))
-        if self.since and "run_date" in table.columns:
-            rows = rows.where(rows["run_date"] >= self.since)
-        cores = self.spark.sparkContext.defaultParallelism
-        if table.documents and Files(self.spark, self.path(table)).size() < cores * _BYTES_TO_OCCUPY_A_CORE:
-            return rows.repartition(cores)
-        return rows
+        return rows.where(rows["run_date"] >= self.since) if self.since and "run_date" in table.columns else rows
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
-        """Follow the files of ``table`` as they land."""
+        """Follow the files of ``table`` as they land. It must exist, or a mistyped location would pass for empty."""
+        if not self.has(table):
+            raise FileNotFoundError(f"{self.location} has no table {table.name}")
         reader = self.spark.readStream.schema(table.schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

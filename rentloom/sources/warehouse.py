@@ -19,6 +19,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from statistics import median
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,17 +30,10 @@ from rentloom.tables import Table
 
 WriteListener = Callable[[Table], None]
 
-# Standard CSV in which quotes, line breaks and outer spaces survive, and an empty text isn't a null.
-_CSV = {
-    "header": True,
-    "escape": '"',
-    "multiLine": True,
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-_WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
-_READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "nullValue": "\0", "mode": "FAILFAST"}}
+_VERSION_FILES = "_versions/*.json"
+
+# A write without rows that no version lists. It gives a table a schema before its first real write.
+_EMPTY_WRITE = "write=empty"
 
 
 @dataclass
@@ -68,7 +62,7 @@ class Warehouse:
         self._files = Files(spark, location)
         self.location = self._files.root
         if version is None:
-            version = int((self._files.last_name("_versions/*.json") or "0").removesuffix(".json"))
+            version = int((self._files.last_name(_VERSION_FILES) or "0").removesuffix(".json"))
         self.version = version
         self._on_written = on_written
         self._scans: dict[Table, tuple[list[str], DataFrame]] = {}
@@ -106,6 +100,26 @@ class Warehouse:
         """The rows in those folders of ``table`` that another version of this warehouse doesn't have."""
         return self._scan(table, set(self.folders(table)) - set(other.folders(table))).select(*table.columns)
 
+    def live_query(self, table: Table) -> str:
+        """Spark SQL for the rows of ``table`` in whichever version is the latest when it is run."""
+        base, date, columns = f"{self.location}/{table.name}", table.date_column, ", ".join(table.columns)
+        empty, folder = table.empty(self.spark), _EMPTY_WRITE
+        if table.partitioned:
+            empty, folder = empty.drop(date), f"{folder}/{date}=1970-01-01"
+        empty.write.mode("ignore").parquet(f"{base}/{folder}")
+
+        published = f"""SELECT from_json(max_by(value, _metadata.file_name), 'folders map<string, array<string>>')
+            FROM text.`{self.location}/{_VERSION_FILES}`"""
+        own_folder = " || '/' || ".join(f"'{name}=' || {name}" for name in _folder_columns(table))
+        query = f"""SELECT {columns} FROM parquet.`{base}`
+            WHERE array_contains(({published}).folders['{table.name}'], {own_folder})"""
+        link = self._contents.links.get(table.name)
+        return f"{query} UNION ALL SELECT {columns} FROM parquet.`{link}`" if link else query
+
+    def stream_versions(self) -> DataFrame:
+        """A stream with one row for each version as it is published."""
+        return self.spark.readStream.text(f"{self.location}/{_VERSION_FILES}")
+
     @contextmanager
     def transaction(self) -> Iterator[None]:
         """Publish all changes made inside the block as the next version, or none if the block fails."""
@@ -153,7 +167,7 @@ class Warehouse:
         """
         keys = rows.select(*table.key) if replacing is None else replacing
         stale = set()
-        if self.folders(table):
+        if self.folders(table) and not keys.isEmpty():
             held = self._scan(table, self.folders(table)).where(F.lit(True) if within is None else within)
             places = held.join(keys, keys.columns, "left_semi").select(*_folder_columns(table)).distinct()
             stale = {"/".join(f"{k}={v}" for k, v in place.asDict().items()) for place in places.collect()}
@@ -161,12 +175,18 @@ class Warehouse:
         self._rewrite(table, stale, table.conform(survivors).union(table.conform(rows)))
 
     def compact(self, table: Table, max_folders: int) -> None:
-        """Where a table, or a date of it, has more than ``max_folders``, merge all but the oldest into one."""
-        by_date = defaultdict(list)
+        """Where a table, or a date of it, has more than ``max_folders``, merge the small ones after the oldest.
+
+        A folder is small up to twice the median size, so a row is rewritten only as often as its folder can double.
+        """
+        by_date, small = defaultdict(list), set()
         for folder in self.folders(table):
             by_date[folder.partition("/")[2]].append(folder)
-        if crowded := {folder for group in by_date.values() if len(group) > max_folders for folder in group[1:]}:
-            self._rewrite(table, crowded, self._scan(table, crowded))
+        for _, *later in (group for group in by_date.values() if len(group) > max_folders):
+            sizes = {folder: self._files.size(f"{table.name}/{folder}") for folder in later}
+            small |= {folder for folder in later if sizes[folder] <= 2 * median(sizes.values())}
+        if small:
+            self._rewrite(table, small, self._scan(table, small))
 
     def unused_folders(self) -> list[str]:
         """Writes that this version doesn't use, left by earlier versions and stopped jobs.
@@ -181,7 +201,7 @@ class Warehouse:
         found = {
             f"{name}/{write}" for name in self._files.names("*") for write in self._files.names(f"{name}/write=*")
         }
-        return [f"{self.location}/{folder}" for folder in sorted(found - used)]
+        return [f"{self.location}/{folder}" for folder in sorted(found - used) if not folder.endswith(_EMPTY_WRITE)]
 
     def _rewrite(self, table: Table, folders: set[str], rows: DataFrame) -> None:
         kept = [folder for folder in self.folders(table) if folder not in folders]
@@ -197,7 +217,7 @@ class Warehouse:
         else:
             # Rebalancing gives a small date one file and splits a large date over many tasks.
             writer = rows.hint("rebalance", date).write.partitionBy(date)
-        writer.save(f"{self.location}/{table.name}/{folder}", table.file_format, **_WRITE_OPTIONS[table.file_format])
+        writer.parquet(f"{self.location}/{table.name}/{folder}")
         if self._on_written:
             self._on_written(table)
         if not table.partitioned:
@@ -212,9 +232,8 @@ class Warehouse:
         listed, rows = self._scans.get(table, (None, None))
         if listed != folders:
             base = f"{self.location}/{table.name}"
-            reader = self.spark.read.schema(f"{table.schema}, write string").format(table.file_format)
-            reader = reader.options(basePath=base, **_READ_OPTIONS[table.file_format])
-            rows = reader.load([f"{base}/{folder}" for folder in folders])
+            reader = self.spark.read.schema(f"{table.schema}, write string").option("basePath", base)
+            rows = reader.parquet(*(f"{base}/{folder}" for folder in folders))
             self._scans[table] = folders, rows
         return rows
 
@@ -230,6 +249,12 @@ class Tables:
         """The rows of ``table``."""
         return self.warehouse.read(table) if self.warehouse.has(table) else self._folder.read(table)
 
+    def live_query(self, table: Table) -> str:
+        """Spark SQL for the rows that ``table`` has at the time at which it is run."""
+        if self.warehouse.has(table):
+            return self.warehouse.live_query(table)
+        return f"SELECT {', '.join(table.columns)} FROM parquet.`{self._folder.path(table)}`"
+
 
 def _version_file(version: int) -> str:
     return f"_versions/{version:08d}.json"

@@ -3,29 +3,45 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rentloom.operators import quantiles
-from rentloom.plans.history import History, also_under_all, run_dates
-from rentloom.plans.mart.views import facts_from, rent_histogram
+from rentloom.plans.history import History, also_under_all, on_days_of
+from rentloom.plans.mart import views
+from rentloom.plans.mart.refresh import catch_up
 from rentloom.session import checkpoint, concurrently, scratch_folder
 from rentloom.sources.folder import TableFolder
 from rentloom.sources.warehouse import Tables, Warehouse
-from rentloom.streaming.runner import maintain
-from rentloom.tables import AREA_CODES, PRICES, PROPERTIES, PROPERTY_FACT, Table
+from rentloom.streaming.runner import maintain, merge, paced
+from rentloom.tables import AREA_CODES, AREA_DIM, DATE_DIM, PRICES, PROPERTIES, PROPERTY_FACT, Table
 
 RENT_HISTOGRAM = Table(
     "rent_histogram",
     {"price_date": "date", "area_code": "string", "price": "int", quantiles.FREQUENCY: "bigint"},
     key=("price_date", "area_code", "price"),
+    date_column="price_date",
+    partitioned=True,
+    summary=True,
 )
 
 
+def follow_store(store: Warehouse, mart: Warehouse, interval: str | None = None) -> StreamingQuery:
+    """Keep a whole mart in step with a store, recomputing only the dates that each published version changes.
+
+    Files that no version lists never count. The mart records which version it reflects, so a replay does nothing.
+    """
+
+    def apply(versions: DataFrame, number: int) -> None:
+        catch_up(Warehouse(store.spark, store.location), mart)
+
+    writer = store.require(PRICES, PROPERTIES, AREA_CODES).stream_versions().writeStream.foreachBatch(apply)
+    return paced(writer, interval).option("checkpointLocation", f"{mart.location}/_streams/store_versions").start()
+
+
 def start_rent_facts(
     prices: DataFrame, store_location: str, target: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Upsert the facts of every date that gains price rows, each of which must arrive once.
+    """Upsert the facts of every date that gains rows from a stream of prices, each of which arrives once.
 
     A median can't be updated from the old median, so a histogram of rents is kept beside the facts. A batch
     adds to it, and the exact facts follow from it without earlier prices being read again. Properties and
@@ -34,14 +50,18 @@ def start_rent_facts(
 
     def apply(batch: DataFrame) -> None:
         store = Tables(target.spark, store_location)
-        arrived = rent_histogram(History(batch, store.read(PROPERTIES), store.read(AREA_CODES)))
-        is_touched = F.col("price_date").isin(run_dates(batch))
-        together = target.read(RENT_HISTOGRAM).where(is_touched).unionByName(arrived)
+        arrived = History(batch, store.read(PROPERTIES), store.read(AREA_CODES))
+        dates = checkpoint(views.dates(arrived))
+        is_touched = on_days_of(dates, "price_date")
+        together = target.read(RENT_HISTOGRAM).where(is_touched).unionByName(views.rent_histogram(arrived))
         histogram = checkpoint(quantiles.merged(together, PROPERTY_FACT.key, "price"))
+        facts, whole_days = views.facts_from(also_under_all(histogram)), dates.select("price_date")
         concurrently(
             target.spark,
-            lambda: target.upsert(RENT_HISTOGRAM, histogram, replacing=histogram.select("price_date").distinct()),
-            lambda: target.upsert(PROPERTY_FACT, checkpoint(facts_from(also_under_all(histogram))), within=is_touched),
+            lambda: merge(target, RENT_HISTOGRAM, histogram, is_touched, whole_days),
+            lambda: merge(target, PROPERTY_FACT, facts, is_touched, whole_days),
+            lambda: target.replace(DATE_DIM, target.read(DATE_DIM).union(DATE_DIM.conform(dates)).distinct()),
+            lambda: target.has(AREA_DIM) or target.replace(AREA_DIM, views.areas(arrived)),
         )
 
     return maintain("rent_facts", prices, target, apply, interval, stateful=False)

@@ -15,26 +15,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rentloom.operators.ranking import keep_first
-from rentloom.plans.extract.cards import first_prices, priced
+from rentloom.plans.extract.cards import first_prices
 from rentloom.plans.extract.geocodes import location_lookup
-from rentloom.plans.history import run_dates
-from rentloom.plans.ingest.screening import REJECTED_CARDS, CardBatch, screen_properties, unreadable_prices
+from rentloom.plans.history import on_days_of
+from rentloom.plans.ingest.replay import release_cards
+from rentloom.plans.ingest.screening import REJECTED_CARDS, CardBatch, screen_cards
 from rentloom.plans.ingest.store import writable_copy
 from rentloom.session import checkpoint, concurrently
 from rentloom.sources.folder import TableFolder
 from rentloom.sources.warehouse import Warehouse
-from rentloom.streaming.runner import maintain
+from rentloom.streaming.runner import MAX_FOLDERS, maintain, merge
 from rentloom.tables import PRICES, PROPERTIES, SCRAPED_CARDS, Table
 
 _STREAMED_PROPERTIES = replace(PROPERTIES, columns={**PROPERTIES.columns, "run_date": "date", "card_id": "bigint"})
 _STREAMED_PRICES = replace(PRICES, columns={**PRICES.columns, "card_id": "bigint"})
 
-# Every batch adds a folder to each table; beyond this many they are merged.
-_MAX_FOLDERS = 32
-
-# Rents whose property can't be stored yet. They move to the price table as soon as it can.
-WAITING_PRICES = Table("waiting_prices", _STREAMED_PRICES.columns, key=PRICES.key)
-
 
 def start_ingest(
     cards: DataFrame, locations: DataFrame, store: Warehouse, interval: str | None = None
@@ -42,30 +37,25 @@ def start_ingest(
     """Load a stream of cards into ``store``, with the ``locations`` known when it starts.
 
     A batch's properties, prices and rejects are published together, so no price shows without its property.
+    A rent whose listing can't be stored yet waits among the rejects, and moves to the prices as soon as it can.
     """
 
     def apply(rows: DataFrame) -> None:
         batch = CardBatch(rows)
-        screened = screen_properties(batch, locations)
-        rejected = screened.rejected.union(unreadable_prices(batch))
-        concurrently(
-            store.spark,
-            lambda: _write_earlier(store, _STREAMED_PROPERTIES, screened.accepted, batch.order),
-            lambda: store.append_absent(REJECTED_CARDS, rejected, screened.rejected_within),
-        )
-
-        offered = store.read(WAITING_PRICES).unionByName(first_prices(priced(rows)))
-        known = store.read(PROPERTIES).select("prop_id", F.lit(True).alias("is_known"))
-        prices = checkpoint(keep_first(offered, PRICES.key, ["card_id"]).join(known, "prop_id", "left"))
-        ready = prices.where("is_known")
-        on_their_dates = F.col("price_date").isin(run_dates(ready))
+        stored = store.read(_STREAMED_PROPERTIES).select("prop_id", *batch.order)
+        held = checkpoint(stored.join(batch.sightings.select("prop_id").distinct(), "prop_id", "left_semi"))
+        properties, prices = screen_cards(batch, locations, held)
+        released = release_cards(store, properties.accepted.join(held, "prop_id", "left_anti"))
+        rents = checkpoint(keep_first(prices.accepted.unionByName(first_prices(released)), PRICES.key, ["card_id"]))
+        dated = on_days_of(rents, "price_date")
+        held_rents, rejected = store.read(_STREAMED_PRICES).where(dated), properties.rejected.union(prices.rejected)
         concurrently(
             store.spark,
-            lambda: _write_earlier(store, _STREAMED_PRICES, ready, ["card_id"], on_their_dates),
-            lambda: store.replace(WAITING_PRICES, prices.where("is_known IS NULL")),
+            lambda: _write_earlier(store, _STREAMED_PROPERTIES, properties.accepted, held, batch.order),
+            lambda: _write_earlier(store, _STREAMED_PRICES, rents, held_rents, ["card_id"], dated),
+            lambda: store.append_absent(REJECTED_CARDS, rejected, prices.rejected_within),
         )
-        for table in (_STREAMED_PROPERTIES, _STREAMED_PRICES, REJECTED_CARDS):
-            store.compact(table, _MAX_FOLDERS)
+        store.compact(REJECTED_CARDS, MAX_FOLDERS)
 
     needed = cards.select("card_id", "run_date", "id_text", "price_text", "address")
     return maintain("ingest", needed, store, apply, interval, stateful=False)
@@ -82,11 +72,15 @@ def stream_ingest_listings(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _write_earlier(
-    store: Warehouse, table: Table, offers: DataFrame, order: Sequence[str], within: Column | None = None
+    store: Warehouse,
+    table: Table,
+    offers: DataFrame,
+    held: DataFrame,
+    order: Sequence[str],
+    within: Column | None = None,
 ) -> None:
-    """Write the offered rows whose key is new, or is held by a row from a card that comes later in ``order``."""
-    held = store.read(table) if within is None else store.read(table).where(within)
+    """Write the offered rows whose key is new, or is ``held`` by a row from a card that comes later in ``order``."""
     holders = held.select(*table.key, F.struct(*order).alias("holder"))
     is_earlier = F.col("holder.card_id").isNotNull() & (F.struct(*order) < F.col("holder"))
     winners = checkpoint(offers.join(holders, list(table.key), "left").where(F.col("holder").isNull() | is_earlier))
-    store.upsert(table, winners, replacing=winners.where(is_earlier).select(*table.key), within=within)
+    merge(store, table, winners, within, replacing=winners.where(is_earlier).select(*table.key))

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rentloom.plans.extract.cards import first_prices, priced
-from rentloom.session import scratch_folder
+from rentloom.operators.ranking import keep_first
+from rentloom.plans.extract.cards import priced
+from rentloom.plans.history import run_dates
+from rentloom.session import checkpoint, scratch_folder
 from rentloom.sources.folder import TableFolder
 from rentloom.sources.warehouse import Warehouse
 from rentloom.streaming.changelog import ChangeLog
-from rentloom.streaming.runner import maintain
+from rentloom.streaming.runner import MAX_FOLDERS, maintain, merge_difference
 from rentloom.tables import PRICES, SCRAPED_CARDS, Table
 
 LATEST_LISTINGS = ChangeLog(
@@ -23,11 +25,21 @@ LATEST_LISTINGS = ChangeLog(
         key=("prop_id",),
     )
 )
-SEEN_PRICES = ChangeLog(Table("seen_prices", PRICES.columns, key=PRICES.key))
+
+# Every rent that was for a time the first known of its listing and run; that of the least card counts.
+SEEN_PRICES = Table(
+    "seen_prices",
+    {**PRICES.columns, "card_id": "bigint"},
+    key=(*PRICES.key, "card_id"),
+    date_column="price_date",
+    partitioned=True,
+)
 PRICE_DROPS = Table(
     "price_drops",
     {"prop_id": "bigint", "run_date": "date", "previous_date": "date", "old_price": "int", "new_price": "int"},
     key=("prop_id", "run_date"),
+    date_column="run_date",
+    partitioned=True,
 )
 
 
@@ -70,16 +82,30 @@ def start_price_drops(
 ) -> StreamingQuery:
     """Keep a table of rent drops. Zero rents are ignored.
 
-    Whenever a listing's rent on some run changes, all of that listing's alerts are worked out again, so a
-    late card can withdraw an alert as well as raise one.
+    When a listing's rent on some run changes, the steps to and from that run are judged again, so a late card
+    can withdraw an alert as well as raise one. The stream's state knows each listing's runs, so only the dates of
+    those steps are read, and only alerts that differ are written.
     """
 
     def apply(changed: DataFrame) -> None:
-        SEEN_PRICES.upsert(target, changed)
-        listings = changed.select("prop_id").distinct()
-        target.upsert(PRICE_DROPS, drops(SEEN_PRICES.read(target, listings), min_percent), replacing=listings)
-
-    return maintain("price_drops", first_prices(priced(cards).where(F.col("price") > 0)), target, apply, interval)
+        target.append(SEEN_PRICES, changed.where("price_date IS NOT NULL"))
+        target.compact(SEEN_PRICES, MAX_FOLDERS)
+        steps = checkpoint(_affected_steps(changed))
+        days = run_dates(steps.select(F.explode(F.array("previous_date", "run_date")).alias("price_date")))
+        seen = target.read(SEEN_PRICES).where(F.col("price_date").isin(days)).join(steps, "prop_id", "left_semi")
+        within = F.col("run_date").isin(days)
+        alerts = target.read(PRICE_DROPS).where(within), drops(keep_first(seen, PRICES.key, ["card_id"]), min_percent)
+        old, new = (rows.join(steps, list(PRICE_DROPS.key), "left_semi") for rows in alerts)
+        merge_difference(target, PRICE_DROPS, old, new, within)
+
+    # Beside a row per listing and run, one with a null date gathers all runs of the listing.
+    rents = priced(cards).where("price > 0").withColumn("price_date", F.explode(F.array("run_date", F.lit(None))))
+    firsts = rents.groupBy(*PRICES.key).agg(
+        F.min("card_id").alias("card_id"),
+        F.min_by("price", "card_id").alias("price"),
+        F.sort_array(F.collect_set("run_date")).alias("runs"),
+    )
+    return maintain("price_drops", firsts, target, apply, interval)
 
 
 def stream_current_listings(spark: SparkSession, location: str) -> DataFrame:
@@ -94,3 +120,14 @@ def stream_price_drops(spark: SparkSession, location: str) -> DataFrame:
     target = Warehouse(spark, scratch_folder(spark, "stream"))
     start_price_drops(TableFolder(spark, location).stream(SCRAPED_CARDS), target).awaitTermination()
     return target.read(PRICE_DROPS)
+
+
+def _affected_steps(changed: DataFrame) -> DataFrame:
+    """The pairs of a listing's consecutive runs, ``previous_date`` and ``run_date``, of which either has changed."""
+    listings = changed.groupBy("prop_id").agg(
+        F.collect_list("price_date").alias("changed"), F.max_by("runs", F.isnull("price_date")).alias("runs")
+    )
+    runs = listings.select("*", F.posexplode("runs").alias("number", "run_date")).where("number > 0")
+    steps = runs.withColumn("previous_date", F.get("runs", F.col("number") - 1))
+    affected = steps.where(F.arrays_overlap("changed", F.array("previous_date", "run_date")))
+    return affected.select("prop_id", "previous_date", "run_date")

@@ -10,24 +10,31 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rentloom.operators.intervals import number_episodes
 from rentloom.plans.extract.cards import parsed
+from rentloom.plans.history import on_days_of
 from rentloom.session import checkpoint, scratch_folder
 from rentloom.sources.folder import TableFolder
 from rentloom.sources.warehouse import Warehouse
 from rentloom.streaming.copies import without_copies
-from rentloom.streaming.runner import maintain
+from rentloom.streaming.runner import maintain, merge, merge_difference
 from rentloom.tables import SCRAPED_CARDS, Table
 
 _DEFECTS = dict.fromkeys(("bad_ids", "bad_prices", "no_address"), "bigint")
 
+# These tables have a folder per day, so that a batch reads and rewrites only its own days.
 SEARCH_HEALTH = Table(
     "search_health",
-    {"window_start": "timestamp_ntz", "search_id": "bigint", "cards": "bigint", **_DEFECTS},
+    {"window_start": "timestamp_ntz", "search_id": "bigint", "cards": "bigint", **_DEFECTS, "day": "date"},
     key=("window_start", "search_id"),
+    date_column="day",
+    partitioned=True,
 )
 SCRAPE_HEALTH = Table(
     "scrape_health",
-    {"window_start": "timestamp_ntz", "cards": "bigint", "searches": "bigint", **_DEFECTS},
+    {"window_start": "timestamp_ntz", "cards": "bigint", "searches": "bigint", **_DEFECTS, "day": "date"},
     key=("window_start",),
+    date_column="day",
+    partitioned=True,
+    summary=True,
 )
 SCRAPE_SESSIONS = Table(
     "scrape_sessions",
@@ -38,8 +45,11 @@ SCRAPE_SESSIONS = Table(
         "run_date": "date",
         "cards": "bigint",
         "last_page": "int",
+        "day": "date",
     },
     key=("search_id", "started_at"),
+    date_column="day",
+    partitioned=True,
 )
 
 
@@ -59,18 +69,20 @@ def start_scrape_health(
         without_copies(defects, "card_id")
         .groupBy(F.window("scraped_at", window), "search_id")
         .agg(F.count("*").alias("cards"), *(F.count_if(name).alias(name) for name in _DEFECTS))
-        .withColumn("window_start", F.col("window.start"))
+        .withColumns({"window_start": F.col("window.start"), "day": F.to_date("window.start")})
     )
 
     def apply(changed: DataFrame) -> None:
-        target.upsert(SEARCH_HEALTH, changed)
+        within = on_days_of(changed, "day")
+        merge(target, SEARCH_HEALTH, changed, within)
         totals = (
             target.read(SEARCH_HEALTH)
-            .groupBy("window_start")
+            .where(within)
+            .groupBy("window_start", "day")
             .agg(F.count("*").alias("searches"), *(F.sum(name).alias(name) for name in ("cards", *_DEFECTS)))
             .join(changed.select("window_start").distinct(), "window_start", "left_semi")
         )
-        target.upsert(SCRAPE_HEALTH, checkpoint(totals))
+        merge(target, SCRAPE_HEALTH, checkpoint(totals), within)
 
     return maintain("scrape_health", per_search, target, apply, interval)
 
@@ -83,6 +95,7 @@ def start_scrape_sessions(
     Cards within one window as long as the gap surely belong together, so a batch is first reduced to one
     fragment per search and window. Fragments then merge with the search's known sessions, which lets a late
     card join two of them. Spark's own session windows could emit only sessions closed by a watermark.
+    A session is filed under the day on which it ends, so those that ended well before a batch aren't read.
     """
     needed = cards.select("card_id", "search_id", "scraped_at", "run_date", "page_no")
 
@@ -93,6 +106,7 @@ def start_scrape_sessions(
             F.min("run_date").alias("run_date"),
             F.sum("cards").alias("cards"),
             F.max("last_page").alias("last_page"),
+            F.to_date(F.max("ended_at")).alias("day"),
         )
 
     def apply(batch: DataFrame) -> None:
@@ -102,10 +116,11 @@ def start_scrape_sessions(
         )
         window = F.window(moment, f"{max_gap // timedelta(seconds=1)} seconds")
         fragments = checkpoint(SCRAPE_SESSIONS.conform(combined(singles, window)))
-        searches = fragments.select("search_id").distinct()
-        parts = target.read(SCRAPE_SESSIONS).join(searches, "search_id", "left_semi").unionByName(fragments)
+        within = F.col("day") >= F.lit(fragments.agg(F.to_date(F.min("started_at") - F.lit(max_gap))).first()[0])
+        known = target.read(SCRAPE_SESSIONS).where(within).join(fragments.select("search_id"), "search_id", "left_semi")
+        parts = known.unionByName(fragments)
         numbered = number_episodes(parts, ["search_id"], "started_at", "ended_at", max_gap, "session")
-        target.upsert(SCRAPE_SESSIONS, combined(numbered, F.col("session")), replacing=searches)
+        merge_difference(target, SCRAPE_SESSIONS, known, combined(numbered, F.col("session")), within)
 
     return maintain("scrape_sessions", without_copies(needed, "card_id"), target, apply, interval)
 
@@ -114,11 +129,11 @@ def stream_scrape_health(spark: SparkSession, location: str) -> DataFrame:
     """Stream the landed cards into ten-minute counts of unreadable ids, prices and addresses."""
     target = Warehouse(spark, scratch_folder(spark, "stream"))
     start_scrape_health(TableFolder(spark, location).stream(SCRAPED_CARDS), target).awaitTermination()
-    return target.read(SCRAPE_HEALTH)
+    return target.read(SCRAPE_HEALTH).drop("day")
 
 
 def stream_scrape_sessions(spark: SparkSession, location: str) -> DataFrame:
     """Stream the landed cards into each search's scrape attempts, so that retries and durations show."""
     target = Warehouse(spark, scratch_folder(spark, "stream"))
     start_scrape_sessions(TableFolder(spark, location).stream(SCRAPED_CARDS), target).awaitTermination()
-    return target.read(SCRAPE_SESSIONS)
+    return target.read(SCRAPE_SESSIONS).drop("day")

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rentloom.session import checkpoint
 from rentloom.sources.warehouse import Warehouse
+from rentloom.tables import Table
+
+# Every batch adds a folder to each table, or to each of its dates; beyond this many the small ones are merged.
+MAX_FOLDERS = 32
 
 
 def paced(writer: DataStreamWriter, interval: str | None) -> DataStreamWriter:
@@ -43,3 +48,18 @@ def maintain(
 
     writer = changes.writeStream.outputMode("update").foreachBatch(apply_once)
     return paced(writer, interval).option("checkpointLocation", f"{warehouse.location}/_streams/{name}").start()
+
+
+def merge(
+    warehouse: Warehouse, table: Table, rows: DataFrame, within: Column | None, replacing: DataFrame | None = None
+) -> None:
+    """Upsert the checkpointed ``rows`` of a batch, and keep the table's folders few."""
+    warehouse.upsert(table, rows, replacing, within)
+    warehouse.compact(table, MAX_FOLDERS)
+
+
+def merge_difference(warehouse: Warehouse, table: Table, old: DataFrame, new: DataFrame, within: Column) -> None:
+    """Put the ``new`` rows in the place of the stored ``old`` ones, without touching those that are in both."""
+    signed = table.conform(old).withColumn("sign", F.lit(-1)).union(table.conform(new).withColumn("sign", F.lit(1)))
+    changes = checkpoint(signed.groupBy(*table.columns).agg(F.sum("sign").alias("sign")).where("sign != 0"))
+    merge(warehouse, table, changes.where("sign > 0"), within, changes.where("sign < 0").select(*table.key))

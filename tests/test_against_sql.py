@@ -6,11 +6,11 @@ import pytest
 
 from rentloom.plans.extract import cards, finance, geocodes
 from rentloom.plans.extract import sql as extract_sql
-from rentloom.plans.ingest import backfill, loads, recovery, store
+from rentloom.plans.ingest import backfill, loads, recovery, replay, store
 from rentloom.plans.ingest import sql as ingest_sql
 from rentloom.plans.market import distribution, indicators, indices, lifecycle, relisting, spatial, trends
 from rentloom.plans.market import sql as market_sql
-from rentloom.plans.mart import dashboard, export, refresh, schedule, views
+from rentloom.plans.mart import dashboard, export, live, publish, refresh, schedule, views
 from rentloom.plans.mart import sql as mart_sql
 from rentloom.plans.quality import keys, repairs, rules, scrapes
 from rentloom.plans.quality import geocoding as geocoding_audits
@@ -38,6 +38,7 @@ QUERIES_AND_SQL = [
     (loads.load_prices, ingest_sql.LOAD_PRICES),
     (loads.load_rates, ingest_sql.LOAD_RATES),
     (loads.load_closes, ingest_sql.LOAD_CLOSES),
+    (replay.replay_rejected_rents, ingest_sql.REPLAY_REJECTED_RENTS),
     (backfill.backfill_runs, ingest_sql.BACKFILL_RUNS),
     (recovery.ingest_resume_after_stop, ingest_sql.INGEST_RESUME_AFTER_STOP),
     (keys.check_primary_keys, quality_sql.CHECK_PRIMARY_KEYS),
@@ -63,6 +64,8 @@ QUERIES_AND_SQL = [
     (refresh.refresh_mart, mart_sql.PROPERTY_FACT),
     (refresh.refresh_mart_incremental, mart_sql.REFRESH_MART_INCREMENTAL),
     (schedule.scheduled_run, mart_sql.SCHEDULED_RUN),
+    (live.live_mart_views, mart_sql.LIVE_MART_VIEWS),
+    (publish.publish_mart_tables, mart_sql.PUBLISH_MART_TABLES),
     (export.export_dashboard_star, mart_sql.EXPORT_DASHBOARD_STAR),
     (dashboard.price_histogram, mart_sql.PRICE_HISTOGRAM),
     (dashboard.price_by_district, mart_sql.PRICE_BY_DISTRICT),
@@ -100,12 +103,13 @@ def started(request, spark):
 
     The awkward rows are run as large input would be, with every join shuffled, and outside UTC.
     """
-    location, session = request.getfixturevalue(request.param), spark.newSession()
-    if request.param == "awkward":
-        for name, value in {**NO_BROADCASTS, "spark.sql.session.timeZone": "America/New_York"}.items():
-            session.conf.set(name, value)
+    location = request.getfixturevalue(request.param)
 
     def run(query):
+        session = spark.newSession()
+        if request.param == "awkward":
+            for name, value in {**NO_BROADCASTS, "spark.sql.session.timeZone": "America/New_York"}.items():
+                session.conf.set(name, value)
         result = query(session, location)
         return result.dtypes, result.collect()
 

@@ -2,14 +2,17 @@
 
 import json
 
+import pytest
+
 from rentloom.catalog import named_queries
 from rentloom.cli import main
+from rentloom.plans.mart.refresh import MART_TABLES, refresh
 from rentloom.sources.database import Database
 from rentloom.sources.folder import TableFolder
 from rentloom.sources.warehouse import Warehouse
 from rentloom.streaming.listings import current_listings
 from rentloom.tables import GEOCODE_PRIMARY, PRICES, PROPERTY_FACT, SCRAPED_CARDS
-from tests.builders import card, day, land, primary_body, request_for, response
+from tests.builders import alternate_body, card, day, home, land, primary_body, request_for, response
 from tests.support import rows_of
 
 
@@ -41,6 +44,29 @@ def test_a_stream_catches_up_file_by_file(spark, tables, tmp_path):
     assert rows_of(current_listings(target)) == [(1, day(0), day(4), 900, "1 Elm Road", True)]
 
 
+def test_the_stream_of_facts_follows_what_a_store_publishes(spark, tables, tmp_path):
+    landing = tables(
+        area_codes=[("A1", "Ash")],
+        properties=[home(1)],
+        prices=[(1, day(0), 800)],
+        scraped_cards=[card(1, "prop1", run=4), card(2, "prop2")],
+        geocode_alternate=[response(1, body=alternate_body())],
+    )
+    store, mart = str(tmp_path / "store"), str(tmp_path / "mart")
+    with pytest.raises(FileNotFoundError):
+        main(["stream", "rent-facts", store, mart], spark)
+    main(["create-store", store, "--history", landing], spark)
+    main(["stream", "rent-facts", store, mart], spark)
+    assert Warehouse(spark, mart).read(PROPERTY_FACT).count() == 2
+
+    main(["ingest", landing, store, "--geocoder", "alternate"], spark)
+    Warehouse(spark, store).append(PRICES, PRICES.literal(spark, [(1, day(9), 1)]))
+    main(["stream", "rent-facts", store, mart], spark)
+    streamed, rebuilt = Warehouse(spark, mart), refresh(spark, store, str(tmp_path / "rebuilt"))
+    assert [fact[2:] for fact in rows_of(streamed.read(PROPERTY_FACT))] == [(900, 900, 2)] * 2 + [(1000, 1000, 1)] * 2
+    assert all(rows_of(streamed.read(table)) == rows_of(rebuilt.read(table)) for table in MART_TABLES)
+
+
 def test_failed_geocoder_calls_are_landed_in_a_new_table(spark, tmp_path):
     land(tmp_path, SCRAPED_CARDS, [card(1, "prop1")])
     url_file = tmp_path / "url.txt"

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from rentloom.operators.constraints import ConstraintError
 from rentloom.plans.extract.geocodes import location_lookup
-from rentloom.plans.ingest.backfill import backfill
+from rentloom.plans.ingest.backfill import LATE_CARDS, backfill
 from rentloom.plans.ingest.loads import LOAD_LOG, ingest, load_listings, load_rates
 from rentloom.plans.ingest.recovery import DrillStop, stop_after_writing
+from rentloom.plans.ingest.replay import REPLAY_LOG, replay_rents, waiting_cards
 from rentloom.plans.ingest.screening import REJECTED_CARDS, REJECTED_PULLS, REJECTED_RATES, CardBatch
 from rentloom.plans.ingest.store import HISTORY_CHECKS, set_up_store, writable_copy
 from rentloom.plans.quality.keys import REPEATED_KEYS, audit_keys
@@ -18,7 +19,7 @@ from rentloom.plans.quality.rules import QUARANTINE, quarantine
 from rentloom.sources.folder import TableFolder
 from rentloom.sources.warehouse import Warehouse
 from rentloom.tables import AREA_CODES, CLOSES, PRICES, PROPERTIES, RATES, SCRAPED_CARDS, STORE_TABLES
-from tests.builders import bar, card, day, home, primary_body, response
+from tests.builders import bar, card, day, home, land, primary_body, response
 from tests.support import rows_of
 
 LOADED = {
@@ -131,6 +132,31 @@ def test_backfill_equals_loading_run_by_run_and_is_not_repeated(landing):
         assert rows_of(at_once.read(table)) == rows_of(in_turn.read(table))
 
 
+def test_a_late_card_of_a_finished_run_is_set_aside_and_counted_once(spark, landing):
+    cards, locations, store = landing.read(SCRAPED_CARDS), location_lookup(landing), writable_copy(landing)
+    backfill(store, cards, locations)
+    before = contents(spark, store.location)
+    land(landing.location, SCRAPED_CARDS, [card(9, "prop9")] * 2)
+    for _ in range(2):
+        backfill(store, landing.read(SCRAPED_CARDS), locations)
+    assert contents(spark, store.location) == before
+    assert rows_of(store.read(LATE_CARDS)) == [(9, day(0), "run_finished", "prop9", "£1,000 pcm", "1 Elm Road")]
+    assert rows_of(store.read(LOAD_LOG).where("table_name = 'late_cards'").select("rows_loaded")) == [(1,)]
+
+
+def test_a_replay_loads_waiting_rents_once_even_after_a_stop(spark, landing):
+    store = writable_copy(landing)
+    backfill(store, landing.read(SCRAPED_CARDS), location_lookup(landing))
+    with pytest.raises(DrillStop):
+        replay_rents(Warehouse(spark, store.location, on_written=stop_after_writing(REJECTED_CARDS)))
+    waiting = (3, day(0), 3, 1000, 1, "waiting")
+    assert rows_of(replay_rents(store)) == [(2, day(0), 2, 900, 1, "loaded"), waiting]
+    assert rows_of(replay_rents(store)) == [waiting]
+    assert rows_of(store.read(PRICES)) == LOADED[PRICES]
+    assert rows_of(waiting_cards(store).select("card_id")) == [(3,)]
+    assert rows_of(store.read(REPLAY_LOG).drop("version")) == [(0, 1), (1, 1)]
+
+
 def test_a_store_from_nothing_has_only_the_default_areas(warehouse):
     set_up_store(warehouse)
     assert all(map(warehouse.has, STORE_TABLES))

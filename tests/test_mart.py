@@ -1,7 +1,7 @@
 """Building, refreshing and exporting the mart, and the run that a scheduler calls."""
 
-from datetime import timedelta
-from pathlib import Path
+from datetime import datetime, timedelta
+from decimal import Decimal
 
 import pytest
 
@@ -9,14 +9,17 @@ from rentloom.operators.constraints import ConstraintError
 from rentloom.plans.history import History
 from rentloom.plans.ingest.recovery import DrillStop, stop_after_writing
 from rentloom.plans.ingest.store import writable_copy
-from rentloom.plans.mart import schedule, views
+from rentloom.plans.mart import schedule
 from rentloom.plans.mart.dashboard import binned_prices
 from rentloom.plans.mart.export import RENT_EXTRACT, export_star
+from rentloom.plans.mart.live import register_views
+from rentloom.plans.mart.publish import publish
 from rentloom.plans.mart.refresh import MART_TABLES, merge_changes, rebuild, refresh
+from rentloom.sources.files import Files
 from rentloom.sources.folder import TableFolder
-from rentloom.sources.warehouse import Warehouse
+from rentloom.sources.warehouse import Tables, Warehouse
 from rentloom.tables import AREA_CODES, AREA_DIM, DATE_DIM, PRICES, PROPERTIES, PROPERTY_FACT
-from tests.builders import card, day, home
+from tests.builders import alternate_body, bar, card, card_html, day, home, page, response
 from tests.support import rows_of
 
 FACTS = [
@@ -52,12 +55,18 @@ def contents(spark, location):
     return {table: rows_of(mart.read(table)) for table in MART_TABLES}
 
 
-def test_views_can_be_queried_in_sql(spark, location):
-    views.register_views(History.open(spark, location))
-    assert rows_of(spark.sql("SELECT * FROM rent_facts")) == FACTS
-    assert rows_of(spark.sql("SELECT * FROM area_facts UNION SELECT * FROM market_facts")) == FACTS
-    assert rows_of(spark.sql("SELECT * FROM price_dates")) == [(day(0), "January", 2024), (day(4), "January", 2024)]
-    assert rows_of(spark.sql("SELECT prop_id, area_code, price FROM current_listings")) == [(3, "A1", None)]
+def test_views_show_every_published_load_and_nothing_else(spark, store):
+    register_views(Tables(spark, store.location))
+    assert rows_of(spark.sql("SELECT * FROM area_fact UNION SELECT * FROM all_fact")) == FACTS
+    assert rows_of(spark.sql("SELECT * FROM date_dim")) == [(day(0), "January", 2024), (day(4), "January", 2024)]
+    assert rows_of(spark.sql("SELECT prop_id, area_code, price FROM current_properties")) == [(3, "A1", None)]
+
+    other_job = Warehouse(spark.newSession(), store.location)
+    with other_job.transaction():
+        other_job.append(PRICES, PRICES.literal(other_job.spark, [(4, day(7), 900)]))
+        assert rows_of(spark.sql("SELECT * FROM property_fact")) == FACTS
+    assert rows_of(spark.sql("SELECT * FROM property_fact")) == [*FACTS, (day(7), "all", 900, 900, 1)]
+    assert rows_of(spark.sql("SELECT prop_id, area_code, price FROM current_properties")) == [(4, None, 900)]
 
 
 def test_bins_take_halves_away_from_zero(spark):
@@ -122,16 +131,38 @@ def test_merging_needs_a_mart_built_from_the_store(store, warehouse):
         merge_changes(store, warehouse)
 
 
-def test_an_export_replaces_the_last_unless_it_loses_facts(spark, warehouse):
+def test_a_publication_that_fails_half_way_leaves_all_tables_as_they_were(spark, store, tmp_path, monkeypatch):
+    def published():
+        paths = {table: f"{tmp_path}/published/{table.name}.parquet" for table in MART_TABLES}
+        return {table: rows_of(spark.read.parquet(path)) for table, path in paths.items()}
+
+    def move_all_but_new_facts(files, name, new_name, move=Files.move):
+        if name.startswith("_drafts") and PROPERTY_FACT.name in name:
+            raise OSError("storage went away")
+        move(files, name, new_name)
+
+    publish(refresh(spark, store.location, str(tmp_path)))
+    old = contents(spark, tmp_path)
+    add(store, PRICES, (1, day(7), 900))
+    mart = refresh(spark, store.location, str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Files, "move", move_all_but_new_facts)
+        publish(mart)
+    assert published() == old
+    publish(mart)
+    assert published() == contents(spark, tmp_path) != old
+
+
+def test_an_export_replaces_the_last_at_one_path_unless_it_loses_facts(spark, tmp_path):
     facts = PROPERTY_FACT.literal(spark, FACTS[2:3])
     dates = DATE_DIM.literal(spark, [(day(4), "January", 2024)])
-    export_star(facts, dates, AREA_DIM.literal(spark, [("A1", "Old")]), warehouse)
-    folder = export_star(facts, dates, AREA_DIM.literal(spark, [("A1", 'Ash, "Upper"')]), warehouse)
+    target = export_star(facts, dates, AREA_DIM.literal(spark, [("A1", "Old")]), str(tmp_path))
+    export_star(facts, dates, AREA_DIM.literal(spark, [("A1", 'Ash, "Upper"')]), str(tmp_path))
     with pytest.raises(ConstraintError):
-        export_star(facts, dates, AREA_DIM.literal(spark, [("B2", "Birch")]), warehouse)
+        export_star(facts, dates, AREA_DIM.literal(spark, [("B2", "Birch")]), str(tmp_path))
 
-    assert rows_of(warehouse.read(RENT_EXTRACT)) == [(day(4), "January", 2024, "A1", 'Ash, "Upper"', None, None, 1)]
-    (file,) = Path(folder.removeprefix("file:")).glob("*.csv")
+    assert rows_of(target.read(RENT_EXTRACT)) == [(day(4), "January", 2024, "A1", 'Ash, "Upper"', None, None, 1)]
+    (file,) = (tmp_path / "rent_extract.csv").rglob("*.csv")
     assert file.read_text().splitlines() == [
         "price_date,month_name,year_number,area_code,district,avg_price,median_price,num_properties",
         '2024-01-05,January,2024,A1,"Ash, ""Upper""",,,1',
@@ -161,3 +192,25 @@ def test_the_mart_is_not_refreshed_after_a_failed_ingest(spark, store, tmp_path)
         schedule.run(spark, str(tmp_path / "nothing"), store.location, str(tmp_path / "mart"), timedelta(0))
     assert [report.attempts for report in failure.value.reports] == [2, 0]
     assert not (tmp_path / "mart").exists()
+
+
+def test_the_run_from_pages_follows_the_chosen_geocoder(spark, tables):
+    location = tables(
+        area_codes=[("A1", "Ash"), ("B2", "Birch")],
+        properties=[home(9)],
+        prices=[(9, day(0), 700)],
+        closes=[(day(4), None)],
+        result_pages=[page(1, card_html() + card_html("prop2", "£2,000 pcm", "2 Oak Road"), run=4)] * 2,
+        geocode_primary=[response(1), response(2, "2 Oak Road")],
+        geocode_alternate=[response(1, body=alternate_body(postcode="B2 2BB"))],
+        rate_downloads=[(1, day(4), 200, "DATE,IUMSOIA\n03 Jan 2024,3.2")],
+        close_bars=[bar(1, 1, datetime(2024, 1, 4), 401.5, run=4)],
+    )
+    in_force = Decimal("3.2"), Decimal("401.5")
+    stored = [(day(0), area, 700, 700, 1, None, None) for area in ("A1", "all")]
+    assert rows_of(schedule.pages_to_mart(spark, location)) == [
+        *(("alternate", *fact) for fact in stored),
+        *(("alternate", day(4), area, 1000, 1000, 1, *in_force) for area in ("B2", "all")),
+        *(("primary", *fact) for fact in stored),
+        *(("primary", day(4), area, 1500, 1500, 2, *in_force) for area in ("A1", "all")),
+    ]

@@ -2,16 +2,23 @@
 
 import re
 
+import pytest
+from pyspark.sql import functions as F
+
 from rentloom.plans.extract import cards, pages
+from rentloom.plans.extract.geocodes import location_lookup
 from rentloom.plans.history import History
-from rentloom.plans.ingest.screening import CardBatch, screen_prices
+from rentloom.plans.ingest.loads import load_listings
+from rentloom.plans.ingest.screening import CardBatch, screen_cards
 from rentloom.plans.market import distribution, indicators, lifecycle
 from rentloom.plans.mart import dashboard, views
 from rentloom.plans.mart.sample import dashboard_sample
+from rentloom.plans.quality import scrapes
 from rentloom.sources.folder import TableFolder
-from rentloom.tables import PRICES, PROPERTIES, SCRAPED_CARDS
-from tests.builders import day
-from tests.support import plan_of
+from rentloom.streaming.pages import start_page_cards
+from rentloom.tables import PRICES, PROPERTIES, RESULT_PAGES, SCRAPED_CARDS
+from tests.builders import card, card_html, day, page, response
+from tests.support import NO_BROADCASTS, plan_of, settings
 
 
 def operators(frame):
@@ -53,8 +60,9 @@ def test_indicators_are_attached_by_equality(spark, sample, no_broadcasts):
 
 def test_pages_are_tokenised_once_inside_the_jvm(spark, sample):
     for query in (pages.extract_page_cards, pages.crawl_completeness):
-        plan = plan_of(query(spark, sample))
-        assert plan.count("regexp_extract_all(html") == 1 and not re.search("Python|Arrow|Pandas", plan)
+        result = query(spark, sample)
+        assert plan_of(result).count("regexp_extract_all(html") == 1
+        assert not re.search("Python|Arrow|Pandas", " ".join(operators(result)))
 
 
 def test_first_prices_parse_once_and_need_no_sort(spark, sample):
@@ -68,5 +76,32 @@ def test_the_snapshot_and_a_price_load_prune_the_stored_dates(spark, sample, war
         warehouse.append(PRICES, PRICES.literal(spark, [(1, day(0), 10)]))
     assert re.search(r"PartitionFilters: .*Subquery", plan_of(History.of(warehouse).latest().prices))
 
-    screened = screen_prices(CardBatch(TableFolder(spark, sample).read(SCRAPED_CARDS)), warehouse.read(PROPERTIES))
+    landing = TableFolder(spark, sample)
+    batch = CardBatch(landing.read(SCRAPED_CARDS))
+    _, screened = screen_cards(batch, location_lookup(landing), warehouse.read(PROPERTIES))
     assert re.search(r"PartitionFilters: .*>=.*<=", plan_of(warehouse.read(PRICES).where(screened.accepted_within)))
+
+
+@pytest.mark.parametrize("joins", [{}, NO_BROADCASTS], ids=["broadcast", "shuffled"])
+def test_a_load_reads_the_cards_twice(spark, tables, warehouse, joins):
+    rows = [card(1, "prop1"), card(2, "prop2", address="Nowhere"), card(3, "advert")]
+    landing = TableFolder(spark, tables(scraped_cards=rows, geocode_primary=[response(1)]))
+    read = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: read.add(1) or True, "boolean").asNondeterministic()
+    with settings(spark, joins):
+        load_listings(warehouse, CardBatch(landing.read(SCRAPED_CARDS).where(counted())), location_lookup(landing))
+    assert read.value == 2 * len(rows)
+
+
+def test_no_table_of_dates_is_broadcast_unmeasured(spark, sample, no_broadcasts):
+    for query in (lifecycle.listing_turnover, scrapes.reconcile_cards_with_store, indicators.rents_with_indicators):
+        assert "Broadcast" not in plan_of(query(spark, sample))
+
+
+def test_the_page_stream_keeps_html_out_of_python_and_the_shuffle(spark, tables, tmp_path, capsys):
+    landing = TableFolder(spark, tables(result_pages=[page(1, card_html())]))
+    query = start_page_cards(landing.stream(RESULT_PAGES), TableFolder(spark, str(tmp_path)))
+    query.awaitTermination()
+    query.explain()
+    above, python, _ = re.split("(MapInArrow.*)", capsys.readouterr().out)
+    assert "Exchange" in above and "html" not in above + python

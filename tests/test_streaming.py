@@ -9,15 +9,26 @@ from pyspark.errors import StreamingQueryException
 
 from rentloom.plans.extract.geocodes import location_lookup
 from rentloom.plans.ingest import sql as ingest_sql
+from rentloom.plans.ingest.loads import load_listings
 from rentloom.plans.ingest.recovery import stop_after_writing
-from rentloom.plans.ingest.screening import REJECTED_CARDS
+from rentloom.plans.ingest.replay import waiting_cards
+from rentloom.plans.ingest.screening import REJECTED_CARDS, CardBatch
 from rentloom.plans.ingest.store import writable_copy
 from rentloom.plans.mart import sql as mart_sql
 from rentloom.sources.folder import TableFolder
 from rentloom.sources.warehouse import Warehouse
 from rentloom.streaming import facts, geocoding, ingest, listings, monitoring, pages, sql
 from rentloom.streaming.changelog import ChangeLog
-from rentloom.tables import AREA_CODES, GEOCODE_PRIMARY, PRICES, PROPERTIES, PROPERTY_FACT, RESULT_PAGES, SCRAPED_CARDS
+from rentloom.tables import (
+    AREA_CODES,
+    DATE_DIM,
+    GEOCODE_PRIMARY,
+    PRICES,
+    PROPERTIES,
+    PROPERTY_FACT,
+    RESULT_PAGES,
+    SCRAPED_CARDS,
+)
 from tests import pages_by_hand
 from tests.builders import card, day, home, land, primary_body, response
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, sql_rows
@@ -60,7 +71,7 @@ def test_card_streams(spark, awkward, inbox, warehouse, start, read, expected):
         return start(inbox.stream(SCRAPED_CARDS), Warehouse(spark, warehouse.location))
 
     deliver_in_parts(awkward, inbox, [SCRAPED_CARDS], restart, warehouse.location)
-    assert_matches_sql(read(Warehouse(spark, warehouse.location)), expected, awkward)
+    assert_matches_sql(read(Warehouse(spark, warehouse.location)).drop("day"), expected, awkward)
 
 
 def test_geocode_matches(spark, awkward, inbox, warehouse):
@@ -78,7 +89,9 @@ def test_rent_facts(spark, awkward, inbox, warehouse):
         return facts.start_rent_facts(inbox.stream(PRICES), awkward, Warehouse(spark, warehouse.location))
 
     deliver_in_parts(awkward, inbox, [PRICES], restart, warehouse.location)
-    assert_matches_sql(Warehouse(spark, warehouse.location).read(PROPERTY_FACT), mart_sql.PROPERTY_FACT, awkward)
+    mart = Warehouse(spark, warehouse.location)
+    assert_matches_sql(mart.read(PROPERTY_FACT), mart_sql.PROPERTY_FACT, awkward)
+    assert_matches_sql(mart.read(DATE_DIM), mart_sql.DATE_DIM, awkward)
 
 
 def test_page_cards(spark, awkward, inbox, tmp_path):
@@ -106,8 +119,9 @@ def test_ingest(spark, awkward, inbox):
     store = Warehouse(spark, location)
     assert_matches_sql(store.read(PROPERTIES), ingest_sql.LOAD_PROPERTIES, awkward)
     assert_matches_sql(store.read(PRICES), ingest_sql.LOAD_PRICES, awkward)
-    rejected = rows_of(store.read(REJECTED_CARDS).select(*REJECTED_CARDS.key))
-    assert rejected and len(rejected) == len(set(rejected))
+    at_once = writable_copy(source)
+    load_listings(at_once, CardBatch(source.read(SCRAPED_CARDS)), locations)
+    assert rows_of(store.read(REJECTED_CARDS)) == rows_of(at_once.read(REJECTED_CARDS)) != []
 
 
 def test_a_price_waits_for_its_property_and_an_earlier_card_takes_over(spark, tables, inbox, warehouse):
@@ -117,7 +131,8 @@ def test_a_price_waits_for_its_property_and_an_earlier_card_takes_over(spark, ta
     def after(row):
         land(inbox.location, SCRAPED_CARDS, [row])
         ingest.start_ingest(inbox.stream(SCRAPED_CARDS), locations, warehouse).awaitTermination()
-        return [rows_of(warehouse.read(table)) for table in (PROPERTIES, PRICES, ingest.WAITING_PRICES)]
+        waiting = waiting_cards(warehouse).select("prop_id", "run_date", "price", "card_id")
+        return [rows_of(rows) for rows in (warehouse.read(PROPERTIES), warehouse.read(PRICES), waiting)]
 
     assert after(card(5, "prop1", "£500 pcm", address=None)) == [[], [], [(1, day(0), 500, 5)]]
     assert after(card(9, "prop1", "£900 pcm")) == [[home(1)], [(1, day(0), 500)], []]
@@ -125,6 +140,36 @@ def test_a_price_waits_for_its_property_and_an_earlier_card_takes_over(spark, ta
     assert after(earliest) == [[home(1, "2 Oak Road", "B2 2BB")], [(1, day(0), 200)], []]
 
 
+@pytest.mark.parametrize("name", ["price_drops", "scrape_health", "scrape_sessions", "rent_facts", "ingest"])
+def test_one_more_row_rewrites_no_others(spark, tables, inbox, warehouse, name):
+    store = tables(properties=[home(number) for number in range(6)], geocode_primary=[response(1)])
+    locations = location_lookup(TableFolder(spark, store))
+    start, watched = {
+        "price_drops": (listings.start_price_drops, [listings.SEEN_PRICES, listings.PRICE_DROPS]),
+        "scrape_health": (monitoring.start_scrape_health, [monitoring.SEARCH_HEALTH, monitoring.SCRAPE_HEALTH]),
+        "scrape_sessions": (monitoring.start_scrape_sessions, [monitoring.SCRAPE_SESSIONS]),
+        "rent_facts": (lambda new, to: facts.start_rent_facts(new, store, to), [facts.RENT_HISTOGRAM, PROPERTY_FACT]),
+        "ingest": (lambda new, to: ingest.start_ingest(new, locations, to), [PRICES, REJECTED_CARDS]),
+    }[name]
+    table = PRICES if name == "rent_facts" else SCRAPED_CARDS
+
+    def row(number, run, rent):
+        address = "1 Elm Road" if run == 0 and number < 4 else None
+        as_card = card(10 * run + number, f"prop{number}", f"£{rent} pcm", address, run)
+        return (number, day(run), rent) if table is PRICES else as_card
+
+    def deliver(rents):
+        land(inbox.location, table, [row(*rent) for rent in rents])
+        start(inbox.stream(table), warehouse).awaitTermination()
+
+    deliver([(number, run, 1000 - 100 * run) for number in range(6) for run in range(4)])
+    caught_up = Warehouse(spark, warehouse.location)
+    deliver([(1, 7, 300)])
+    for kept in watched:
+        assert len(caught_up.folders(kept)) >= 3 and set(caught_up.folders(kept)) < set(warehouse.folders(kept))
+        assert warehouse.read_changes(kept, caught_up).count() == 1
+
+
 def test_a_late_card_withdraws_an_alert(inbox, warehouse):
     def after(*rows):
         land(inbox.location, SCRAPED_CARDS, rows)

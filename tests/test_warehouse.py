@@ -77,6 +77,19 @@ def test_compaction_merges_only_crowded_dates(warehouse):
     assert warehouse.folders(PRICES)[:-1] == oldest
 
 
+def test_compaction_leaves_large_folders_alone(spark, warehouse):
+    append(warehouse, (-1, day(0), 10))
+    many = spark.range(5000).selectExpr("id AS prop_id", f"'{day(0)}' AS price_date", "1 AS price")
+    with warehouse.transaction():
+        warehouse.append(PRICES, many)
+    large = warehouse.folders(PRICES)
+    for prop_id in (-2, -3):
+        append(warehouse, (prop_id, day(0), 10))
+    with warehouse.transaction():
+        warehouse.compact(PRICES, max_folders=3)
+    assert warehouse.folders(PRICES)[:-1] == large and warehouse.read(PRICES).count() == 5003
+
+
 def test_the_latest_version_is_found_after_old_ones_are_cleared(warehouse, tmp_path):
     append(warehouse, (1, day(0), 10))
     append(warehouse, (2, day(0), 20))
