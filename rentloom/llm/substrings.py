@@ -7,7 +7,7 @@ through a repeat that has another source, so the windows that straddle a factor'
 Parsing every document against every block would be quadratic. Instead the blocks are indexed by minimizers
 (Roberts et al., 2004): consecutive windows that share their least sub-window form a passage, and that sub-window,
 its anchor, names the one block in which any of them can have a match. A passage whose anchor occurs once is all
-literals, and is never shuffled. So the result is exact, and the cost beyond one scan follows the repeated text.
+literals and goes to no block. So the result is exact, and the parsing grows only with the repeated text.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from rentloom.llm.arrays import Words, as_binaries, as_lists, bounds_of, covered
 from rentloom.llm.corpus import slices, text_key, text_udf
-from rentloom.operators.joins import lookup_join
+from rentloom.operators.joins import lookup_join, salted_join
 from rentloom.session import scratch_table
 
 _PASSAGES_PER_BLOCK = 10_000
@@ -42,16 +42,17 @@ def remove_repeats(docs: DataFrame, window: int = 35, passages_per_anchor: int =
     like any other. Other columns are ignored, and no rows give no rows.
     """
     texts = docs.select("doc_id", "text", text_key().alias("key"))
-    passages = scratch_table(_shared_passages(texts, window))
+    index = scratch_table(_anchor_index(texts, window))
+    passages = scratch_table(_shared_passages(texts, index, window))
     passages, count = _without_crowded_anchors(passages, window, passages_per_anchor)
     factors = scratch_table(_long_factors(passages, count, window))
 
     places = passages.select("key", "offset", "passage")
     span = F.struct(*((F.col("offset") + F.col(end)).alias(end) for end in ("start", "end")))
-    found = lookup_join(places, factors, ["passage"], ["key", "offset"], "inner")
+    found = salted_join(places, factors, ["passage"], ["key", "offset"], "inner")
     spans = scratch_table(found.groupBy("key").agg(F.collect_set(span).alias("spans")))
     cut = text_udf(docs.sparkSession, _cut, f"n_words bigint, n_removed bigint, spans {_SPANS}, kept_text string")
-    marked = lookup_join(texts, spans, ["key"], ["doc_id"])
+    marked = salted_join(texts, spans, ["key"], ["doc_id"], tally=index.withColumn("count", F.lit(1)))
     return marked.select("doc_id", cut("text", "spans").alias("cut")).select("doc_id", "cut.*")
 
 
@@ -105,14 +106,21 @@ def factorise(block: Words, has_twin: np.ndarray, window: int) -> tuple[np.ndarr
     return tuple(np.hstack(factors))
 
 
-def _shared_passages(texts: DataFrame, window: int) -> DataFrame:
-    """The passages whose anchor occurs more than once, spelt out once for all ``copies`` of their text."""
+def _anchor_index(texts: DataFrame, window: int) -> DataFrame:
+    """Each row's ``key`` and ``doc_id`` with the ``anchors`` of its passages, in order."""
 
     def anchors_of(batch: pa.Array) -> pa.Array:
         words = Words(batch)
         starts, _, anchors = anchored_passages(words, window)
         return as_lists(np.searchsorted(starts, words.first), anchors)
 
+    anchors = text_udf(texts.sparkSession, anchors_of, "array<bigint>")("text")
+    return texts.select("key", "doc_id", anchors.alias("anchors"))
+
+
+def _shared_passages(texts: DataFrame, index: DataFrame, window: int) -> DataFrame:
+    """The passages whose anchor occurs more than once, spelt out once for all ``copies`` of their text."""
+
     def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole[part] for whole in batches for part in slices(whole["text"])):
             words = Words(batch["text"])
@@ -131,18 +139,16 @@ def _shared_passages(texts: DataFrame, window: int) -> DataFrame:
                     }
                 )
 
-    anchors = text_udf(texts.sparkSession, anchors_of, "array<bigint>")("text")
-    index = scratch_table(texts.select("key", "doc_id", anchors.alias("anchors")))
     uses = index.select("key", "doc_id", F.posexplode("anchors").alias("ordinal", "anchor"))
     shared = scratch_table(uses.groupBy("anchor").count().where("count > 1").select("anchor"))
-    by_text = lookup_join(uses, shared, ["anchor"], ["doc_id", "ordinal"], "left_semi").groupBy("key")
+    by_text = salted_join(uses, shared, ["anchor"], ["doc_id", "ordinal"], "left_semi").groupBy("key")
     ordinals = F.collect_set("ordinal")
     copies = (F.count("*") / F.size(ordinals)).cast("bigint")
     wanted = by_text.agg(F.min("doc_id").alias("doc_id"), ordinals.alias("wanted"), copies.alias("copies"))
 
     row = F.xxhash64("key", "doc_id").alias("row")
     wanted = scratch_table(wanted.select(row, "wanted", "copies"))
-    chosen = lookup_join(texts.select(row, "key", "text"), wanted, ["row"], ["row"], "inner")
+    chosen = texts.select(row, "key", "text").join(wanted, "row")
     spelt = chosen.mapInArrow(spell_out, "key bigint, copies bigint, offset int, anchor bigint, text string")
     return spelt.withColumn("passage", F.xxhash64("text"))
 
