@@ -19,8 +19,16 @@ def named_queries() -> dict[str, Query]:
     queries = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                is_own = function.__module__ == found.name and not name.startswith("_")
-                if is_own and list(inspect.signature(function).parameters) == ["spark", "location"]:
-                    queries[name] = function
+            queries |= queries_in(importlib.import_module(found.name))
     return queries
+
+
+def queries_in(module: ModuleType) -> dict[str, Query]:
+    """The queries that one module defines, by name."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters) == ["spark", "location"]
+    }
