@@ -6,6 +6,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,12 +85,27 @@ def write_load(store: Warehouse, screened: Screened) -> Load:
     return load
 
 
-def commit_load(store: Warehouse, screened: Screened) -> Load:
-    """Run one load as a transaction of its own: its rows, rejects and log entry appear together."""
-    with store.transaction():
-        load = write_load(store, screened)
-    logger.info("Loaded %d rows into %s, which now has %d", load.rows_loaded, load.table.name, load.rows_after)
-    return load
+def commit_loads(store: Warehouse, screenings: Sequence[Screened]) -> list[Load]:
+    """Run each load as a transaction of its own, in which its rows, rejects and log entry appear together.
+
+    The loads are written at the same time, and published in order up to the first that has failed.
+    """
+
+    def attempt(draft: Warehouse, screened: Screened) -> Load | Exception:
+        try:
+            return write_load(draft, screened)
+        except Exception as error:
+            return error
+
+    drafts = [store.draft(number) for number in range(len(screenings))]
+    loads = concurrently(store.spark, *(partial(attempt, *pair) for pair in zip(drafts, screenings)))
+    for draft, load in zip(drafts, loads):
+        if isinstance(load, Exception):
+            raise load
+        with store.transaction():
+            store.adopt(draft)
+        logger.info("Loaded %d rows into %s, which now has %d", load.rows_loaded, load.table.name, load.rows_after)
+    return loads
 
 
 def screen_finance(landing: TableSource, store: TableSource) -> tuple[Screened, Screened]:
@@ -125,13 +141,12 @@ def ingest(
     """
     store = Warehouse(spark, store_location, on_written=on_written).require(*STORE_TABLES)
     landing = TableFolder(spark, landing_location, since)
-    return [commit_load(store, screened) for screened in screen_landing(landing, store, geocoders)]
+    return commit_loads(store, screen_landing(landing, store, geocoders))
 
 
-def load_listings(store: Warehouse, batch: CardBatch, locations: DataFrame) -> tuple[Load, Load]:
+def load_listings(store: Warehouse, batch: CardBatch, locations: DataFrame) -> list[Load]:
     """Load a batch of cards: first its properties, then the prices that depend on them."""
-    properties, prices = screen_cards(batch, locations, store.read(PROPERTIES))
-    return commit_load(store, properties), commit_load(store, prices)
+    return commit_loads(store, screen_cards(batch, locations, store.read(PROPERTIES)))
 
 
 def ingest_to_store(spark: SparkSession, location: str) -> DataFrame:
@@ -169,7 +184,7 @@ def load_rates(spark: SparkSession, location: str) -> DataFrame:
     """Add the downloaded rates from the last stored date on to a copy of the rate table, and return it."""
     tables = TableFolder(spark, location)
     store = writable_copy(tables)
-    commit_load(store, screen_rates(tables.read(RATE_DOWNLOADS), store.read(RATES)))
+    commit_loads(store, [screen_rates(tables.read(RATE_DOWNLOADS), store.read(RATES))])
     return store.read(RATES)
 
 
@@ -177,10 +192,10 @@ def load_closes(spark: SparkSession, location: str) -> DataFrame:
     """Add the newest close of each history pull to a copy of the close table, and return it."""
     tables = TableFolder(spark, location)
     store = writable_copy(tables)
-    commit_load(store, screen_closes(tables.read(CLOSE_BARS)))
+    commit_loads(store, [screen_closes(tables.read(CLOSE_BARS))])
     return store.read(CLOSES)
 
 
 def _load_properties(landing: TableSource, store: Warehouse, locations: DataFrame) -> Load:
     properties, _ = screen_cards(CardBatch(landing.read(SCRAPED_CARDS)), locations, store.read(PROPERTIES))
-    return commit_load(store, properties)
+    return commit_loads(store, [properties])[0]

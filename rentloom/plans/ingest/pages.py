@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rentloom.plans.extract.geocodes import PRIMARY, Geocoder, location_lookup
 from rentloom.plans.extract.pages import distinct_page_cards
-from rentloom.plans.ingest.loads import Load, commit_load, load_listings, screen_finance
+from rentloom.plans.ingest.loads import Load, commit_loads, load_listings, screen_finance
 from rentloom.plans.ingest.screening import REJECTED_PAGE_CARDS, CardBatch
 from rentloom.plans.ingest.store import writable_copy
 from rentloom.session import checkpoint, concurrently
@@ -63,7 +63,7 @@ def ingest_from_pages(
     store = Warehouse(spark, store_location).require(*STORE_TABLES)
     landing = TableFolder(spark, landing_location, since)
     listings = ingest_pages(landing, store, geocoders)
-    return [*listings, *(commit_load(store, screened) for screened in screen_finance(landing, store))]
+    return [*listings, *commit_loads(store, screen_finance(landing, store))]
 
 
 def pages_to_store(spark: SparkSession, location: str) -> DataFrame:

@@ -103,10 +103,11 @@ class Warehouse:
     def live_query(self, table: Table) -> str:
         """Spark SQL for the rows of ``table`` in whichever version is the latest when it is run."""
         base, date, columns = f"{self.location}/{table.name}", table.date_column, ", ".join(table.columns)
-        empty, folder = table.empty(self.spark), _EMPTY_WRITE
-        if table.partitioned:
-            empty, folder = empty.drop(date), f"{folder}/{date}=1970-01-01"
-        empty.write.mode("ignore").parquet(f"{base}/{folder}")
+        if not self.folders(table):
+            empty, folder = table.empty(self.spark), _EMPTY_WRITE
+            if table.partitioned:
+                empty, folder = empty.drop(date), f"{folder}/{date}=1970-01-01"
+            empty.write.mode("ignore").parquet(f"{base}/{folder}")
 
         published = f"""SELECT from_json(max_by(value, _metadata.file_name), 'folders map<string, array<string>>')
             FROM text.`{self.location}/{_VERSION_FILES}`"""
@@ -132,6 +133,17 @@ class Warehouse:
             raise
         self.version += 1
 
+    def draft(self, versions_ahead: int) -> Warehouse:
+        """A private copy on which to append rows while earlier transactions are still being written."""
+        draft = copy.copy(self)
+        draft.version, draft._contents = self.version + versions_ahead, copy.deepcopy(self._contents)
+        return draft
+
+    def adopt(self, draft: Warehouse) -> None:
+        """Append what has been appended to a :meth:`draft`. Nothing may have been rewritten since it was made."""
+        for name, folders in draft._contents.folders.items():
+            self._contents.folders[name] = list(dict.fromkeys(self._contents.folders.get(name, []) + folders))
+
     def link(self, table: Table, path: str) -> None:
         """Let ``table`` start from existing Parquet files, which are neither copied nor ever changed."""
         self._contents.links[table.name] = Files(self.spark, path).root
