@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 _SLICE_BYTES = 1024 * 1024
 _BYTES_PER_ROW = 256
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     """The table ``name`` of a plain folder."""
@@ -37,8 +39,14 @@ def boxed(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct("*").alias("doc"))
 
 
-def expose_package(spark: SparkSession) -> None:
-    """Let workers import this package from a checkout. On a cluster it is installed or shipped with the job."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Set the session up for this package's Python workers.
+
+    They can then import it from a checkout; on a cluster it is installed or shipped with the job. Unless the session
+    says otherwise they get small batches, since an executor holds each batch several times over, outside its heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * _SLICE_BYTES)
     environment = spark.sparkContext.environment
     folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[2])]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))
@@ -57,5 +65,5 @@ def text_udf(spark: SparkSession, function: Callable[..., pa.Array], returns: st
     def by_slices(*columns: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(*(column[part] for column in columns)) for part in slices(columns[0])])
 
-    expose_package(spark)
+    prepare_workers(spark)
     return F.arrow_udf(by_slices, returns)

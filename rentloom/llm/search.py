@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentloom.llm.arrays import unroll
-from rentloom.llm.corpus import expose_package
+from rentloom.llm.corpus import prepare_workers
 from rentloom.operators.ranking import top_n
 from rentloom.session import scratch_table
 
@@ -58,7 +58,7 @@ def top_k(
         hits = _best_of_shard(block, shard, k)
         return pa.table([*hits, np.full(hits.shape[1], key[1].as_py())], schema=_HITS)
 
-    expose_package(spark)
+    prepare_workers(spark)
     grid = dealt(queries, "block", blocks, "shard", shards).cogroup(dealt(vectors, "shard", shards, "block", blocks))
     hits = grid.applyInArrow(search, ", ".join(f"{name} bigint" for name in _HITS.names))
     best_first, branches = [F.desc("score"), "vec_id"], shards

@@ -26,7 +26,7 @@ from rentloom.llm.corpus import text_udf, whole_text
 
 _FREQUENT_SLOTS = 1 << 18
 _CACHE_SLOTS = 1 << 21
-_MOST_TOKENS_IN_A_SLOT = 12
+_MOST_TOKENS_IN_A_SLOT = 8
 
 # The frequent pre-tokens are learnt from so many texts of at most so many bytes. They affect only the speed.
 _SAMPLE_TEXTS = 1000

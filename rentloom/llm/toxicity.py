@@ -121,10 +121,10 @@ def _logistic_fit(features: np.ndarray, labels: np.ndarray) -> tuple[float, ...]
 def _toxic_vocabulary(sample: DataFrame, max_terms: int) -> tuple[list[str], list[str]]:
     """The terms and the stems whose uses lie in toxic documents far more often than chance would have it."""
     weights = _copy_weights(sample)
-    toxic, clean = (sum(weight for _, label, weight in weights if label == wanted) for wanted in (1, 0))
+    toxic, clean = (math.fsum(row["weight"] for row in weights if row["toxic"] == label) for label in (1, 0))
     if not toxic or not clean:
         return [], []
-    weighted = sample.sparkSession.createDataFrame(weights, "id bigint, toxic int, weight double")
+    weighted = sample.sparkSession.createDataFrame(pa.Table.from_pylist(weights))
     texts = sample.select(F.xxhash64("doc_id").alias("id"), "text").join(F.broadcast(weighted), "id")
     words = texts.select("id", "toxic", "weight", F.explode(F.split(F.lower("text"), r"[^\p{L}\p{N}]+")).alias("word"))
     by_document = words.where(F.length("word").between(*_TERM_LENGTHS)).groupBy(*words.columns).count()
@@ -166,8 +166,8 @@ def _harmless_words(sample: DataFrame, lexicon: Lexicon, most: int) -> list[str]
     return [row.word for row in mostly_clean.take(most)]
 
 
-def _copy_weights(sample: DataFrame) -> list[tuple[int, int, float]]:
-    """The id's hash, the label and a weight for each document, such that a group of near copies weighs about 1.
+def _copy_weights(sample: DataFrame) -> list[dict]:
+    """Each document's hashed ``id``, ``toxic`` and a ``weight``, such that a group of near copies weighs about 1.
 
     Otherwise every rare word of a toxic document that was often copied would look abusive. The size of a group is
     estimated by how many documents have the same least shingle.
@@ -185,4 +185,4 @@ def _copy_weights(sample: DataFrame) -> list[tuple[int, int, float]]:
     probes = text_udf(sample.sparkSession, least_shingles, "array<bigint>")("text")
     rows = sample.select(F.xxhash64("doc_id"), "toxic", probes).collect()
     holders = Counter(shingle for _, _, shingles in rows for shingle in set(shingles))
-    return [(key, toxic, 1 / median(map(holders.get, shingles))) for key, toxic, shingles in rows]
+    return [{"id": key, "toxic": toxic, "weight": 1 / median(map(holders.get, least))} for key, toxic, least in rows]
