@@ -12,7 +12,7 @@ line are fetched if it has a candidate.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +26,10 @@ from rentloom.session import scratch_table
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _MOST_WEIGHT = 6
 
+# The votes on every thirteenth bit of a fingerprint are added in the lanes of one sum, so thirteen sums cover all.
+_LANE_BITS = 13
+_LANE_ONES = sum(1 << bit for bit in range(0, 64, _LANE_BITS))
+
 # Up to this many members that a leader rejects are compared with the whole bucket; more go by their rarest words.
 _FEW_OUTSIDERS = 8
 
@@ -37,19 +41,25 @@ class LineLikeness:
     Their fingerprints must agree in all but ``max_distance`` of ``blocks`` blocks, which holds for all that differ
     in at most that many bits and for many that differ in a few more. And at most the part ``1 - similarity`` of the
     longer one's words may need inserting, deleting or replacing. The defaults give 20 buckets of 32 bits per line,
-    which suits up to some billions of distinct lines; eight blocks give 56 buckets of 40 bits.
+    which suits up to some billions of distinct lines; eight blocks give 56 buckets of 40 bits. A word weighs
+    more in a short line: by default, a change of one word in 20 is found 46% of the time, in 80, 81%, in 160, 93%.
     """
 
     similarity: float = 0.8
     max_distance: int = 3
     blocks: int = 6
 
-    @property
-    def masks(self) -> list[int]:
-        """The bits of each choice of blocks, as signed 64-bit numbers."""
-        choices = combinations(range(self.blocks), self.blocks - self.max_distance)
-        masks = (sum(1 << bit for bit in range(64) if bit % self.blocks in choice) for choice in choices)
-        return [mask - (mask >> 63 << 64) for mask in masks]
+    def buckets(self, fingerprint: Column) -> Column:
+        """An array with, for each choice of blocks, its number followed by the bits of those blocks."""
+        bounds = [64 * block // self.blocks for block in range(self.blocks + 1)]
+        keys = []
+        for number, choice in enumerate(combinations(pairwise(bounds), self.blocks - self.max_distance)):
+            key = F.lit(number).cast("bigint")
+            for low, high in choice:
+                bits = F.shiftright(fingerprint, low).bitwiseAND((1 << high - low) - 1)
+                key = F.shiftleft(key, high - low).bitwiseOR(bits)
+            keys.append(key)
+        return F.array(*keys)
 
 
 def dedupe_lines(docs: DataFrame, likeness: LineLikeness = LineLikeness()) -> DataFrame:
@@ -75,7 +85,8 @@ def fingerprinted(lines: DataFrame) -> DataFrame:
     """Replace the column ``line`` by its ``node``, ``n_words`` and ``fingerprint``; the others identify the row.
 
     Each distinct word votes on every bit. Short words, which all lines have, get less weight than long ones.
-    Two bits are counted in the halves of each sum. Lines without words give no row.
+    Votes for and against cancel, so the lanes suffice for several thousand different words; beyond that some
+    bits may be wrong, but alike for similar lines. Lines without words give no row.
     """
     place = [name for name in lines.columns if name != "line"]
     split = lines.select(*place, _words(F.col("line")).alias("words"))
@@ -83,13 +94,15 @@ def fingerprinted(lines: DataFrame) -> DataFrame:
     words = described.select(*place, "node", "n_words", F.explode(F.array_distinct("words")).alias("word"))
     weight = F.least(F.greatest(F.octet_length("word") - 2, F.lit(1)), F.lit(_MOST_WEIGHT))
     votes = words.withColumns({"hash": F.xxhash64("word"), "weight": weight.cast("bigint")})
-    sums = (F.expr(f"sum((shiftright(hash, {bit}) & {1 << 32 | 1}L) * weight) AS votes_{bit}") for bit in range(32))
-    counted = votes.groupBy(*place, "node", "n_words").agg(F.sum("weight").alias("total"), *sums)
-    bits = (
-        f"shiftleft(if(2 * (shiftright(votes_{bit % 32}, {bit // 32 * 32}) & {(1 << 32) - 1}L) > total, 1L, 0L), {bit})"
-        for bit in range(64)
-    )
-    return counted.select(*place, "node", "n_words", F.expr(" | ".join(bits)).alias("fingerprint"))
+
+    def majorities(offset: int) -> str:
+        vote = f"(shiftleft(shiftright(hash, {offset}) & {_LANE_ONES}L, 1) - {_LANE_ONES}L) * weight"
+        # Adding 1024 to every lane keeps the lanes from borrowing, and sets bit 10 of those that aren't negative.
+        raised = f"coalesce(try_add(try_sum({vote}), {_LANE_ONES << 10}L), 0L)"
+        return f"shiftleft(shiftright({raised}, 10) & {_LANE_ONES}L, {offset})"
+
+    fingerprint = F.expr(" | ".join(map(majorities, range(_LANE_BITS))))
+    return votes.groupBy(*place, "node", "n_words").agg(fingerprint.alias("fingerprint"))
 
 
 def _words(line: Column) -> Column:
@@ -103,14 +116,12 @@ def _has_words(text: Column) -> Column:
 def _cleaned(docs: DataFrame, likeness: LineLikeness) -> DataFrame:
     """Each row as ``doc``, with its ``lines``, the numbers of the ``firsts`` and of all ``kept``, and its ``text``."""
     keyed = boxed(docs).withColumn("key", F.xxhash64("doc.doc_id", "doc.text"))
-    lines = keyed.select("doc.doc_id", "key", F.posexplode(F.split("doc.text", "\n")).alias("line_no", "line"))
+    texts = _without_repeated_rows(keyed.select("doc.doc_id", "key", "doc.text"))
+    lines = texts.select("doc_id", "key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     first = F.min(F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "key", "line_no")).alias("first")
     nodes = scratch_table(fingerprinted(lines).groupBy("node", "n_words", "fingerprint").agg(first))
-
-    groups = connected_components(_links(nodes, lines, likeness), in_python=False)
-    grouped = nodes.join(groups, "node", "left").groupBy(F.coalesce("component", "node"))
-    firsts = grouped.agg(F.min("first").alias("first")).select("first.*")
-    by_document = scratch_table(firsts.groupBy("key").agg(F.collect_list("line_no").alias("firsts")))
+    firsts = lookup_join(nodes, _later_variants(nodes, lines, likeness), ["node"], ["node"], "left_anti")
+    by_document = scratch_table(firsts.groupBy("first.key").agg(F.collect_list("first.line_no").alias("firsts")))
 
     marked = lookup_join(keyed, by_document, ["key"], ["key"]).withColumn("lines", F.split("doc.text", "\n"))
     wordless = F.array_compact(F.transform("lines", lambda line, number: F.when(~_has_words(line), number)))
@@ -118,21 +129,40 @@ def _cleaned(docs: DataFrame, likeness: LineLikeness) -> DataFrame:
     return chosen.withColumn("text", F.array_join(F.transform("kept", lambda number: F.col("lines")[number]), "\n"))
 
 
-def _links(nodes: DataFrame, lines: DataFrame, likeness: LineLikeness) -> DataFrame:
-    """Enough verified links to connect every similar pair of lines that shares a bucket."""
+def _without_repeated_rows(texts: DataFrame) -> DataFrame:
+    """One row per ``key``, shuffling only the texts that do repeat."""
+    repeated = scratch_table(texts.groupBy("key").count().where("count > 1").select("key"))
+    if repeated.isEmpty():
+        return texts
+    once, often = (lookup_join(texts, repeated, ["key"], ["key"], how) for how in ("left_anti", "left_semi"))
+    return once.union(often.distinct())
 
-    def alike(left: Column, right: Column) -> Column:
-        longer = F.greatest(F.length(left), F.length(right))
-        return F.levenshtein(left, right) <= (1 - likeness.similarity) * longer + TOLERANCE
 
+def _later_variants(nodes: DataFrame, lines: DataFrame, likeness: LineLikeness) -> DataFrame:
+    """Each ``node`` that is connected with one that occurs earlier."""
     # A line so short that one more word would be too great a change can only have exact copies.
     editable = nodes.where((F.col("n_words") + 1) * (1 - likeness.similarity) + TOLERANCE >= 1)
-    buckets = F.array(*(F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in likeness.masks))
-    led = with_leaders(editable.select("node", F.explode(buckets).alias("bucket")))
+    # The narrow rows are about to multiply, so they are dealt out more finely than their files would be.
+    partitions = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = editable.select("node", "fingerprint").repartition(partitions, "node")
+    led = with_leaders(dealt.select("node", F.explode(likeness.buckets(F.col("fingerprint"))).alias("bucket")))
 
-    places = scratch_table(nodes.join(led, "node", "left_semi").select("node", "first.key", "first.line_no"))
+    candidates = scratch_table(nodes.select("node", "first").join(led, "node", "left_semi"))
+    places = candidates.select("node", "first.key", "first.line_no")
     fetched = lookup_join(lines, places, ["key", "line_no"], ["line_no"], "inner")
-    contents = scratch_table(fetched.select("node", _one_letter_per_word(F.col("line")).alias("content")).distinct())
+    contents = scratch_table(fetched.select("node", _one_letter_per_word(F.col("line")).alias("content")))
+    grouped = candidates.join(connected_components(_links(led, contents, likeness), in_python=False), "node")
+    earliest = grouped.groupBy("component").agg(F.min_by("node", "first").alias("node"))
+    return scratch_table(grouped.join(earliest, "node", "left_anti").select("node"))
+
+
+def _links(led: DataFrame, contents: DataFrame, likeness: LineLikeness) -> DataFrame:
+    """Enough verified links to connect every similar pair of lines that shares a bucket."""
+
+    def alike(left: Column, right: Column) -> Column:
+        longer = F.greatest(F.length(left), F.length(right))
+        return F.levenshtein(left, right) <= (1 - likeness.similarity) * longer + TOLERANCE
+
     links = verified(led.select("node", "leader"), contents, alike)
 
     followers = led.where("size > 2 AND node != leader").select("bucket", "node", "leader")
@@ -142,7 +172,9 @@ def _links(nodes: DataFrame, lines: DataFrame, likeness: LineLikeness) -> DataFr
     return links.union(verified(_second_chances(followers, outsiders, contents, likeness), contents, alike))
 
 
-def _second_chances(followers: DataFrame, outsiders: DataFrame, contents: DataFrame, likeness: LineLikeness):
+def _second_chances(
+    followers: DataFrame, outsiders: DataFrame, contents: DataFrame, likeness: LineLikeness
+) -> DataFrame:
     """The pairs in which a line that its leader rejected may resemble another member of the bucket."""
     counts = scratch_table(outsiders.groupBy("bucket").count())
     flagged = followers.join(outsiders.withColumn("outside", F.lit(True)), followers.columns, "left")
