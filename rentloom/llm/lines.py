@@ -2,8 +2,10 @@
 
 A line is normalised to its lower-case words, and equal lines become one node. Each node gets a 64-bit SimHash
 (Charikar, 2002), which is cut into blocks: by the pigeonhole principle, fingerprints that differ in few bits agree
-in all other blocks, so every choice of that many blocks is a bucket (Manku et al., 2007). Lines of a bucket are
-linked if their edit similarity suffices, and each connected group keeps its first occurrence.
+in all other blocks, so every choice of that many blocks is a bucket (Manku et al., 2007). One word can move a
+short line's fingerprint by many bits, so the same principle is applied to the words too: a single edit leaves one
+half of a line whole, and each half is a bucket. Lines of a bucket are linked if their edit similarity suffices, and
+each connected group keeps its first occurrence.
 
 Everything here is a built-in expression. Of the whole corpus only hashes and counters are shuffled; the words of a
 line are fetched if it has a candidate.
@@ -25,6 +27,7 @@ from rentloom.session import scratch_table
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _MOST_WEIGHT = 6
+_SHORTEST_HALF = 4
 
 # The votes on every thirteenth bit of a fingerprint are added in the lanes of one sum, so thirteen sums cover all.
 _LANE_BITS = 13
@@ -38,11 +41,10 @@ _FEW_OUTSIDERS = 8
 class LineLikeness:
     """When two lines are linked.
 
-    Their fingerprints must agree in all but ``max_distance`` of ``blocks`` blocks, which holds for all that differ
-    in at most that many bits and for many that differ in a few more. And at most the part ``1 - similarity`` of the
-    longer one's words may need inserting, deleting or replacing. The defaults give 20 buckets of 32 bits per line,
-    which suits up to some billions of distinct lines; eight blocks give 56 buckets of 40 bits. A word weighs
-    more in a short line: by default, a change of one word in 20 is found 46% of the time, in 80, 81%, in 160, 93%.
+    At most the part ``1 - similarity`` of the longer one's words may need inserting, deleting or replacing, and they
+    must share a bucket. That is certain for lines of eight words or more that differ in one, and for fingerprints
+    that differ in at most ``max_distance`` bits or ``blocks``. The defaults give 20 buckets of 32 bits per
+    fingerprint, which suits up to some billions of distinct lines; eight blocks give 56 buckets of 40 bits.
     """
 
     similarity: float = 0.8
@@ -82,7 +84,7 @@ def drop_repeated_lines(docs: DataFrame, likeness: LineLikeness = LineLikeness()
 
 
 def fingerprinted(lines: DataFrame) -> DataFrame:
-    """Replace the column ``line`` by its ``node``, ``n_words`` and ``fingerprint``; the others identify the row.
+    """Replace the column ``line`` by its ``node``, ``n_words``, ``fingerprint`` and ``halves``; the rest is its key.
 
     Each distinct word votes on every bit. Short words, which all lines have, get less weight than long ones.
     Votes for and against cancel, so the lanes suffice for several thousand different words; beyond that some
@@ -91,7 +93,8 @@ def fingerprinted(lines: DataFrame) -> DataFrame:
     place = [name for name in lines.columns if name != "line"]
     split = lines.select(*place, _words(F.col("line")).alias("words"))
     described = split.select(*place, F.xxhash64("words").alias("node"), F.size("words").alias("n_words"), "words")
-    words = described.select(*place, "node", "n_words", F.explode(F.array_distinct("words")).alias("word"))
+    halves = {f"half_{number}": half for number, half in enumerate(_halves(F.col("words")))}
+    words = described.withColumns(halves).withColumn("word", F.explode(F.array_distinct("words")))
     weight = F.least(F.greatest(F.octet_length("word") - 2, F.lit(1)), F.lit(_MOST_WEIGHT))
     votes = words.withColumns({"hash": F.xxhash64("word"), "weight": weight.cast("bigint")})
 
@@ -102,7 +105,18 @@ def fingerprinted(lines: DataFrame) -> DataFrame:
         return f"shiftleft(shiftright({raised}, 10) & {_LANE_ONES}L, {offset})"
 
     fingerprint = F.expr(" | ".join(map(majorities, range(_LANE_BITS))))
-    return votes.groupBy(*place, "node", "n_words").agg(fingerprint.alias("fingerprint"))
+    return votes.groupBy(*place, "node", "n_words").agg(
+        fingerprint.alias("fingerprint"), F.array_distinct(F.array(*map(F.first, halves))).alias("halves")
+    )
+
+
+def _halves(words: Column) -> list[Column]:
+    """Hashes of the first and the last half of the words, also as a line with one word less would halve them."""
+    count, hashes = F.size(words), []
+    for halved in (count, count - 1):
+        length = F.least(F.greatest(F.shiftright(halved, 1), F.lit(_SHORTEST_HALF)), count)
+        hashes += [F.xxhash64(F.slice(words, start, length)) for start in (F.lit(1), count - length + 1)]
+    return hashes
 
 
 def _words(line: Column) -> Column:
@@ -119,7 +133,7 @@ def _cleaned(docs: DataFrame, likeness: LineLikeness) -> DataFrame:
     texts = _without_repeated_rows(keyed.select("doc.doc_id", "key", "doc.text"))
     lines = texts.select("doc_id", "key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     first = F.min(F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "key", "line_no")).alias("first")
-    nodes = scratch_table(fingerprinted(lines).groupBy("node", "n_words", "fingerprint").agg(first))
+    nodes = scratch_table(fingerprinted(lines).groupBy("node", "n_words", "fingerprint", "halves").agg(first))
     firsts = lookup_join(nodes, _later_variants(nodes, lines, likeness), ["node"], ["node"], "left_anti")
     by_document = scratch_table(firsts.groupBy("first.key").agg(F.collect_list("first.line_no").alias("firsts")))
 
@@ -144,8 +158,9 @@ def _later_variants(nodes: DataFrame, lines: DataFrame, likeness: LineLikeness)
     editable = nodes.where((F.col("n_words") + 1) * (1 - likeness.similarity) + TOLERANCE >= 1)
     # The narrow rows are about to multiply, so they are dealt out more finely than their files would be.
     partitions = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = editable.select("node", "fingerprint").repartition(partitions, "node")
-    led = with_leaders(dealt.select("node", F.explode(likeness.buckets(F.col("fingerprint"))).alias("bucket")))
+    dealt = editable.select("node", "fingerprint", "halves").repartition(partitions, "node")
+    buckets = F.concat(likeness.buckets(F.col("fingerprint")), "halves")
+    led = with_leaders(dealt.select("node", F.explode(buckets).alias("bucket")))
 
     candidates = scratch_table(nodes.select("node", "first").join(led, "node", "left_semi"))
     places = candidates.select("node", "first.key", "first.line_no")

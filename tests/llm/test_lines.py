@@ -12,9 +12,10 @@ from tests.llm.texts import ODD_TEXTS, documents, edit_distance, edited, least_c
 from tests.support import plan_of, rows_of
 
 
-def buckets_of(spark, lines, likeness):
+def buckets_of(spark, lines, likeness, with_halves=True):
     rows = fingerprinted(table(spark, enumerate(map(" ".join, lines)), "number int, line string"))
-    return [set(buckets) for _, buckets in sorted(rows.select("number", likeness.buckets(rows.fingerprint)).collect())]
+    buckets = F.concat(likeness.buckets(rows.fingerprint), *(["halves"] if with_halves else []))
+    return [set(keys) for _, keys in sorted(rows.select("number", buckets).collect())]
 
 
 def test_fingerprints_within_the_distance_always_share_a_bucket(spark):
@@ -27,20 +28,28 @@ def test_each_bit_is_the_weighted_majority_of_the_words(spark):
     words = sorted(set(prose(random.Random(8), 2000)))
     hashes = dict(table(spark, zip(words), "word string").select("word", F.xxhash64("word")).collect())
     lines = table(spark, ((count, " ".join(words[:count])) for count in (1, 2, 50, 2000)), "count int, line string")
-    for count, _, _, fingerprint in fingerprinted(lines).collect():
+    for count, _, _, fingerprint, _ in fingerprinted(lines).collect():
         for bit in range(64):
             votes = sum(min(len(word) - 2, 6) * (1 if hashes[word] >> bit & 1 else -1) for word in words[:count])
             assert fingerprint >> bit & 1 == (votes >= 0)
 
 
-def test_most_lightly_edited_paragraphs_are_candidates_and_unrelated_ones_are_not(spark):
+def test_fingerprints_bring_most_edited_paragraphs_together_and_no_unrelated_ones(spark):
     rng = random.Random(1)
     originals = [prose(rng, 80) for _ in range(300)]
-    buckets = buckets_of(spark, originals + [edited(rng, words, 1) for words in originals], LineLikeness())
+    lines = originals + [edited(rng, words, 1) for words in originals]
+    buckets = buckets_of(spark, lines, LineLikeness(), with_halves=False)
     assert sum(bool(a & b) for a, b in zip(buckets, buckets[300:])) / 300 == pytest.approx(0.81, abs=0.05)
     assert not any(a & b for a, b in combinations(buckets[:300], 2))
 
 
+def test_a_single_edit_never_parts_lines_of_eight_words_or_more(spark):
+    rng = random.Random(4)
+    originals = [prose(rng, 8 + number % 12) for number in range(600)]
+    buckets = buckets_of(spark, originals + [edited(rng, words, 1) for words in originals], LineLikeness())
+    assert all(a & b for a, b in zip(buckets, buckets[600:]))
+
+
 @pytest.mark.parametrize("likeness", [LineLikeness(), LineLikeness(0.9, max_distance=7, blocks=8)])
 def test_each_connected_group_keeps_its_first_line(spark, no_broadcasts, likeness):
     rng = random.Random(2)
