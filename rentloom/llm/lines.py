@@ -28,6 +28,7 @@ from rentloom.session import scratch_table
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _MOST_WEIGHT = 6
 _SHORTEST_HALF = 4
+_WORDS_PER_PIECE = 1000
 
 # The votes on every thirteenth bit of a fingerprint are added in the lanes of one sum, so thirteen sums cover all.
 _LANE_BITS = 13
@@ -176,7 +177,7 @@ def _links(led: DataFrame, contents: DataFrame, likeness: LineLikeness) -> DataF
 
     def alike(left: Column, right: Column) -> Column:
         longer = F.greatest(F.length(left), F.length(right))
-        return F.levenshtein(left, right) <= (1 - likeness.similarity) * longer + TOLERANCE
+        return _within_distance(left, right, (1 - likeness.similarity) * longer + TOLERANCE)
 
     links = verified(led.select("node", "leader"), contents, alike)
 
@@ -211,6 +212,26 @@ def _second_chances(
     return pairs.union(overlap_candidates(scratch_table(sets), likeness.similarity / 2))
 
 
+def _within_distance(left: Column, right: Column, allowed: Column) -> Column:
+    """Whether the edit distance is at most ``allowed``.
+
+    Its cost grows with the product of the lengths, so long texts are first compared piece by piece, from the front
+    and from the back. Either sum is an upper bound, which settles most near copies.
+    """
+
+    def by_pieces(*texts: Column) -> Column:
+        pieces = (F.regexp_extract_all(text, F.lit(f".{{1,{_WORDS_PER_PIECE}}}"), 0) for text in texts)
+        distances = F.zip_with(*pieces, lambda a, b: F.levenshtein(F.nvl(a, F.lit("")), F.nvl(b, F.lit(""))))
+        return F.aggregate(distances, F.lit(0), lambda total, distance: total + distance) <= allowed
+
+    is_long = F.length(left) > _WORDS_PER_PIECE
+    return (
+        F.when(F.abs(F.length(left) - F.length(right)) > allowed, False)
+        .when(is_long & (by_pieces(left, right) | by_pieces(F.reverse(left), F.reverse(right))), True)
+        .otherwise(F.levenshtein(left, right) <= allowed)
+    )
+
+
 def _one_letter_per_word(line: Column) -> Column:
     """The line with each word hashed to one of a million code points, so that ``levenshtein`` counts words."""
     codes = F.transform(_words(line), lambda word: F.lpad(F.hex(0x10000 + F.pmod(F.hash(word), 1 << 20)), 8, "0"))

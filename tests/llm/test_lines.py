@@ -80,7 +80,7 @@ def test_each_connected_group_keeps_its_first_line(spark, no_broadcasts, likenes
 
 
 def test_odd_rows(spark):
-    words = prose(random.Random(3), 6000)
+    words = prose(random.Random(3), 150_000)
     many_lines, long_line = "\n".join(f"line {number}" for number in range(30_000)), " ".join(words)
     rows = [*enumerate(ODD_TEXTS), (None, "HELLO world\nmine"), (10, "Hello, World!\r\n\n* * *\nhello world\n* * *")]
     rows += [(11, "hello  world"), (12, "twice"), (12, "twice"), (13, many_lines)]
