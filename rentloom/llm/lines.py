@@ -201,15 +201,21 @@ def _second_chances(
     pairs = pairs.select("node", "stray")
     if many.isEmpty():
         return pairs
-    # Similar lines have at least the part `similarity` of the longer one's words in common.
-    sets = many.join(contents, "node").select(
+    of_leaders = lookup_join(many, contents.toDF("leader", "of_leader"), ["leader"], ["node"], "inner")
+    bags = of_leaders.join(contents, "node").select(
         "node",
+        F.length("content").alias("size"),
         F.col("bucket").alias("scope"),
         F.when(F.col("outside"), F.col("node")).otherwise(F.col("leader")).alias("group"),
         F.isnull("outside").alias("group_rank"),
-        _numbered_letters(F.col("content")).alias("tokens"),
+        _surplus(F.col("content"), F.col("of_leader")).alias("surplus"),
     )
-    return pairs.union(overlap_candidates(scratch_table(sets), likeness.similarity / 2))
+    # What a line shares with its leader is taken as one token, so a variant adds only a few rows.
+    shared = F.aggregate(F.map_values("surplus"), F.col("size"), lambda left, count: left - count)
+    tokens = F.explode(F.map_concat("surplus", F.create_map(F.lit(0), shared))).alias("token", "weight")
+    # Similar lines have at least the part `similarity` of the longer one's words in common.
+    uses = scratch_table(bags).select("*", tokens).drop("surplus")
+    return pairs.union(overlap_candidates(uses, likeness.similarity / 2))
 
 
 def _within_distance(left: Column, right: Column, allowed: Column) -> Column:
@@ -238,12 +244,13 @@ def _one_letter_per_word(line: Column) -> Column:
     return F.decode(F.unhex(F.array_join(codes, "")), "UTF-32")
 
 
-def _numbered_letters(content: Column) -> Column:
-    """A token for the first, the second and each further occurrence of every letter."""
-    in_order = F.array_join(F.sort_array(F.regexp_extract_all(content, F.lit("."), 0)), "")
-    runs = F.regexp_extract_all(in_order, F.lit(r"(.)\1*+"), 0)
+def _surplus(content: Column, other: Column) -> Column:
+    """A map from each code point that ``content`` has more often than ``other`` to how much more often."""
 
-    def numbered(run: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.length(run)), lambda number: F.xxhash64(F.ascii(run), number))
+    def counts(text: Column) -> Column:
+        in_order = F.array_join(F.sort_array(F.regexp_extract_all(text, F.lit("."), 0)), "")
+        runs = F.regexp_extract_all(in_order, F.lit(r"(.)\1*+"), 0)
+        return F.map_from_entries(F.transform(runs, lambda run: F.struct(F.ascii(run), F.length(run))))
 
-    return F.flatten(F.transform(runs, numbered))
+    more = F.map_zip_with(counts(content), counts(other), lambda _, own, others: own - F.nvl(others, F.lit(0)))
+    return F.map_filter(more, lambda _, count: count > 0)

@@ -43,17 +43,17 @@ def verified(pairs: DataFrame, contents: DataFrame, alike: Callable[[Column, Col
     return scratch_table(with_right.join(left, "a").where(alike(F.col("of_a"), F.col("of_b"))).select("a", "b"))
 
 
-def overlap_candidates(sets: DataFrame, share: float) -> DataFrame:
-    """Pairs of nodes that include all whose common tokens number at least ``share`` of both their sizes together.
+def overlap_candidates(uses: DataFrame, share: float) -> DataFrame:
+    """Pairs of nodes that include all whose bags overlap by at least ``share`` of both their sizes together.
 
-    ``sets`` has ``node``, its distinct ``tokens``, a ``scope`` within which pairs are sought, and a ``group`` of
-    nodes that are linked already and needn't be paired. A large group should have a high ``group_rank``.
+    ``uses`` has a row for each ``node`` and ``token``, whose ``weight`` adds up to the node's ``size``. Pairs are
+    sought within a ``scope``, but not within a ``group`` of nodes that are linked already. A large group should have
+    a high ``group_rank``.
 
-    This is prefix filtering with the positional bound of Xiao et al. (2008). In the order of rarity, two sets can
+    This is prefix filtering with the positional bound of Xiao et al. (2008). In the order of rarity, two bags can
     have no more in common than either has left at their first common token. That limits the size of a partner at
     each token, and rules out every partner at the tokens of mere boilerplate.
     """
-    uses = sets.select("*", F.size("tokens").alias("size"), F.explode("tokens").alias("token")).drop("tokens")
     uses = uses.withColumn("token", F.xxhash64("scope", "token"))
     tally = uses.groupBy("token").agg(
         F.count("*").alias("frequency"),
@@ -64,8 +64,9 @@ def overlap_candidates(sets: DataFrame, share: float) -> DataFrame:
 
     # Tokens with the same holders, such as those of a shared passage, give the same pairs and are taken as one.
     member = ["scope", "node", "group", "group_rank", "size"]
-    merged = lookup_join(uses, useful, ["token"], ["node"], "inner").groupBy(*member, "frequency", "holders").count()
-    left_over = F.sum("count").over(Window.partitionBy("scope", "node").orderBy(F.desc("frequency"), "holders"))
+    by_holders = lookup_join(uses, useful, ["token"], ["node"], "inner").groupBy(*member, "frequency", "holders")
+    merged = by_holders.agg(F.sum("weight").alias("weight"))
+    left_over = F.sum("weight").over(Window.partitionBy("scope", "node").orderBy(F.desc("frequency"), "holders"))
     smallest = F.col("size") * share / (1 - share) - TOLERANCE
     limited = merged.withColumn("largest", F.floor(left_over / share - F.col("size") + TOLERANCE))
     postings = scratch_table(limited.where(F.col("largest") >= smallest).select(*member, "holders", "largest"))

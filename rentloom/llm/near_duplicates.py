@@ -192,5 +192,6 @@ def _links(led: DataFrame, bags: DataFrame, share: float) -> DataFrame:
     if unsettled.isEmpty():
         return with_leader
     doubtful = lookup_join(judged, unsettled, ["bucket"], ["node"], "left_semi").select("node", "choice.*").distinct()
-    sets = doubtful.join(bags.withColumnRenamed("content", "tokens"), "node").withColumn("scope", F.lit(0))
-    return with_leader.union(verified(overlap_candidates(scratch_table(sets), share), bags, alike))
+    sized = scratch_table(doubtful.join(bags, "node")).withColumn("size", F.size("content"))
+    uses = sized.withColumns({"scope": F.lit(0), "weight": F.lit(1)}).withColumn("token", F.explode("content"))
+    return with_leader.union(verified(overlap_candidates(uses.drop("content"), share), bags, alike))

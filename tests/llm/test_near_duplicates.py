@@ -82,4 +82,6 @@ def test_a_crowd_of_near_misses_gives_no_pairs(spark):
     crowd = [(n, [*range(85), *range(1000 * n, 1000 * n + 15)], 0, n, 0) for n in range(1, 400)]
     linked = [(n, [*range(95), *range(1000 * n, 1000 * n + 5)], 0, 500, 1) for n in range(500, 900)]
     twin = (999, crowd[0][1][:-1], 0, 999, 0)
-    assert set(rows_of(overlap_candidates(table(spark, [*crowd, *linked, twin], SETS), 4 / 9))) == {(1, 999)}
+    sets = table(spark, [*crowd, *linked, twin], SETS)
+    uses = sets.selectExpr("*", "size(tokens) AS size", "explode(tokens) AS token", "1 AS weight")
+    assert set(rows_of(overlap_candidates(uses, 4 / 9))) == {(1, 999)}
