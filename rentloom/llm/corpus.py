@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Workers handle this much text at a time, so that their arrays stay small whatever the size of Spark's batches.
-_SLICE_BYTES = 1024 * 1024
+_SLICE_BYTES = 512 * 1024
 _BYTES_PER_ROW = 256
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -53,7 +53,7 @@ def prepare_workers(spark: SparkSession) -> None:
 
 
 def slices(values: pa.Array) -> Iterator[slice]:
-    """Cut strings or binaries into runs of rows of about a megabyte. A row is never cut."""
+    """Cut strings or binaries into runs of rows of about half a megabyte. A row is never cut."""
     ends = np.cumsum(pc.binary_length(values).fill_null(0).to_numpy() + _BYTES_PER_ROW)
     bounds = [0, *(np.flatnonzero(np.diff(ends // _SLICE_BYTES)) + 1).tolist(), len(values)]
     return map(slice, bounds, bounds[1:])
