@@ -35,6 +35,14 @@ RECOMMENDED_SETTINGS = {
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# On a mounted folder, Hadoop without its native library starts a process for every file that it creates. Scratch
+# tables therefore get neither a success marker nor checksum files, and are guarded by Parquet's own checksums.
+_DATA_FILES_ONLY = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; ``settings`` override them."""
@@ -82,8 +90,8 @@ def scratch_table(frame: DataFrame) -> DataFrame:
         if spark.conf.get(_FREE_SHUFFLES, None) is None:
             spark.conf.set(_FREE_SHUFFLES, "true")
             afterwards.callback(spark.conf.unset, _FREE_SHUFFLES)
-        frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+        frame.write.options(**_DATA_FILES_ONLY).parquet(folder)
+    return spark.read.schema(frame.schema).option("parquet.page.verify-checksum.enabled", "true").parquet(folder)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

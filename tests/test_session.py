@@ -1,7 +1,9 @@
 """Where intermediate results go, and running actions together."""
 
 import time
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -31,6 +33,17 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
 
 
+def test_a_scratch_table_is_data_files_only_and_damage_is_noticed(spark):
+    table = scratch_table(spark.range(0, 10_000, 1, 1).selectExpr("xxhash64(id) AS noise"))
+    (file,) = Path(urlparse(table.inputFiles()[0]).path).parent.iterdir()
+    # The damage is made up for the test.
+    content = bytearray(file.read_bytes())
+    content[len(content) // 2] ^= 1
+    file.write_bytes(content)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        table.collect()
+
+
 def test_a_failure_waits_for_the_other_actions(spark):
     finished = []
 
