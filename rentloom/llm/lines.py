@@ -25,7 +25,8 @@ from rentloom.operators.components import connected_components
 from rentloom.operators.joins import lookup_join
 from rentloom.session import scratch_table
 
-_WORD = r"[\p{L}\p{M}\p{N}]+"
+# A run of letters, marks and digits. The first branch only spares plain letters the look-up of their category.
+_WORD = r"[a-z]+[\p{L}\p{M}\p{N}]*|[\p{L}\p{M}\p{N}]+"
 _MOST_WEIGHT = 6
 _SHORTEST_HALF = 4
 _WORDS_PER_PIECE = 1000
