@@ -39,6 +39,7 @@ def pack(
     shares: Mapping[str, float] | None = None,
     max_queues: int = 64,
     seed: int = 0,
+    windows_per_round: int = 1,
 ) -> DataFrame:
     """Cut the token ids of each ``text``, followed by ``end_id``, into pieces of sequences of ``window`` tokens.
 
@@ -47,16 +48,21 @@ def pack(
 
     ``shares`` gives the target proportion of tokens by ``source``, and what it leaves goes to one queue of all
     other sources. Without it the targets are the corpus's own proportions, and the smallest sources share the
-    last of ``max_queues`` queues. A queue gets at least one token per window; once it runs dry, the others divide
+    last of ``max_queues`` queues. A queue gets at least one token per round; once it runs dry, the others divide
     its share. Within a queue the documents are shuffled by ``seed``.
 
+    Every sequence holds the mixture, which cuts documents finely. Where it is enough that a training batch does,
+    give the batch's number of sequences as ``windows_per_round``, and a queue's turns are that much longer.
+
     A null or empty text is just ``end_id``, and a null source counts among the others. Every row is packed, also
     repeated ones and those with a null id. Other columns are ignored, and no rows give no pieces.
     """
-    if len(shares or ()) >= window:
-        raise ValueError("A window needs room for a token of every queue.")
+    round_size = window * windows_per_round
+    if len(shares or ()) >= round_size:
+        raise ValueError("A round needs room for a token of every queue.")
     encoded, id_type = _encoded(docs, tokenizer_file, end_id, seed)
-    sources = sorted(shares, key=shares.get, reverse=True) if shares else _largest(encoded, min(max_queues, window) - 1)
+    own_queues = min(max_queues, round_size) - 1
+    sources = sorted(shares, key=shares.get, reverse=True) if shares else _largest(encoded, own_queues)
     queued = encoded.select("row", "rank", "doc_tokens", _queue(sources).alias("queue"))
     places, tokens_by_queue = _places(queued)
 
@@ -64,12 +70,12 @@ def pack(
     weights = totals
     if shares:
         weights = [round(share * _SHARE_PRECISION) for share in (*map(shares.get, sources), 1 - sum(shares.values()))]
-    rounds = DeficitRounds(totals, weights, window)
+    rounds = DeficitRounds(totals, weights, round_size)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["ids"]):
-                yield _pieces(batch[part], rounds, id_type)
+                yield _pieces(batch[part], rounds, window, id_type)
 
     carried = ", ".join(f"{name} {kind}" for name, kind in encoded.select("doc_id", "source", "doc_tokens").dtypes)
     schema = f"{carried}, start bigint, length bigint, sequence_id bigint, offset bigint, ids binary"
@@ -89,10 +95,10 @@ def assemble(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -> DataFram
     return sequences.withColumn("ids", F.when(F.bit_count("n_tokens") == 1, F.col("ids")).otherwise(padded))
 
 
-def quanta(weights: Mapping[int, int], window: int) -> dict[int, int]:
-    """Divide one window's credit among queues by weight, exactly, with at least a token for each."""
+def quanta(weights: Mapping[int, int], round_size: int) -> dict[int, int]:
+    """Divide one round's credit among queues by weight, exactly, with at least a token for each."""
     weights = {queue: max(weight, 1) for queue, weight in weights.items()}
-    credit, weight_left, divided = window * CREDIT_PER_TOKEN, sum(weights.values()), {}
+    credit, weight_left, divided = round_size * CREDIT_PER_TOKEN, sum(weights.values()), {}
     for queue in sorted(weights, key=weights.get):
         divided[queue] = max(CREDIT_PER_TOKEN, credit * weights[queue] // weight_left)
         credit -= divided[queue]
@@ -107,13 +113,12 @@ class DeficitRounds:
     first round, the credit that each queue has had by then, and the quanta.
     """
 
-    def __init__(self, totals: Sequence[int], weights: Sequence[int], window: int):
-        self.window = window
+    def __init__(self, totals: Sequence[int], weights: Sequence[int], round_size: int):
         self._totals = np.array(totals, np.int64)
         needed = self._totals * CREDIT_PER_TOKEN
         first_rounds, credits, steps = [0], [np.zeros_like(needed)], []
         while len(waiting := np.flatnonzero(credits[-1] < needed)):
-            divided = quanta({queue: weights[queue] for queue in waiting.tolist()}, window)
+            divided = quanta({queue: weights[queue] for queue in waiting.tolist()}, round_size)
             steps.append(np.array([divided.get(queue, 0) for queue in range(len(totals))]))
             length = (-((credits[-1] - needed)[waiting] // steps[-1][waiting])).min()
             first_rounds.append(first_rounds[-1] + length)
@@ -189,7 +194,7 @@ def _places(queued: DataFrame) -> tuple[DataFrame, dict[int, int]]:
     return places, dict(queued.groupBy("queue").sum("doc_tokens").collect())
 
 
-def _pieces(docs: pa.RecordBatch, rounds: DeficitRounds, id_type: np.dtype) -> pa.RecordBatch:
+def _pieces(docs: pa.RecordBatch, rounds: DeficitRounds, window: int, id_type: np.dtype) -> pa.RecordBatch:
     """Cut documents where their queue's turns end, and again where a turn runs over into the next window."""
     queues, places, sizes = (docs[name].to_numpy() for name in ("queue", "place", "doc_tokens"))
     first_rounds = rounds.round_of(queues, places)
@@ -200,17 +205,17 @@ def _pieces(docs: pa.RecordBatch, rounds: DeficitRounds, id_type: np.dtype) -> p
     length = np.minimum(rounds.served(queue, in_round + 1), (places + sizes)[doc]) - begin
     position = rounds.turn_start(queue, in_round) + begin - given
 
-    turn, overflow = unroll(1 + (position % rounds.window + length > rounds.window))
-    sequence = position[turn] // rounds.window + overflow
-    piece_begin = np.maximum(position[turn], sequence * rounds.window)
-    piece_length = np.minimum((position + length)[turn], (sequence + 1) * rounds.window) - piece_begin
+    turn, overflow = unroll((position % window + length - 1) // window + 1)
+    sequence = position[turn] // window + overflow
+    piece_begin = np.maximum(position[turn], sequence * window)
+    piece_length = np.minimum((position + length)[turn], (sequence + 1) * window) - piece_begin
     return pa.record_batch(
         {
             **{name: docs[name].take(doc[turn]) for name in ("doc_id", "source", "doc_tokens")},
             "start": (begin - places[doc] - position)[turn] + piece_begin,
             "length": piece_length,
             "sequence_id": sequence,
-            "offset": piece_begin % rounds.window,
+            "offset": piece_begin % window,
             "ids": as_binaries(bounds_of(piece_length), bytes_of(docs["ids"])[0].view(id_type).astype("<u4")),
         }
     )

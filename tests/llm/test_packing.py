@@ -64,11 +64,12 @@ def test_the_closed_form_equals_the_loop(seed):
         assert positions.tolist() == np.flatnonzero(stream == queue).tolist()
 
 
-def test_odd_rows_survive_the_round_trip(spark, ids_of, no_broadcasts):
+@pytest.mark.parametrize("windows_per_round", [1, 7])
+def test_odd_rows_survive_the_round_trip(spark, ids_of, no_broadcasts, windows_per_round):
     rows = [*corpus("aaabcde" * 5), *((100 + n, text, None) for n, text in enumerate(ODD_TEXTS))]
     rows += [(None, "No id.", "a"), (200, "Twice <|endoftext|>", "b"), (200, "Twice <|endoftext|>", "b")]
     rows.append((201, "a very long text " * 20_000, "a"))
-    result = packed(spark, rows, window=64, max_queues=3)
+    result = packed(spark, rows, window=64, max_queues=3, windows_per_round=windows_per_round)
     pieces, sequences = result.collect(), {row.sequence_id: row for row in assemble(result, 64, pad_id=7).collect()}
     assert_gapless(pieces, 64)
 
@@ -102,6 +103,17 @@ def test_every_window_has_the_target_shares_until_a_queue_runs_dry(spark):
     assert sum(windows[number]["b"] for number in range(end_of_a)) == pytest.approx(29.5 * end_of_a, abs=1.5)
 
 
+def test_longer_rounds_give_longer_pieces_and_each_batch_has_the_shares(spark):
+    rows, options = corpus("abcd" * 30), {"window": 100, "shares": {"a": 0.4, "b": 0.3, "c": 0.2}}
+    pieces = packed(spark, rows, windows_per_round=8, **options).collect()
+    assert_gapless(pieces, 100)
+    assert len(pieces) < 0.6 * packed(spark, rows, **options).count()
+    batches = defaultdict(Counter)
+    for piece in pieces:
+        batches[piece.sequence_id // 8][piece.source] += piece.length
+    assert [batches[number] for number in range(5)] == [{"a": 320, "b": 240, "c": 160, "d": 80}] * 5
+
+
 def test_the_order_of_the_input_does_not_matter(spark):
     rows = corpus("aab" * 20)
     assert rows_of(packed(spark, rows, window=50)) == rows_of(packed(spark, rows[::-1], window=50))
