@@ -13,10 +13,12 @@ line are fetched if it has a candidate.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import combinations, pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentloom.llm.corpus import boxed
@@ -28,12 +30,15 @@ from rentloom.session import scratch_table
 # A run of letters, marks and digits. The first branch only spares plain letters the look-up of their category.
 _WORD = r"[a-z]+[\p{L}\p{M}\p{N}]*|[\p{L}\p{M}\p{N}]+"
 _MOST_WEIGHT = 6
+_LENGTH_BITS = 4
+_LENGTH_MASK = (1 << _LENGTH_BITS) - 1
 _SHORTEST_HALF = 4
 _WORDS_PER_PIECE = 1000
 
 # The votes on every thirteenth bit of a fingerprint are added in the lanes of one sum, so thirteen sums cover all.
 _LANE_BITS = 13
 _LANE_ONES = sum(1 << bit for bit in range(0, 64, _LANE_BITS))
+_CHECKED_ARITHMETIC = "spark.sql.ansi.enabled"
 
 # Up to this many members that a leader rejects are compared with the whole bucket; more go by their rarest words.
 _FEW_OUTSIDERS = 8
@@ -93,38 +98,55 @@ def fingerprinted(lines: DataFrame) -> DataFrame:
     bits may be wrong, but alike for similar lines. Lines without words give no row.
     """
     place = [name for name in lines.columns if name != "line"]
-    split = lines.select(*place, _words(F.col("line")).alias("words"))
+    split = lines.select(*place, F.transform(_words(F.col("line")), _code).alias("words"))
     described = split.select(*place, F.xxhash64("words").alias("node"), F.size("words").alias("n_words"), "words")
     halves = {f"half_{number}": half for number, half in enumerate(_halves(F.col("words")))}
     words = described.withColumns(halves).withColumn("word", F.explode(F.array_distinct("words")))
-    weight = F.least(F.greatest(F.octet_length("word") - 2, F.lit(1)), F.lit(_MOST_WEIGHT))
-    votes = words.withColumns({"hash": F.xxhash64("word"), "weight": weight.cast("bigint")})
+    weight = F.least(F.greatest(F.col("word").bitwiseAND(_LENGTH_MASK) - 2, F.lit(1)), F.lit(_MOST_WEIGHT))
 
     def majorities(offset: int) -> str:
         vote = f"(shiftleft(shiftright(hash, {offset}) & {_LANE_ONES}L, 1) - {_LANE_ONES}L) * weight"
         # Adding 1024 to every lane keeps the lanes from borrowing, and sets bit 10 of those that aren't negative.
-        raised = f"coalesce(try_add(try_sum({vote}), {_LANE_ONES << 10}L), 0L)"
-        return f"shiftleft(shiftright({raised}, 10) & {_LANE_ONES}L, {offset})"
+        return f"shiftleft(shiftright(sum({vote}) + {_LANE_ONES << 10}L, 10) & {_LANE_ONES}L, {offset})"
+
+    fingerprint = F.expr(" | ".join(map(majorities, range(_LANE_BITS)))).alias("fingerprint")
+    distinct_halves = F.array_except(F.array(*map(F.max, halves)), F.array(F.lit(None))).alias("halves")
+    with _wrapping_arithmetic(lines.sparkSession):
+        votes = words.withColumns({"hash": F.xxhash64("word"), "weight": weight})
+        return votes.groupBy(*place, "node", "n_words").agg(fingerprint, distinct_halves)
 
-    fingerprint = F.expr(" | ".join(map(majorities, range(_LANE_BITS))))
-    return votes.groupBy(*place, "node", "n_words").agg(
-        fingerprint.alias("fingerprint"), F.array_distinct(F.array(*map(F.first, halves))).alias("halves")
-    )
+
+@contextmanager
+def _wrapping_arithmetic(spark: SparkSession) -> Iterator[None]:
+    """DataFrames made in the block keep integer arithmetic that wraps around, without the costly overflow checks."""
+    before = spark.conf.get(_CHECKED_ARITHMETIC)
+    spark.conf.set(_CHECKED_ARITHMETIC, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CHECKED_ARITHMETIC, before)
 
 
 def _halves(words: Column) -> list[Column]:
-    """Hashes of the first and the last half of the words, also as a line with one word less would halve them."""
-    count, hashes = F.size(words), []
-    for halved in (count, count - 1):
-        length = F.least(F.greatest(F.shiftright(halved, 1), F.lit(_SHORTEST_HALF)), count)
-        hashes += [F.xxhash64(F.slice(words, start, length)) for start in (F.lit(1), count - length + 1)]
-    return hashes
+    """Hashes of the first and the last half of the words, then those of a line with one word less if they differ."""
+    count = F.size("words")
+    own, shorter = (F.least(F.greatest(F.shiftright(n, 1), F.lit(_SHORTEST_HALF)), count) for n in (count, count - 1))
+
+    def ends(length: Column) -> list[Column]:
+        return [F.xxhash64(F.slice(words, start, length)) for start in (F.lit(1), count - length + 1)]
+
+    return [*ends(own), *(F.when(shorter < own, end) for end in ends(shorter))]
 
 
 def _words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
 
 
+def _code(word: Column) -> Column:
+    """A word's hash, with its length in the low bits. Spark compares numbers far faster than strings."""
+    return F.shiftleft(F.xxhash64(word), _LENGTH_BITS).bitwiseOR(F.least(F.octet_length(word), F.lit(_LENGTH_MASK)))
+
+
 def _has_words(text: Column) -> Column:
     return F.coalesce(text.rlike(_WORD), F.lit(False))
 

@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from rentloom.llm.lines import LineLikeness, dedupe_lines, drop_repeated_lines, fingerprinted
+from rentloom.llm.lines import LineLikeness, _code, dedupe_lines, drop_repeated_lines, fingerprinted
 from tests.llm.texts import ODD_TEXTS, documents, edit_distance, edited, least_connected, prose, table
 from tests.support import plan_of, rows_of
 
@@ -18,6 +18,10 @@ def buckets_of(spark, lines, likeness, with_halves=True):
     return [set(keys) for _, keys in sorted(rows.select("number", buckets).collect())]
 
 
+def votes_of_word():
+    return F.xxhash64(_code(F.col("word")))
+
+
 def test_fingerprints_within_the_distance_always_share_a_bucket(spark):
     flips = table(spark, combinations(range(64), 3), "a int, b int, c int")
     flipped = F.expr("~(shiftleft(1L, a) | shiftleft(1L, b) | shiftleft(1L, c))")
@@ -26,7 +30,7 @@ def test_fingerprints_within_the_distance_always_share_a_bucket(spark):
 
 def test_each_bit_is_the_weighted_majority_of_the_words(spark):
     words = sorted(set(prose(random.Random(8), 2000)))
-    hashes = dict(table(spark, zip(words), "word string").select("word", F.xxhash64("word")).collect())
+    hashes = dict(table(spark, zip(words), "word string").select("word", votes_of_word()).collect())
     lines = table(spark, ((count, " ".join(words[:count])) for count in (1, 2, 50, 2000)), "count int, line string")
     for count, _, _, fingerprint, _ in fingerprinted(lines).collect():
         for bit in range(64):
@@ -34,6 +38,13 @@ def test_each_bit_is_the_weighted_majority_of_the_words(spark):
             assert fingerprint >> bit & 1 == (votes >= 0)
 
 
+def test_votes_may_overflow_while_the_session_still_checks_its_arithmetic(spark):
+    words = spark.range(3000).selectExpr("concat('longword', id) AS word").where(votes_of_word() < 0)
+    lines = words.agg(F.array_join(F.collect_list("word"), " ").alias("line"))
+    assert [row.n_words > 1000 for row in fingerprinted(lines).collect()] == [True]
+    assert spark.conf.get("spark.sql.ansi.enabled") == "true"
+
+
 def test_fingerprints_bring_most_edited_paragraphs_together_and_no_unrelated_ones(spark):
     rng = random.Random(1)
     originals = [prose(rng, 80) for _ in range(300)]
