@@ -1,14 +1,16 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus.
 
-A line is normalised to its lower-case words, and equal lines become one node. Each node gets a 64-bit SimHash
-(Charikar, 2002), which is cut into blocks: by the pigeonhole principle, fingerprints that differ in few bits agree
-in all other blocks, so every choice of that many blocks is a bucket (Manku et al., 2007). One word can move a
-short line's fingerprint by many bits, so the same principle is applied to the words too: a single edit leaves one
-half of a line whole, and each half is a bucket. Lines of a bucket are linked if their edit similarity suffices, and
-each connected group keeps its first occurrence.
-
-Everything here is a built-in expression. Of the whole corpus only hashes and counters are shuffled; the words of a
-line are fetched if it has a candidate.
+A line is normalised to its lower-case words, and equal lines become one node. An edit spoils at most three of a
+line's runs of three words, so a line with too many runs that no other has resembles none and is set aside.
+
+Each of the other nodes gets a 64-bit SimHash (Charikar, 2002), which is cut into blocks: by the pigeonhole principle,
+fingerprints that differ in few bits agree in all other blocks, so every choice of that many blocks is a bucket (Manku
+et al., 2007). So is each half of the line. Scattered edits defeat both, so a line's rarest runs are buckets too, one
+more than its edits can spoil (Xiao et al., 2008): similar lines always share one of them. Lines of a bucket are
+linked if their edit similarity suffices, and each connected group keeps its first occurrence.
+
+Everything here is a built-in expression. Of the whole corpus only hashes and counters are written and shuffled; the
+text of a line is fetched unless it has been set aside.
 """
 
 from __future__ import annotations
@@ -16,9 +18,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations, pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rentloom.llm.corpus import boxed
@@ -34,6 +37,10 @@ _LENGTH_BITS = 4
 _LENGTH_MASK = (1 << _LENGTH_BITS) - 1
 _SHORTEST_HALF = 4
 _WORDS_PER_PIECE = 1000
+_LONGEST_RUN = 3
+
+# There is a run for every word of the corpus. They are counted in this many parts, so that one is on disk at a time.
+_RUN_PARTS = 6
 
 # The votes on every thirteenth bit of a fingerprint are added in the lanes of one sum, so thirteen sums cover all.
 _LANE_BITS = 13
@@ -48,16 +55,25 @@ _FEW_OUTSIDERS = 8
 class LineLikeness:
     """When two lines are linked.
 
-    At most the part ``1 - similarity`` of the longer one's words may need inserting, deleting or replacing, and they
-    must share a bucket. That is certain for lines of eight words or more that differ in one, and for fingerprints
-    that differ in at most ``max_distance`` bits or ``blocks``. The defaults give 20 buckets of 32 bits per
-    fingerprint, which suits up to some billions of distinct lines; eight blocks give 56 buckets of 40 bits.
+    At most the part ``1 - similarity`` of the longer one's words may need inserting, deleting or replacing. All such
+    lines are connected, whatever their fingerprints. Those that differ in at most ``max_distance`` bits or ``blocks``
+    also meet by fingerprint. The defaults give 20 buckets of 32 bits per fingerprint, which suits up to some billions
+    of distinct lines; eight blocks give 56 buckets of 40 bits.
     """
 
     similarity: float = 0.8
     max_distance: int = 3
     blocks: int = 6
 
+    @property
+    def run_length(self) -> int:
+        """The number of words in a run: few enough that the allowed edits can't spoil every run of a line."""
+        return max(length for length in range(1, _LONGEST_RUN + 1) if length * (1 - self.similarity) <= 1)
+
+    def spoilt_runs(self, n_words: Column) -> Column:
+        """How many of a line's runs a similar line, shorter or longer, may lack."""
+        return self.run_length * ((1 - self.similarity) * n_words + TOLERANCE)
+
     def buckets(self, fingerprint: Column) -> Column:
         """An array with, for each choice of blocks, its number followed by the bits of those blocks."""
         bounds = [64 * block // self.blocks for block in range(self.blocks + 1)]
@@ -147,6 +163,21 @@ def _code(word: Column) -> Column:
     return F.shiftleft(F.xxhash64(word), _LENGTH_BITS).bitwiseOR(F.least(F.octet_length(word), F.lit(_LENGTH_MASK)))
 
 
+def _letters(words: Column) -> Column:
+    """Each word hashed to one of a million numbers."""
+    return F.transform(words, lambda word: F.pmod(F.hash(word), 1 << 20))
+
+
+def _run_ends(length: int) -> Column:
+    """Where the runs of the column ``letters`` end. They overhang the line, so every word is in ``length`` of them."""
+    return F.sequence(F.lit(0), F.size("letters") + (length - 2))
+
+
+def _run(end: Column, length: int) -> Column:
+    """A hash of the ``length`` items of the column ``letters`` up to ``end``."""
+    return F.xxhash64(*(F.coalesce(F.get("letters", end - back), F.lit(-1)) for back in range(length)))
+
+
 def _has_words(text: Column) -> Column:
     return F.coalesce(text.rlike(_WORD), F.lit(False))
 
@@ -157,8 +188,12 @@ def _cleaned(docs: DataFrame, likeness: LineLikeness) -> DataFrame:
     texts = _without_repeated_rows(keyed.select("doc.doc_id", "key", "doc.text"))
     lines = texts.select("doc_id", "key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     first = F.min(F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "key", "line_no")).alias("first")
-    nodes = scratch_table(fingerprinted(lines).groupBy("node", "n_words", "fingerprint", "halves").agg(first))
-    firsts = lookup_join(nodes, _later_variants(nodes, lines, likeness), ["node"], ["node"], "left_anti")
+    split = lines.where(_has_words(F.col("line"))).withColumn("words", _words(F.col("line")))
+    hashes = {"node": F.xxhash64("words"), "n_words": F.size("words"), "letters": _letters(F.col("words"))}
+    spelled = scratch_table(split.withColumns(hashes).drop("line", "words"))
+    nodes = scratch_table(spelled.groupBy("node", "n_words").agg(first))
+    variants = _later_variants(_suspects(nodes, spelled, likeness), lines, likeness)
+    firsts = lookup_join(nodes, variants, ["node"], ["node"], "left_anti")
     by_document = scratch_table(firsts.groupBy("first.key").agg(F.collect_list("first.line_no").alias("firsts")))
 
     marked = lookup_join(keyed, by_document, ["key"], ["key"]).withColumn("lines", F.split("doc.text", "\n"))
@@ -176,21 +211,59 @@ def _without_repeated_rows(texts: DataFrame) -> DataFrame:
     return once.union(often.distinct())
 
 
-def _later_variants(nodes: DataFrame, lines: DataFrame, likeness: LineLikeness) -> DataFrame:
-    """Each ``node`` that is connected with one that occurs earlier."""
+def _suspects(nodes: DataFrame, spelled: DataFrame, likeness: LineLikeness) -> DataFrame:
+    """The ``node`` and ``first`` of all lines but those that have too many runs of their own to resemble another."""
+    length = likeness.run_length
+    ends = spelled.select("node", "letters", F.explode(_run_ends(length)).alias("end"))
+    runs = ends.select("node", _run(F.col("end"), length).alias("run"))
+
+    def own_runs(part: int) -> DataFrame:
+        of_part = runs.where(F.pmod("run", F.lit(_RUN_PARTS)) == part)
+        holders = of_part.groupBy("run").agg(F.min("node").alias("node"), F.max("node").alias("last"))
+        return scratch_table(holders.where("node = last").groupBy("node").count())
+
+    own = reduce(DataFrame.union, map(own_runs, range(_RUN_PARTS))).groupBy("node").agg(F.sum("count").alias("own"))
     # A line so short that one more word would be too great a change can only have exact copies.
     editable = nodes.where((F.col("n_words") + 1) * (1 - likeness.similarity) + TOLERANCE >= 1)
-    # The narrow rows are about to multiply, so they are dealt out more finely than their files would be.
-    partitions = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = editable.select("node", "fingerprint", "halves").repartition(partitions, "node")
-    buckets = F.concat(likeness.buckets(F.col("fingerprint")), "halves")
-    led = with_leaders(dealt.select("node", F.explode(buckets).alias("bucket")))
+    has_few = F.coalesce("own", F.lit(0)) <= likeness.spoilt_runs(F.col("n_words"))
+    return scratch_table(editable.join(own, "node", "left").where(has_few).select("node", "first"))
 
-    candidates = scratch_table(nodes.select("node", "first").join(led, "node", "left_semi"))
-    places = candidates.select("node", "first.key", "first.line_no")
+
+def _run_buckets(spelled: DataFrame, likeness: LineLikeness) -> DataFrame:
+    """Rows of ``node`` and ``bucket`` in which any two similar lines meet; ``spelled`` has each node once.
+
+    All lines order their runs alike, by rarity. What precedes the first run that two lines have in common is
+    missing from the other line, so it can be no more than the edits spoil.
+    """
+    length = likeness.run_length
+    runs = F.array_distinct(F.transform(_run_ends(length), lambda end: _run(end, length)))
+    listed = spelled.select("node", runs.alias("runs"), likeness.spoilt_runs(F.size("letters")).alias("spoilt"))
+    sized = listed.withColumn("needed", F.size("runs") - F.col("spoilt"))
+    uses = sized.select("node", "needed", F.explode_outer("runs").alias("run"))
+    tally = uses.groupBy("run").agg(F.count("*").alias("count"), F.bit_xor("node").alias("bucket"))
+    shared = scratch_table(tally.where("count > 1"))
+
+    # Runs with the same holders, such as those of a shared passage, are one bucket.
+    held = lookup_join(uses, shared, ["run"], ["node"], "inner", tally=shared)
+    merged = held.groupBy("node", "needed", "count", "bucket").agg(F.count("*").alias("runs"))
+    left_over = F.sum("runs").over(Window.partitionBy("node").orderBy(F.desc("count"), "bucket"))
+    rarest = merged.withColumn("left_over", left_over).where("left_over >= needed")
+    return scratch_table(rarest.select("node", "bucket"))
+
+
+def _later_variants(suspects: DataFrame, lines: DataFrame, likeness: LineLikeness) -> DataFrame:
+    """Each ``node`` that is connected with one that occurs earlier."""
+    places = suspects.select("node", "first.key", "first.line_no")
     fetched = lookup_join(lines, places, ["key", "line_no"], ["line_no"], "inner")
-    contents = scratch_table(fetched.select("node", _one_letter_per_word(F.col("line")).alias("content")))
-    grouped = candidates.join(connected_components(_links(led, contents, likeness), in_python=False), "node")
+    fetched = scratch_table(fetched.select("node", "line", _letters(_words(F.col("line"))).alias("letters")))
+
+    prints = scratch_table(fingerprinted(fetched.select(F.col("node").alias("suspect"), "line")))
+    buckets = F.concat(likeness.buckets(F.col("fingerprint")), "halves")
+    by_fingerprint = prints.select(F.col("suspect").alias("node"), F.explode(buckets).alias("bucket"))
+    led = with_leaders(by_fingerprint.union(_run_buckets(fetched, likeness)))
+
+    contents = scratch_table(fetched.select("node", _one_letter_per_word(F.col("letters")).alias("content")))
+    grouped = suspects.join(connected_components(_links(led, contents, likeness), in_python=False), "node")
     earliest = grouped.groupBy("component").agg(F.min_by("node", "first").alias("node"))
     return scratch_table(grouped.join(earliest, "node", "left_anti").select("node"))
 
@@ -245,7 +318,8 @@ def _within_distance(left: Column, right: Column, allowed: Column) -> Column:
     """Whether the edit distance is at most ``allowed``.
 
     Its cost grows with the product of the lengths, so long texts are first compared piece by piece, from the front
-    and from the back. Either sum is an upper bound, which settles most near copies.
+    and from the back. Either sum is an upper bound, which settles most near copies. The letters that the other text
+    lacks are a lower bound, which settles most texts that only share a passage.
     """
 
     def by_pieces(*texts: Column) -> Column:
@@ -253,17 +327,21 @@ def _within_distance(left: Column, right: Column, allowed: Column) -> Column:
         distances = F.zip_with(*pieces, lambda a, b: F.levenshtein(F.nvl(a, F.lit("")), F.nvl(b, F.lit(""))))
         return F.aggregate(distances, F.lit(0), lambda total, distance: total + distance) <= allowed
 
+    def lacking(text: Column, other: Column) -> Column:
+        return F.length(F.call_function("translate", text, other, F.lit("")))
+
     is_long = F.length(left) > _WORDS_PER_PIECE
     return (
         F.when(F.abs(F.length(left) - F.length(right)) > allowed, False)
+        .when((lacking(left, right) > allowed) | (lacking(right, left) > allowed), False)
         .when(is_long & (by_pieces(left, right) | by_pieces(F.reverse(left), F.reverse(right))), True)
         .otherwise(F.levenshtein(left, right) <= allowed)
     )
 
 
-def _one_letter_per_word(line: Column) -> Column:
-    """The line with each word hashed to one of a million code points, so that ``levenshtein`` counts words."""
-    codes = F.transform(_words(line), lambda word: F.lpad(F.hex(0x10000 + F.pmod(F.hash(word), 1 << 20)), 8, "0"))
+def _one_letter_per_word(letters: Column) -> Column:
+    """A text with one code point for each of ``letters``, so that ``levenshtein`` counts words."""
+    codes = F.transform(letters, lambda letter: F.lpad(F.hex(0x10000 + letter), 8, "0"))
     return F.decode(F.unhex(F.array_join(codes, "")), "UTF-32")
 
 

@@ -2,7 +2,7 @@
 
 import random
 import re
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,11 +72,9 @@ def test_each_connected_group_keeps_its_first_line(spark, no_broadcasts, likenes
     lines += [edited(rng, original, rng.choice([0, 1, 1, 2, 4, 8])) for _ in range(80)]
     rng.shuffle(lines)
 
-    buckets = buckets_of(spark, lines, likeness)
-
     def linked(a, b):
         allowed = round((1 - likeness.similarity) * max(len(lines[a]), len(lines[b])), 6)
-        return buckets[a] & buckets[b] and edit_distance(lines[a], lines[b]) <= allowed
+        return edit_distance(lines[a], lines[b]) <= allowed
 
     numbers = range(len(lines))
     firsts = least_connected(numbers, (pair for pair in combinations(numbers, 2) if linked(*pair)))
@@ -90,6 +88,32 @@ def test_each_connected_group_keeps_its_first_line(spark, no_broadcasts, likenes
     assert rows_of(found) == [(key, 5, 5 - len(chosen), text(chosen)) for key, chosen in enumerate(kept)]
 
 
+@pytest.mark.parametrize("similarity", [0.8, 0.6])
+def test_scattered_edits_are_found_right_up_to_the_similarity(spark, similarity):
+    # The lines are made up: random words, with an edit in every few.
+    rng, lines = random.Random(5), []
+    for count in (5, 6, 9, 10, 14, 15, 20, 31, 40):
+        for added, beyond in product((0, 1), (0, 1)):
+            original, edits = prose(rng, count), int(round((1 - similarity) * count, 6)) + beyond
+            variant = list(original)
+            for edit in reversed(range(edits)):
+                place = (2 * edit + 1) * count // (2 * edits)
+                variant[place : place + 1] = prose(rng, added)
+            lines += [original, variant]
+    passage, few_words = prose(rng, 16), prose(rng, 4)
+    lines += [prose(rng, rng.randint(0, 8)) + passage + prose(rng, rng.randint(0, 8)) for _ in range(40)]
+    lines += [rng.choices(few_words, k=rng.randint(3, 12)) for _ in range(80)]
+    rng.shuffle(lines)
+
+    def similar(a, b):
+        return edit_distance(lines[a], lines[b]) <= round((1 - similarity) * max(len(lines[a]), len(lines[b])), 6)
+
+    numbers = range(len(lines))
+    firsts = least_connected(numbers, (pair for pair in combinations(numbers, 2) if similar(*pair)))
+    found = dedupe_lines(documents(spark, enumerate(map(" ".join, lines))), LineLikeness(similarity))
+    assert {row.doc_id for row in found.collect() if not row.n_removed} == set(firsts.values())
+
+
 def test_odd_rows(spark):
     words = prose(random.Random(3), 150_000)
     many_lines, long_line = "\n".join(f"line {number}" for number in range(30_000)), " ".join(words)
