@@ -37,7 +37,7 @@ def pack(
     window: int = 1024,
     end_id: int = 0,
     shares: Mapping[str, float] | None = None,
-    max_queues: int = 64,
+    max_queues: int | None = None,
     seed: int = 0,
     windows_per_round: int = 1,
 ) -> DataFrame:
@@ -47,9 +47,11 @@ def pack(
     ``sequence_id``, its ``offset`` there, and ``ids`` as little-endian unsigned 32-bit numbers.
 
     ``shares`` gives the target proportion of tokens by ``source``, and what it leaves goes to one queue of all
-    other sources. Without it the targets are the corpus's own proportions, and the smallest sources share the
-    last of ``max_queues`` queues. A queue gets at least one token per round; once it runs dry, the others divide
-    its share. Within a queue the documents are shuffled by ``seed``.
+    other sources; each of these queues gets at least one token per round. Without it the targets are the corpus's own
+    proportions, and a source that is due less than a token per round waits until its credit adds up to one. There are
+    then as many queues as a round has tokens, unless ``max_queues`` asks for fewer, and any further sources, the
+    smallest, share the last. Once a queue runs dry, the others divide its share. Within a queue the documents are
+    shuffled by ``seed``.
 
     Every sequence holds the mixture, which cuts documents finely. Where it is enough that a training batch does,
     give the batch's number of sequences as ``windows_per_round``, and a queue's turns are that much longer.
@@ -61,7 +63,7 @@ def pack(
     if len(shares or ()) >= round_size:
         raise ValueError("A round needs room for a token of every queue.")
     encoded, id_type = _encoded(docs, tokenizer_file, end_id, seed)
-    own_queues = min(max_queues, round_size) - 1
+    own_queues = min(max_queues or round_size, round_size) - 1
     sources = sorted(shares, key=shares.get, reverse=True) if shares else _largest(encoded, own_queues)
     queued = encoded.select("row", "rank", "doc_tokens", _queue(sources).alias("queue"))
     places, tokens_by_queue = _places(queued)
@@ -70,7 +72,7 @@ def pack(
     weights = totals
     if shares:
         weights = [round(share * _SHARE_PRECISION) for share in (*map(shares.get, sources), 1 - sum(shares.values()))]
-    rounds = DeficitRounds(totals, weights, round_size)
+    rounds = DeficitRounds(totals, weights, round_size, least=CREDIT_PER_TOKEN if shares else 1)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,12 +97,12 @@ def assemble(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -> DataFram
     return sequences.withColumn("ids", F.when(F.bit_count("n_tokens") == 1, F.col("ids")).otherwise(padded))
 
 
-def quanta(weights: Mapping[int, int], round_size: int) -> dict[int, int]:
-    """Divide one round's credit among queues by weight, exactly, with at least a token for each."""
+def quanta(weights: Mapping[int, int], round_size: int, least: int = CREDIT_PER_TOKEN) -> dict[int, int]:
+    """Divide one round's credit among queues by weight, exactly, with no less than ``least`` for each."""
     weights = {queue: max(weight, 1) for queue, weight in weights.items()}
     credit, weight_left, divided = round_size * CREDIT_PER_TOKEN, sum(weights.values()), {}
     for queue in sorted(weights, key=weights.get):
-        divided[queue] = max(CREDIT_PER_TOKEN, credit * weights[queue] // weight_left)
+        divided[queue] = max(least, credit * weights[queue] // weight_left)
         credit -= divided[queue]
         weight_left -= weights[queue]
     return divided
@@ -113,12 +115,12 @@ class DeficitRounds:
     first round, the credit that each queue has had by then, and the quanta.
     """
 
-    def __init__(self, totals: Sequence[int], weights: Sequence[int], round_size: int):
+    def __init__(self, totals: Sequence[int], weights: Sequence[int], round_size: int, least: int = CREDIT_PER_TOKEN):
         self._totals = np.array(totals, np.int64)
         needed = self._totals * CREDIT_PER_TOKEN
         first_rounds, credits, steps = [0], [np.zeros_like(needed)], []
         while len(waiting := np.flatnonzero(credits[-1] < needed)):
-            divided = quanta({queue: weights[queue] for queue in waiting.tolist()}, round_size)
+            divided = quanta({queue: weights[queue] for queue in waiting.tolist()}, round_size, least)
             steps.append(np.array([divided.get(queue, 0) for queue in range(len(totals))]))
             length = (-((credits[-1] - needed)[waiting] // steps[-1][waiting])).min()
             first_rounds.append(first_rounds[-1] + length)
@@ -136,9 +138,25 @@ class DeficitRounds:
     def round_of(self, queues: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """The round in which a queue gives the token at a place."""
         needed = (tokens + 1) * CREDIT_PER_TOKEN
-        phases = (self._credits[:, queues] < needed).sum(axis=0) - 1
+        phases = np.empty_like(needed)
+        for queue in np.unique(queues):
+            own = queues == queue
+            phases[own] = np.searchsorted(self._credits[:, queue], needed[own]) - 1
         return self._first_rounds[phases] + (needed - 1 - self._credits[phases, queues]) // self._quanta[phases, queues]
 
+    def turns(self, queues: np.ndarray, places: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs of a document and a round in which it gives tokens, as two arrays."""
+        first_rounds = self.round_of(queues, places)
+        spans = self.round_of(queues, places + sizes - 1) - first_rounds + 1
+        doc, step = unroll(np.minimum(spans, sizes))
+        queue, rounds = queues[doc], first_rounds[doc] + step
+        # A document that lasts more rounds than it has tokens is followed token by token.
+        sparse = (spans > sizes)[doc]
+        rounds[sparse] = self.round_of(queue[sparse], (places[doc] + step)[sparse])
+        is_new = (step == 0) | (np.diff(rounds, prepend=0) > 0)
+        wanted = is_new & (self.served(queue, rounds) < self.served(queue, rounds + 1))
+        return doc[wanted], rounds[wanted]
+
     def turn_start(self, queues: np.ndarray, rounds: np.ndarray) -> np.ndarray:
         """Where in the served stream a queue's turn of a round begins."""
         return sum(self.served(other, rounds + (other < queues)) for other in range(len(self._totals)))
@@ -170,8 +188,8 @@ def _largest(encoded: DataFrame, count: int) -> list[str]:
 
 def _queue(sources: Sequence[str]) -> Column:
     """The number of a row's source among ``sources``, or the next number for all others."""
-    numbers = (F.when(F.col("source") == source, number) for number, source in enumerate(sources))
-    return F.coalesce(*numbers, F.lit(len(sources)))
+    position = F.array_position(F.lit(list(sources)), F.col("source"))
+    return F.when(position > 0, position - 1).otherwise(len(sources)).cast("int")
 
 
 def _places(queued: DataFrame) -> tuple[DataFrame, dict[int, int]]:
@@ -197,9 +215,8 @@ def _places(queued: DataFrame) -> tuple[DataFrame, dict[int, int]]:
 def _pieces(docs: pa.RecordBatch, rounds: DeficitRounds, window: int, id_type: np.dtype) -> pa.RecordBatch:
     """Cut documents where their queue's turns end, and again where a turn runs over into the next window."""
     queues, places, sizes = (docs[name].to_numpy() for name in ("queue", "place", "doc_tokens"))
-    first_rounds = rounds.round_of(queues, places)
-    doc, later = unroll(rounds.round_of(queues, places + sizes - 1) - first_rounds + 1)
-    queue, in_round = queues[doc], first_rounds[doc] + later
+    doc, in_round = rounds.turns(queues, places, sizes)
+    queue = queues[doc]
     given = rounds.served(queue, in_round)
     begin = np.maximum(given, places[doc])
     length = np.minimum(rounds.served(queue, in_round + 1), (places + sizes)[doc]) - begin

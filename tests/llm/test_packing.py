@@ -114,6 +114,19 @@ def test_longer_rounds_give_longer_pieces_and_each_batch_has_the_shares(spark):
     assert [batches[number] for number in range(5)] == [{"a": 320, "b": 240, "c": 160, "d": 80}] * 5
 
 
+def test_each_of_many_sources_keeps_its_share_even_below_a_token_per_window(spark):
+    pieces = packed(spark, corpus(["large"] * 100 + [f"small {number}" for number in range(100)]), window=128).collect()
+    assert_gapless(pieces, 128)
+    totals, given = Counter(), Counter()
+    for piece in pieces:
+        totals[piece.source] += piece.length
+    assert totals.total() == sum({piece.doc_id: piece.doc_tokens for piece in pieces}.values())
+    for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
+        share = totals[piece.source] / totals.total()
+        assert abs(given[piece.source] - share * (128 * piece.sequence_id + piece.offset)) <= 128 * share + 1
+        given[piece.source] += piece.length
+
+
 def test_the_order_of_the_input_does_not_matter(spark):
     rows = corpus("aab" * 20)
     assert rows_of(packed(spark, rows, window=50)) == rows_of(packed(spark, rows[::-1], window=50))
