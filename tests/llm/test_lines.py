@@ -7,6 +7,7 @@ from itertools import combinations, product
 import pytest
 from pyspark.sql import functions as F
 
+from rentloom.llm import lines as line_search
 from rentloom.llm.lines import LineLikeness, _code, dedupe_lines, drop_repeated_lines, fingerprinted
 from tests.llm.texts import ODD_TEXTS, documents, edit_distance, edited, least_connected, prose, table
 from tests.support import plan_of, rows_of
@@ -114,6 +115,25 @@ def test_scattered_edits_are_found_right_up_to_the_similarity(spark, similarity)
     assert {row.doc_id for row in found.collect() if not row.n_removed} == set(firsts.values())
 
 
+def test_the_variants_of_one_line_are_not_paired_up(spark, monkeypatch):
+    # The lines are made up: variants of one line, many of which have an edit in common.
+    rng, links, components = random.Random(6), [], line_search.connected_components
+    original, spare = prose(rng, 30), prose(rng, 2)
+    lines = [original]
+    for _ in range(2000):
+        places = rng.sample(range(30), rng.randint(1, 5))
+        lines.append([rng.choice(spare) if place in places else word for place, word in enumerate(original)])
+
+    def counting(edges, **options):
+        links.append(edges.count())
+        return components(edges, **options)
+
+    monkeypatch.setattr(line_search, "connected_components", counting)
+    found = dedupe_lines(documents(spark, enumerate(map(" ".join, lines))))
+    assert [row.doc_id for row in found.collect() if not row.n_removed] == [0]
+    assert sum(links) <= 2 * len(lines)
+
+
 def test_odd_rows(spark):
     words = prose(random.Random(3), 150_000)
     many_lines, long_line = "\n".join(f"line {number}" for number in range(30_000)), " ".join(words)
