@@ -134,6 +134,21 @@ def test_the_variants_of_one_line_are_not_paired_up(spark, monkeypatch):
     assert sum(links) <= 2 * len(lines)
 
 
+def test_lines_whose_short_runs_recur_by_chance_are_set_aside(spark, monkeypatch):
+    # The lines are made up of so few words that, as in a large corpus, most of their runs of three recur.
+    rng, searched = random.Random(7), []
+    few_words = prose(rng, 25)
+    lines = [" ".join(rng.choices(few_words, k=100)) for _ in range(200)]
+
+    def counting(suspects, *others):
+        searched.append(suspects.count())
+        return suspects.select("node").limit(0)
+
+    monkeypatch.setattr(line_search, "_later_variants", counting)
+    dedupe_lines(documents(spark, enumerate(lines)))
+    assert searched == [0]
+
+
 def test_odd_rows(spark):
     words = prose(random.Random(3), 150_000)
     many_lines, long_line = "\n".join(f"line {number}" for number in range(30_000)), " ".join(words)
