@@ -13,6 +13,9 @@ from rentloom.sources.folder import TableFolder
 from rentloom.sources.warehouse import Warehouse, WriteListener
 from rentloom.tables import PRICES, PROPERTIES, Table
 
+# Counting distinct listings takes memory for every price row, however well the rows compress on disk.
+PRICES_PER_TASK = 500_000
+
 
 class DrillStop(Exception):
     """The deliberate stop of a job during a drill."""
@@ -42,11 +45,20 @@ def ingest_resume_after_stop(spark: SparkSession, location: str) -> DataFrame:
     if loads[PROPERTIES].rows_loaded or loads[PRICES].rows_before != tables.read(PRICES).count():
         raise RuntimeError(f"The storage at {store_location} didn't keep the stopped ingest's commits apart")
 
-    original = tables.read(PROPERTIES).select("prop_id", F.lit(True).alias("was_stored"))
+    return price_totals(Warehouse(spark, store_location).read(PRICES), tables.read(PROPERTIES))
+
+
+def price_totals(prices: DataFrame, properties: DataFrame) -> DataFrame:
+    """Per date: the rows of ``prices``, their distinct listings, those absent from ``properties``, and their sum.
+
+    The rows are dealt by listing to as many tasks as their number calls for, so a task passes on only its totals.
+    """
+    usual = int(prices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(prices.count() // PRICES_PER_TASK + 1, usual)
+    stored = properties.select("prop_id", F.lit(True).alias("was_stored")).repartition(tasks, "prop_id")
     return (
-        Warehouse(spark, store_location)
-        .read(PRICES)
-        .join(original, "prop_id", "left")
+        prices.repartition(tasks, "prop_id")
+        .join(stored.hint("merge"), "prop_id", "left")
         .groupBy("price_date")
         .agg(
             F.count("*").alias("price_rows"),
