@@ -6,23 +6,29 @@ more in common than either has left at their second common one. So a text is ind
 trigrams, each with the largest partner that it still allows, and the street that all its neighbours share brings no
 candidates. No match is missed. One is enough, so a text first tries a single member of each list, and only if that
 fails the rest.
+
+Lists grow with the corpus, so the pairs that meet in them grow faster than the input. They are never shuffled or
+stored: each text carries a bitmap of its trigrams (Sandes et al., 2020), which rules out dissimilar pairs in the join.
 """
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentloom.functions.cards import lower_ascii
 from rentloom.functions.common import computed_once
-from rentloom.operators.joins import lookup_join
-from rentloom.session import checkpoint, concurrently
+from rentloom.operators.joins import lookup_join, salted_join
+from rentloom.session import checkpoint, concurrently, scratch_table
 
 # Keeps a similarity that is exactly at the threshold from being lost to rounding.
 _TOLERANCE = 1e-6
 
+_BITMAP = ("low_bits", "high_bits")
+_MATCH_BITMAP = tuple(f"match_{name}" for name in _BITMAP)
+
 
 def similar_texts(texts: DataFrame, corpus: DataFrame, threshold: float) -> DataFrame:
     """A row for each distinct ``text`` that has a ``match`` in the corpus, with their exact ``similarity``.
@@ -38,43 +44,73 @@ def similar_texts(texts: DataFrame, corpus: DataFrame, threshold: float) -> Data
     rarity = checkpoint(corpus.select(F.explode("trigrams").alias("trigram")).groupBy("trigram").count())
     has_a_size_to_match = F.col("size") * threshold <= corpus.agg(F.max("size")).scalar() + _TOLERANCE
     unsettled = texts.where(has_a_size_to_match).join(corpus, "lowered", "left_anti")
-    wanted = checkpoint(_rare_pairs(unsettled, rarity, threshold))
-    offered = _rare_pairs(corpus, rarity, threshold).toDF("key", "match_id", "match_size", "match_largest")
-    offered = checkpoint(lookup_join(offered, wanted.select("key").distinct(), ["key"], ["match_id"], "left_semi"))
+    wanted = _rare_pairs(_ranked(unsettled, rarity), threshold)
+    offered = _rare_pairs(_ranked(corpus, rarity), threshold)
+    offered = offered.toDF("key", "match_id", "match_size", "match_largest", *_MATCH_BITMAP)
 
     # A list holds the texts of one key and size, and is visited only if its most promising member could fit.
-    lists = offered.groupBy("key", "match_size").agg(F.max(F.struct("match_largest", "match_id")).alias("best"))
+    promise = F.shiftleft("match_largest", 40) + F.shiftright("match_id", 24)
+    lists = offered.groupBy("key", "match_size").agg(
+        F.max("match_largest").alias("match_largest"), F.max_by("match_id", promise).alias("match_id")
+    )
     fits = F.col("match_size").between(F.col("size") * threshold - _TOLERANCE, F.col("largest"))
-    visits = lookup_join(wanted, checkpoint(lists), ["key"], ["id"], "inner")
-    visits = checkpoint(visits.where(fits & (F.col("size") <= F.col("best.match_largest"))))
-    tried = visits.select("id", "best.match_id").distinct()
+    visits = wanted.join(lists.hint("merge"), "key").where(fits & (F.col("size") <= F.col("match_largest")))
+    visits = scratch_table(visits.select("key", "match_size", "id", "match_id"))
+    outlines = texts.select("id", "size", *_BITMAP)
+    match_outlines = corpus.select("id", "size", *_BITMAP).toDF("match_id", "match_size", *_MATCH_BITMAP)
+    heads = visits.join(outlines, "id").select("match_id", *outlines.columns).distinct()
+    tried = salted_join(heads, match_outlines, ["match_id"], ["id"], "inner", visits.groupBy("match_id").count())
+    tried = scratch_table(tried.where(_may_match(threshold)).select("id", "match_id"))
     at_once = checkpoint(_best_matches(tried, texts, corpus, threshold))
 
-    met = visits.join(at_once, "id", "left_anti").join(offered, ["key", "match_size"]).where("size <= match_largest")
-    untried = met.select("id", "match_id").distinct().join(tried, ["id", "match_id"], "left_anti")
+    seeking = visits.drop("match_id").join(outlines.join(at_once, "id", "left_anti"), "id")
+    met = seeking.join(offered.hint("merge"), ["key", "match_size"]).where("size <= match_largest")
+    close = met.where(_may_match(threshold)).select("id", "match_id").distinct()
+    untried = close.join(tried, ["id", "match_id"], "left_anti")
     return equal.union(at_once.union(_best_matches(checkpoint(untried), texts, corpus, threshold)).drop("id"))
 
 
 def _profiles(texts: DataFrame) -> DataFrame:
-    """Each distinct ``text`` with an ``id``, its ``lowered`` form, its ``trigrams`` and their number, ``size``."""
+    """Each distinct ``text`` with an ``id``, its ``lowered`` form, its ``trigrams``, their ``size`` and bitmap."""
+    bitmap = {
+        name: F.expr(f"aggregate(bits, 0L, (seen, bit) -> seen | if(bit div 64 = {half}, shiftleft(1L, bit & 63), 0L))")
+        for half, name in enumerate(_BITMAP)
+    }
     return checkpoint(
         texts.where(F.length("text") >= 3)
         .distinct()
         .withColumns({"id": F.xxhash64("text"), "lowered": lower_ascii(F.col("text"))})
         .withColumn("trigrams", F.array_distinct(F.regexp_extract_all("lowered", F.lit("(?s)(?=(...))."), 1)))
-        .withColumn("size", F.size("trigrams"))
+        .withColumns({"size": F.size("trigrams"), "bits": F.expr("transform(trigrams, part -> hash(part) & 127)")})
+        .withColumns(bitmap)
+        .drop("bits")
     )
 
 
-def _rare_pairs(profiles: DataFrame, rarity: DataFrame, threshold: float) -> DataFrame:
-    """A ``key`` for each pair of trigrams that could be the first two which a text shares with a match.
+def _may_match(threshold: float) -> Column:
+    """False only for a pair below the threshold: for each bit that differs, one text has a trigram of its own."""
+    differing = sum(F.bit_count(F.col(own).bitwiseXOR(F.col(other))) for own, other in zip(_BITMAP, _MATCH_BITMAP))
+    return differing <= (F.col("size") + F.col("match_size")) * ((1 - threshold) / (1 + threshold)) + _TOLERANCE
+
+
+def _ranked(profiles: DataFrame, rarity: DataFrame) -> DataFrame:
+    """Each text's ``id``, ``size`` and bitmap with its trigrams, ``ranked`` by rarity.
 
-    With the text's ``id`` and ``size`` comes the ``largest`` size of such a match. Trigrams that the corpus lacks
-    are left out, and a mark at the end stands in for the second trigram of texts that share only one.
+    Trigrams that the corpus lacks are left out, and a mark at the end stands in for the second trigram of texts that
+    share only one.
     """
-    uses = profiles.select("id", "size", F.explode("trigrams").alias("trigram"))
+    outline = ["id", "size", *_BITMAP]
+    uses = profiles.select(*outline, F.explode("trigrams").alias("trigram"))
     in_order = F.array_append(F.sort_array(F.collect_list(F.struct("count", "trigram")))["trigram"], "")
-    ranked = lookup_join(uses, rarity, ["trigram"], ["id"], "inner").groupBy("id", "size").agg(in_order.alias("ranked"))
+    known = lookup_join(uses, rarity, ["trigram"], ["id"], "inner")
+    return checkpoint(known.groupBy(*outline).agg(in_order.alias("ranked")))
+
+
+def _rare_pairs(ranked: DataFrame, threshold: float) -> DataFrame:
+    """A ``key`` for each pair of trigrams that could be the first two which a text shares with a match.
+
+    With the text's ``id``, ``size`` and bitmap comes the ``largest`` size of such a match.
+    """
     most_shared = F.size("ranked") - F.col("place")
     largest = F.floor(most_shared * (1 + threshold) / threshold - F.col("size") + _TOLERANCE)
     return (
@@ -82,7 +118,7 @@ def _rare_pairs(profiles: DataFrame, rarity: DataFrame, threshold: float) -> Dat
         .withColumn("largest", largest)
         .where(F.col("largest") >= F.col("size") * threshold - _TOLERANCE)
         .withColumn("first", F.explode(F.slice("ranked", 1, F.col("place"))))
-        .select(F.xxhash64("first", "second").alias("key"), "id", "size", "largest")
+        .select(F.xxhash64("first", "second").alias("key"), "id", "size", "largest", *_BITMAP)
     )
 
 

@@ -77,6 +77,23 @@ def test_near_misses_on_one_street_bring_few_candidates(spark, monkeypatch):
         assert sum(compared) < 3 * count
 
 
+def test_texts_that_only_share_rare_parts_are_ruled_out_where_they_meet(spark, monkeypatch):
+    rng, compared, best_matches = random.Random(6), [], similarity._best_matches
+    names = ["".join(rng.choices(string.ascii_lowercase, k=12)) for _ in range(40)]
+    addresses = [f"{building} {street}" for building in names[:20] for street in names[20:]]
+    rng.shuffle(addresses)
+
+    def counting(pairs, *others):
+        compared.append(pairs.count())
+        return best_matches(pairs, *others)
+
+    monkeypatch.setattr(similarity, "_best_matches", counting)
+    texts, corpus = [*addresses[:100], addresses[100][:-2]], addresses[100:]
+    found = similar_texts(*(spark.createDataFrame(group, "string").toDF("text") for group in (texts, corpus)), 0.7)
+    assert_good_matches(rows_of(found), texts, corpus)
+    assert sum(compared) < len(texts)
+
+
 SPLIT_ADDRESSES = {
     "Flat 3b, Oak Court, 12 McAdam Road, Ashby, AB1 2CD": ("3B", "Oak Court", "12", "McAdam Road", "Ashby", "AB1 2CD"),
     " FLAT\xa03B,\nOAK CT, 12  MCADAM RD., ab12cd ": ("3B", "Oak Court", "12", "McAdam Road", "Ashby", "AB1 2CD"),
