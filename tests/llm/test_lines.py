@@ -19,6 +19,11 @@ def buckets_of(spark, lines, likeness, with_halves=True):
     return [set(keys) for _, keys in sorted(rows.select("number", buckets).collect())]
 
 
+def nodes_of(spark, lines):
+    rows = table(spark, enumerate(lines), "node bigint, words array<string>")
+    return rows.select("node", F.transform("words", _code).alias("words"), F.size("words").alias("n_words"))
+
+
 def votes_of_word():
     return F.xxhash64(_code(F.col("word")))
 
@@ -149,6 +154,26 @@ def test_lines_whose_short_runs_recur_by_chance_are_set_aside(spark, monkeypatch
     assert searched == [0]
 
 
+def test_only_runs_shared_with_lines_of_a_like_length_make_a_suspect(spark):
+    # The lines are made up: pairs whose lengths differ as much as they may, then lines and excerpts of them.
+    rng = random.Random(9)
+    originals = [prose(rng, count) for count in (*range(5, 130), 1000, 3000, 5000)]
+    similar = originals + [words[len(words) // 5 :] for words in originals]
+    quoted = [prose(rng, 100) for _ in range(20)]
+    lines = similar + quoted + [words[20:70] for words in quoted]
+    suspects = line_search._suspects(nodes_of(spark, lines), LineLikeness())
+    assert sorted(row.node for row in suspects.collect()) == list(range(len(similar)))
+
+
+def test_short_runs_that_recur_by_chance_are_no_buckets(spark):
+    # The lines are made up of so few words that, as in a large corpus, most of their runs of three recur.
+    rng = random.Random(10)
+    few_words = prose(rng, 25)
+    lines = [rng.choices(few_words, k=100) for _ in range(200)]
+    listed = line_search._run_buckets(nodes_of(spark, [*lines, edited(rng, lines[0], 15)]), LineLikeness())
+    assert sorted(row.node for row in listed.collect()) == [0, 200]
+
+
 def test_odd_rows(spark):
     words = prose(random.Random(3), 150_000)
     many_lines, long_line = "\n".join(f"line {number}" for number in range(30_000)), " ".join(words)
