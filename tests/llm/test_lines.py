@@ -174,6 +174,38 @@ def test_short_runs_that_recur_by_chance_are_no_buckets(spark):
     assert sorted(row.node for row in listed.collect()) == [0, 200]
 
 
+def test_the_words_of_a_line_are_not_repeated_for_each_crowded_bucket(spark, monkeypatch):
+    # The lines are made up: each says eight common words thirty times, and is in the crowded bucket of each.
+    rng, rows, search = random.Random(11), [], line_search.overlap_candidates
+    few_words = prose(rng, 40)
+    said = [rng.sample(few_words, 8) for _ in range(200)]
+    said += [edited(rng, words, 1) for words in said[:50]]
+    lines = nodes_of(spark, [[word for word in words for _ in range(30)] for words in said])
+
+    def counting(uses, *others, **options):
+        rows.append(uses.count())
+        return search(uses, *others, **options)
+
+    monkeypatch.setattr(line_search, "overlap_candidates", counting)
+    groups = table(spark, [], "node bigint, group bigint, group_rank bigint")
+    bucketed = lines.withColumn("buckets", F.array_distinct("words"))
+    pairs = set(rows_of(line_search._pairs_across_groups(bucketed, groups, LineLikeness())))
+    assert pairs >= {(a, b) for a, b in combinations(range(len(said)), 2) if edit_distance(said[a], said[b]) <= 1}
+    assert 0 < sum(rows) <= 30 * sum(map(len, said))
+
+
+def test_a_few_outsiders_in_the_bucket_of_a_group_are_paired_directly(spark, monkeypatch):
+    # The lines are made up. All share a bucket; forty are one group, two another, and one is on its own.
+    rng = random.Random(12)
+    group_of = [0, *[1] * 40, 41, 41]
+    lines = nodes_of(spark, [prose(rng, 20) for _ in group_of]).withColumn("buckets", F.array(F.lit(7)))
+    ranked = [(node, group, group) for node, group in enumerate(group_of) if node]
+    groups = table(spark, ranked, "node bigint, group bigint, group_rank bigint")
+    monkeypatch.setattr(line_search, "overlap_candidates", lambda *_, **__: pytest.fail("The words were searched."))
+    pairs = rows_of(line_search._pairs_across_groups(lines, groups, LineLikeness()))
+    assert pairs == [(a, b) for a, b in combinations(range(len(group_of)), 2) if group_of[a] != group_of[b]]
+
+
 def test_odd_rows(spark):
     words = prose(random.Random(3), 150_000)
     many_lines, long_line = "\n".join(f"line {number}" for number in range(30_000)), " ".join(words)
