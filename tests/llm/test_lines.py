@@ -139,6 +139,57 @@ def test_the_variants_of_one_line_are_not_paired_up(spark, monkeypatch):
     assert sum(links) <= 2 * len(lines)
 
 
+def test_variants_that_follow_different_leaders_are_not_paired_up(spark, monkeypatch):
+    # The lines are made up: six revisions of one line, each a few edits from the last, and many variants of each.
+    rng, rows = random.Random(13), {"pairs": 0, "links": 0}
+    across, components = line_search._pairs_across_groups, line_search.connected_components
+    revisions = [prose(rng, 40)]
+    for _ in range(5):
+        revisions.append(edited(rng, revisions[-1], 4))
+    lines = revisions + [edited(rng, words, rng.randint(1, 2)) for words in revisions for _ in range(150)]
+
+    def counting_pairs(*arguments):
+        pairs = across(*arguments)
+        rows["pairs"] += pairs.count()
+        return pairs
+
+    def counting_links(edges, **options):
+        rows["links"] += edges.count()
+        return components(edges, **options)
+
+    monkeypatch.setattr(line_search, "_pairs_across_groups", counting_pairs)
+    monkeypatch.setattr(line_search, "connected_components", counting_links)
+    found = dedupe_lines(documents(spark, enumerate(map(" ".join, lines))))
+    assert [row.doc_id for row in found.collect() if not row.n_removed] == [0]
+    assert max(rows.values()) <= len(lines), rows
+
+
+def test_only_the_words_of_suspects_are_stored_as_codes(spark, monkeypatch):
+    # The lines are made up: unrelated ones, and a variant of the first.
+    rng, coded, store = random.Random(14), [], line_search.scratch_table
+    lines = [prose(rng, 30) for _ in range(100)]
+
+    def counting(frame):
+        stored = store(frame)
+        if ("words", "array<int>") in stored.dtypes:
+            coded.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(line_search, "scratch_table", counting)
+    monkeypatch.setattr(line_search, "_later_variants", lambda suspects, _: suspects.select("node").limit(0))
+    dedupe_lines(documents(spark, enumerate(map(" ".join, [*lines, edited(rng, lines[0], 1)]))))
+    assert coded == [2]
+
+
+def test_a_normalised_line_has_the_words_of_every_script(spark):
+    # The lines are made up: each character between letters, beside spaces and at the ends, and a long mix of scripts.
+    characters = [chr(point) for point in range(0x20000) if not 0xD800 <= point < 0xE000]
+    texts = ["{0}a{0}B {0} c{0}{0}  d {0}".format(character) for character in characters] + [" aя٣" * 50_000]
+    lines = table(spark, zip(texts, texts), "line string, written string")
+    words = F.regexp_extract_all(F.lower("written"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    assert line_search._normalised(lines).where(F.col("line") == F.array_join(words, " ")).count() == len(texts)
+
+
 def test_lines_whose_short_runs_recur_by_chance_are_set_aside(spark, monkeypatch):
     # The lines are made up of so few words that, as in a large corpus, most of their runs of three recur.
     rng, searched = random.Random(7), []
