@@ -164,6 +164,26 @@ def test_variants_that_follow_different_leaders_are_not_paired_up(spark, monkeyp
     assert max(rows.values()) <= len(lines), rows
 
 
+def test_variants_whose_buckets_an_unlike_line_leads_are_not_paired_up(spark, monkeypatch):
+    # The lines are made up: a form of short words between serial numbers, which outvote them in a fingerprint. The
+    # first line has only the form's runs, so its rank is the highest, but it resembles no other.
+    rng, compared, similar = random.Random(15), [], line_search._similar
+    form = [f"w{number}" for number in range(40)]
+
+    def serials():
+        return [f"{rng.getrandbits(48):012x}" for _ in range(rng.randint(2, 4))]
+
+    def counting(pairs, *others):
+        compared.append(pairs.distinct().count())
+        return similar(pairs, *others)
+
+    monkeypatch.setattr(line_search, "_similar", counting)
+    lines = [form + form[:15], *(serials() + form + serials() for _ in range(200))]
+    found = dedupe_lines(documents(spark, enumerate(map(" ".join, lines))))
+    assert sorted(row.doc_id for row in found.collect() if not row.n_removed) == [0, 1]
+    assert sum(compared) <= 5 * len(lines)
+
+
 def test_only_the_words_of_suspects_are_stored_as_codes(spark, monkeypatch):
     # The lines are made up: unrelated ones, and a variant of the first.
     rng, coded, store = random.Random(14), [], line_search.scratch_table
