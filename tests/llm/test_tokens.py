@@ -69,6 +69,13 @@ def test_odd_rows_are_counted_one_by_one(spark):
     assert rows_of(count_tokens(documents(spark, []), tokenizer_path(COUNTING_TOKENIZER))) == []
 
 
+def test_only_workers_load_the_tokenizer(spark, monkeypatch):
+    monkeypatch.setattr(Encoder, "_tokenizer", property(lambda _: pytest.fail("The tokenizer was loaded here.")))
+    rows = [(1, " often often once"), (2, " often")]
+    counts = count_tokens(documents(spark, rows), tokenizer_path(COUNTING_TOKENIZER))
+    assert rows_of(counts) == [(key, len(text), len(ids_of(text))) for key, text in rows]
+
+
 def test_the_sample_is_counted_without_a_shuffle(spark, sample):
     counts = token_counts(spark, sample)
     assert "Exchange" not in plan_of(counts)
