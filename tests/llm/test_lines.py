@@ -277,6 +277,15 @@ def test_a_few_outsiders_in_the_bucket_of_a_group_are_paired_directly(spark, mon
     assert pairs == [(a, b) for a, b in combinations(range(len(group_of)), 2) if group_of[a] != group_of[b]]
 
 
+def test_the_search_reads_the_texts_once_even_if_rows_repeat(spark):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda text: reads.add(1) or text, "string", useArrow=False).asNondeterministic()
+    rows = [(1, "one\ntwo"), (1, "one\ntwo"), (2, "two\nthree")]
+    found = dedupe_lines(documents(spark, rows).withColumn("text", counted("text")))
+    assert reads.value == len(rows)
+    assert rows_of(found) == [(1, 2, 0, "one\ntwo"), (1, 2, 0, "one\ntwo"), (2, 2, 1, "three")]
+
+
 def test_odd_rows(spark):
     words = prose(random.Random(3), 150_000)
     many_lines, long_line = "\n".join(f"line {number}" for number in range(30_000)), " ".join(words)
